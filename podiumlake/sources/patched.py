@@ -1,0 +1,53 @@
+"""A large table that takes upserts by key without being rewritten."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from podiumlake.operators.joins import Keys, matching, not_matching
+from podiumlake.sources.store import Store
+
+
+class PatchedTable:
+    """A ``base`` table plus ``patches``: rows that stand in for all base rows with their key.
+
+    An upsert rewrites only the patches, so its cost follows the changes and not the table.
+    Null is a key like any other.
+    """
+
+    def __init__(self, store: Store, layer: str, name: str, keys: Keys) -> None:
+        self.base = store.table(layer, name)
+        self.patches = store.table(layer, f"{name}_patches")
+        self.keys = keys
+
+    def seed(self, rows: DataFrame) -> None:
+        """Store the first content, unless an earlier run already has."""
+        if not self.base.exists():
+            self.base.replace(rows)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay(self.base.read(), self.patches.read()) if self.patches.exists() else self.base.read()
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``; the base is narrowed before it meets the patches."""
+        base = matching(self.base.read(), wanted, self.keys, nulls_match=True)
+        if not self.patches.exists():
+            return base
+        return self._overlay(base, matching(self.patches.read(), wanted, self.keys, nulls_match=True))
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Let ``rows`` replace everything stored under their keys, in one step."""
+        patches = self._overlay(self.patches.read(), rows) if self.patches.exists() else rows
+        self.patches.replace(patches, **notes)
+
+    def compact(self) -> None:
+        """Fold the patches into the base. A stop in between is harmless: patching twice changes nothing."""
+        if self.patches.exists():
+            base = self.base.replace(self.read())
+            self.patches.replace(base.limit(0), **self.patches.version().notes)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return not_matching(older, newer, self.keys, nulls_match=True).unionByName(newer)
