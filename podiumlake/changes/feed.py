@@ -37,14 +37,17 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.where(has_medal_key()), SOURCE_KEY, CHANGE_ORDER)
 
 
-def new_rows(changes: DataFrame) -> DataFrame:
-    """The source rows that the changes put in place."""
-    return changes.where(~is_withdrawal()).selectExpr(*SOURCE_COLUMNS)
+def new_rows(changes: DataFrame, *carried: str) -> DataFrame:
+    """The source rows that the changes put in place, followed by any ``carried`` columns."""
+    return changes.where(~is_withdrawal()).selectExpr(*SOURCE_COLUMNS, *carried)
 
 
-def apply_winners(source: DataFrame, winners: DataFrame) -> DataFrame:
-    """The source after each winning change has replaced or removed all rows with its key."""
-    return not_matching(source, winners, SOURCE_KEY).unionByName(new_rows(winners))
+def apply_winners(source: DataFrame, winners: DataFrame, *carried: str) -> DataFrame:
+    """The source after each winning change has replaced or removed all rows with its key.
+
+    ``carried`` columns come from the change and are null for untouched rows.
+    """
+    return not_matching(source, winners, SOURCE_KEY).unionByName(new_rows(winners, *carried), allowMissingColumns=True)
 
 
 def source_credits(source: DataFrame) -> DataFrame:

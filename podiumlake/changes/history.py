@@ -55,7 +55,12 @@ def update_country_history(changes: DataFrame, store: Store) -> DataFrame:
 
 
 def country_snapshot_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Keep the history of each country's name and codes, with the days on which each version held."""
+    """Keep the history of each country's name and codes, so that old reports can be explained.
+
+    The last change of a day sets the country's state for that day, and a new version opens whenever the
+    state differs from the one before. A version holds from ``valid_from`` until the day before
+    ``valid_to``; the open one has no ``valid_to`` and ``is_current``.
+    """
     return update_country_history(read_feed(spark, data_dir), store_or_scratch(spark, store))
 
 
@@ -106,6 +111,11 @@ def standings_by_day(source: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def daily_country_standings(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Backfill the country medal counts as each nightly run would have published them."""
+    """Backfill the country medal counts as each nightly run would have published them.
+
+    There is a row for every ``load_date`` of the feed and every country that holds a medal after that
+    day's load. A day sees only the changes loaded by then, so a late change leaves earlier days alone.
+    The standings are stored as ``gold/daily_standings``, partitioned by day.
+    """
     standings = standings_by_day(read_source(spark, data_dir), read_feed(spark, data_dir))
     return store_or_scratch(spark, store).table("gold", "daily_standings").replace(standings, partition_by="load_date")

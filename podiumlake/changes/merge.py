@@ -3,62 +3,66 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from podiumlake.changes.feed import each_change_once, is_withdrawal, new_rows, winning_changes
+from podiumlake.changes.feed import apply_winners, each_change_once, winning_changes
 from podiumlake.operators.concurrency import together
-from podiumlake.sources.patched import PatchedTable
+from podiumlake.operators.frames import no_rows
+from podiumlake.operators.joins import not_matching
 from podiumlake.sources.readers import read_feed, read_source
-from podiumlake.sources.schemas import SOURCE_COLUMNS, SOURCE_KEY
+from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.silver import has_medal_key
 
-# What the merge target remembers of the change behind each row; null for rows of the first load.
-_CHANGE_COLUMNS = {"change_id": "bigint", "changed_at": "timestamp_ntz", "change_type": "string"}
-
 
 class MergedSource:
-    """The first load of the source, patched with the winning change of every key changed since.
+    """The first load of the source together with the winning change of every key changed since.
 
-    A winning delete stays stored as a marker, so that an older change arriving later cannot bring the
-    medal back. Merging is therefore independent of delivery order and of repeats.
+    A merge never rewrites the first load. A winning delete stays stored, so that an older change arriving
+    later cannot bring the medal back; merging is therefore independent of delivery order and of repeats.
     """
 
     def __init__(self, store: Store) -> None:
         self._spark = store.spark
-        self._table = PatchedTable(store, "landing", "medal_source", SOURCE_KEY)
+        self._winners = store.table("landing", "winning_changes")
+        self.first_load = store.table("landing", "medal_source")
         self.keyless_changes = store.table("landing", "keyless_changes")
 
     def seed(self, source: DataFrame) -> None:
         """Store the first load, unless an earlier run already has."""
-        self._table.seed(source.withColumns({name: F.lit(None).cast(kind) for name, kind in _CHANGE_COLUMNS.items()}))
+        if not self.first_load.exists():
+            self.first_load.replace(source)
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert and delete by key, and quarantine the changes that have none."""
-        contenders = changes.selectExpr(*SOURCE_COLUMNS, *_CHANGE_COLUMNS)
-        if self._table.patches.exists():
-            contenders = contenders.unionByName(self.winners())
-        together(
-            self._spark,
-            lambda: self._table.patches.replace(winning_changes(contenders)),
-            lambda: self.keyless_changes.append_new(each_change_once(changes.where(~has_medal_key())), "change_id"),
-        )
+        together(self._spark, lambda: self._update_winners(changes), lambda: self._quarantine_keyless(changes))
 
     def winners(self) -> DataFrame:
         """The winning change of every key changed so far, deletes included."""
-        return self._table.patches.read() if self._table.patches.exists() else self._table.base.read().limit(0)
+        return self._winners.read() if self._winners.exists() else no_rows(self._spark, INPUT_SCHEMAS["medal_feed"])
+
+    def rows(self, *change_columns: str) -> DataFrame:
+        """The source as it stands now, optionally with columns of the change that put each row there."""
+        return apply_winners(self.first_load.read(), self.winners(), *change_columns)
 
-    def rows(self) -> DataFrame:
-        """The source as it stands now."""
-        return new_rows(self._table.read())
+    def _update_winners(self, changes: DataFrame) -> None:
+        if self._winners.exists():
+            changes = changes.unionByName(self._winners.read_keys(changes.select(*SOURCE_KEY)))
+        self._winners.upsert(winning_changes(changes), SOURCE_KEY)
 
-    def rows_with_change_id(self) -> DataFrame:
-        """The same rows, each with the id of the change that put it there."""
-        return self._table.read().where(~is_withdrawal()).selectExpr(*SOURCE_COLUMNS, "change_id")
+    def _quarantine_keyless(self, changes: DataFrame) -> None:
+        keyless = each_change_once(changes.where(~has_medal_key()))
+        if self.keyless_changes.exists():
+            keyless = not_matching(keyless, self.keyless_changes.read(), "change_id")
+        self.keyless_changes.append(keyless)
 
 
 def feed_merge_source(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Merge new medals, corrections and withdrawals into the stored source and return the result."""
+    """Merge new medals, corrections and withdrawals into the stored source and return the result.
+
+    Of all changes to one athlete and event, the one made last wins, whenever it was delivered. It takes
+    the place of every source row with that key, or removes them if it is a delete. The result has the
+    source's columns and the winner's ``change_id``, which is null for rows that no change has touched.
+    """
     merged = MergedSource(store_or_scratch(spark, store))
     together(spark, lambda: merged.seed(read_source(spark, data_dir)), lambda: merged.merge(read_feed(spark, data_dir)))
-    return merged.rows_with_change_id()
+    return merged.rows("change_id")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import apply_winners, winning_changes
 from podiumlake.operators.diff import differing_keys
-from podiumlake.sources.readers import read_feed, read_source
+from podiumlake.sources.readers import read_feed
 from podiumlake.sources.scratch import materialize
-from podiumlake.warehouse.tables import Tables
+from podiumlake.sources.store import Store
+from podiumlake.warehouse import silver
+from podiumlake.warehouse.tables import SOURCE, Tables
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -20,9 +22,15 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def fact_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the medals whose fact rows the change feed would alter, before the new release is promoted."""
-    source = read_source(spark, data_dir)
-    # Every silver table reads the merged source, so it is merged once and kept.
-    merged = materialize(apply_winners(source, winning_changes(read_feed(spark, data_dir))))
-    return compare_facts(Tables.from_source(source)["fact_medalla"], Tables.from_source(merged)["fact_medalla"])
+def fact_release_diff(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List the medals whose fact rows the change feed would alter, before the new release is promoted.
+
+    Each such ``id_medalla`` is ``added``, ``removed`` or ``changed``, with its rows in both releases and
+    those that have no equal in the other. Indirect effects show too, such as a corrected birth date on
+    all of an athlete's medals. The published fact is read from ``store`` if that holds one.
+    """
+    published = Tables.open(spark, data_dir, store)
+    upcoming = Tables.from_source(apply_winners(published[SOURCE], winning_changes(read_feed(spark, data_dir))))
+    # Every silver table reads the merged rows, so they are merged once and kept, without unused columns.
+    accepted = materialize(upcoming["bronze_accepted"].selectExpr(*silver.MODELLED_COLUMNS))
+    return compare_facts(published["fact_medalla"], Tables({"bronze_accepted": accepted})["fact_medalla"])

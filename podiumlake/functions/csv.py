@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote at all. The quantifiers are
 # possessive, so matching takes linear time and no stack however long the line is.

@@ -18,4 +18,4 @@ _PLAIN_LETTERS = {
 def comparable_name(column: str) -> Column:
     """The name in capitals, without accents in either Unicode form, and with single spaces between words."""
     plain = F.translate(F.upper(column), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[̀-ͯ]", ""), r"[\s\p{P}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{Mn}", ""), r"[\s\p{P}]+", " "))

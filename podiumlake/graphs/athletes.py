@@ -9,6 +9,7 @@ from podiumlake.operators.components import connected_components
 from podiumlake.operators.joins import lookup
 from podiumlake.operators.similarity import near_name_links
 from podiumlake.sources.scratch import materialize
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
 
@@ -53,11 +54,19 @@ def squads(medals: DataFrame) -> DataFrame:
     return lookup(members, totals, "component").select(athlete, "squad_id", "squad_size", "squad_events")
 
 
-def duplicate_athlete_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the athlete ids that probably stand for one person, which deduplication by id cannot see."""
-    return duplicate_groups(Tables.from_folder(spark, data_dir)["silver_atleta"])
+def duplicate_athlete_groups(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Group the athlete ids that probably stand for one person, which deduplication by id cannot see.
+
+    Matches are followed through any chain. Each athlete who has one comes with the group's smallest id as
+    ``canonical_id`` and the ``group_size``.
+    """
+    return duplicate_groups(Tables.open(spark, data_dir, store)["silver_atleta"])
 
 
-def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the squads: the sets of athletes connected through any chain of shared medals."""
-    return squads(Tables.from_folder(spark, data_dir)["silver_medalla"])
+def teammate_groups(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Find the squads: the sets of athletes connected through any chain of shared medals.
+
+    A medal is shared by those who won its type in one event for one delegation. Every athlete comes with
+    the squad's smallest id as ``squad_id``, its size, and the number of events in which it won.
+    """
+    return squads(Tables.open(spark, data_dir, store)["silver_medalla"])

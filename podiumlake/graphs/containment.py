@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.operators.hierarchy import ancestor_closure, chain_roots
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
 
@@ -20,11 +21,17 @@ def place_roots(places: DataFrame) -> DataFrame:
     return roots.selectExpr("id as wikidata_id_lugar", "root as root_id", "int(hops) as hops", "root is null as looped")
 
 
-def region_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the region table into all region-ancestor pairs, so that any level rolls up in one join."""
-    return region_ancestors(Tables.from_folder(spark, data_dir)["silver_region_nuts"])
+def region_ancestor_closure(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Expand the region table into all region-ancestor pairs, so that any level rolls up in one join.
 
+    A region with several parents has the ancestors of all of them, each at its least number of ``hops``.
+    """
+    return region_ancestors(Tables.open(spark, data_dir, store)["silver_region_nuts"])
 
-def place_containment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each birthplace's located-in chain to its topmost known area, and detect chains that loop."""
-    return place_roots(Tables.from_folder(spark, data_dir)["silver_lugar"])
+
+def place_containment_roots(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Follow each birthplace's located-in chain to its topmost known area, and detect chains that loop.
+
+    The root need not be a birthplace itself. A place that lies in nothing is its own root at 0 ``hops``.
+    """
+    return place_roots(Tables.open(spark, data_dir, store)["silver_lugar"])

@@ -16,6 +16,7 @@ from podiumlake.functions.columns import total
 from podiumlake.operators.frames import literal_rows
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize, materialize_measured
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.medals import MEDAL_TYPES
 from podiumlake.warehouse.tables import Tables
 
@@ -98,6 +99,9 @@ def podium_strength(medals: DataFrame, max_countries_in_matrix: int = MAX_COUNTR
     return _from_vote_matrix(results, sorted(row.country for row in countries))
 
 
-def country_podium_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the countries by whom they beat on the podium, so that wins over strong countries weigh more."""
-    return podium_strength(Tables.from_folder(spark, data_dir)["silver_medalla"])
+def country_podium_strength(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Score the countries by whom they beat on the podium, so that wins over strong countries weigh more.
+
+    Only a country's best medal in an event counts, so teams and repeated rows carry no extra weight.
+    """
+    return podium_strength(Tables.open(spark, data_dir, store)["silver_medalla"])

@@ -75,5 +75,9 @@ def impute_ages(tables: Tables, store: Store) -> DataFrame:
 
 
 def age_imputation(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Estimate the age of athletes without a usable birth date, and of a holdout that shows how well."""
-    return impute_ages(Tables.from_folder(spark, data_dir), store_or_scratch(spark, store))
+    """Estimate the age of athletes without a usable birth date, so that age reports need not drop them.
+
+    Their rows have the ``split`` ``missing``. The ``holdout`` rows are athletes whose ``known_age`` the
+    model has not seen, which shows how good a ``predicted_age`` is.
+    """
+    return impute_ages(Tables.open(spark, data_dir, store), store_or_scratch(spark, store))

@@ -76,5 +76,9 @@ def suggest_disciplines(events: DataFrame, store: Store) -> DataFrame:
 
 
 def event_discipline_suggestion(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Suggest a discipline for each event that lacks one, and for a holdout that shows how well."""
-    return suggest_disciplines(Tables.from_folder(spark, data_dir)["silver_evento"], store_or_scratch(spark, store))
+    """Suggest a discipline for each event that lacks one, as a start for the list of hand-set disciplines.
+
+    Their rows have the ``split`` ``missing``. The ``holdout`` rows are events whose ``known_discipline``
+    the model has not seen, which shows how good a suggestion is. The event table is not changed.
+    """
+    return suggest_disciplines(Tables.open(spark, data_dir, store)["silver_evento"], store_or_scratch(spark, store))

@@ -144,5 +144,9 @@ def link_athletes(accepted: DataFrame, store: Store, min_confidence: float = MIN
 
 
 def athlete_record_linkage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Propose a known athlete for each medal row without a usable id, and for a holdout that shows how well."""
-    return link_athletes(Tables.from_folder(spark, data_dir)["bronze_accepted"], store_or_scratch(spark, store))
+    """Propose a known athlete for each medal row without a usable id, so that it can enter the fact.
+
+    Such records have the ``split`` ``missing``; ``holdout`` records had their id hidden, which shows how
+    good a link is. ``linked_id`` comes with the ``match_rule`` and ``confidence`` behind it, or is null.
+    """
+    return link_athletes(Tables.open(spark, data_dir, store)["bronze_accepted"], store_or_scratch(spark, store))

@@ -51,13 +51,21 @@ def assign_zones(located: DataFrame, centres: DataFrame) -> DataFrame:
     return lookup(assigned.select("wikidata_id_lugar", "cluster_no"), centres.drop(*AXES), "cluster_no")
 
 
-def region_from_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in the missing region of a birthplace from the nearest place within 25 km that has one."""
-    return borrow_regions(Tables.from_folder(spark, data_dir)["silver_lugar"])
+def region_from_nearest_place(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Fill in the missing region of a birthplace from the nearest place within 25 km that has one.
+
+    ``donor_id`` names that place and ``distance_km`` its great-circle distance; of equally near places the
+    smallest id wins. Without a donor in reach they and ``id_nuts3`` are null.
+    """
+    return borrow_regions(Tables.open(spark, data_dir, store)["silver_lugar"])
 
 
 def birthplace_clusters(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Learn twenty geographic zones of birthplaces, store their centres and return each place's zone."""
-    located = materialize(located_places(Tables.from_folder(spark, data_dir)["silver_lugar"]))
+    """Learn twenty geographic zones, which give the map areas also where there are no region codes.
+
+    Each located birthplace comes with the ``cluster_no`` and centre of its zone. The centres are stored as
+    ``models/birthplace_zones`` for :func:`assign_zones`.
+    """
+    located = materialize(located_places(Tables.open(spark, data_dir, store)["silver_lugar"]))
     centres = store_or_scratch(spark, store).table("models", "birthplace_zones").replace(fit_zones(located))
     return assign_zones(located, centres)

@@ -56,5 +56,8 @@ def model_regions(tables: Tables, store: Store) -> DataFrame:
 
 
 def region_medal_regression(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Show which regions bring forth more or fewer medalists than their population and GDP suggest."""
-    return model_regions(Tables.from_folder(spark, data_dir), store_or_scratch(spark, store))
+    """Show which local regions bring forth more or fewer medalists than their population and GDP suggest.
+
+    A ``performance`` of 2 means twice the ``expected_athletes`` of a log-linear fit over all regions.
+    """
+    return model_regions(Tables.open(spark, data_dir, store), store_or_scratch(spark, store))

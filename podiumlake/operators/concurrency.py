@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,20 +12,31 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
 
+def when_ready(
+    spark: SparkSession, needs: Mapping[Item, Iterable[Item]], action: Callable[[Item, dict[Item, Result]], Result]
+) -> dict[Item, Result]:
+    """Run ``action`` on each item as soon as the results of the earlier items that it ``needs`` are there.
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions concurrently under the caller's job group and return their results in order.
-
-    If one fails the others still finish, so that a rerun has less to do; then the failure is raised.
+    The actions run under the caller's job group. If one fails, those that do not need it still finish,
+    so that a rerun has less to do; then the failure is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    futures: dict[Item, Future[Result]] = {}
+
+    def run(item: Item) -> Result:
+        return action(item, {needed: futures[needed].result() for needed in needs[item]})
+
+    with ThreadPoolExecutor(max(len(needs), 1)) as pool:
+        for item in needs:
+            futures[item] = pool.submit(inheritable_thread_target(spark)(run), item)
+    return {item: future.result() for item, future in futures.items()}
 
 
 def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
-    """Run ``action`` on all items :func:`together` and map each item to its result."""
-    items = list(items)
-    return dict(zip(items, together(spark, *(partial(action, item) for item in items)), strict=True))
+    """Run ``action`` on a few items concurrently and map each item to its result."""
+    return when_ready(spark, dict.fromkeys(items, ()), lambda item, _: action(item))
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run a few actions concurrently and return their results in order."""
+    return list(for_each(spark, range(len(actions)), lambda position: actions[position]()).values())

@@ -25,3 +25,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     document = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), ArrayType(struct))))
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,0 +1,44 @@
+"""Changing some keys of a large table without rewriting it.
+
+A *patch* holds the new rows of the keys that changed, and a marker row for each key that was cleared.
+Readers lay the patches over the table, so a write costs as much as the change and not as much as the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from podiumlake.operators.joins import Keys, key_names, matching, not_matching
+
+_NUMBER = "_patch_no"
+_IS_MARKER = "_is_marker"
+
+
+def patch_schema(table_schema: StructType) -> StructType:
+    """The columns of a patch for a table with the given ones."""
+    return StructType(list(table_schema)).add(_NUMBER, "integer").add(_IS_MARKER, "boolean")
+
+
+def as_patch(rows: DataFrame, cleared_keys: DataFrame | None, number: int) -> DataFrame:
+    """A patch that sets ``rows`` and empties those ``cleared_keys`` that have none. Higher numbers win."""
+    patch = rows.withColumn(_IS_MARKER, F.lit(False))
+    if cleared_keys is not None:
+        patch = patch.unionByName(cleared_keys.withColumn(_IS_MARKER, F.lit(True)), allowMissingColumns=True)
+    return patch.withColumn(_NUMBER, F.lit(number))
+
+
+def patch_rows(patch: DataFrame) -> DataFrame:
+    """The table rows that a patch holds."""
+    return patch.where(~F.col(_IS_MARKER)).drop(_NUMBER, _IS_MARKER)
+
+
+def overlay(base: DataFrame, patches: DataFrame, keys: Keys, several: bool = True) -> DataFrame:
+    """For each key the rows of the last patch that names it, or else those of ``base``.
+
+    Null is a key like any other. Pass ``several=False`` for a single patch, which spares a join.
+    """
+    last = patches.groupBy(*key_names(keys)).agg(F.max(_NUMBER).alias(_NUMBER))
+    current = matching(patches, last, last.columns, nulls_match=True) if several else patches
+    return not_matching(base, last, keys, nulls_match=True).unionByName(patch_rows(current))

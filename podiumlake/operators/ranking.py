@@ -4,35 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import Keys, key_names, lookup
-from podiumlake.sources.scratch import materialize
+from podiumlake.sources.scratch import materialize_measured
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], position: str, within: Keys = ()) -> DataFrame:
-    """Number the rows from 1 in ``order``, which must leave no ties; each ``within`` group starts anew.
+def number_rows(rows: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
+    """Number the rows from 1 in ``order``; rows that tie get consecutive numbers.
 
-    The rows are sorted across tasks and stored with ids that are consecutive inside each sorted slice.
+    The rows are sorted across tasks and stored with ids that are consecutive inside each task's slice.
     A row's position is its distance from the start of its slice plus the sizes of the slices before it.
     """
-    groups = key_names(within)
-    in_order = materialize(
-        rows.orderBy(*groups, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    # This window sees one row per sort task, however many rows there are.
-    earlier = Window.partitionBy(*groups).orderBy("_slice")
-    slices = in_order.groupBy(*groups, "_slice").agg(F.count("*").alias("_size"), F.min("_id").alias("_first"))
-    shift = F.sum("_size").over(earlier) - F.col("_size") - F.col("_first") + 1
-    shifts = slices.select(*groups, "_slice", shift.alias("_shift"))
-    numbered = lookup(in_order, shifts, [*groups, "_slice"], "inner", nulls_match=True)
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(position))
+    ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    in_order, measured = materialize_measured(rows.orderBy(*order).withColumns(ids), last_slice=F.max("_slice"))
+    shift = _shift_per_slice(in_order, measured["last_slice"]) if measured["last_slice"] else 1
+    return in_order.withColumn(position, F.col("_id") + shift).drop(*ids)
+
+
+def _shift_per_slice(in_order: DataFrame, last_slice: int) -> Column:
+    """What turns an id into a position. One row per sort task is fetched, however many rows there are."""
+    shifts, rows_so_far = [0] * (last_slice + 1), 0
+    for number, size, last_id in sorted(in_order.groupBy("_slice").agg(F.count("*"), F.max("_id")).collect()):
+        rows_so_far += size
+        shifts[number] = rows_so_far - last_id
+    return F.expr(f"array({', '.join(map(str, shifts))})[_slice]")
+
+
+def number_rows_within(rows: DataFrame, groups: Keys, order: Sequence[Column], position: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``. A group may be far too large for one task."""
+    numbered = number_rows(rows, [*map(F.asc, key_names(groups)), *order], position)
+    starts = numbered.groupBy(*key_names(groups)).agg((F.min(position) - 1).alias("_before"))
+    restarted = F.col(position) - F.col("_before")
+    return lookup(numbered, starts, groups, nulls_match=True).withColumn(position, restarted).drop("_before")
 
 
 def rank_descending(rows: DataFrame, scores: Sequence[str], rank: str) -> DataFrame:
     """Rank the rows by ``scores``, largest first. Equal rows share a rank and leave a gap after it."""
-    numbered = number_rows(rows.select(*scores), [F.desc(score) for score in scores], rank)
-    return lookup(rows, numbered.groupBy(*scores).agg(F.min(rank).alias(rank)), scores, nulls_match=True)
+    numbered = number_rows(rows, [F.desc(score) for score in scores], "_position")
+    ranks = numbered.groupBy(*scores).agg(F.min("_position").alias(rank))
+    return lookup(numbered.drop("_position"), ranks, scores, nulls_match=True)

@@ -2,52 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.operators.concurrency import for_each
-from podiumlake.operators.frames import union_all
+from podiumlake.operators.concurrency import when_ready
+from podiumlake.operators.frames import literal_rows, union_all
 from podiumlake.sources.readers import read_source
-from podiumlake.sources.store import MissingTableError, Store, store_or_scratch
-from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, table_in, tables_in, with_descendants
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import MissingTableError
+from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, ancestors, table_in, tables_in, with_descendants
 
+logger = logging.getLogger(__name__)
 
-def build_waves(names: Iterable[str]) -> list[list[str]]:
-    """The tables grouped so that each group needs only earlier groups and can be written concurrently."""
-    wanted = set(names)
-    # How many of the wanted tables lie on the longest path to each table, itself included.
-    depth = {SOURCE: 0}
-    waves: dict[int, list[str]] = {}
-    for name, model in MODELS.items():
-        depth[name] = max(depth[parent] for parent in model.parents) + (name in wanted)
-        if name in wanted:
-            waves.setdefault(depth[name], []).append(name)
-    return [waves[number] for number in sorted(waves)]
 
+def new_run_id() -> str:
+    """An id for a run that was given none. It is logged, because resuming the run takes it."""
+    run_id = uuid4().hex
+    logger.info("starting run %s", run_id)
+    return run_id
 
-def store_wave(tables: Tables, store: Store, names: Iterable[str], run_id: str) -> Tables:
-    """Store tables that do not depend on each other, except those that this run has already finished."""
 
-    def write(name: str) -> DataFrame:
-        table = table_in(store, name)
-        return table.read() if table.note("run_id") == run_id else table.replace(tables[name], run_id=run_id)
+def store_tables(tables: Tables, store: Store, names: Iterable[str], run_id: str | None = None) -> Tables:
+    """Store the named tables and return ``tables`` with their stored form.
 
-    return tables.replacing(for_each(store.spark, names, write))
+    A table starts as soon as the named tables upstream of it are stored, and is built from those files.
+    It is stored together with the ``run_id``, which records that the run has finished it: repeating a
+    stopped run under the same id builds only the rest.
+    """
+    wanted, run_id = set(names), run_id or new_run_id()
 
+    def write(name: str, upstream: dict[str, DataFrame]) -> DataFrame:
+        table = table_in(store, name)
+        if table.note("run_id") == run_id:
+            logger.info("%s is already finished", name)
+            return table.read()
+        stored = table.replace(tables.replacing(upstream)[name], run_id=run_id)
+        logger.info("stored %s", name)
+        return stored
 
-def store_tables(tables: Tables, store: Store, names: Iterable[str], run_id: str | None = None) -> Tables:
-    """Store the named tables, each built from the stored form of those before it.
+    needs = {name: ancestors(name) & wanted for name in MODELS if name in wanted}
+    return tables.replacing(when_ready(store.spark, needs, write))
 
-    Every table is stored with the ``run_id``. Repeating a stopped run under the same id therefore
-    builds only the tables that it had not finished.
-    """
-    run_id = run_id or uuid4().hex
-    for wave in build_waves(names):
-        tables = store_wave(tables, store, wave, run_id)
-    return tables
+
+def ensure_stored(spark: SparkSession, data_dir: str, store: Store, names: Iterable[str] = MODELS) -> Tables:
+    """The warehouse with the named tables as stored. Those that the store lacks are built first."""
+    tables = Tables.open(spark, data_dir, store)
+    absent = [name for name in names if not tables.is_given(name)]
+    return store_tables(tables, store, absent) if absent else tables
 
 
 def full_refresh(source: DataFrame, store: Store, run_id: str | None = None) -> Tables:
@@ -55,13 +60,6 @@ def full_refresh(source: DataFrame, store: Store, run_id: str | None = None) ->
     return store_tables(Tables.from_source(source), store, MODELS, run_id)
 
 
-def ensure_stored(source: DataFrame, store: Store, names: Iterable[str] = MODELS) -> Tables:
-    """The named tables as stored. Those that the store lacks are built from the source first."""
-    stored = {name: table_in(store, name) for name in names}
-    present = {name: table.read() for name, table in stored.items() if table.exists()}
-    return store_tables(Tables.from_source(source).replacing(present), store, stored.keys() - present.keys())
-
-
 def selected_tables(selection: str) -> list[str]:
     """The tables of a layer, or one table, together with everything built from them."""
     chosen = [selection] if selection in MODELS else tables_in(selection)
@@ -85,21 +83,25 @@ def rebuild(store: Store, selection: str, source: DataFrame | None = None, run_i
     return names
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for each table, 0 for an empty one."""
-    return union_all(
-        rows.selectExpr(f"'{name}' as table_name", "count(*) as row_count") for name, rows in frames.items()
-    )
+def row_counts(tables: Tables, names: Sequence[str] = tuple(MODELS)) -> DataFrame:
+    """``(layer, table_name, row_count)`` for the named tables, all counted in one job; 0 for an empty one."""
+    rows = union_all(tables[name].selectExpr(f"'{name}' as table_name") for name in names)
+    counts = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    layers = [(MODELS[name].layer, name) for name in names]
+    listed = literal_rows(rows.sparkSession, layers, "layer string, table_name string")
+    return listed.join(counts, "table_name", "left").select(*listed.columns, "row_count").fillna(0)
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Rebuild bronze, silver and gold from the raw source and report the rows stored in each table."""
-    stored = full_refresh(read_source(spark, data_dir), store_or_scratch(spark, store))
-    layers = dict.fromkeys(model.layer for model in MODELS.values())
-    return union_all(
-        row_counts({name: stored[name] for name in tables_in(layer)}).select(F.lit(layer).alias("layer"), "*")
-        for layer in layers
-    )
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, store: Store | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Rebuild bronze, silver and gold from the raw source and report the rows stored in each table.
+
+    The store names the target, ``dev`` or ``pro``. Each table is swapped in whole, so readers never see
+    a half-written one, and a rerun after a stop completes the warehouse. The result has one
+    ``(layer, table_name, row_count)`` per table, counted from the files just written.
+    """
+    return row_counts(full_refresh(read_source(spark, data_dir), store_or_scratch(spark, store), run_id))
 
 
 def warehouse_rebuild_selected(
@@ -107,20 +109,19 @@ def warehouse_rebuild_selected(
     data_dir: str,
     store: Store | None = None,
     selections: Sequence[str] = ("silver", "gold", "silver_lugar"),
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Rerun parts of the warehouse one after another and report what each run rebuilt and kept.
+    """Rerun parts of the warehouse one after another, as after a change to one model.
 
-    Tables that the store lacks are built first.
+    Each selection names a layer or a table. Tables that the store lacks are built first. The result
+    shows, per selection and table, whether the table was ``rebuilt`` or ``kept`` and its rows afterwards.
     """
-    store = store_or_scratch(spark, store)
-    source = read_source(spark, data_dir)
-    ensure_stored(source, store)
+    store, run_id = store_or_scratch(spark, store), run_id or new_run_id()
+    source = ensure_stored(spark, data_dir, store)[SOURCE]
     reports = []
     for selection in selections:
-        rebuilt = rebuild(store, selection, source)
-        outcome = F.when(F.col("table_name").isin(rebuilt), "rebuilt").otherwise("kept")
-        counts = row_counts({name: table_in(store, name).read() for name in MODELS})
-        reports.append(
-            counts.select(F.lit(selection).alias("selection"), "table_name", outcome.alias("outcome"), "row_count")
-        )
+        rebuilt = rebuild(store, selection, source, f"{run_id}/{selection}")
+        outcome = F.when(F.col("table_name").isin(rebuilt), "rebuilt").otherwise("kept").alias("outcome")
+        counts = row_counts(Tables.from_store(store))
+        reports.append(counts.select(F.lit(selection).alias("selection"), "table_name", outcome, "row_count"))
     return union_all(reports)

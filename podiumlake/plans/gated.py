@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from podiumlake.operators.frames import literal_rows
-from podiumlake.plans.build import build_waves, row_counts, store_wave
-from podiumlake.quality.checks import ERROR, WARN, raise_on_errors, run_checks
+from podiumlake.plans.build import new_run_id, row_counts, store_tables
+from podiumlake.quality.checks import ERROR, WARN
+from podiumlake.quality.evaluation import REPORT_SCHEMA, raise_on_errors, run_checks
 from podiumlake.quality.suite import checks_on
 from podiumlake.sources.readers import read_source
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.tables import MODELS, SOURCE, Tables
 
-_REPORT_SCHEMA = (
-    "check_kind string, table_name string, column_name string, severity string, failures bigint, status string"
-)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,51 +29,57 @@ class GatedBuild:
     succeeded: bool
 
 
+def _buildable(written: list[str], results: list[Row]) -> list[str]:
+    """The tables still to write whose parents have all been written and have passed."""
+    passed = {SOURCE, *written}.difference(result.table_name for result in results if result.status == ERROR)
+    return [name for name, model in MODELS.items() if name not in written and passed.issuperset(model.parents)]
+
+
+def _outcomes(spark: SparkSession, tables: Tables, written: list[str], results: list[Row]) -> DataFrame:
+    checks = Counter((result.table_name, result.status) for result in results)
+    verdicts = [
+        (name, "failed" if checks[name, ERROR] else "passed", checks[name, ERROR], checks[name, WARN])
+        for name in written
+    ]
+    verdicts += [(name, "skipped", None, None) for name in MODELS if name not in written]
+    return (
+        literal_rows(spark, verdicts, "table_name string, status string, errors bigint, warnings bigint")
+        .join(row_counts(tables, written), "table_name", "left")
+        .select("table_name", "status", "row_count", "errors", "warnings")
+    )
+
+
 def build_gated(source: DataFrame, store: Store, run_id: str | None = None) -> GatedBuild:
-    """Write and test the tables in dependency order.
+    """Write and test the tables in dependency order, and store the results as ``quality/build_report``.
 
     A table that fails an error-level check stays written, but nothing is built from it: the earlier
-    versions of its descendants remain. Warnings never block.
+    versions of its descendants remain. Warnings, which are all the source can get, never block.
     """
-    run_id = run_id or uuid4().hex
+    run_id = run_id or new_run_id()
     tables = Tables.from_source(source)
     written: list[str] = []
-    results = []
-    verdicts: Counter[tuple[str, str]] = Counter()
-    untested = [SOURCE]
-    for wave in build_waves(MODELS):
-        sound = {name for name in [SOURCE, *written] if not verdicts[name, ERROR]}
-        ready = [name for name in wave if sound.issuperset(MODELS[name].parents)]
-        if not ready:
-            continue
-        tables = store_wave(tables, store, ready, run_id)
+    results: list[Row] = []
+    while ready := _buildable(written, results):
+        tables = store_tables(tables, store, ready, run_id)
+        # The report has one row per declared check, so fetching it is safe at any size of data.
+        results += run_checks(tables, checks_on(ready if written else [SOURCE, *ready])).collect()
         written += ready
-        # The report has one row per declared check.
-        results += run_checks(tables, checks_on(untested + ready)).collect()
-        verdicts = Counter((result.table_name, result.status) for result in results)
-        untested = []
-
-    def outcome(name: str) -> tuple[str, str, int | None, int | None]:
-        if name not in written:
-            return name, "skipped", None, None
-        return name, "failed" if verdicts[name, ERROR] else "passed", verdicts[name, ERROR], verdicts[name, WARN]
-
-    spark = store.spark
-    outcomes = literal_rows(spark, map(outcome, MODELS), "table_name string, status string, errors bigint, warnings bigint")
-    outcomes = outcomes.join(row_counts({name: tables[name] for name in written}), "table_name", "left")
-    return GatedBuild(
-        outcomes=outcomes.select("table_name", "status", "row_count", "errors", "warnings"),
-        check_report=store.table("quality", "build_report").replace(literal_rows(spark, results, _REPORT_SCHEMA)),
-        succeeded=not any(result.status == ERROR for result in results),
-    )
+
+    failed = sorted({result.table_name for result in results if result.status == ERROR})
+    if failed:
+        logger.warning("tables with failing checks: %s", ", ".join(failed))
+    report = store.table("quality", "build_report").replace(literal_rows(store.spark, results, REPORT_SCHEMA))
+    return GatedBuild(_outcomes(store.spark, tables, written, results), report, succeeded=not failed)
 
 
 def warehouse_build_gated(
     spark: SparkSession, data_dir: str, store: Store | None = None, fail_on_error: bool = False
 ) -> DataFrame:
-    """Build and test the warehouse and report whether each table passed, failed or was skipped.
+    """Build and test the warehouse so that bad data cannot spread to the tables that reports read.
 
-    With ``fail_on_error``, a failing error-level check raises once the results have been stored.
+    One row per table says whether it ``passed``, ``failed`` or was ``skipped`` because something
+    upstream did not pass, with its ``row_count`` and its numbers of ``errors`` and ``warnings``; these
+    are null for a skipped table. With ``fail_on_error``, a failure raises once all results are stored.
     """
     build = build_gated(read_source(spark, data_dir), store_or_scratch(spark, store))
     if fail_on_error:

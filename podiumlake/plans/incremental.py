@@ -1,140 +1,140 @@
-"""Bringing the stored warehouse up to date by recomputing only the rows that changes can reach.
+"""Bringing the stored warehouse up to date by recomputing and writing only the rows that changes can reach.
 
-The rows of one key in a silver or gold table depend only on the parent rows that name that key. Each
-large table is therefore patched: the keys in *scope* are rebuilt with the table's own model and all
-other rows are carried over. The small tables are simply rebuilt. Comparing each dimension before and
-after tells which medals are affected indirectly, for instance by a birthplace that moved to another
-region or a country that gained a second spelling.
+The rows of one key in a table depend only on the parent rows that name that key. Each table that grows
+with the data is therefore patched: the keys in its *scope* are rebuilt with the table's own model and
+upserted, and its other files stay as they are. The small tables are simply rebuilt.
+
+Comparing the rows that a refresh took out of a table with those it put in gives the scope of the tables
+downstream. That is how medals are found that no change names, for instance those of a birthplace that
+moved to another region or of a country that gained a second spelling.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.changes.feed import new_rows
 from podiumlake.changes.merge import MergedSource
-from podiumlake.functions.cleaning import surrogate_key
-from podiumlake.operators.concurrency import for_each
+from podiumlake.operators.concurrency import together, when_ready
 from podiumlake.operators.diff import differing_keys
 from podiumlake.operators.frames import union_all
-from podiumlake.operators.joins import Keys, matching, not_matching
-from podiumlake.plans.build import full_refresh, store_wave
+from podiumlake.operators.joins import matching, not_matching
+from podiumlake.plans.build import full_refresh
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import SOURCE_KEY
 from podiumlake.sources.scratch import materialize, materialize_counted
-from podiumlake.sources.store import Store, Table, store_or_scratch
-from podiumlake.warehouse import bronze, gold, silver
-from podiumlake.warehouse.tables import MODELS, Tables, table_in, tables_in
-
-# The source column that holds the key of each silver entity that grows with the data.
-_ENTITY_IDS = {
-    "silver_atleta": "medalist_wikidata_id",
-    "silver_lugar": "place_of_birth_wikidata_id",
-    "silver_evento": "event_wikidata_id",
-}
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
+from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, ancestors, table_in
+
 _MEDAL_KEY = ("wikidata_id_atleta", "wikidata_id_evento")
 
 
-def _patch(old: DataFrame, scope: DataFrame, keys: Keys, rebuilt: DataFrame) -> DataFrame:
-    return not_matching(old, scope, keys).unionByName(rebuilt)
-
-
-class _Refresh:
-    """One pass from the ``old`` tables to ``new`` ones that reflect the ``pending`` winning changes."""
-
-    def __init__(self, store: Store, old: Tables, pending: DataFrame) -> None:
-        self.store, self.old, self.pending = store, old, pending
-        self.new = Tables({})
-        self.scopes: dict[str, DataFrame] = {}
-        self.run_id = uuid4().hex
-
-    def run(self) -> None:
-        self._bronze()
-        self._silver()
-        self._dimensions()
-        self._fact()
-
-    def _store(self, names: list[str], patched: dict[str, DataFrame]) -> None:
-        """Store tables: those with a ``patched`` plan from it, the others rebuilt from their new parents."""
-        self.new = store_wave(self.new.replacing(patched), self.store, names, self.run_id)
-
-    def _set_scopes(self, keys: dict[str, DataFrame]) -> None:
-        """Fix which keys of each table are rebuilt. Stored, they have a size that Spark can plan with."""
-        self.scopes |= for_each(self.store.spark, keys, lambda name: materialize(keys[name].toDF("key").distinct()))
-
-    def _scope(self, name: str, column: str | None = None) -> DataFrame:
-        return self.scopes[name].toDF(column or MODELS[name].key)
-
-    def _patched(self, name: str, parent_key: str) -> DataFrame:
-        """A table whose scope is rebuilt from the rows of its first parent with such a ``parent_key``."""
-        model = MODELS[name]
-        first, *others = (self.new[parent] for parent in model.parents)
-        rebuilt = model.build(matching(first, self._scope(name, parent_key), parent_key), *others)
-        return _patch(self.old[name], self._scope(name), model.key, rebuilt)
-
-    def _changed(self, name: str, *columns: str) -> DataFrame:
-        """The keys of a table whose rows now differ in number or in ``columns``, by default in any."""
-        key = MODELS[name].key
-        versions = [tables[name].select(*columns or ["*"]) for tables in (self.old, self.new)]
-        if name in self.scopes:
-            versions = [matching(version, self._scope(name), key) for version in versions]
-        return differing_keys(*versions, key).select(key)
-
-    def _referring(self, name: str, column: str, keys: DataFrame) -> DataFrame:
-        """The keys of the new rows of a table whose ``column`` is one of ``keys``."""
-        return matching(self.new[name], keys.toDF(column), column).select(MODELS[name].key)
-
-    def _bronze(self) -> None:
-        rows, names = new_rows(self.pending), tables_in("bronze")
-        self._store(
-            names, {name: _patch(self.old[name], self.pending, SOURCE_KEY, MODELS[name].build(rows)) for name in names}
-        )
-
-    def _silver(self) -> None:
-        added = bronze.accepted(new_rows(self.pending))
-        touched = matching(self.old["bronze_accepted"], self.pending, SOURCE_KEY).unionByName(added)
-        self._set_scopes({name: touched.select(column) for name, column in _ENTITY_IDS.items()})
-        patched = {name: self._patched(name, column) for name, column in _ENTITY_IDS.items()}
-        changed_medals = self.pending.select(*SOURCE_KEY).toDF(*_MEDAL_KEY)
-        patched["silver_medalla"] = _patch(
-            self.old["silver_medalla"], changed_medals, _MEDAL_KEY, silver.medal_rows(added)
-        )
-        self._store(tables_in("silver"), patched)
-
-    def _dimensions(self) -> None:
-        relocated = self._referring("silver_atleta", "wikidata_id_lugar", self._changed("silver_lugar"))
-        of_changed_sports = self._referring("silver_disciplina", "wikidata_id_deporte", self._changed("silver_deporte"))
-        disciplines = self._changed("silver_disciplina").union(of_changed_sports)
-        reclassified = self._referring("silver_evento", "wikidata_id_disciplina", disciplines)
-        self._set_scopes(
-            {
-                "dim_atleta": self._scope("silver_atleta").union(relocated),
-                "dim_evento": self._scope("silver_evento").union(reclassified),
-            }
-        )
-        patched = {
-            "dim_atleta": self._patched("dim_atleta", "wikidata_id_atleta"),
-            "dim_evento": self._patched("dim_evento", "wikidata_id_evento"),
-        }
-        self._store([*patched, "dim_pais", "dim_nuts"], patched)
-
-    def _fact(self) -> None:
-        def changed(name: str, *join_columns: str) -> DataFrame:
-            shown = {*gold.FACT_COLUMNS, *join_columns}
-            return self._changed(name, *(column for column in self.new[name].columns if column in shown))
-
-        in_changed_regions = self._referring("dim_atleta", "id_nuts3_nacimiento", changed("dim_nuts"))
-        athletes = changed("dim_atleta", "nombre", "id_nuts3_nacimiento").union(in_changed_regions)
-        medals = [
-            self.pending.select(surrogate_key(*SOURCE_KEY).alias("id_medalla")),
-            self._referring("silver_medalla", "wikidata_id_atleta", athletes),
-            self._referring("silver_medalla", "wikidata_id_evento", changed("dim_evento")),
-            self._referring("silver_medalla", "wikidata_id_pais", changed("dim_pais")),
-        ]
-        self._set_scopes({"fact_medalla": union_all(medals)})
-        self._store(["fact_medalla"], {"fact_medalla": self._patched("fact_medalla", "id_medalla")})
+@dataclass(frozen=True)
+class _Refreshed:
+    """A whole ``table`` after its refresh, with the rows that were taken out and those that were put in."""
+
+    table: DataFrame
+    removed: DataFrame
+    added: DataFrame
+
+    def touched(self, *columns: str) -> DataFrame:
+        """The values of some columns in the rows taken out and put in."""
+        return self.removed.select(*columns).union(self.added.select(*columns))
+
+    def changed(self, key: str, compared: tuple[str, ...] | None = None) -> DataFrame:
+        """The keys whose rows really differ now, in number or in the ``compared`` columns, by default in any."""
+        columns = self.table.columns if compared is None else [key, *compared]
+        return differing_keys(self.removed.select(*columns), self.added.select(*columns), key).select(key)
+
+    def referring(self, column: str, keys: DataFrame) -> DataFrame:
+        """The rows of the whole table whose ``column`` holds one of the ``keys``."""
+        return matching(self.table, keys.toDF(column), column)
+
+
+_Upstream = Mapping[str, _Refreshed]
+
+
+def _named_by_changes(source_column: str) -> Callable[[_Upstream], DataFrame]:
+    return lambda upstream: upstream["bronze_accepted"].touched(source_column)
+
+
+def _affected_athletes(upstream: _Upstream) -> DataFrame:
+    athletes = upstream["silver_atleta"]
+    relocated = athletes.referring("wikidata_id_lugar", upstream["silver_lugar"].changed("wikidata_id_lugar"))
+    return athletes.touched("wikidata_id_atleta").union(relocated.select("wikidata_id_atleta"))
+
+
+def _affected_events(upstream: _Upstream) -> DataFrame:
+    events, disciplines, sports = upstream["silver_evento"], upstream["silver_disciplina"], upstream["silver_deporte"]
+    discipline = "wikidata_id_disciplina"
+    of_changed_sports = disciplines.referring("wikidata_id_deporte", sports.changed("wikidata_id_deporte"))
+    changed_disciplines = disciplines.changed(discipline).union(of_changed_sports.select(discipline))
+    regrouped = events.referring(discipline, changed_disciplines)
+    return events.touched("wikidata_id_evento").union(regrouped.select("wikidata_id_evento"))
+
+
+def _affected_medals(upstream: _Upstream) -> DataFrame:
+    # Of each dimension only the columns that reach the fact are compared.
+    regions = upstream["dim_nuts"].changed("id_nuts3", ("id_nuts2", "id_nuts1", "id_nuts0"))
+    events = upstream["dim_evento"].changed("id_evento", ("nombre_evento", "nombre_disciplina", "nombre_deporte"))
+    countries = upstream["dim_pais"].changed("id_pais", ())
+    athletes = upstream["dim_atleta"].changed("id_atleta", ("nombre", "fecha_nacimiento", "id_nuts3_nacimiento"))
+    born_in_regions = upstream["dim_atleta"].referring("id_nuts3_nacimiento", regions).select("id_atleta")
+
+    medals = upstream["silver_medalla"]
+    indirectly = [
+        medals.referring("wikidata_id_atleta", athletes.union(born_in_regions)),
+        medals.referring("wikidata_id_evento", events),
+        medals.referring("wikidata_id_pais", countries),
+    ]
+    return medals.touched(*_MEDAL_KEY).union(union_all(indirectly).select(*_MEDAL_KEY))
+
+
+# Tables that are made row by row from the source, with their columns for the athlete and the event.
+_ROW_WISE = {"bronze_accepted": SOURCE_KEY, "bronze_rejected": SOURCE_KEY, "silver_medalla": _MEDAL_KEY}
+
+# The other patched tables: their key, and their scope in the corresponding columns of their first parent.
+_SCOPED: dict[str, tuple[tuple[str, ...], Callable[[_Upstream], DataFrame]]] = {
+    "silver_evento": (("wikidata_id_evento",), _named_by_changes("event_wikidata_id")),
+    "silver_lugar": (("wikidata_id_lugar",), _named_by_changes("place_of_birth_wikidata_id")),
+    "silver_atleta": (("wikidata_id_atleta",), _named_by_changes("medalist_wikidata_id")),
+    "dim_atleta": (("id_atleta",), _affected_athletes),
+    "dim_evento": (("id_evento",), _affected_events),
+    "fact_medalla": (("id_atleta", "id_evento"), _affected_medals),
+}
+
+
+def _refresh_tables(store: Store, versions: Mapping[str, int], pending: DataFrame) -> None:
+    """Take the tables from the given versions to ones that also show the ``pending`` winning changes."""
+    upserts = new_rows(pending)
+    source = _Refreshed(upserts, upserts.limit(0), upserts)
+
+    def refresh(name: str, upstream: _Upstream) -> _Refreshed:
+        model, table = MODELS[name], table_in(store, name)
+        first, *others = (source if parent == SOURCE else upstream[parent] for parent in model.parents)
+
+        def build(first_parent: DataFrame) -> DataFrame:
+            return model.build(first_parent, *(other.table for other in others))
+
+        old = table.restore(versions[name])
+        if name in _ROW_WISE:
+            keys, scope, rows = _ROW_WISE[name], pending.select(*SOURCE_KEY), build(first.added)
+        elif name in _SCOPED:
+            keys, find_scope = _SCOPED[name]
+            scope = materialize(find_scope(upstream).distinct())
+            rows = build(matching(first.table, scope, scope.columns))
+        else:
+            rebuilt = table.replace(build(first.table))
+            return _Refreshed(rebuilt, old, rebuilt)
+        scope = scope.toDF(*keys)
+        added = table.upsert(rows, keys, cleared=scope)
+        return _Refreshed(table.read(), matching(old, scope, keys), added)
+
+    when_ready(store.spark, {name: ancestors(name) for name in MODELS}, refresh)
 
 
 def applied_changes(store: Store) -> Table:
@@ -147,31 +147,32 @@ def _record_applied(store: Store, changes: DataFrame) -> None:
     applied_changes(store).append(changes.select("change_id"), versions=versions)
 
 
-def _last_complete(store: Store) -> Tables:
-    versions = applied_changes(store).note("versions")
-    return Tables({name: table_in(store, name).read(number) for name, number in versions.items()})
-
-
 def refresh_incrementally(source: DataFrame, changes: DataFrame, store: Store) -> Tables:
     """Merge ``changes`` into the stored source and patch the warehouse to equal a full rebuild from it.
 
     ``source`` is the first load; only the first run stores it and builds from it. Every run starts
     from the table versions of the last complete one, so what a stopped run left behind does no harm.
     """
-    merged = MergedSource(store)
-    if not applied_changes(store).exists():
-        merged.seed(source)
-        full_refresh(merged.rows(), store)
-        _record_applied(store, merged.winners())
-    merged.merge(changes)
-    pending, count = materialize_counted(not_matching(merged.winners(), applied_changes(store).read(), "change_id"))
+    merged, applied = MergedSource(store), applied_changes(store)
+
+    def build_once() -> None:
+        if not applied.exists():
+            full_refresh(merged.first_load.read() if merged.first_load.exists() else source, store)
+            _record_applied(store, changes.limit(0))
+
+    together(store.spark, build_once, lambda: merged.seed(source), lambda: merged.merge(changes))
+    pending, count = materialize_counted(not_matching(merged.winners(), applied.read(), "change_id"))
     if count:
-        _Refresh(store, _last_complete(store), pending).run()
+        _refresh_tables(store, applied.note("versions"), pending)
         _record_applied(store, pending)
-    return _last_complete(store)
+    return Tables.from_store(store)
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Apply the change feed to the stored star without rebuilding it, and return the fact."""
+    """Apply the change feed to the stored star without rebuilding it, and return the fact.
+
+    The fact then holds exactly the rows, repeats included, of a full rebuild from the merged source.
+    Changes that were applied before are skipped, so the job can be given the whole feed every time.
+    """
     source, feed = read_source(spark, data_dir), read_feed(spark, data_dir)
     return refresh_incrementally(source, feed, store_or_scratch(spark, store))["fact_medalla"]

@@ -13,18 +13,46 @@ from podiumlake.operators.concurrency import together
 from podiumlake.plans.build import full_refresh
 from podiumlake.sources.readers import read_feed, read_input, read_source
 from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
 from podiumlake.staging.arrivals import incomplete_partitions, record_arrivals
-from podiumlake.staging.landing import land_files, record_ledger
+from podiumlake.staging.landing import land_files, landing_table, record_ledger
 from podiumlake.warehouse.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 
+def finished_days(store: Store) -> Table:
+    """Per ``load_date``, how many landed ``changes`` the warehouse shows and a ``checksum`` of their ids."""
+    return store.table("control", "finished_days")
+
+
 def _within(first_day: date | None, last_day: date | None) -> Column:
     day = F.col("load_date")
-    return (F.lit(True) if first_day is None else day >= first_day) & (
-        F.lit(True) if last_day is None else day <= last_day
+    return day.between(first_day or day, last_day or day)
+
+
+def _check_and_land(feed: DataFrame, notices: DataFrame, store: Store, in_range: Column) -> DataFrame:
+    if incomplete := incomplete_partitions(record_arrivals(notices, store)).where(in_range).count():
+        logger.warning("%d daily partitions are late or missing; see the table arrival_status", incomplete)
+    return land_files(feed.where(in_range), notices, store)
+
+
+def _merge_and_build(landed: DataFrame, merged: MergedSource, store: Store) -> Tables:
+    """Merge the days that are new or have gained files since they were finished, and rebuild."""
+    finished = finished_days(store)
+    per_day = landed.groupBy("load_date").agg(
+        F.count("*").alias("changes"), F.bit_xor(F.xxhash64("change_id")).alias("checksum")
     )
+    # Both tables have one row per calendar day.
+    landed_days = set(per_day.collect())
+    open_days = landed_days.difference(finished.read().collect() if finished.exists() else ())
+    if open_days:
+        merged.merge(landing_table(store).read_partitions(day.load_date for day in open_days))
+    # The run is named after the changes it builds from, so a rerun keeps the tables that already show them.
+    tables = full_refresh(merged.rows(), store, run_id=f"nightly/{sum(day.checksum for day in landed_days)}")
+    if open_days:
+        finished.replace(per_day)
+    return tables
 
 
 def run_nightly(
@@ -41,31 +69,11 @@ def run_nightly(
     but stop nothing: running their day again picks them up. Days may be run in any order or twice, and
     a stopped run is resumed by starting it again.
     """
-    spark, in_range = store.spark, _within(first_day, last_day)
-    merged = MergedSource(store)
-
-    def check_and_land() -> DataFrame:
-        if incomplete := incomplete_partitions(record_arrivals(notices, store)).where(in_range).count():
-            logger.warning("%d daily partitions are late or missing; see the table arrival_status", incomplete)
-        return land_files(feed.where(in_range), notices, store)
-
-    landed, _ = together(spark, check_and_land, lambda: merged.seed(source))
-
-    # A day is finished once the warehouse holds as many of its changes as have landed.
-    finished = store.table("control", "finished_days")
-    per_day = landed.groupBy("load_date").agg(F.count("*").alias("changes"))
-    landed_days = set(per_day.collect())
-    open_days = landed_days.difference(finished.read().collect() if finished.exists() else ())
-
-    def merge_and_build() -> Tables:
-        if open_days:
-            merged.merge(landed.where(F.col("load_date").isin([day.load_date for day in open_days])))
-        # The id names the state being built, so a rerun keeps the tables that already show it.
-        return full_refresh(merged.rows(), store, run_id=f"nightly-{sum(day.changes for day in landed_days)}")
-
-    tables, _ = together(spark, merge_and_build, lambda: record_ledger(feed, notices, landed, store))
-    if open_days:
-        finished.replace(per_day)
+    spark, merged, in_range = store.spark, MergedSource(store), _within(first_day, last_day)
+    landed, _ = together(spark, lambda: _check_and_land(feed, notices, store, in_range), lambda: merged.seed(source))
+    tables, _ = together(
+        spark, lambda: _merge_and_build(landed, merged, store), lambda: record_ledger(feed, notices, landed, store)
+    )
     return tables
 
 
@@ -76,7 +84,10 @@ def daily_load_and_build(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Run the nightly job over a data folder and return the country dimension it publishes."""
+    """Run the nightly job over a data folder and return the country dimension that it publishes.
+
+    Only files with an arrival notice are loaded; the others wait for theirs. See :func:`run_nightly`.
+    """
     source, feed = read_source(spark, data_dir), read_feed(spark, data_dir)
     notices = read_input(spark, data_dir, "stage_files")
     return run_nightly(source, feed, notices, store_or_scratch(spark, store), first_day, last_day)["dim_pais"]

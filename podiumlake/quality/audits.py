@@ -12,6 +12,7 @@ from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import not_matching
 from podiumlake.operators.quarantine import meets_all
 from podiumlake.sources.readers import read_feed
+from podiumlake.sources.store import Store
 from podiumlake.warehouse import bronze, silver
 from podiumlake.warehouse.medals import MEDAL_TYPES
 from podiumlake.warehouse.tables import MODELS, SOURCE, Tables
@@ -96,21 +97,37 @@ def unknown_members(tables: Tables, feed: DataFrame) -> DataFrame:
     return not_matching(mentioned, known, member)
 
 
-def row_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every source row: quarantined, dropped for lack of a key, repeated or multiplied."""
-    return row_flow(Tables.from_folder(spark, data_dir))
+def row_flow_reconciliation(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Explain per country why the fact does not have as many rows as the source.
 
+    ``source_rows`` divide into ``rejected_rows``, ``keyless_rows`` and ``silver_rows``. Of the last,
+    ``repeated_rows`` restate a medal, and repeated dimension keys add ``fanout_rows`` to give ``fact_rows``.
+    """
+    return row_flow(Tables.open(spark, data_dir, store))
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per country how complete the birth data behind its medals is."""
-    return coverage(Tables.from_folder(spark, data_dir))
 
+def enrichment_coverage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Measure per country how far its figures by age and birthplace can be trusted.
 
-def event_podium_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the events whose podium is incomplete or contradicts itself."""
-    return faulty_podiums(Tables.from_folder(spark, data_dir)["silver_medalla"])
+    Regions are counted over medals. Missing birth dates, place names and coordinates are counted over
+    athletes, each once per country.
+    """
+    return coverage(Tables.open(spark, data_dir, store))
 
 
-def feed_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids in incoming changes that the published tables do not know yet."""
-    return unknown_members(Tables.from_folder(spark, data_dir), read_feed(spark, data_dir))
+def event_podium_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Find the events whose podium is incomplete or contradicts itself.
+
+    Each comes with its athletes per medal type and the ``conflicting_athletes``, who hold more than one
+    type. Teams and shared places are normal and are not reported.
+    """
+    return faulty_podiums(Tables.open(spark, data_dir, store)["silver_medalla"])
+
+
+def feed_unknown_members(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List the athletes, events, delegations, countries and places that the next load would introduce.
+
+    One row per ``parent_table`` and ``member_id`` counts the ``changes`` that name it, deletes and repeated
+    deliveries aside, and gives the first day on which one was loaded.
+    """
+    return unknown_members(Tables.open(spark, data_dir, store), read_feed(spark, data_dir))

@@ -1,39 +1,21 @@
-"""Declarative data checks and their evaluation.
+"""The kinds of check that can be declared on a table.
 
-A check describes what must hold; its *findings* are the rows or keys that break it. Checks of one
-family are evaluated together: all row conditions of a table in one scan, and all key checks of all
-tables in one shuffle of pre-aggregated keys, so a hot key costs no more than any other.
+A check only says what must hold. :mod:`podiumlake.quality.evaluation` runs many of them together, and
+:mod:`podiumlake.quality.suite` lists those of the warehouse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from podiumlake.functions.columns import sql_name, sql_text, total
-from podiumlake.operators.frames import literal_rows, union_all
+from podiumlake.functions.columns import sql_name, sql_text
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
-CHECK_KEY = ["check_kind", "table_name", "column_name"]
-
 _ANY_NUMBER = 2**63 - 1
 
 
-class TablesByName(Protocol):
-    """Anything that hands out DataFrames by name, such as a plain dictionary."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
-class ChecksFailedError(RuntimeError):
-    """At least one check of severity ``error`` has failures."""
-
-
 @dataclass(frozen=True, kw_only=True)
 class Check:
     """What identifies a check, and whether a failure is an error or only a warning."""
@@ -41,6 +23,7 @@ class Check:
     kind: str
     table: str
     columns: tuple[str, ...] = ()
+    parent: str | None = None
     severity: str = ERROR
 
 
@@ -51,184 +34,71 @@ class RowCheck(Check):
     fails_when: str
 
 
-@dataclass(frozen=True, kw_only=True)
-class AcceptedValues(Check):
-    """Each distinct non-null value outside ``allowed`` is a failure."""
-
-    kind: str = "accepted_values"
-    allowed: tuple[str | int, ...]
-
-    @property
-    def unlisted(self) -> str:
-        """The SQL condition that is true for a row with an offending value."""
-        return f"string({sql_name(*self.columns)}) not in ({sql_text(*map(str, self.allowed))})"
-
-
-@dataclass(frozen=True, kw_only=True)
-class Unique(Check):
-    """Each combination of non-null values that occurs on several rows is a failure."""
-
-    kind: str = "unique"
-
-
-@dataclass(frozen=True, kw_only=True)
-class Relationship(Check):
-    """Each row whose non-null value is not a ``parent_key`` of the ``parent`` table is a failure."""
-
-    kind: str = "relationships"
-    parent: str
-    parent_key: str
-
-
 @dataclass(frozen=True, kw_only=True)
 class SameRowCount(Check):
     """There is one failure if the table and its ``parent`` differ in their number of rows."""
 
     kind: str = "row_count"
-    parent: str
-
 
-Family = TypeVar("Family", bound=Check)
 
+@dataclass(frozen=True)
+class Mention:
+    """What each row of a table that meets ``where`` says about the key in its ``columns``, unless that is null.
 
-def of_family(checks: Iterable[Check], family: type[Family]) -> dict[int, Family]:
-    """The checks of one family under their ``check_no``, which is their position in the whole list."""
-    return {number: check for number, check in enumerate(checks) if isinstance(check, family)}
+    It adds to the key's ``occurrences``, and it permits the key to have up to ``permitted`` of them.
+    """
 
+    table: str
+    columns: tuple[str, ...]
+    occurrences: int
+    permitted: int
+    where: str = "true"
 
-def describe(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    """The checks as a table, so that results can carry a number instead of five texts."""
-    rows = [
-        (number, check.kind, check.table, ",".join(check.columns), getattr(check, "parent", None), check.severity)
-        for number, check in enumerate(checks)
-    ]
-    texts = ", ".join(f"{name} string" for name in [*CHECK_KEY, "parent_table", "severity"])
-    return literal_rows(spark, rows, f"check_no int, {texts}")
 
+@dataclass(frozen=True, kw_only=True)
+class KeyCheck(Check, ABC):
+    """A check that limits how often a key may occur; a key fails if it occurs more often than any row permits."""
 
-def labelled(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Results that have a ``check_no``, with the description of that check."""
-    return results.join(F.broadcast(describe(results.sparkSession, checks)), "check_no")
+    @abstractmethod
+    def mentions(self) -> list[Mention]:
+        """The rows that have a say about the keys."""
 
 
-def per_check(results: DataFrame, checks: Sequence[Check], **counts: Column) -> DataFrame:
-    """One described row per check with ``counts`` over its results, 0 where it has none."""
-    counted = results.groupBy("check_no").agg(*(count.alias(name) for name, count in counts.items()))
-    return describe(results.sparkSession, checks).join(counted, "check_no", "left").fillna(0, list(counts))
+@dataclass(frozen=True, kw_only=True)
+class Unique(KeyCheck):
+    """Each combination of non-null values that occurs on several rows is a failure."""
 
+    kind: str = "unique"
 
-def _by_table(entries: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
-    grouped: dict[str, list[str]] = {}
-    for table, entry in entries:
-        grouped.setdefault(table, []).append(entry)
-    return grouped
+    def mentions(self) -> list[Mention]:
+        return [Mention(self.table, self.columns, occurrences=1, permitted=1)]
 
 
-def _one_pass_per_table(tables: TablesByName, structs: Iterable[tuple[str, str]]) -> DataFrame:
-    """Evaluate ``(table, struct expression)`` pairs with one scan of each table, a row per struct."""
-    return union_all(
-        tables[table].selectExpr(f"array({', '.join(entries)}) as entries").selectExpr("inline(entries)")
-        for table, entries in _by_table(structs).items()
-    )
+@dataclass(frozen=True, kw_only=True)
+class AcceptedValues(KeyCheck):
+    """Each distinct non-null value outside ``allowed`` is a failure."""
 
+    kind: str = "accepted_values"
+    allowed: tuple[str | int, ...]
 
-def row_tallies(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """``(check_no, checked_rows, failures)`` for each row check."""
-    template = "struct({} as check_no, count(*) as checked_rows, count_if({}) as failures)"
-    return _one_pass_per_table(
-        tables,
-        ((check.table, template.format(number, check.fails_when)) for number, check in of_family(checks, RowCheck).items()),
-    )
+    @property
+    def unlisted(self) -> str:
+        """The SQL condition that is true for a row with an offending value."""
+        return f"string({sql_name(*self.columns)}) not in ({sql_text(*map(str, self.allowed))})"
 
+    def mentions(self) -> list[Mention]:
+        return [Mention(self.table, self.columns, occurrences=1, permitted=0, where=self.unlisted)]
 
-def _mention(number: int, columns: Sequence[str], occurrences: int, permitted: int, where: str = "true") -> str:
-    """A row's mention of a key: how many occurrences it adds, and how many it permits the key in all."""
-    key = ", ".join(f"string({sql_name(column)})" for column in columns)
-    tested = " and ".join([where, *(f"{sql_name(column)} is not null" for column in columns)])
-    fields = f"{number} as check_no, array({key}) as key, {occurrences} as occurrences, {permitted}L as permitted"
-    return f"if({tested}, struct({fields}), null)"
 
+@dataclass(frozen=True, kw_only=True)
+class Relationship(KeyCheck):
+    """Each row whose non-null value is not a ``parent_key`` of the ``parent`` table is a failure."""
 
-def key_tallies(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """``(check_no, key, occurrences, failed)`` for each non-null key that a key check looks at.
+    kind: str = "relationships"
+    parent_key: str
 
-    All three kinds limit how often a key may occur: a unique key once, an unlisted value never, and a
-    foreign key never unless the parent table has it.
-    """
-    mentions = []
-    for number, check in enumerate(checks):
-        if isinstance(check, Unique):
-            mentions.append((check.table, _mention(number, check.columns, 1, permitted=1)))
-        elif isinstance(check, AcceptedValues):
-            mentions.append((check.table, _mention(number, check.columns, 1, permitted=0, where=check.unlisted)))
-        elif isinstance(check, Relationship):
-            mentions.append((check.table, _mention(number, check.columns, 1, permitted=0)))
-            mentions.append((check.parent, _mention(number, [check.parent_key], 0, permitted=_ANY_NUMBER)))
-    return (
-        _one_pass_per_table(tables, mentions)
-        .where("check_no is not null")
-        .groupBy("check_no", "key")
-        .agg(F.expr("sum(occurrences) as occurrences"), F.expr("sum(occurrences) > max(permitted) as failed"))
-    )
-
-
-def count_tallies(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """``(check_no, parent_rows, table_rows)`` for each row-count check; no table is counted twice."""
-    template = "struct({} as check_no, {} as parent_rows, {} as table_rows)"
-    counts = []
-    for number, check in of_family(checks, SameRowCount).items():
-        counts.append((check.parent, template.format(number, "count(*)", "0L")))
-        counts.append((check.table, template.format(number, "0L", "count(*)")))
-    sums = (total(name).alias(name) for name in ("parent_rows", "table_rows"))
-    return _one_pass_per_table(tables, counts).groupBy("check_no").agg(*sums)
-
-
-def offending_rows(tables: TablesByName, check: RowCheck) -> DataFrame:
-    """The rows that fail a row check, with all their columns."""
-    return tables[check.table].where(check.fails_when)
-
-
-def findings(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """One ``(check_no, offender)`` per failure; the offender is the row, key or pair of counts as JSON."""
-    parts = []
-    row_checks = of_family(checks, RowCheck)
-    verdicts = _by_table((check.table, f"if({check.fails_when}, {number}, null)") for number, check in row_checks.items())
-    for table, failed in verdicts.items():
-        # Filtering first keeps the JSON of the many passing rows from ever being made.
-        offenders = tables[table].where(f"coalesce({', '.join(failed)}) is not null")
-        parts.append(
-            offenders.selectExpr(f"explode(array({', '.join(failed)})) as check_no", "to_json(struct(*)) as offender")
-            .where("check_no is not null")
-        )
-    if any(isinstance(check, Unique | AcceptedValues | Relationship) for check in checks):
-        keys = key_tallies(tables, checks).where("failed")
-        parts.append(keys.selectExpr("check_no", "to_json(struct(key, occurrences)) as offender"))
-    if of_family(checks, SameRowCount):
-        counts = count_tallies(tables, checks).where("parent_rows != table_rows")
-        parts.append(counts.selectExpr("check_no", "to_json(struct(parent_rows, table_rows)) as offender"))
-    return union_all(parts)
-
-
-def status(failures: Column, severity: Column) -> Column:
-    """``pass`` without failures, else ``warn`` or ``error``; any severity but ``warn`` means error."""
-    return F.when(failures == 0, PASS).when(severity == WARN, WARN).otherwise(ERROR)
-
-
-def summarize(found: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The report on :func:`findings`: failures and status of every check, passing ones included."""
-    return per_check(found, checks, failures=F.count("*")).select(
-        *CHECK_KEY, "severity", "failures", status(F.col("failures"), F.col("severity")).alias("status")
-    )
-
-
-def run_checks(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate all checks, whatever fails, and return the report."""
-    return summarize(findings(tables, checks), checks)
-
-
-def raise_on_errors(report: DataFrame) -> None:
-    """Raise :class:`ChecksFailedError` if the report, one row per check, has an error. Warnings never raise."""
-    errors = report.where(F.col("status") == ERROR).select(*CHECK_KEY, "failures").collect()
-    if errors:
-        lines = sorted(f"{kind} {table}({column}): {failures}" for kind, table, column, failures in errors)
-        raise ChecksFailedError("\n".join(["checks with failures:", *lines]))
+    def mentions(self) -> list[Mention]:
+        return [
+            Mention(self.table, self.columns, occurrences=1, permitted=0),
+            Mention(self.parent, (self.parent_key,), occurrences=0, permitted=_ANY_NUMBER),
+        ]

@@ -12,7 +12,8 @@ from podiumlake.operators.frames import literal_rows
 from podiumlake.operators.joins import matching
 from podiumlake.operators.reshape import column_values
 from podiumlake.sources.readers import read_source
-from podiumlake.warehouse import bronze
+from podiumlake.sources.store import Store
+from podiumlake.warehouse.tables import Tables
 
 # The raw columns that the silver layer types.
 DATE_COLUMNS = ("date_of_birth",)
@@ -115,15 +116,27 @@ def conflicting_attributes(accepted: DataFrame) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column before modelling: missing values, cardinality, length and commonest value."""
+    """Profile every raw column before modelling, in one scan and with exact figures.
+
+    A column's rows divide into null, ``NA``, empty and real values. Of the real ones the profile gives
+    the number of different texts, the greatest length, and the commonest text with its rows.
+    """
     return profile_columns(read_source(spark, data_dir))
 
 
-def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which raw dates and numbers the tolerant typing silently turns into nulls."""
-    return values_lost_in_typing(bronze.accepted(read_source(spark, data_dir)))
+def cast_loss_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Show which raw dates and numbers the tolerant typing silently turns into nulls.
+
+    One row per column and unreadable ``raw_value``, such as ``1999-02-30`` or ``48,5``, counts the accepted
+    rows that hold it. Values that were missing to begin with are no loss.
+    """
+    return values_lost_in_typing(Tables.open(spark, data_dir, store)["bronze_accepted"])
+
 
+def dimension_conflicts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Find the entities whose source rows disagree, which is what repeats keys and discards values.
 
-def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entities whose source rows disagree, which is what repeats keys and discards values."""
-    return conflicting_attributes(bronze.accepted(read_source(spark, data_dir)))
+    One row per entity and disputed attribute gives the number of ``variants``, the entity's rows, and the
+    ``minority_rows`` that would have to change to agree with the commonest variant.
+    """
+    return conflicting_attributes(Tables.open(spark, data_dir, store)["bronze_accepted"])

@@ -1,4 +1,8 @@
-"""Jobs that run the declared checks: all of them on the stored warehouse, or one kind in detail."""
+"""Jobs that run the declared checks: all of them on the stored warehouse, or one kind in detail.
+
+Given a store, they test its tables as they are and never change them. Without one they test what a
+build from the source would give.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,12 @@ from pyspark.sql import functions as F
 from podiumlake.functions.columns import total
 from podiumlake.operators.frames import union_all
 from podiumlake.plans.build import ensure_stored
-from podiumlake.quality import checks as evaluation
-from podiumlake.quality import suite
-from podiumlake.quality.checks import CHECK_KEY, Check
-from podiumlake.sources.readers import read_source
+from podiumlake.quality import evaluation, suite
+from podiumlake.quality.checks import Check
 from podiumlake.sources.store import Store, store_or_scratch
-from podiumlake.warehouse.tables import MODELS, Tables
+from podiumlake.warehouse.tables import MODELS, Tables, tables_in
+
+_DESCRIPTION = ("table_name", "column_name", "severity")
 
 
 def store_check_results(tables: Tables, store: Store, checks: Sequence[Check] = suite.CHECKS) -> DataFrame:
@@ -24,7 +28,7 @@ def store_check_results(tables: Tables, store: Store, checks: Sequence[Check] =
     Pass the report to :func:`podiumlake.quality.checks.raise_on_errors` to stop on errors.
     """
     found = evaluation.labelled(evaluation.findings(tables, checks), checks)
-    found = store.table("quality", "check_findings").replace(found.select("check_no", *CHECK_KEY, "offender"))
+    found = store.table("quality", "check_findings").replace(found.drop("parent_table"))
     return store.table("quality", "check_report").replace(evaluation.summarize(found, checks))
 
 
@@ -33,11 +37,12 @@ def warehouse_test_report(
 ) -> DataFrame:
     """Run every declared check on the stored warehouse and report failures and status per check.
 
-    Tables that the store lacks are built first; stored ones are only read. With ``fail_on_error``,
-    a failing error-level check raises after the report has been stored.
+    Passing checks are listed too, and the offenders stay in ``quality/check_findings`` for inspection.
+    Tables that the store lacks are built first. With ``fail_on_error``, a failing error-level check
+    raises after the report has been stored; a warning never does.
     """
     store = store_or_scratch(spark, store)
-    report = store_check_results(ensure_stored(read_source(spark, data_dir), store), store)
+    report = store_check_results(ensure_stored(spark, data_dir, store), store)
     if fail_on_error:
         evaluation.raise_on_errors(report)
     return report
@@ -47,7 +52,7 @@ def null_counts(tables: Tables) -> DataFrame:
     """Rows checked and nulls found for every mandatory column."""
     checks = suite.checks_of_kind("not_null")
     tallies = evaluation.labelled(evaluation.row_tallies(tables, checks), checks)
-    return tallies.select("table_name", "column_name", "severity", "checked_rows", "failures")
+    return tallies.select(*_DESCRIPTION, "checked_rows", "failures")
 
 
 def repeated_keys(tables: Tables, names: Collection[str] = MODELS) -> DataFrame:
@@ -75,10 +80,8 @@ def unlisted_values(tables: Tables) -> DataFrame:
         failing_rows=total(F.when(F.col("value").isNotNull(), F.col("count"))),
         bad_values=F.sort_array(F.collect_list("value")),
     )
-    return report.selectExpr(
-        *("table_name", "column_name", "severity", "checked_rows", "failures", "failing_rows"),
-        "coalesce(bad_values, array()) as bad_values",
-    )
+    bad_values = F.coalesce("bad_values", F.array()).alias("bad_values")
+    return report.select(*_DESCRIPTION, "checked_rows", "failures", "failing_rows", bad_values)
 
 
 def orphan_counts(tables: Tables) -> DataFrame:
@@ -108,7 +111,9 @@ def impossible_coordinates(tables: Tables) -> DataFrame:
 def country_totals(countries: DataFrame) -> DataFrame:
     """Every row of the country dimension with its total beside the sum of its three medal counts."""
     return countries.selectExpr(
-        *("id_pais", "nombre", "total_medallas"),
+        "id_pais",
+        "nombre",
+        "total_medallas",
         f"{suite.SUM_OF_TYPES} as suma_calculada",
         f"not ({suite.COUNTRY_TOTALS.fails_when}) as consistent",
     )
@@ -118,7 +123,10 @@ def layer_row_counts(tables: Tables) -> DataFrame:
     """The medal rows of each layer beside those of the layer before."""
     checks = suite.checks_of_kind("row_count")
     return evaluation.labelled(evaluation.count_tallies(tables, checks), checks).selectExpr(
-        *("table_name", "parent_table", "parent_rows", "table_rows"),
+        "table_name",
+        "parent_table",
+        "parent_rows",
+        "table_rows",
         "abs(table_rows - parent_rows) as diferencia",
         "table_rows = parent_rows as passed",
     )
@@ -126,53 +134,80 @@ def layer_row_counts(tables: Tables) -> DataFrame:
 
 def malformed_ids(tables: Tables) -> DataFrame:
     """The table and id of every row whose id lacks the entity prefix."""
+    offenders = {check.table: evaluation.offending_rows(tables, check) for check in suite.checks_of_kind("id_format")}
     return union_all(
-        evaluation.offending_rows(tables, check).selectExpr(f"'{check.table}' as tabla", f"{MODELS[check.table].key} as id")
-        for check in suite.checks_of_kind("id_format")
+        rows.selectExpr(f"'{table}' as tabla", f"{MODELS[table].key} as id") for table, rows in offenders.items()
     )
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every mandatory column, from the source to gold."""
-    return null_counts(Tables.from_folder(spark, data_dir))
+def _silver_and_gold(spark: SparkSession, data_dir: str, store: Store | None) -> Tables:
+    """Both layers in stored form: a check on all their tables would otherwise derive most of them many times."""
+    return ensure_stored(spark, data_dir, store_or_scratch(spark, store), tables_in("silver", "gold"))
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that repeat in a silver or gold table, and would multiply rows in a join."""
-    return repeated_keys(Tables.from_folder(spark, data_dir))
+def check_not_null(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Count the nulls in every mandatory column, from the source to gold.
 
+    One row per column gives its severity, the ``checked_rows`` of its table and the null rows as
+    ``failures``. The marker ``NA`` and empty text are values here.
+    """
+    return null_counts(_silver_and_gold(spark, data_dir, store))
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test medal types and region levels against their lists and name the offending values."""
-    return unlisted_values(Tables.from_folder(spark, data_dir))
 
+def check_unique_keys(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List the keys that repeat in a silver or gold table, and would multiply rows in a join.
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for every foreign key of silver and gold, the rows that point at nothing."""
-    return orphan_counts(Tables.from_folder(spark, data_dir))
+    One row per table and repeated key gives its ``occurrences``. ``second_value`` is filled only for the
+    two-column key of the medals, athlete and event. Null keys are left to :func:`check_not_null`.
+    """
+    return repeated_keys(_silver_and_gold(spark, data_dir, store))
 
 
-def check_birth_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the athletes whose birth date is implausible for a medalist."""
-    return implausible_birth_dates(Tables.from_folder(spark, data_dir))
+def check_accepted_values(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Test medal types and region levels against their lists and name the offending values.
+
+    Per checked column, ``bad_values`` lists the values outside the list in order, ``failures`` counts
+    them and ``failing_rows`` counts the rows that hold one. Null passes.
+    """
+    return unlisted_values(Tables.open(spark, data_dir, store))
 
 
-def check_coordinate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the birthplaces with impossible coordinates."""
-    return impossible_coordinates(Tables.from_folder(spark, data_dir))
+def check_relationships(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Count, for every foreign key of silver and gold, the rows that point at nothing.
+
+    ``checked_rows`` are the rows in which the foreign key is filled, and ``failures`` those among them
+    whose value the ``parent_table`` lacks.
+    """
+    return orphan_counts(_silver_and_gold(spark, data_dir, store))
+
+
+def check_birth_date_range(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List the athletes born before 1900 or after 2008, with the ``problem``: ``too_early`` or ``too_late``."""
+    return implausible_birth_dates(Tables.open(spark, data_dir, store))
+
+
+def check_coordinate_range(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List the birthplaces with a latitude beyond 90 or a longitude beyond 180 degrees, which no map can show."""
+    return impossible_coordinates(Tables.open(spark, data_dir, store))
 
 
 def check_country_totals(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Verify that each total in the stored country dimension is the sum of its parts."""
-    tables = ensure_stored(read_source(spark, data_dir), store_or_scratch(spark, store), ["dim_pais"])
-    return country_totals(tables["dim_pais"])
+    """Show for each row of the stored country dimension whether its total is ``consistent`` with its parts."""
+    return country_totals(ensure_stored(spark, data_dir, store_or_scratch(spark, store), ["dim_pais"])["dim_pais"])
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect medals lost or doubled between bronze, silver and gold."""
-    return layer_row_counts(Tables.from_folder(spark, data_dir))
+def check_row_counts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Detect medals lost or doubled between the layers, with one row for each of the two steps.
+
+    Silver has fewer rows than bronze if some lack an athlete or event id. Gold has more than silver if a
+    dimension repeats a key.
+    """
+    return layer_row_counts(Tables.open(spark, data_dir, store))
 
 
-def check_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the entity ids in the silver tables that do not start with ``Q``."""
-    return malformed_ids(Tables.from_folder(spark, data_dir))
+def check_id_format(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List as ``(tabla, id)`` the country, athlete, event, sport and discipline ids that do not start with ``Q``.
+
+    The unknown members are exempt. :mod:`podiumlake.quality.repairs` proposes corrected ids.
+    """
+    return malformed_ids(Tables.open(spark, data_dir, store))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podiumlake.functions.cleaning import safe_double
 from podiumlake.operators.joins import lookup
 from podiumlake.operators.reshape import column_values
-from podiumlake.quality.checks import status
+from podiumlake.quality.evaluation import status
 from podiumlake.sources.readers import read_input, read_source
 
 _UNIQUE = "unique"
@@ -71,5 +71,10 @@ def evaluate_rules(source: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def check_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the raw source against the rules listed in ``source_rules``."""
+    """Validate the raw source against the rules listed in ``source_rules``, one result row per rule.
+
+    A rule is of kind ``not_null``, ``allowed``, ``prefix``, ``range`` or ``unique``. Its ``failures`` are
+    the offending rows, or for ``unique`` the repeated values. Values are tested as written, ``NA``
+    included; only ``range`` skips what is not a number.
+    """
     return evaluate_rules(read_source(spark, data_dir), read_input(spark, data_dir, "source_rules"))

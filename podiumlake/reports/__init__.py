@@ -1 +1,5 @@
-"""Measures over the medal star and the reports made from them."""
+"""Measures and reports over the star.
+
+Given a store, a report reads the stored gold tables. Without one it derives what it needs from the raw
+source, which suits a one-off look at a delivery that has not been built yet.
+"""

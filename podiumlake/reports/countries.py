@@ -12,7 +12,8 @@ from podiumlake.operators.dimensions import one_label_per_key, with_fact_counts
 from podiumlake.operators.joins import with_membership
 from podiumlake.operators.ranking import rank_descending
 from podiumlake.reports.measures import measures
-from podiumlake.sources.scratch import materialize, materialize_measured
+from podiumlake.sources.scratch import materialize_measured
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.medals import STANDINGS_COLUMNS, counts_by_type
 from podiumlake.warehouse.silver import UNKNOWN_SPORT
 from podiumlake.warehouse.tables import Tables
@@ -28,7 +29,7 @@ def medal_table(tables: Tables) -> DataFrame:
     labels = {name: name for name in ["nombre", *medal_counts]}
     countries = one_label_per_key(_of_known_countries(tables["dim_pais"]), "id_pais", **labels)
     places = tables["silver_medalla"].selectExpr("wikidata_id_pais as id_pais", "wikidata_id_evento", "tipo").distinct()
-    counted = materialize(with_fact_counts(countries, places, "id_pais", place_counts))
+    counted = with_fact_counts(countries, places, "id_pais", place_counts)
     return rank_descending(rank_descending(counted, medal_counts, "medal_rank"), list(place_counts), "place_rank")
 
 
@@ -71,21 +72,33 @@ def sport_specialization(tables: Tables) -> DataFrame:
     )
 
 
-def medal_table_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the known countries by gold, silver and bronze, per medalist and with each team counted once."""
-    return medal_table(Tables.from_folder(spark, data_dir))
+def medal_table_ranking(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Rank the known countries by gold, then silver, then bronze; countries that are level share a rank.
 
+    ``medal_rank`` counts every medalist, which favours team sports. ``place_rank`` counts each event and
+    medal type once, as the customary medal table does.
+    """
+    return medal_table(Tables.open(spark, data_dir, store))
 
-def top_athletes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each known country's ten most decorated athletes."""
-    return top_athletes(Tables.from_folder(spark, data_dir))
 
+def top_athletes_by_country(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List each known country's ten most decorated athletes, numbered by ``rank_no``; ties go to the smaller id."""
+    return top_athletes(Tables.open(spark, data_dir, store))
 
-def born_abroad_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which countries the medalists of each country were born."""
-    return birth_country_flows(Tables.from_folder(spark, data_dir))
 
+def born_abroad_flows(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Show in which countries the medalists of each country were born, as far as their birth region is known.
 
-def country_sport_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which sports each country wins more than its overall share of the medals."""
-    return sport_specialization(Tables.from_folder(spark, data_dir))
+    ``country_share`` is a flow's part of the credited country's medals. ``born_abroad`` compares the
+    country of birth with the credited country's two-letter codes, and is null if it has none.
+    """
+    return birth_country_flows(Tables.open(spark, data_dir, store))
+
+
+def country_sport_specialization(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Show in which sports each country wins more than its overall share of the medals.
+
+    A ``specialization`` of 2 means that the sport weighs twice as much for the country as for all
+    countries together. ``sport_rank`` is the country's place in the sport by medals.
+    """
+    return sport_specialization(Tables.open(spark, data_dir, store))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.operators.ranking import number_rows
+from podiumlake.operators.ranking import number_rows, number_rows_within
 from podiumlake.reports.measures import COUNTRIES, measure_query
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
 # The band that a birth year of 0, the stand-in for a blank date in some tools, falls into.
@@ -80,39 +81,48 @@ def slicer_lists(tables: Tables) -> DataFrame:
     items = tables["fact_medalla"].selectExpr(
         "stack(2, 'discipline', nombre_disciplina, 'athlete', nombre_atleta) as (list_name, item)"
     )
-    return number_rows(items.distinct(), [F.asc_nulls_last("item")], "sort_no", within="list_name")
+    return number_rows_within(items.distinct(), "list_name", [F.asc_nulls_last("item")], "sort_no")
 
 
-def report_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate all headline measures over the whole fact."""
-    return kpi_cards(Tables.from_folder(spark, data_dir))
+def report_kpi_cards(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Evaluate all measures of :mod:`podiumlake.reports.measures` over the whole fact, for the headline cards."""
+    return kpi_cards(Tables.open(spark, data_dir, store))
 
 
-def report_medals_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the sports by their number of medals."""
-    return medals_by_sport(Tables.from_folder(spark, data_dir))
+def report_medals_by_sport(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Rank the sports by their medals for the overview chart; ``sort_no`` is the position of the bar."""
+    return medals_by_sport(Tables.open(spark, data_dir, store))
 
 
-def report_medals_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the medals in each five-year age band."""
-    return medals_by_age_band(Tables.from_folder(spark, data_dir))
+def report_medals_by_age_band(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Count the medals in each five-year age band. The chart sorts its labels as text, and so does ``sort_no``."""
+    return medals_by_age_band(Tables.open(spark, data_dir, store))
 
 
-def report_medal_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who won which medal in which event for which country, sorted by athlete."""
-    return medal_detail(Tables.from_folder(spark, data_dir))
+def report_medal_detail(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """List who won which medal in which event for which country; ``sort_no`` lets a viewer page through it.
 
+    The table shows names only, so rows that read the same appear once.
+    """
+    return medal_detail(Tables.open(spark, data_dir, store))
 
-def report_athlete_medal_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the map its points: medals of each type and coordinates per athlete name."""
-    return athlete_medal_map(Tables.from_folder(spark, data_dir))
 
+def report_athlete_medal_map(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Give the map its points: medals of each type and a position per athlete name.
 
-def report_country_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the countries by medalists, medals per athlete and share of gold."""
-    return country_efficiency(Tables.from_folder(spark, data_dir))
+    Namesakes share a point, to whose position each of them contributes once.
+    """
+    return athlete_medal_map(Tables.open(spark, data_dir, store))
 
 
-def report_slicer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the sorted lists from which dashboard users pick their filters."""
-    return slicer_lists(Tables.from_folder(spark, data_dir))
+def report_country_efficiency(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Compare the countries by medalists, medals, medals per athlete and share of gold.
+
+    ``table_sort_no`` orders them by medalists and ``chart_sort_no`` by medals per athlete, then by name.
+    """
+    return country_efficiency(Tables.open(spark, data_dir, store))
+
+
+def report_slicer_lists(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Produce the sorted ``discipline`` and ``athlete`` lists from which dashboard users pick their filters."""
+    return slicer_lists(Tables.open(spark, data_dir, store))

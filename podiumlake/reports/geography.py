@@ -11,6 +11,7 @@ from podiumlake.functions.columns import floor_to_multiple, named
 from podiumlake.functions.geo import on_earth
 from podiumlake.operators.joins import lookup
 from podiumlake.reports.measures import measures
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.silver import REGION_LEVELS
 from podiumlake.warehouse.tables import Tables
 
@@ -65,11 +66,17 @@ def map_cells(tables: Tables, sizes: Sequence[int] = (1, 4, 16)) -> DataFrame:
     )
 
 
-def region_medal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the medals of each birth region and relate them to its population and GDP."""
-    return medals_by_region(Tables.from_folder(spark, data_dir))
+def region_medal_rates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Count the medals of each birth region, so that regions of different size and wealth can be compared.
+
+    Only levels 2 and 3 state population and GDP. A rate is null wherever its figure is not positive.
+    """
+    return medals_by_region(Tables.open(spark, data_dir, store))
 
 
-def birthplace_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregate the medals into map cells at three zoom levels, so the map stays drawable at any size."""
-    return map_cells(Tables.from_folder(spark, data_dir))
+def birthplace_map_cells(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Aggregate the medals into map cells of 1, 4 and 16 degrees, so the map stays drawable at any size.
+
+    A cell is named by its ``south`` and ``west`` edges. Medals without possible coordinates are left out.
+    """
+    return map_cells(Tables.open(spark, data_dir, store))

@@ -12,6 +12,7 @@ from podiumlake.functions.columns import named, safe_ratio
 from podiumlake.functions.dates import MONTH_NAMES, age, age_band, calendar_levels
 from podiumlake.operators.dimensions import one_label_per_key
 from podiumlake.operators.joins import lookup
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.gold import ATHLETE_ATTRIBUTES, FACT_COLUMNS
 from podiumlake.warehouse.tables import Tables
 
@@ -166,7 +167,7 @@ def measure_query(
     return result.orderBy(*map(_sort_key, order_by)) if order_by else result
 
 
-def measure_query_ad_hoc(spark: SparkSession, data_dir: str, **request: Any) -> DataFrame:
+def measure_query_ad_hoc(spark: SparkSession, data_dir: str, store: Store | None = None, **request: Any) -> DataFrame:
     """Answer any report request; ``request`` holds the arguments of :func:`measure_query`.
 
     Without a request: how the known countries do in each sport, the richest pairs first.
@@ -177,4 +178,4 @@ def measure_query_ad_hoc(spark: SparkSession, data_dir: str, **request: Any) ->
         "where": {"es_pais_conocido": [True]},
         "order_by": ["-total_medals", "country_name", "nombre_deporte"],
     }
-    return measure_query(Tables.from_folder(spark, data_dir), **request)
+    return measure_query(Tables.open(spark, data_dir, store), **request)

@@ -9,8 +9,8 @@ from podiumlake.operators.dimensions import calendar_spanning
 from podiumlake.plans.build import ensure_stored
 from podiumlake.quality.reports import repeated_keys
 from podiumlake.reports.measures import fact_with_fields
-from podiumlake.sources.readers import read_source
-from podiumlake.sources.store import MissingTableError, Store, store_or_scratch
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import MissingTableError
 from podiumlake.warehouse.tables import Tables, tables_in
 
 DIMENSIONS = ("dim_pais", "dim_atleta", "dim_evento", "dim_nuts")
@@ -61,14 +61,18 @@ def read_model(store: Store) -> Tables:
 def bi_model_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Refresh the reporting model from the stored gold layer and return its fact's keys and ages.
 
-    Gold tables that the store lacks are built first.
+    ``edad`` is the athlete's age in the season's year and ``grupo_edad`` its five-year band; both are null
+    without a birth date. Gold tables that the store lacks are built first.
     """
     store = store_or_scratch(spark, store)
-    model = refresh_model(ensure_stored(read_source(spark, data_dir), store, tables_in("gold")), store)
+    model = refresh_model(ensure_stored(spark, data_dir, store, tables_in("gold")), store)
     keys = ("id_atleta", "id_pais", "id_evento", "id_nuts3")
     return model["fact_medalla"].select("id_medalla", "tipo_medalla", *keys, "fecha_nacimiento", "edad", "grupo_edad")
 
 
-def birth_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the gap-free calendar around the athletes' birth dates, with year, quarter, month and day."""
-    return athlete_calendar(Tables.from_folder(spark, data_dir))
+def birth_calendar(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Derive the gap-free calendar around the athletes' birth dates, with year, quarter, month and day.
+
+    It covers whole years, so that a date axis can also show the periods in which nobody was born.
+    """
+    return athlete_calendar(Tables.open(spark, data_dir, store))

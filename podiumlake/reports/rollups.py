@@ -16,6 +16,7 @@ from podiumlake.functions.columns import total
 from podiumlake.operators.joins import lookup
 from podiumlake.reports.measures import fact_with_fields, measure_query, measures
 from podiumlake.sources.scratch import materialize_measured
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
 
@@ -90,16 +91,23 @@ def medals_by_sport_level(tables: Tables) -> DataFrame:
     )
 
 
-def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the measures for every combination of country, sport and sex, with all subtotals."""
-    return country_sport_sex_cube(Tables.from_folder(spark, data_dir))
+def measures_cube(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Precompute the measures for every combination of country, sport and sex, so that a pivot needs no fact.
 
+    Where ``all_countries``, ``all_sports`` or ``all_sexes`` is true, the row is a subtotal over that
+    column. ``unique_athletes`` is exact in every row.
+    """
+    return country_sport_sex_cube(Tables.open(spark, data_dir, store))
 
-def birth_date_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill the medals down the year, quarter, month and day of the athlete's birth."""
-    return medals_by_birth_period(Tables.from_folder(spark, data_dir))
 
+def birth_date_drilldown(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Drill the medals down the athlete's birth date; the levels below a row's ``grain`` are null."""
+    return medals_by_birth_period(Tables.open(spark, data_dir, store))
 
-def sport_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll medals, athletes and countries up from event to discipline to sport."""
-    return medals_by_sport_level(Tables.from_folder(spark, data_dir))
+
+def sport_hierarchy_rollup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Roll medals, athletes and known countries up from event to discipline to sport.
+
+    The levels below a row's ``grain`` are null, and ``parent_share`` is its part of the medals one level up.
+    """
+    return medals_by_sport_level(Tables.open(spark, data_dir, store))

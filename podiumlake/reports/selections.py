@@ -19,6 +19,7 @@ from podiumlake.operators.ranking import number_rows
 from podiumlake.reports.measures import fact_with_fields, measures
 from podiumlake.sources.readers import read_input
 from podiumlake.sources.scratch import materialize_measured
+from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
 # The field that each list of a selection filters.
@@ -102,6 +103,10 @@ def cards_per_selection(tables: Tables, selections: DataFrame) -> DataFrame:
     )
 
 
-def report_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the headline cards under each saved selection, as when a user clicks on the dashboard."""
-    return cards_per_selection(Tables.from_folder(spark, data_dir), read_input(spark, data_dir, "report_selections"))
+def report_cross_filter(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Recompute the headline cards under each saved selection, as when a user clicks on the dashboard.
+
+    A selection has a list each of countries, sports, disciplines, age bands and medal types; one that is
+    null or empty does not filter. The card ``countries`` counts the dimension, so only the first narrows it.
+    """
+    return cards_per_selection(Tables.open(spark, data_dir, store), read_input(spark, data_dir, "report_selections"))

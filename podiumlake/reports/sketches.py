@@ -68,16 +68,20 @@ def frequent_birthplaces(tables: Tables, share: float = 0.002) -> DataFrame:
 
 
 def approx_distinct_athletes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Store a sketch of the medalists per country and sport, and estimate every subtotal from those."""
-    sketches = athlete_sketches(Tables.from_folder(spark, data_dir)["fact_medalla"])
+    """Estimate the medalists per country, per sport, per pair of both and overall, beside the exact medals.
+
+    The sketches are stored as ``gold/athlete_sketches``, so that any other subtotal can be had from them
+    later without reading the fact.
+    """
+    sketches = athlete_sketches(Tables.open(spark, data_dir, store)["fact_medalla"])
     return combine_athlete_sketches(store_or_scratch(spark, store).table("gold", "athlete_sketches").replace(sketches))
 
 
-def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the age distribution of the medalists per sport and sex."""
-    return age_quantiles(Tables.from_folder(spark, data_dir))
+def approx_age_quantiles(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Estimate how old the medalists of each sport and sex were on the opening day, without sorting the fact."""
+    return age_quantiles(Tables.open(spark, data_dir, store))
 
 
-def approx_frequent_birthplaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the birthplaces behind the most medals without counting every place."""
-    return frequent_birthplaces(Tables.from_folder(spark, data_dir))
+def approx_frequent_birthplaces(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Find the birthplaces behind at least 0.2% of the medals that name one, without counting every place."""
+    return frequent_birthplaces(Tables.open(spark, data_dir, store))

@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage, reached through Spark's Hadoop configuration."""
+    """A folder on the cluster's storage, reached through Spark's Hadoop configuration.
+
+    PySpark has no public file API, so this is the one place that calls into the JVM directly.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -22,6 +25,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last entry in ascending order that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._path_class(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def size_in_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._path_class(self._path, name))

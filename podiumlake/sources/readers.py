@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podiumlake.operators.joins import lookup
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS
-
-
-def input_path(data_dir: str, name: str) -> str:
-    """Where an input lies in a data folder: ``<name>.parquet``, a file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+from podiumlake.sources.scratch import materialize
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the raw inputs, pinned to its declared columns and types."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """The input ``<name>.parquet`` of a data folder, a file or a folder of files, with its declared schema."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,21 +25,39 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "medal_feed")
 
 
+def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The change feed as a stream that picks up files as they appear and works off a backlog in batches."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS["medal_feed"]).option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses a plain path to a single file but takes a pattern that matches it.
+    return reader.parquet(f"{data_dir}/medal_feed.{{parquet}}")
+
+
 def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
     """The medal source from well-formed CSV files that share one header.
 
     Columns are matched by name: undeclared ones are dropped and absent ones are null. Exports with
-    differing headers or broken lines go through :mod:`podiumlake.staging.exports` instead.
+    differing headers or broken lines go through :func:`read_lines` and :mod:`podiumlake.staging.exports`.
     """
     rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     absent = {name: F.lit(None).cast("string") for name in SOURCE_COLUMNS if name not in rows.columns}
     return rows.withColumns(absent).select(*SOURCE_COLUMNS)
 
 
-def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The change feed as a stream that picks up files as they appear."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS["medal_feed"])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses a plain path to a single file but takes a pattern that matches it.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", input_path(data_dir, "medal_feed")))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``(file_name, line_no, line_text)``, numbered from 1 within each file.
+
+    A large file is read in blocks by many tasks. Ids are consecutive inside a block, so a line's number
+    is its distance from the start of its block plus the lines of the blocks before it.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path as file_name",
+            "_metadata.file_block_start as block",
+            "monotonically_increasing_id() as id",
+            "value as line_text",
+        )
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (last_line - F.col("last_id")).alias("shift"))
+    return lookup(lines, shifts, ["file_name", "block"]).selectExpr("file_name", "id + shift as line_no", "line_text")

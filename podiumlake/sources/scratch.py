@@ -15,16 +15,17 @@ from podiumlake.functions.columns import named
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder named by ``spark.checkpoint.dir``.
 
+    All paths of one Spark application share a parent, which can be expired once the application has ended.
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="podiumlake-")
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/podiumlake-{context.applicationId}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

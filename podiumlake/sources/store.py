@@ -1,127 +1,18 @@
-"""Parquet tables that change all at once.
-
-Spark's overwrite mode deletes a table before it writes the new one, so a stopped run would leave
-nothing to read. Here every write goes to a new folder and becomes visible through one small version
-file. Nothing is ever deleted; :meth:`Table.superseded_folders` lists what retention may remove.
-A table takes one writer at a time.
-"""
+"""Where the tables of a target lie: one namespace per layer, so that ``dev`` never touches ``pro``."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
-from typing import Any
-from uuid import uuid4
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from podiumlake.operators.joins import Keys, not_matching
 from podiumlake.sources.folders import Folder
 from podiumlake.sources.scratch import scratch_folder
+from podiumlake.sources.table import Table
 
 TARGETS = ("dev", "pro")
 
 
-class MissingTableError(LookupError):
-    """A table was needed that has never been stored."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One complete state of a table. ``notes`` say who wrote it, which lets stopped jobs resume."""
-
-    number: int
-    schema: dict[str, Any]
-    folders: list[str]
-    notes: dict[str, Any]
-
-
-_NEVER_WRITTEN = Version(0, {}, [], {})
-
-
-class Table:
-    """A stored table. Every writing method returns the table as it reads afterwards."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._versions = Folder(spark, f"{path}/_versions")
-
-    def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one. A table never written is at version 0."""
-        names = self._versions.names() if number is None else [_version_file(number)]
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else _NEVER_WRITTEN
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._versions.names())
-
-    def note(self, name: str) -> Any:
-        """What the latest write noted under ``name``, or None."""
-        return self.version().notes.get(name)
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current or an earlier version; later writes do not alter them."""
-        version = self.version(number)
-        if version is _NEVER_WRITTEN:
-            raise MissingTableError(f"no table is stored at {self.path}")
-        return self._scan(version)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole content."""
-        return self._write(rows, self.version(), [], partition_by, notes)
-
-    def append(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
-        """Add ``rows`` without rewriting what is stored."""
-        current = self.version()
-        return self._write(rows, current, current.folders, partition_by, notes)
-
-    def append_new(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        """Add those of ``rows`` whose key the table does not hold yet."""
-        return self.append(not_matching(rows, self.read(), keys) if self.exists() else rows)
-
-    def replace_partition(self, rows: DataFrame, column: str, value: Any, **notes: Any) -> DataFrame:
-        """Replace the partition where ``column`` equals ``value`` and keep the files of all others."""
-        current = self.version()
-        kept = [folder for folder in current.folders if not folder.endswith(f"/{column}={value}")]
-        return self._write(rows.where(rows[column] == value), current, kept, column, notes)
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, including those of unfinished writes."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
-
-    def _write(
-        self, rows: DataFrame, current: Version, kept: list[str], partition_by: str | None, notes: dict
-    ) -> DataFrame:
-        number = current.number + 1
-        folder = f"write=v{number}-{uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            added = [folder]
-        else:
-            # Rebalancing gives each partition few files and still spreads a large one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            added = [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
-        version = Version(number, rows.schema.jsonValue(), kept + added, notes)
-        self._versions.create_text(_version_file(number), json.dumps(asdict(version)))
-        return self._scan(version)
-
-    def _scan(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in version.folders]
-        if any("/" in folder for folder in version.folders):
-            return reader.option("basePath", self.path).parquet(*paths).selectExpr(*schema.names)
-        return reader.parquet(*paths)
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 @dataclass(frozen=True)
 class Store:
     """The tables of one target, kept as ``<root>/<layer>_<target>/<table>``."""
@@ -146,6 +37,16 @@ class Store:
         """A handle on a table, stored or not."""
         return Table(self.spark, self.path(layer, name))
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that any job has stored for this target."""
+        namespaces = [name for name in Folder(self.spark, self.root).names() if name.endswith(f"_{self.target}")]
+        tables = [
+            Table(self.spark, f"{self.root}/{namespace}/{name}")
+            for namespace in namespaces
+            for name in Folder(self.spark, f"{self.root}/{namespace}").names()
+        ]
+        return [table for table in tables if table.exists()]
+
 
 def store_or_scratch(spark: SparkSession, store: Store | None) -> Store:
     """``store``, or for a trial run an empty ``dev`` store in the shared scratch folder."""

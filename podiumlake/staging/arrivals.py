@@ -49,5 +49,9 @@ def incomplete_partitions(status: DataFrame) -> DataFrame:
 
 
 def stage_arrival_check(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Report for each dataset and day whether its files are complete, late or missing."""
+    """Report for each dataset and day whether its files are ``complete``, ``late`` or ``missing``.
+
+    A file counts as arrived with its first notice, and as late if that came after the run for its day had
+    stopped waiting. The report is stored as ``control/arrival_status``.
+    """
     return record_arrivals(read_input(spark, data_dir, "stage_files"), store_or_scratch(spark, store))

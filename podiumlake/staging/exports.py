@@ -17,7 +17,8 @@ from podiumlake.operators.joins import lookup, not_matching
 from podiumlake.sources.readers import read_input
 from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
-from podiumlake.sources.store import Store, Table, store_or_scratch
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
 
 
 def read_headers(lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
@@ -88,11 +89,18 @@ def load_exports(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def stage_csv_load(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Parse the staged CSV exports into the 46 source columns. Files loaded before add nothing."""
+    """Parse the staged CSV exports into the 46 source columns, each row with its file and line number.
+
+    Columns are matched by header name; undeclared ones are dropped and absent ones are null. All values
+    stay text, untrimmed. Malformed lines go to the quarantine, and files loaded before add nothing.
+    """
     return load_exports(read_input(spark, data_dir, "stage_lines"), store_or_scratch(spark, store))
 
 
 def stage_csv_quarantine(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Keep every staged CSV line that cannot be loaded, with its position and the reason."""
+    """Keep every staged CSV line that cannot be loaded, so that its sender can be told what to correct.
+
+    The ``reason`` is ``no_header``, ``bad_quoting``, ``too_few_fields`` or ``too_many_fields``.
+    """
     lines = read_input(spark, data_dir, "stage_lines")
     return quarantine_exports(lines, materialize(read_headers(lines)), store_or_scratch(spark, store))

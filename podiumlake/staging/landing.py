@@ -11,7 +11,8 @@ from podiumlake.changes.feed import each_change_once
 from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import matching, not_matching
 from podiumlake.sources.readers import read_feed, read_input
-from podiumlake.sources.store import Store, Table, store_or_scratch
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
 
 
 def landing_table(store: Store) -> Table:
@@ -19,6 +20,10 @@ def landing_table(store: Store) -> Table:
     return store.table("bronze", "feed_landing")
 
 
+def _announced(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    return matching(feed, notices.select("file_id").distinct(), "file_id")
+
+
 def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
     """Add the announced files that are not loaded yet, and return the whole landing table.
 
@@ -26,7 +31,7 @@ def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
     writing the two cannot load a file twice.
     """
     table = landing_table(store)
-    announced = matching(feed, notices, "file_id")
+    announced = _announced(feed, notices)
     if table.exists():
         file = ["file_id", "load_date"]
         announced = not_matching(announced, table.read().select(*file).distinct(), file)
@@ -35,8 +40,8 @@ def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
 
 def reload_day(feed: DataFrame, notices: DataFrame, store: Store, day: date) -> DataFrame:
     """Land one day afresh, after its files were sent again; the files of all other days stay as they are."""
-    announced = matching(feed.where(F.col("load_date") == day), notices, "file_id")
-    return landing_table(store).replace_partition(each_change_once(announced), "load_date", day)
+    announced = _announced(feed.where(F.col("load_date") == day), notices)
+    return landing_table(store).replace_partition(each_change_once(announced), day)
 
 
 def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame) -> DataFrame:
@@ -73,7 +78,11 @@ def record_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame, store:
 
 
 def stage_copy_once(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Land every announced change file once and reconcile it with its declared row count."""
+    """Land every announced change file once and return the ledger, with a row for each file.
+
+    A file is ``waiting`` until it has a notice. After that it is loaded in any case, and is ``complete``
+    or a ``mismatch`` by the row count that its sender declared, or ``unverified`` without one.
+    """
     store = store_or_scratch(spark, store)
     feed, notices = read_feed(spark, data_dir), read_input(spark, data_dir, "stage_files")
     return record_ledger(feed, notices, land_files(feed, notices, store), store)

@@ -1 +1,5 @@
-"""Structured Streaming jobs over the change feed."""
+"""Structured Streaming jobs over the change feed.
+
+Each job works off the files that have arrived and ends, or with ``every``, such as ``"1 minute"``, keeps
+running. Its progress is saved in the store, so the next start continues where the last one stopped.
+"""

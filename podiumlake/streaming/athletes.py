@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.changes.feed import is_admitted_upsert
-from podiumlake.sources.patched import PatchedTable
 from podiumlake.sources.readers import stream_feed
-from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.streaming.consumer import FeedConsumer
 from podiumlake.warehouse import silver
@@ -26,25 +24,32 @@ class AthleteUpsert(FeedConsumer):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.athletes = PatchedTable(store, "silver", "live_athletes", _KEY)
+        self.athletes = store.table("silver", "live_athletes")
 
     def seed(self, athletes: DataFrame) -> None:
         """Start from the silver athlete table, unless an earlier run already has."""
-        self.athletes.seed(athletes)
+        if not self.athletes.exists():
+            self.athletes.replace(athletes)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return silver.athlete_candidates(feed.where(is_admitted_upsert()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.athletes.read_keys(batch.select(_KEY).distinct())
-        self.athletes.upsert(materialize(silver.best_athlete_rows(stored.unionByName(batch))))
+        stored = self.athletes.read_keys(batch.select(_KEY))
+        self.athletes.upsert(silver.best_athlete_rows(stored.unionByName(batch)), _KEY)
 
     def result(self) -> DataFrame:
         return self.athletes.read()
 
 
-def stream_athlete_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Replace an athlete's row whenever a better one streams in, and return the athlete table."""
+def stream_athlete_upsert(
+    spark: SparkSession, data_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Replace an athlete's row whenever a better one streams in, and return the athlete table.
+
+    The table starts as ``silver_atleta`` and ends as that table would be if the valid changes had been
+    further source rows. A withdrawn medal removes no athlete.
+    """
     job = AthleteUpsert(store_or_scratch(spark, store))
-    job.seed(Tables.from_folder(spark, data_dir)["silver_atleta"])
-    return job.catch_up(stream_feed(spark, data_dir))
+    job.seed(Tables.open(spark, data_dir, store)["silver_atleta"])
+    return job.run(stream_feed(spark, data_dir), every)

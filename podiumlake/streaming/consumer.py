@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from podiumlake.sources.store import Store, Table
+from podiumlake.operators.frames import no_rows
+from podiumlake.sources.store import Store
+from podiumlake.sources.table import MissingTableError, Table
 
 
 class FeedConsumer(ABC):
@@ -43,14 +45,15 @@ class FeedConsumer(ABC):
         writer = writer.option("checkpointLocation", self.store.path("streams", self.name))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Process all files that have arrived and return the :meth:`result`."""
-        query = self.start(feed)
-        query.awaitTermination()
-        if not any(progress.numInputRows for progress in query.recentProgress):
-            # Without a batch the tables might not exist yet; an empty one before all others creates them.
-            self.apply(self.prepare(self.store.spark.createDataFrame([], feed.schema).limit(0)), -1)
-        return self.result()
+    def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
+        """:meth:`start` the stream, wait until it ends, and return the :meth:`result`."""
+        self.start(feed, every).awaitTermination()
+        try:
+            return self.result()
+        except MissingTableError:
+            # No file has arrived yet. An empty batch before all others creates the tables.
+            self.apply(self.prepare(no_rows(self.store.spark, feed.schema)), -1)
+            return self.result()
 
 
 def has_batch(table: Table, batch_id: int) -> bool:
@@ -60,11 +63,12 @@ def has_batch(table: Table, batch_id: int) -> bool:
 
 
 def stored_change_ids(table: Table, batch: DataFrame) -> DataFrame:
-    """The change ids in a table that the batch could repeat.
+    """The change ids that the batch could repeat, from a table that is partitioned by ``load_date``.
 
-    A repeat carries the ``load_date`` of the original, so only the batch's days are read.
+    A repeat carries the ``load_date`` of the original, so only the batch's days are read, and the cost
+    of a batch does not grow with the history.
     """
     if not table.exists():
         return batch.select("change_id").limit(0)
     days = batch.agg(F.collect_set("load_date")).first()[0]
-    return table.read().where(F.col("load_date").isin(days)).select("change_id")
+    return table.read_partitions(days).select("change_id")

@@ -9,7 +9,7 @@ from podiumlake.changes.feed import is_admitted_upsert
 from podiumlake.operators.dimensions import one_label_per_key
 from podiumlake.operators.joins import lookup, not_matching
 from podiumlake.plans.build import ensure_stored
-from podiumlake.sources.readers import read_source, stream_feed
+from podiumlake.sources.readers import stream_feed
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.streaming.consumer import FeedConsumer, stored_change_ids
 from podiumlake.warehouse import silver
@@ -55,14 +55,21 @@ class FactEnrichment(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = not_matching(batch.distinct(), stored_change_ids(self.medals, batch), "change_id")
-        self.medals.append(enrich(new, self.published))
+        self.medals.append(enrich(new, self.published), partition_by="load_date")
 
     def result(self) -> DataFrame:
         return self.medals.read().drop("load_date")
 
 
-def stream_fact_enrichment(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Enrich incoming medals as they stream in and return them. Missing dimensions are published first."""
+def stream_fact_enrichment(
+    spark: SparkSession, data_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Enrich incoming medals as they stream in, and return them with one row per change.
+
+    Each gets its surrogate key, birth region, sport and country name, and three flags that tell whether
+    the dimensions know its athlete, event and country yet. Dimensions that the store lacks are published
+    first; the stream itself never changes them.
+    """
     store = store_or_scratch(spark, store)
-    published = ensure_stored(read_source(spark, data_dir), store, DIMENSIONS)
-    return FactEnrichment(store, published).catch_up(stream_feed(spark, data_dir))
+    job = FactEnrichment(store, ensure_stored(spark, data_dir, store, DIMENSIONS))
+    return job.run(stream_feed(spark, data_dir), every)

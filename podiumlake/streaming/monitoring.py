@@ -40,7 +40,8 @@ class HourlyQuality(FeedConsumer):
         # The hours go first: until the ids are stored too, a replayed batch still finds the same changes new.
         if not has_batch(self.hours, batch_id):
             self.hours.replace(self._hours_with(changes), batch_id=batch_id)
-        self.seen.append(changes.where("not seen").select("change_id", "load_date"), batch_id=batch_id)
+        new_ids = changes.where("not seen").select("change_id", "load_date")
+        self.seen.append(new_ids, partition_by="load_date", batch_id=batch_id)
 
     def _hours_with(self, changes: DataFrame) -> DataFrame:
         new, route = ~F.col("seen"), F.col("route")
@@ -50,7 +51,8 @@ class HourlyQuality(FeedConsumer):
             "late_changes": new & F.col("late"),
             "rejected": new & (route == REJECTED),
         }
-        counts = changes.select("hour_start", "deliveries", *(flag.cast("long").alias(name) for name, flag in flags.items()))
+        ones = {name: flag.cast("long") for name, flag in flags.items()}
+        counts = changes.select("hour_start", "deliveries", *named(ones))
         if self.hours.exists():
             counts = counts.unionByName(self.hours.read().drop("reject_rate"))
         hours = counts.groupBy("hour_start").agg(*named({name: F.sum(name) for name in ["deliveries", *flags]}))
@@ -60,6 +62,12 @@ class HourlyQuality(FeedConsumer):
         return self.hours.read()
 
 
-def stream_hourly_quality(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Monitor the change feed as a stream and return its figures per hour."""
-    return HourlyQuality(store_or_scratch(spark, store)).catch_up(stream_feed(spark, data_dir))
+def stream_hourly_quality(
+    spark: SparkSession, data_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Monitor the change feed as a stream and return its figures per hour in which changes were made.
+
+    ``deliveries`` includes repeats; ``changes``, ``deletes``, ``late_changes`` and ``rejected`` do not. A
+    change is late if it is loaded on a later day than it was made. ``reject_rate`` leaves deletes out.
+    """
+    return HourlyQuality(store_or_scratch(spark, store)).run(stream_feed(spark, data_dir), every)

@@ -11,7 +11,8 @@ from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import not_matching
 from podiumlake.operators.quarantine import rejection_reason
 from podiumlake.sources.readers import stream_feed
-from podiumlake.sources.store import Store, Table, store_or_scratch
+from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
 from podiumlake.streaming.consumer import FeedConsumer, stored_change_ids
 from podiumlake.warehouse import bronze
 
@@ -43,7 +44,8 @@ class BronzeSplit(FeedConsumer):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def append(route: str) -> None:
             table, routed = self.table(route), batch.where(F.col("route") == route)
-            table.append(not_matching(each_change_once(routed), stored_change_ids(table, routed), "change_id"))
+            new = not_matching(each_change_once(routed), stored_change_ids(table, routed), "change_id")
+            table.append(new, partition_by="load_date")
 
         for_each(batch.sparkSession, ROUTES, append)
 
@@ -52,6 +54,12 @@ class BronzeSplit(FeedConsumer):
         return changes.select("change_id", "file_id", "load_date", "route", "rejection_reason")
 
 
-def stream_bronze_split(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Ingest the change files as a stream and report where each change went."""
-    return BronzeSplit(store_or_scratch(spark, store)).catch_up(stream_feed(spark, data_dir))
+def stream_bronze_split(
+    spark: SparkSession, data_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Ingest the change files as a stream and report the ``route`` that each change took.
+
+    Deletes are ``withdrawn``. All other changes are ``accepted`` or ``rejected`` by the admission rules of
+    the bronze layer, and a rejected one has the same ``rejection_reason`` as it would there.
+    """
+    return BronzeSplit(store_or_scratch(spark, store)).run(stream_feed(spark, data_dir), every)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from podiumlake.changes.feed import CHANGE_ORDER, change_credits, source_credits
 from podiumlake.functions.columns import named
 from podiumlake.operators.dedupe import latest_per_key
-from podiumlake.sources.patched import PatchedTable
 from podiumlake.sources.readers import read_source, stream_feed
 from podiumlake.sources.schemas import SOURCE_KEY
 from podiumlake.sources.scratch import materialize
@@ -28,13 +27,14 @@ class LiveMedalTable(FeedConsumer):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.credits = PatchedTable(store, "silver", "medal_credits", SOURCE_KEY)
+        self.credits = store.table("silver", "medal_credits")
         self.counts = store.table("gold", "live_medal_table")
 
     def seed(self, source: DataFrame) -> None:
         """Start from the medals of the source, unless an earlier run already has."""
-        unchanged = ("*", "null::timestamp_ntz as changed_at", "null::bigint as change_id")
-        self.credits.seed(source_credits(source).selectExpr(*unchanged))
+        if not self.credits.exists():
+            never_changed = ("null::timestamp_ntz as changed_at", "null::bigint as change_id")
+            self.credits.replace(source_credits(source).selectExpr("*", *never_changed))
         if not self.counts.exists():
             self.counts.replace(_count(self.credits.read()))
 
@@ -42,9 +42,9 @@ class LiveMedalTable(FeedConsumer):
         return change_credits(feed).drop("load_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.credits.patches, batch_id):
+        if has_batch(self.credits, batch_id):
             return
-        stored = self.credits.read_keys(batch.select(*SOURCE_KEY).distinct())
+        stored = self.credits.read_keys(batch.select(*SOURCE_KEY))
         contenders = materialize(stored.withColumn("stored", F.lit(True)).unionByName(batch, allowMissingColumns=True))
         winners = latest_per_key(contenders, SOURCE_KEY, CHANGE_ORDER)
         # The counts go first: until the credits are stored too, a replayed batch finds the same movements.
@@ -53,14 +53,20 @@ class LiveMedalTable(FeedConsumer):
             terms = _count(winners.unionByName(debits)).unionByName(self.counts.read())
             sums = terms.groupBy("id_pais").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
             self.counts.replace(sums.where("total_medallas > 0"), batch_id=batch_id)
-        self.credits.upsert(winners.drop("stored"), batch_id=batch_id)
+        self.credits.upsert(winners.drop("stored"), SOURCE_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-def stream_medal_table(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Keep the country medal counts current as the changes stream in, and return them."""
+def stream_medal_table(
+    spark: SparkSession, data_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the country medal counts current as the changes stream in, and return them.
+
+    After every batch the counts are those of the source merged with all changes so far. A correction
+    moves a medal between countries or types, and a country that loses its last medal disappears.
+    """
     job = LiveMedalTable(store_or_scratch(spark, store))
     job.seed(read_source(spark, data_dir))
-    return job.catch_up(stream_feed(spark, data_dir))
+    return job.run(stream_feed(spark, data_dir), every)

@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from podiumlake.functions.columns import sql_name
 from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import MODELS, table_in
 
 
+def _stored_names(store: Store) -> list[str]:
+    return [name for name in MODELS if table_in(store, name).exists()]
+
+
 def register_views(store: Store) -> list[str]:
     """Create a session view for each stored warehouse table and return their names.
 
     A view keeps showing the version it was created on; register again to see a later build.
     """
-    names = [name for name in MODELS if table_in(store, name).exists()]
+    names = _stored_names(store)
     for name in names:
         table_in(store, name).read().createOrReplaceTempView(name)
     return names
+
+
+def publish_catalog(store: Store) -> list[str]:
+    """Point a permanent view ``<layer>_<target>.<table>`` at each stored warehouse table; return their names.
+
+    This is how reporting tools and other Spark applications reach the warehouse without this library.
+    A view is switched in one step and reads plain Parquet, so a patched table is compacted first.
+    """
+    views = []
+    for name in _stored_names(store):
+        table, database = table_in(store, name), store.namespace(MODELS[name].layer)
+        (folder,) = table.compact().folders
+        files = sql_name(f"{table.path}/{folder}")
+        store.spark.sql(f"create database if not exists {database}")
+        store.spark.sql(f"create or replace view {database}.{name} as select * from parquet.{files}")
+        views.append(f"{database}.{name}")
+    return views

@@ -35,9 +35,13 @@ def apply_event_fixes(tables: Tables, fixes: DataFrame) -> DataFrame:
     return with_membership(fixed, known, "final_discipline", "discipline_known")
 
 
-def event_discipline_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the maintained list of hand-set disciplines and flag results that name no known discipline."""
-    return apply_event_fixes(Tables.from_folder(spark, data_dir), read_input(spark, data_dir, "event_fixes"))
+def event_discipline_overrides(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Apply the maintained list of hand-set disciplines, so that a correction needs no change of code.
+
+    Each event and ``source_discipline`` comes with its ``final_discipline``, whether a fix has
+    ``overridden`` it, and ``discipline_known``, which is false where a fix names no existing discipline.
+    """
+    return apply_event_fixes(Tables.open(spark, data_dir, store), read_input(spark, data_dir, "event_fixes"))
 
 
 def _repaired_medal() -> Column:
@@ -73,10 +77,11 @@ def replay_quarantine(store: Store) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Re-admit rows with a misspelled medal and report, per reason, what was recovered and what remains.
 
-    Bronze tables that the store lacks are loaded from the source first.
+    Bronze tables that the store lacks are loaded from the source first. Rebuild the silver layer
+    afterwards to carry the recovered rows into the star.
     """
     store = store_or_scratch(spark, store)
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.open(spark, data_dir)
     absent = [name for name in tables_in("bronze") if not table_in(store, name).exists()]
     for_each(spark, absent, lambda name: table_in(store, name).replace(tables[name]))
     return replay_quarantine(store)

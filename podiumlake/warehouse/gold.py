@@ -114,7 +114,7 @@ def medal_fact(
     medals: DataFrame, athletes: DataFrame, countries: DataFrame, events: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """The fact table: keys and the most used labels of the :func:`star`."""
-    return star(medals, athletes, countries, events, regions).select(*FACT_COLUMNS)
+    return star(medals, athletes, countries, events, regions).selectExpr(*FACT_COLUMNS)
 
 
 def wide_fact(star_rows: DataFrame, delegations: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that build one warehouse table from the raw source, store it in its layer and return it.
 
-Each takes a data folder and optionally a store; without one, the table goes to a scratch store.
-To build several tables, :mod:`podiumlake.plans.build` shares the work between them.
+Each takes a data folder and optionally a store; without one, the table goes to a scratch store. The rules
+of each table are with its model in :mod:`~podiumlake.warehouse.bronze`, :mod:`~podiumlake.warehouse.silver`
+or :mod:`~podiumlake.warehouse.gold`. To build several tables, :mod:`podiumlake.plans.build` shares the work.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from podiumlake.warehouse.tables import Tables, table_in
 def publish(spark: SparkSession, data_dir: str, store: Store | None, *names: str) -> DataFrame:
     """Store the named tables in order, each replacing its earlier version, and return the last."""
     store = store_or_scratch(spark, store)
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.open(spark, data_dir)
     for name in names:
         tables = tables.replacing({name: table_in(store, name).replace(tables[name])})
     return tables[names[-1]]
@@ -104,6 +105,6 @@ def fact_medalla(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 def fact_medalla_wide(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The fact with all descriptive attributes on every row, for tools that cannot join."""
-    tables = Tables.from_folder(spark, data_dir)
+    tables = Tables.open(spark, data_dir)
     wide = gold.wide_fact(tables.star(), tables["silver_delegacion"])
     return store_or_scratch(spark, store).table("gold", "fact_medalla_wide").replace(wide)

@@ -46,6 +46,18 @@ COUNTRY_COLUMNS = {
 REGION_LEVELS = (0, 1, 2, 3)
 _LEVELS_WITH_FIGURES = (2, 3)
 
+# Source columns that no silver table reads, and all the others.
+_UNMODELLED_COLUMNS = (
+    "country_medal_nuts_code",
+    "place_of_birth_coordinates",
+    "sex_or_gender_wikidata_id",
+    "event_sport_wikidata_id",
+    "event_sport",
+    "event_part_of_sport_wikidata_id",
+    "event_part_of_sport",
+)
+MODELLED_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name not in _UNMODELLED_COLUMNS)
+
 
 def countries(accepted: DataFrame) -> DataFrame:
     """The credited countries and an unknown member for medals without one."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.readers import read_source
-from podiumlake.sources.store import MissingTableError, Store, Table
+from podiumlake.sources.store import Store
+from podiumlake.sources.table import MissingTableError, Table
 from podiumlake.warehouse import bronze, gold, silver
 
 SOURCE = "medal_source"
@@ -59,18 +61,21 @@ MODELS = {
 }
 
 
-def tables_in(layer: str) -> list[str]:
-    """The names of a layer's tables; none for an unknown layer."""
-    return [name for name, model in MODELS.items() if model.layer == layer]
+def tables_in(*layers: str) -> list[str]:
+    """The names of the layers' tables in build order; none for an unknown layer."""
+    return [name for name, model in MODELS.items() if model.layer in layers]
+
+
+def ancestors(name: str) -> set[str]:
+    """The warehouse tables that a table is built from, directly or not."""
+    parents = MODELS.keys() & MODELS[name].parents
+    return parents.union(*map(ancestors, parents))
 
 
 def with_descendants(names: Iterable[str]) -> list[str]:
     """The given tables and all that are built from them, directly or not, in build order."""
-    found = set(names)
-    for name, model in MODELS.items():
-        if found.intersection(model.parents):
-            found.add(name)
-    return [name for name in MODELS if name in found]
+    chosen = set(names)
+    return [name for name in MODELS if name in chosen or chosen & ancestors(name)]
 
 
 def table_in(store: Store, name: str) -> Table:
@@ -79,15 +84,15 @@ def table_in(store: Store, name: str) -> Table:
 
 
 class Tables:
-    """The warehouse tables by name: the given ones as they are, all others derived from those lazily.
+    """The warehouse tables by name: the given ones as they are, all others as plans over those.
 
-    Checks and reports take a ``Tables``, so the same code runs on a stored warehouse and straight
-    on the raw source.
+    Checks and reports take a ``Tables``, so the same code runs on a stored warehouse and straight on the
+    raw source. A table may be given as a function, which is called when the table is first needed.
     """
 
-    def __init__(self, given: Mapping[str, DataFrame]) -> None:
+    def __init__(self, given: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
         self._given = dict(given)
-        self._derived: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def from_source(cls, source: DataFrame) -> Tables:
@@ -95,30 +100,32 @@ class Tables:
         return cls({SOURCE: source})
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
-        """All tables as plans over the raw source of a data folder."""
-        return cls.from_source(read_source(spark, data_dir))
+    def from_store(cls, store: Store) -> Tables:
+        """The tables that a store holds, each pinned to the version it has now."""
+        tables = {name: table_in(store, name) for name in MODELS}
+        numbers = {name: table.version().number for name, table in tables.items()}
+        return cls({name: partial(tables[name].read, number) for name, number in numbers.items() if number})
 
     @classmethod
-    def from_store(cls, store: Store, names: Iterable[str] = MODELS) -> Tables:
-        """The named tables as they are stored now."""
-        return cls({name: table_in(store, name).read() for name in names})
+    def open(cls, spark: SparkSession, data_dir: str, store: Store | None = None) -> Tables:
+        """What a job reads: the tables of ``store`` as stored, and any other derived from the folder's source."""
+        stored = cls.from_store(store) if store else cls({})
+        return stored.replacing({SOURCE: partial(read_source, spark, data_dir)})
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return next(iter(self._given.values())).sparkSession
-
-    def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
+    def replacing(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Tables:
         """The same tables with some of them given anew."""
-        return Tables(self._given | dict(frames))
+        opened = {name: frame for name, frame in self._frames.items() if name in self._given}
+        return Tables(self._given | opened | dict(frames))
+
+    def is_given(self, name: str) -> bool:
+        """Whether a table is read as it was given rather than derived."""
+        return name in self._given
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        if name not in self._derived:
-            self._derived[name] = self._derive(name)
-        return self._derived[name]
+        if name not in self._frames:
+            given = self._given.get(name, partial(self._derive, name))
+            self._frames[name] = given if isinstance(given, DataFrame) else given()
+        return self._frames[name]
 
     def star(self) -> DataFrame:
         """The fact rows beside the very dimension rows that form them."""
@@ -126,15 +133,15 @@ class Tables:
 
     def fact_with_athletes(self) -> DataFrame:
         """The fact with each athlete's sex and birthplace; a derived fact needs no second join for it."""
-        if "fact_medalla" not in self._given:
-            return self.star().select(*gold.FACT_COLUMNS, *gold.ATHLETE_ATTRIBUTES)
+        if not self.is_given("fact_medalla"):
+            return self.star().selectExpr(*gold.FACT_COLUMNS, *gold.ATHLETE_ATTRIBUTES)
         attributes = self["dim_atleta"].select("id_atleta", *gold.ATHLETE_ATTRIBUTES)
         return lookup(self["fact_medalla"], attributes, "id_atleta")
 
     def _derive(self, name: str) -> DataFrame:
         if name not in MODELS:
             raise MissingTableError(f"{name} was not given and cannot be derived")
-        if name == "silver_medalla" and "silver_pais" not in self._given:
+        if name == "silver_medalla" and not self.is_given("silver_pais"):
             # Countries derived from the same rows hold every key, so there is nothing to look up.
             return silver.medal_rows(self["bronze_accepted"])
         return MODELS[name].build(*self._parents(name))
