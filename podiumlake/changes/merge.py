@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.changes.feed import apply_winners, each_change_once, winning_changes
 from podiumlake.operators.concurrency import together
-from podiumlake.operators.frames import no_rows
+from podiumlake.operators.frames import no_rows, spread
 from podiumlake.operators.joins import not_matching
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_KEY
@@ -30,7 +30,7 @@ class MergedSource:
     def seed(self, source: DataFrame) -> None:
         """Store the first load, unless an earlier run already has."""
         if not self.first_load.exists():
-            self.first_load.replace(source)
+            self.first_load.replace(spread(source))
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert and delete by key, and quarantine the changes that have none."""
@@ -46,7 +46,7 @@ class MergedSource:
 
     def _update_winners(self, changes: DataFrame) -> None:
         if self._winners.exists():
-            changes = changes.unionByName(self._winners.read_keys(changes.select(*SOURCE_KEY)))
+            changes = changes.unionByName(self._winners.read_keys(changes.select(*SOURCE_KEY).distinct()))
         self._winners.upsert(winning_changes(changes), SOURCE_KEY)
 
     def _quarantine_keyless(self, changes: DataFrame) -> None:

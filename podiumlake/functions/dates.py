@@ -59,6 +59,7 @@ def calendar_levels(day: ColumnOrName) -> dict[str, Column]:
         "quarter_no": F.quarter(day),
         "quarter_name": F.concat(F.lit("Qtr "), F.quarter(day).cast("string")),
         "month_no": F.month(day),
-        "month_name": F.element_at(F.lit(list(MONTH_NAMES)), F.month(day)),
+        # Not element_at: on a constant list in ANSI mode it gives the last entry for a null position.
+        "month_name": F.get(F.lit(list(MONTH_NAMES)), F.month(day) - 1),
         "day_no": F.dayofmonth(day),
     }

@@ -17,7 +17,7 @@ from podiumlake.operators.frames import literal_rows
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize, materialize_measured
 from podiumlake.sources.store import Store
-from podiumlake.warehouse.medals import MEDAL_TYPES
+from podiumlake.warehouse.medals import MEDAL_TYPES, podium_place
 from podiumlake.warehouse.tables import Tables
 
 DAMPING = 0.85
@@ -87,11 +87,10 @@ def _from_event_totals(results: DataFrame) -> DataFrame:
 
 def podium_strength(medals: DataFrame, max_countries_in_matrix: int = MAX_COUNTRIES_IN_MATRIX) -> DataFrame:
     """Votes received, votes given and strength of every known country; the strengths add up to 1."""
-    place = F.array_position(F.lit(list(MEDAL_TYPES)), F.col("tipo")).cast("int") - 1
     results = materialize(
         medals.where(F.col("wikidata_id_pais") != UNKNOWN_KEY)
         .groupBy(F.col("wikidata_id_evento").alias("event"), F.col("wikidata_id_pais").alias("country"))
-        .agg(F.min(place).alias("place"))
+        .agg(F.min(podium_place("tipo")).alias("place"))
     )
     countries = results.select("country").distinct().take(max_countries_in_matrix + 1)
     if len(countries) > max_countries_in_matrix:

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.functions.cleaning import MISSING, null_if_missing, safe_date
-from podiumlake.functions.columns import named, sql_text, total
+from podiumlake.functions.columns import named, total
 from podiumlake.functions.names import comparable_name
 from podiumlake.learning.splits import HOLDOUT, TRAIN, in_split, split_of
 from podiumlake.operators.dedupe import top_per_key
 from podiumlake.operators.joins import lookup, with_membership
+from podiumlake.quality.suite import WELL_FORMED_ID
 from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.tables import Tables
 
-USABLE_ID = r"^Q\d+\z"
 _FINAL_DIGITS = r"\d++(?= *$)"
 
 MATCH_RULES = (
@@ -55,15 +55,15 @@ def medal_records(accepted: DataFrame) -> DataFrame:
 
     Ids that are merely misspelled, or survive in the link, give ``id_digits``. Held-out records lose those.
     """
-    digits = [f"regexp_substr({column}, {sql_text(_FINAL_DIGITS)})" for column in ("medalist_wikidata_id", "medalist_link")]
+    digits = [F.regexp_substr(column, F.lit(_FINAL_DIGITS)) for column in ("medalist_wikidata_id", "medalist_link")]
     fields = {name: null_if_missing(column, (MISSING, "")) for name, column in _FIELDS.items()}
-    fields |= {"birth_date": safe_date("date_of_birth"), "id_digits": F.expr(f"coalesce({', '.join(digits)})")}
+    fields |= {"birth_date": safe_date("date_of_birth"), "id_digits": F.coalesce(*digits)}
     raw_id = F.col("medalist_wikidata_id")
     return (
         accepted.groupBy(*_SHOWN, *named(fields))
         .agg(F.count("*").alias("source_rows"))
         .withColumn("record_id", F.md5(F.to_json(F.struct(*_SHOWN, *fields))))
-        .withColumns({"name": comparable_name("name"), "known_id": F.when(raw_id.rlike(USABLE_ID), raw_id)})
+        .withColumns({"name": comparable_name("name"), "known_id": F.when(raw_id.rlike(WELL_FORMED_ID), raw_id)})
         .withColumns({"last_word": F.substring_index("name", " ", -1), "split": split_of("record_id", "known_id")})
         .withColumn("id_digits", F.when(~in_split(HOLDOUT), F.col("id_digits")))
     )
@@ -75,7 +75,8 @@ def _match_keys(records: DataFrame, carried: str) -> DataFrame:
     for fields in MATCH_RULES:
         filled = " and ".join(f"string({field}) != ''" for field in fields)
         keys.append(f"if({filled}, xxhash64({', '.join(fields)}), null)")
-    return records.selectExpr(carried, f"posexplode(array({', '.join(keys)})) as (rule_no, key)").where("key is not null")
+    keyed = records.selectExpr(carried, f"posexplode(array({', '.join(keys)})) as (rule_no, key)")
+    return keyed.where("key is not null")
 
 
 def index_known(training: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def link_records(records: DataFrame, index: DataFrame, rules: DataFrame, min_con
     """The records with ``linked_id``, ``match_rule`` and ``confidence``, all null where no trusted rule links."""
     identifying = index.where("athletes = 1").select("key", "rule_no", "linked_id")
     trusted = rules.where(F.col("confidence") >= min_confidence)
-    offers = lookup(lookup(_match_keys(records, "record_id"), trusted, "rule_no", "inner"), identifying, ["key", "rule_no"], "inner")
+    questions = lookup(_match_keys(records, "record_id"), trusted, "rule_no", "inner")
+    offers = lookup(questions, identifying, ["key", "rule_no"], "inner")
     best = top_per_key(offers, "record_id", [F.desc("confidence"), F.asc("rule_no")], 1, "_position")
     return lookup(records, best.select("record_id", "linked_id", "match_rule", "confidence"), "record_id")
 

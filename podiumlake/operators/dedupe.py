@@ -41,3 +41,9 @@ def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column], limit: int
 def latest_per_key(rows: DataFrame, keys: Keys, sequence: Sequence[str]) -> DataFrame:
     """The row of each key that is largest in ``sequence``; rows that tie there must be copies."""
     return top_per_key(rows, keys, [F.desc(name) for name in sequence], 1, "_position").drop("_position")
+
+
+def commonest_per_key(rows: DataFrame, keys: Keys, values: Sequence[str], count: str) -> DataFrame:
+    """The combination of ``values`` on most rows of each key, with that ``count``; ties go to the smallest."""
+    tallies = rows.groupBy(*key_names(keys), *values).agg(F.count("*").alias(count))
+    return top_per_key(tallies, keys, [F.desc(count), *map(F.asc_nulls_last, values)], 1, "_position").drop("_position")

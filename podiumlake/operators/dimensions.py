@@ -28,8 +28,9 @@ def mentions(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
 
 def with_unknown_member(dimension: DataFrame, **member: Any) -> DataFrame:
     """The dimension plus one row for facts that name no member; columns left out are null."""
-    values = [F.lit(member.get(field.name)).cast(field.dataType) for field in dimension.schema]
-    return dimension.union(dimension.sparkSession.range(1, numPartitions=1).select(*values))
+    values = named({name: F.lit(value) for name, value in member.items()})
+    row = dimension.sparkSession.range(1, numPartitions=1).select(*values)
+    return dimension.unionByName(row, allowMissingColumns=True)
 
 
 def with_fact_counts(dimension: DataFrame, facts: DataFrame, key: str, counts: Mapping[str, Column]) -> DataFrame:

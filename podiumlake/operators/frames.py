@@ -1,4 +1,4 @@
-"""Stacking DataFrames, and small tables stated in code."""
+"""Stacking and spreading DataFrames, and small tables stated in code."""
 
 from __future__ import annotations
 
@@ -11,12 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# With fewer rows than this, starting a task costs more than it saves.
+_MIN_ROWS_PER_TASK = 5_000
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name; ``fill_missing`` pads absent columns with null."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that would leave most cores idle, ahead of work that is costly per row.
+
+    A compressed CSV file or a Parquet file with one row group is read by a single task. An input with a
+    file for every core, as any large one has, is returned as it is without being looked at.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = min(cores, sum(sizes) // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(sizes) else rows
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A few rows of text, numbers and flags as a constant of the plan.
 

@@ -55,7 +55,8 @@ def _measure(points: DataFrame, centres: np.ndarray) -> _Clusters:
     aggregates = [f"sum(weight * {term})" for term in (*AXES, "1", "distance")]
     aggregates += ["max(distance)", *(f"max_by({axis}, distance)" for axis in AXES)]
     table = np.zeros((len(centres), len(aggregates)))
-    for number, *values in with_nearest_centre(points, centres).groupBy("cluster_no").agg(*map(F.expr, aggregates)).collect():
+    per_cluster = with_nearest_centre(points, centres).groupBy("cluster_no").agg(*map(F.expr, aggregates))
+    for number, *values in per_cluster.collect():
         table[number] = values
     return _Clusters(table[:, :3], table[:, 3], float(table[:, 4].sum()), table[table[:, 5].argmax(), 6:])
 

@@ -24,6 +24,7 @@ _TIE_KM = 1e-9
 _SLACK = 2 * _TIE_KM / EARTH_RADIUS_KM
 
 _CUTS_PER_AXIS = 4
+_DONOR_AXES = tuple(f"donor_{axis}" for axis in AXES)
 
 
 def _cube(edge: float, position: Iterable[str]) -> str:
@@ -36,6 +37,29 @@ def _length(template: str) -> Column:
     return F.expr(f"sqrt({' + '.join(f'pow({template.format(axis=axis)}, 2)' for axis in AXES)})")
 
 
+def _one_donor_per_point(donors: DataFrame) -> DataFrame:
+    """The smallest donor at each point of the sphere; no cut could separate those that share one."""
+    return (
+        donors.withColumns(unit_vector("lat", "lon"))
+        .groupBy(*AXES)
+        .agg(F.min(F.struct("donor", "lat", "lon")).alias("smallest"))
+        .select(*AXES, "smallest.*")
+        .withColumnsRenamed({name: f"donor_{name}" for name in ("lat", "lon", *AXES)})
+    )
+
+
+def _first_probes(seekers: DataFrame, reach: float, edge: float) -> DataFrame:
+    """A row for each distinct position and each cube, its ``region``, that lies within ``reach`` of it."""
+    ends = ([f"{axis} - {reach!r}d", f"{axis} + {reach!r}d"] for axis in AXES)
+    corners = ", ".join(_cube(edge, corner) for corner in product(*ends))
+    return (
+        seekers.select("lat", "lon")
+        .distinct()
+        .withColumns({**unit_vector("lat", "lon"), "reach": F.lit(reach)})
+        .withColumn("region", F.expr(f"explode(array_distinct(array({corners})))"))
+    )
+
+
 def _promising_cubes(probes: DataFrame, donors: DataFrame) -> DataFrame:
     """For each probe of a ``region``, the cubes in it that may hold the nearest donor, with their ``size``."""
     cubes = donors.groupBy("region", "cube").agg(
@@ -60,27 +84,14 @@ def nearest_donors(seekers: DataFrame, donors: DataFrame, radius_km: float, spar
     Both tables have ``lat`` and ``lon``. ``donors`` also has a column ``donor`` of any sortable type,
     whose smallest value wins among equally near ones. Cubes with more than ``sparse`` donors are cut.
     """
-    donors = materialize(
-        donors.groupBy("lat", "lon")
-        .agg(F.min("donor").alias("donor"))
-        .withColumns(unit_vector("lat", "lon"))
-        .withColumnsRenamed({name: f"donor_{name}" for name in ("lat", "lon", *AXES)})
-    )
-    donor_position = [f"donor_{axis}" for axis in AXES]
     reach = chord(radius_km) + _SLACK
     edge = 2 * (reach + _SLACK)
-    corners = [_cube(edge, corner) for corner in product(*([f"{axis} - {reach!r}d", f"{axis} + {reach!r}d"] for axis in AXES))]
-    probes = (
-        seekers.select("lat", "lon")
-        .distinct()
-        .withColumns({**unit_vector("lat", "lon"), "reach": F.lit(reach)})
-        .withColumn("region", F.expr(f"explode(array_distinct(array({', '.join(corners)})))"))
-    )
-    donors = donors.withColumn("region", F.expr(_cube(edge, donor_position)))
+    probes = _first_probes(seekers, reach, edge)
+    donors = materialize(_one_donor_per_point(donors)).withColumn("region", F.expr(_cube(edge, _DONOR_AXES)))
 
     candidates = []
     while True:
-        donors = donors.withColumn("cube", F.expr(_cube(edge, donor_position)))
+        donors = donors.withColumn("cube", F.expr(_cube(edge, _DONOR_AXES)))
         # In a cube smaller than the tie tolerance all donors are equally near, and cutting cannot help.
         crowded = (F.col("size") > sparse) & F.lit(edge > _SLACK)
         probes, found = materialize_measured(_promising_cubes(probes, donors), crowded=F.count_if(crowded))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import Keys, key_names, lookup
-from podiumlake.sources.scratch import materialize_measured
+from podiumlake.sources.scratch import materialize, materialize_measured
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
@@ -35,7 +35,8 @@ def _shift_per_slice(in_order: DataFrame, last_slice: int) -> Column:
 def number_rows_within(rows: DataFrame, groups: Keys, order: Sequence[Column], position: str) -> DataFrame:
     """Number the rows of each group from 1 in ``order``. A group may be far too large for one task."""
     numbered = number_rows(rows, [*map(F.asc, key_names(groups)), *order], position)
-    starts = numbered.groupBy(*key_names(groups)).agg((F.min(position) - 1).alias("_before"))
+    # Once stored, the starts have a known size, so the rows need no shuffle while the groups are few.
+    starts = materialize(numbered.groupBy(*key_names(groups)).agg((F.min(position) - 1).alias("_before")))
     restarted = F.col(position) - F.col("_before")
     return lookup(numbered, starts, groups, nulls_match=True).withColumn(position, restarted).drop("_before")
 

@@ -40,7 +40,7 @@ def store_tables(tables: Tables, store: Store, names: Iterable[str], run_id: str
         if table.note("run_id") == run_id:
             logger.info("%s is already finished", name)
             return table.read()
-        stored = table.replace(tables.replacing(upstream)[name], run_id=run_id)
+        stored = tables.replacing(upstream).write(name, store, run_id=run_id)
         logger.info("stored %s", name)
         return stored
 

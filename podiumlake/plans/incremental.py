@@ -1,170 +1,135 @@
 """Bringing the stored warehouse up to date by recomputing and writing only the rows that changes can reach.
 
-The rows of one key in a table depend only on the parent rows that name that key. Each table that grows
-with the data is therefore patched: the keys in its *scope* are rebuilt with the table's own model and
-upserted, and its other files stay as they are. The small tables are simply rebuilt.
-
-Comparing the rows that a refresh took out of a table with those it put in gives the scope of the tables
-downstream. That is how medals are found that no change names, for instance those of a birthplace that
-moved to another region or of a country that gained a second spelling.
+Each table that grows with the data is patched: the keys in its scope (:mod:`podiumlake.plans.scopes`) are
+rebuilt with the table's own model and upserted, and its other files stay as they are. The small tables are
+rebuilt whole, the silver ones from running counts (:mod:`podiumlake.warehouse.spellings`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.changes.feed import new_rows
 from podiumlake.changes.merge import MergedSource
 from podiumlake.operators.concurrency import together, when_ready
-from podiumlake.operators.diff import differing_keys
-from podiumlake.operators.frames import union_all
-from podiumlake.operators.joins import matching, not_matching
-from podiumlake.plans.build import full_refresh
+from podiumlake.operators.joins import not_matching
+from podiumlake.plans.build import full_refresh, new_run_id
+from podiumlake.plans.scopes import SCOPES, Refreshed, Upstream
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import SOURCE_KEY
 from podiumlake.sources.scratch import materialize, materialize_counted
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import Table
-from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, ancestors, table_in
-
-_MEDAL_KEY = ("wikidata_id_atleta", "wikidata_id_evento")
-
-
-@dataclass(frozen=True)
-class _Refreshed:
-    """A whole ``table`` after its refresh, with the rows that were taken out and those that were put in."""
-
-    table: DataFrame
-    removed: DataFrame
-    added: DataFrame
-
-    def touched(self, *columns: str) -> DataFrame:
-        """The values of some columns in the rows taken out and put in."""
-        return self.removed.select(*columns).union(self.added.select(*columns))
-
-    def changed(self, key: str, compared: tuple[str, ...] | None = None) -> DataFrame:
-        """The keys whose rows really differ now, in number or in the ``compared`` columns, by default in any."""
-        columns = self.table.columns if compared is None else [key, *compared]
-        return differing_keys(self.removed.select(*columns), self.added.select(*columns), key).select(key)
-
-    def referring(self, column: str, keys: DataFrame) -> DataFrame:
-        """The rows of the whole table whose ``column`` holds one of the ``keys``."""
-        return matching(self.table, keys.toDF(column), column)
-
-
-_Upstream = Mapping[str, _Refreshed]
-
-
-def _named_by_changes(source_column: str) -> Callable[[_Upstream], DataFrame]:
-    return lambda upstream: upstream["bronze_accepted"].touched(source_column)
-
-
-def _affected_athletes(upstream: _Upstream) -> DataFrame:
-    athletes = upstream["silver_atleta"]
-    relocated = athletes.referring("wikidata_id_lugar", upstream["silver_lugar"].changed("wikidata_id_lugar"))
-    return athletes.touched("wikidata_id_atleta").union(relocated.select("wikidata_id_atleta"))
-
-
-def _affected_events(upstream: _Upstream) -> DataFrame:
-    events, disciplines, sports = upstream["silver_evento"], upstream["silver_disciplina"], upstream["silver_deporte"]
-    discipline = "wikidata_id_disciplina"
-    of_changed_sports = disciplines.referring("wikidata_id_deporte", sports.changed("wikidata_id_deporte"))
-    changed_disciplines = disciplines.changed(discipline).union(of_changed_sports.select(discipline))
-    regrouped = events.referring(discipline, changed_disciplines)
-    return events.touched("wikidata_id_evento").union(regrouped.select("wikidata_id_evento"))
-
-
-def _affected_medals(upstream: _Upstream) -> DataFrame:
-    # Of each dimension only the columns that reach the fact are compared.
-    regions = upstream["dim_nuts"].changed("id_nuts3", ("id_nuts2", "id_nuts1", "id_nuts0"))
-    events = upstream["dim_evento"].changed("id_evento", ("nombre_evento", "nombre_disciplina", "nombre_deporte"))
-    countries = upstream["dim_pais"].changed("id_pais", ())
-    athletes = upstream["dim_atleta"].changed("id_atleta", ("nombre", "fecha_nacimiento", "id_nuts3_nacimiento"))
-    born_in_regions = upstream["dim_atleta"].referring("id_nuts3_nacimiento", regions).select("id_atleta")
-
-    medals = upstream["silver_medalla"]
-    indirectly = [
-        medals.referring("wikidata_id_atleta", athletes.union(born_in_regions)),
-        medals.referring("wikidata_id_evento", events),
-        medals.referring("wikidata_id_pais", countries),
-    ]
-    return medals.touched(*_MEDAL_KEY).union(union_all(indirectly).select(*_MEDAL_KEY))
-
-
-# Tables that are made row by row from the source, with their columns for the athlete and the event.
-_ROW_WISE = {"bronze_accepted": SOURCE_KEY, "bronze_rejected": SOURCE_KEY, "silver_medalla": _MEDAL_KEY}
-
-# The other patched tables: their key, and their scope in the corresponding columns of their first parent.
-_SCOPED: dict[str, tuple[tuple[str, ...], Callable[[_Upstream], DataFrame]]] = {
-    "silver_evento": (("wikidata_id_evento",), _named_by_changes("event_wikidata_id")),
-    "silver_lugar": (("wikidata_id_lugar",), _named_by_changes("place_of_birth_wikidata_id")),
-    "silver_atleta": (("wikidata_id_atleta",), _named_by_changes("medalist_wikidata_id")),
-    "dim_atleta": (("id_atleta",), _affected_athletes),
-    "dim_evento": (("id_evento",), _affected_events),
-    "fact_medalla": (("id_atleta", "id_evento"), _affected_medals),
-}
-
-
-def _refresh_tables(store: Store, versions: Mapping[str, int], pending: DataFrame) -> None:
-    """Take the tables from the given versions to ones that also show the ``pending`` winning changes."""
-    upserts = new_rows(pending)
-    source = _Refreshed(upserts, upserts.limit(0), upserts)
-
-    def refresh(name: str, upstream: _Upstream) -> _Refreshed:
-        model, table = MODELS[name], table_in(store, name)
-        first, *others = (source if parent == SOURCE else upstream[parent] for parent in model.parents)
-
-        def build(first_parent: DataFrame) -> DataFrame:
-            return model.build(first_parent, *(other.table for other in others))
-
-        old = table.restore(versions[name])
-        if name in _ROW_WISE:
-            keys, scope, rows = _ROW_WISE[name], pending.select(*SOURCE_KEY), build(first.added)
-        elif name in _SCOPED:
-            keys, find_scope = _SCOPED[name]
-            scope = materialize(find_scope(upstream).distinct())
-            rows = build(matching(first.table, scope, scope.columns))
-        else:
-            rebuilt = table.replace(build(first.table))
-            return _Refreshed(rebuilt, old, rebuilt)
-        scope = scope.toDF(*keys)
-        added = table.upsert(rows, keys, cleared=scope)
-        return _Refreshed(table.read(), matching(old, scope, keys), added)
+from podiumlake.warehouse import bronze
+from podiumlake.warehouse.spellings import SMALL_TABLES, count_spellings, update_spellings
+from podiumlake.warehouse.tables import MODELS, Tables, ancestors, table_in
 
-    when_ready(store.spark, {name: ancestors(name) for name in MODELS}, refresh)
+_ACCEPTED = "bronze_accepted"
+_SPELLINGS = "spelling_counts"
 
 
 def applied_changes(store: Store) -> Table:
-    """The ids of the changes that the warehouse shows. Its note lists the table versions that do."""
+    """The ids of the changes that the warehouse shows, noted with the id of the last complete run."""
     return store.table("control", "applied_changes")
 
 
-def _record_applied(store: Store, changes: DataFrame) -> None:
-    versions = {name: table_in(store, name).version().number for name in MODELS}
-    applied_changes(store).append(changes.select("change_id"), versions=versions)
+def _maintained_tables(store: Store) -> dict[str, Table]:
+    return {name: table_in(store, name) for name in MODELS} | {_SPELLINGS: store.table("control", _SPELLINGS)}
+
+
+def _return_to(run_id: str, store: Store) -> bool:
+    """Undo what a stopped successor of a run wrote, and tell whether all tables are then as that run left them."""
+    tables = _maintained_tables(store).values()
+    for table in tables:
+        if table.note("follows") == run_id:
+            table.restore(table.note("previous_version"))
+    return all(table.note("run_id") == run_id for table in tables)
+
+
+def _start_over(source: DataFrame, changes: DataFrame, store: Store) -> None:
+    """Build the warehouse from the first load, with no change applied yet."""
+    merged, run_id = MergedSource(store), new_run_id()
+    first_load = merged.first_load.read() if merged.first_load.exists() else source
+    spellings = count_spellings(bronze.accepted(first_load))
+    together(
+        store.spark,
+        lambda: full_refresh(first_load, store, run_id),
+        lambda: store.table("control", _SPELLINGS).replace(spellings, run_id=run_id),
+        lambda: merged.seed(first_load),
+    )
+    applied_changes(store).replace(changes.select("change_id").limit(0), run_id=run_id)
+
+
+class _Refresh:
+    """One pass that takes the stored tables to versions that also show the ``pending`` winning changes."""
+
+    def __init__(self, store: Store, pending: DataFrame) -> None:
+        self._tables, self._applied = _maintained_tables(store), applied_changes(store)
+        self._pending = pending
+        self._run_id, self._last_run_id = new_run_id(), self._applied.note("run_id")
+
+    def run(self) -> None:
+        """Refresh each table after those it depends on, and then record the changes as applied."""
+        needs = {_ACCEPTED: set(), _SPELLINGS: {_ACCEPTED}}
+        needs |= {name: {_SPELLINGS} if name in SMALL_TABLES else ancestors(name) for name in MODELS}
+        when_ready(self._pending.sparkSession, needs, self._refresh)
+        self._applied.append(self._pending.select("change_id"), run_id=self._run_id)
+
+    def _refresh(self, name: str, upstream: Upstream) -> Refreshed:
+        if name == _SPELLINGS:
+            accepted = upstream[_ACCEPTED]
+            return self._rebuild(name, update_spellings(self._tables[name].read(), accepted.removed, accepted.added))
+        model = MODELS[name]
+        if model.layer == "bronze":
+            scope = self._pending.select(*SOURCE_KEY)
+            return self._patch(name, SOURCE_KEY, scope, model.build(new_rows(self._pending)))
+        if name in SMALL_TABLES:
+            return self._rebuild(name, model.build(upstream[_SPELLINGS].added))
+
+        first = upstream[model.parents[0]]
+        others = [self._tables[parent].read() for parent in model.parents[1:]]
+        if name == "silver_medalla":
+            keys = ("wikidata_id_atleta", "wikidata_id_evento")
+            return self._patch(name, keys, first.scope, model.build(first.added, *others))
+        if name in SCOPES:
+            scope = materialize(SCOPES[name].find(upstream).distinct())
+            return self._patch(name, SCOPES[name].keys, scope, model.build(first.table.read_keys(scope), *others))
+        return self._rebuild(name, model.build(first.table.read(), *others))
+
+    def _rebuild(self, name: str, rows: DataFrame) -> Refreshed:
+        table = self._tables[name]
+        return Refreshed(table, removed=table.read(), added=table.replace(rows, **self._notes(table)))
+
+    def _patch(self, name: str, keys: Sequence[str], scope: DataFrame, rows: DataFrame) -> Refreshed:
+        table, scope = self._tables[name], scope.toDF(*keys)
+        removed = table.read_keys(scope)
+        if name == _ACCEPTED:
+            # Four steps need these rows, and finding them takes a pass over the largest table.
+            removed = materialize(removed)
+        return Refreshed(table, removed, table.upsert(rows, keys, cleared=scope, **self._notes(table)), scope)
+
+    def _notes(self, table: Table) -> dict[str, str | int]:
+        return {"run_id": self._run_id, "follows": self._last_run_id, "previous_version": table.version().number}
 
 
 def refresh_incrementally(source: DataFrame, changes: DataFrame, store: Store) -> Tables:
     """Merge ``changes`` into the stored source and patch the warehouse to equal a full rebuild from it.
 
-    ``source`` is the first load; only the first run stores it and builds from it. Every run starts
-    from the table versions of the last complete one, so what a stopped run left behind does no harm.
+    ``source`` is the first load. The first run stores it and builds from it, and so does a run that finds
+    a table rewritten by another job. A stopped run is resumed by starting it again.
     """
     merged, applied = MergedSource(store), applied_changes(store)
 
-    def build_once() -> None:
-        if not applied.exists():
-            full_refresh(merged.first_load.read() if merged.first_load.exists() else source, store)
-            _record_applied(store, changes.limit(0))
+    def prepare_tables() -> None:
+        if not (applied.exists() and _return_to(applied.note("run_id"), store)):
+            _start_over(source, changes, store)
 
-    together(store.spark, build_once, lambda: merged.seed(source), lambda: merged.merge(changes))
+    together(store.spark, prepare_tables, lambda: merged.merge(changes))
     pending, count = materialize_counted(not_matching(merged.winners(), applied.read(), "change_id"))
     if count:
-        _refresh_tables(store, applied.note("versions"), pending)
-        _record_applied(store, pending)
+        _Refresh(store, pending).run()
     return Tables.from_store(store)
 
 

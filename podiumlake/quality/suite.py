@@ -22,8 +22,9 @@ from podiumlake.warehouse.tables import MODELS, SOURCE
 # The first and the last birth date that are plausible for a medalist.
 EARLIEST_BIRTH, LATEST_BIRTH = "1900-01-01", "2008-12-31"
 
-# Every entity id starts with this letter.
+# An entity id is this letter and a number. The checks insist on the letter only.
 ID_PREFIX = "Q"
+WELL_FORMED_ID = rf"\A{ID_PREFIX}\d+\z"
 
 _KEYS = {name: model.key for name, model in MODELS.items() if model.key}
 

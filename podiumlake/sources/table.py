@@ -9,7 +9,7 @@ policy what it may remove. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -68,10 +68,20 @@ class Table:
         """The rows of the current or an earlier version; later writes do not alter them."""
         return self._scan(self._stored_version(number))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key is a row of ``wanted``. They are picked out before any patch is applied."""
-        keys = wanted.distinct()
-        return self._scan(self._stored_version(), lambda rows: matching(rows, keys, keys.columns, nulls_match=True))
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match one of the distinct ``keys``, picked out before the patches are laid over them."""
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return matching(rows, keys, keys.columns, nulls_match=True)
+
+        version = self._stored_version()
+        base = pick(self._base(version))
+        if not version.patches:
+            return base
+        if set(keys.columns) <= set(version.patch_keys):
+            return _overlay(base, pick(self._patches(version)), version)
+        # A patch hides old rows whatever it holds in its other columns, so none of it may be left out.
+        return pick(_overlay(base, self._patches(version), version))
 
     def read_partitions(self, days: Iterable[date]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
@@ -115,7 +125,7 @@ class Table:
         number = current.number + 1
         added = self._write(as_patch(rows, None if cleared is None else cleared.select(*keys), number), number)
         self._commit(replace(current, number=number, patches=current.patches + added, patch_keys=keys, notes=notes))
-        return patch_rows(self._load(added, patch_schema(StructType.fromJson(current.schema))))
+        return patch_rows(self._patches(replace(current, patches=added)))
 
     def compact(self) -> Version:
         """Rewrite a table that consists of several writes as one, with the same rows and notes."""
@@ -124,10 +134,11 @@ class Table:
             self.replace(self._scan(current), current.partition_by, **current.notes)
         return self.version()
 
-    def restore(self, number: int) -> DataFrame:
+    def restore(self, number: int) -> None:
         """Make an earlier version the current one again, without copying any data."""
-        wanted, latest = self.version(number), self._latest_number()
-        return self._scan(wanted if number == latest else self._commit(replace(wanted, number=latest + 1)))
+        latest = self._latest_number()
+        if number != latest:
+            self._commit(replace(self.version(number), number=latest + 1))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, including those of unfinished writes."""
@@ -173,16 +184,22 @@ class Table:
     def _load(self, folders: list[str], schema: StructType, **options: str) -> DataFrame:
         return self.spark.read.schema(schema).options(**options).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _scan(self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _base(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if version.partition_by:
-            base = self._load(version.folders, schema, basePath=self.path).selectExpr(*schema.names)
-        else:
-            base = self._load(version.folders, schema)
-        if not version.patches:
-            return narrow(base)
-        patches = self._load(version.patches, patch_schema(schema))
-        return overlay(narrow(base), narrow(patches), version.patch_keys, several=len(version.patches) > 1)
+            return self._load(version.folders, schema, basePath=self.path).selectExpr(*schema.names)
+        return self._load(version.folders, schema)
+
+    def _patches(self, version: Version) -> DataFrame:
+        return self._load(version.patches, patch_schema(StructType.fromJson(version.schema)))
+
+    def _scan(self, version: Version) -> DataFrame:
+        base = self._base(version)
+        return _overlay(base, self._patches(version), version) if version.patches else base
+
+
+def _overlay(base: DataFrame, patches: DataFrame, version: Version) -> DataFrame:
+    return overlay(base, patches, version.patch_keys, several=len(version.patches) > 1)
 
 
 def _version_file(number: int) -> str:

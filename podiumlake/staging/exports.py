@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.functions.csv import BYTE_ORDER_MARK, field_value, raw_fields, without_carriage_return
 from podiumlake.operators.concurrency import together
+from podiumlake.operators.frames import spread
 from podiumlake.operators.joins import lookup, not_matching
 from podiumlake.sources.readers import read_input
 from podiumlake.sources.schemas import SOURCE_COLUMNS
@@ -82,7 +83,7 @@ def load_exports(lines: DataFrame, store: Store) -> DataFrame:
     table = store.table("landing", "export_rows")
     loaded, _ = together(
         store.spark,
-        lambda: table.append(loadable_rows(_new_to(table, lines), headers)),
+        lambda: table.append(loadable_rows(_new_to(table, spread(lines)), headers)),
         lambda: quarantine_exports(lines, headers, store),
     )
     return loaded

@@ -83,5 +83,5 @@ def quarantine_replay(spark: SparkSession, data_dir: str, store: Store | None =
     store = store_or_scratch(spark, store)
     tables = Tables.open(spark, data_dir)
     absent = [name for name in tables_in("bronze") if not table_in(store, name).exists()]
-    for_each(spark, absent, lambda name: table_in(store, name).replace(tables[name]))
+    for_each(spark, absent, lambda name: tables.write(name, store))
     return replay_quarantine(store)

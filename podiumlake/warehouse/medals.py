@@ -12,6 +12,11 @@ MEDAL_TYPES = ("gold", "silver", "bronze")
 STANDINGS_COLUMNS = {"gold": "medallas_oro", "silver": "medallas_plata", "bronze": "medallas_bronce"}
 
 
+def podium_place(medal_type: str) -> Column:
+    """0 for gold, 1 for silver and 2 for bronze."""
+    return F.array_position(F.lit(list(MEDAL_TYPES)), F.col(medal_type)).cast("int") - 1
+
+
 def counts_by_type(medal_type: str, suffix: str) -> dict[str, Column]:
     """Aggregates ``gold_<suffix>``, ``silver_<suffix>`` and ``bronze_<suffix>`` that count rows."""
     return {f"{medal}_{suffix}": F.count_if(F.col(medal_type) == medal) for medal in MEDAL_TYPES}

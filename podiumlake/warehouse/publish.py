@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse import gold
-from podiumlake.warehouse.tables import Tables, table_in
+from podiumlake.warehouse.tables import Tables
 
 
 def publish(spark: SparkSession, data_dir: str, store: Store | None, *names: str) -> DataFrame:
@@ -19,7 +19,7 @@ def publish(spark: SparkSession, data_dir: str, store: Store | None, *names: str
     store = store_or_scratch(spark, store)
     tables = Tables.open(spark, data_dir)
     for name in names:
-        tables = tables.replacing({name: table_in(store, name).replace(tables[name])})
+        tables = tables.replacing({name: tables.write(name, store)})
     return tables[names[-1]]
 
 

@@ -45,6 +45,7 @@ COUNTRY_COLUMNS = {
 # Region levels from country to local area; only the lower two state population and GDP.
 REGION_LEVELS = (0, 1, 2, 3)
 _LEVELS_WITH_FIGURES = (2, 3)
+REGION_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name.startswith("nuts"))
 
 # Source columns that no silver table reads, and all the others.
 _UNMODELLED_COLUMNS = (
@@ -88,15 +89,14 @@ def sports(accepted: DataFrame) -> DataFrame:
 
 def disciplines(accepted: DataFrame) -> DataFrame:
     """One row per discipline, the one with the smallest name, and an unknown member."""
-    # Disciplines are few, so hashing away the repeats first spares a sort of all accepted rows.
-    spellings = mentions(
+    candidates = mentions(
         accepted,
         wikidata_id_disciplina="event_part_of_wikidata_id",
         nombre="event_part_of",
         wikidata_id_deporte="sport_wikidata_id",
-    ).distinct()
+    )
     return with_unknown_member(
-        best_per_key(spellings, "wikidata_id_disciplina", ["nombre"]),
+        best_per_key(candidates, "wikidata_id_disciplina", ["nombre"]),
         wikidata_id_disciplina=UNKNOWN_KEY,
         nombre=UNKNOWN_DISCIPLINE,
         wikidata_id_deporte=UNKNOWN_KEY,
@@ -118,8 +118,7 @@ def events(accepted: DataFrame) -> DataFrame:
 def regions(accepted: DataFrame) -> DataFrame:
     """The four region levels as one parent-child table with the largest population and GDP stated."""
     # Only the distinct region descriptions are parsed and unfolded, not every accepted row.
-    columns = {name: name for name in SOURCE_COLUMNS if name.startswith("nuts")}
-    descriptions = cleaned(accepted, **columns).distinct()
+    descriptions = cleaned(accepted, **{name: name for name in REGION_COLUMNS}).distinct()
     table = parent_child_table(descriptions, [_region_level(level) for level in REGION_LEVELS])
     return table.toDF("id_nuts", "nivel", "nombre", "id_nuts_padre", "poblacion", "pib")
 

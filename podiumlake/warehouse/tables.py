@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumlake.operators.frames import spread
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.readers import read_source
 from podiumlake.sources.store import Store
@@ -127,6 +129,11 @@ class Tables:
             self._frames[name] = given if isinstance(given, DataFrame) else given()
         return self._frames[name]
 
+    def write(self, name: str, store: Store, **notes: Any) -> DataFrame:
+        """Store a table in its layer, replacing the earlier version, and return it as stored."""
+        rows = spread(self[name]) if name == "bronze_accepted" else self[name]
+        return table_in(store, name).replace(rows, **notes)
+
     def star(self) -> DataFrame:
         """The fact rows beside the very dimension rows that form them."""
         return gold.star(*self._parents("fact_medalla"))
