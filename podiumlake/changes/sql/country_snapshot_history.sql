@@ -7,7 +7,8 @@ WITH days AS (
     WHERE change_type <> 'delete' AND country_medal_wikidata_id <> 'NA'
     ORDER BY wikidata_id_pais, valid_from, changed_at DESC, change_id DESC
 ), starts AS (
-    SELECT * FROM days QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY wikidata_id_pais ORDER BY valid_from)
+    SELECT * FROM days
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY wikidata_id_pais ORDER BY valid_from)
 )
 SELECT wikidata_id_pais, valid_from,
     lead(valid_from) OVER (PARTITION BY wikidata_id_pais ORDER BY valid_from) AS valid_to,

@@ -1,6 +1,7 @@
 WITH RECURSIVE entries AS (
     SELECT wikidata_id_atleta AS athlete, wikidata_id_evento AS event,
-        if(wikidata_id_delegacion IS NULL, athlete, min(athlete) OVER (PARTITION BY event, wikidata_id_delegacion, tipo))
+        if(wikidata_id_delegacion IS NULL, athlete,
+            min(athlete) OVER (PARTITION BY event, wikidata_id_delegacion, tipo))
             AS teammate
     FROM silver_medalla
     WHERE athlete <> ''

@@ -14,9 +14,11 @@ WITH judged AS (
         column_name IN (SELECT column_name FROM source_column_profile)
             AND rule_kind IN ('not_null', 'allowed', 'prefix', 'range', 'unique')
             AND (rule_kind <> 'prefix' OR prefix_text IS NOT NULL) AS valid,
-        (SELECT ifnull(sum(if(rule_kind = 'unique', 1, copies)), 0) FROM judged WHERE broken AND rule_id = rules.rule_id) AS found
+        (SELECT ifnull(sum(if(rule_kind = 'unique', 1, copies)), 0) FROM judged
+            WHERE broken AND rule_id = rules.rule_id) AS found
     FROM source_rules AS rules
 )
 SELECT rule_id, column_name, rule_kind, if(valid, found::BIGINT, NULL) AS failures,
-    CASE WHEN NOT valid THEN 'invalid' WHEN found = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'error' END AS status
+    CASE WHEN NOT valid THEN 'invalid' WHEN found = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'error' END
+        AS status
 FROM counted

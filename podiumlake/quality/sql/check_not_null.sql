@@ -12,7 +12,8 @@ WITH declared (table_name, columns, severity) AS (
         ('silver_lugar', ['nombre'], 'warn'),
         ('silver_atleta', ['nombre'], 'error'),
         ('silver_medalla',
-            ['wikidata_id_atleta', 'wikidata_id_evento', 'wikidata_id_delegacion', 'wikidata_id_pais', 'tipo'], 'error'),
+            ['wikidata_id_atleta', 'wikidata_id_evento', 'wikidata_id_delegacion', 'wikidata_id_pais', 'tipo'],
+            'error'),
         ('dim_pais', ['nombre', 'es_pais_conocido'], 'error'),
         ('dim_atleta', ['nombre'], 'error'),
         ('dim_evento', ['nombre_evento'], 'error'),

@@ -3,7 +3,8 @@ WITH entities (entity, id_column, attributes) AS (VALUES
         ['country_medal', 'country_medal_code2', 'country_medal_code3', 'country_medal_ioc_country_code']),
     ('delegation', 'delegation_wikidata_id', ['delegation_name', 'delegation_link', 'country_medal_wikidata_id']),
     ('event', 'event_wikidata_id', ['event_name', 'event_link', 'event_part_of_wikidata_id']),
-    ('athlete', 'medalist_wikidata_id', ['medalist_name', 'date_of_birth', 'sex_or_gender', 'place_of_birth_wikidata_id']),
+    ('athlete', 'medalist_wikidata_id',
+        ['medalist_name', 'date_of_birth', 'sex_or_gender', 'place_of_birth_wikidata_id']),
     ('place', 'place_of_birth_wikidata_id', ['place_of_birth', 'lat', 'lon', 'nuts3_id']),
     ('region', 'nuts3_id', ['nuts3_name', 'nuts2_id'])
 ), cells AS MATERIALIZED (

@@ -8,7 +8,8 @@ FROM (
     FROM (
         SELECT if(country_medal_wikidata_id <> 'NA', country_medal_wikidata_id, 'N/A') AS id_pais,
             count(*) AS source_rows, count(*) FILTER (rejection_reason <> '') AS rejected_rows,
-            count(*) FILTER (rejection_reason = '' AND (medalist_wikidata_id <> 'NA' AND event_wikidata_id <> 'NA') IS NOT true)
+            count(*) FILTER (rejection_reason = ''
+                AND (medalist_wikidata_id <> 'NA' AND event_wikidata_id <> 'NA') IS NOT true)
                 AS keyless_rows
         FROM judged_rows
         GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT column_name FROM (SELECT count(COLUMNS(*)) FROM medal_source) UNPIVOT (filled FOR column_name IN (COLUMNS(*)))
+    SELECT column_name FROM (SELECT count(COLUMNS(*)) FROM medal_source)
+    UNPIVOT (filled FOR column_name IN (COLUMNS(*)))
 ), tallies AS (
     SELECT *, value NOT IN ('NA', '') AS is_real FROM names LEFT JOIN source_values USING (column_name)
 )

@@ -3,7 +3,10 @@ SELECT *, if(poblacion > 0, total_medals * 1e6 / poblacion, NULL) AS medals_per_
 FROM (
     SELECT nivel, id_nuts, count(*) AS total_medals, count(*) FILTER (tipo_medalla = 'gold') AS gold_medals,
         count(DISTINCT id_atleta) AS unique_athletes
-    FROM (SELECT *, unnest([0, 1, 2, 3]) AS nivel, unnest([id_nuts0, id_nuts1, id_nuts2, id_nuts3]) AS id_nuts FROM fact_medalla)
+    FROM (
+        SELECT *, unnest([0, 1, 2, 3]) AS nivel, unnest([id_nuts0, id_nuts1, id_nuts2, id_nuts3]) AS id_nuts
+        FROM fact_medalla
+    )
     WHERE id_nuts IS NOT NULL
     GROUP BY ALL
 )

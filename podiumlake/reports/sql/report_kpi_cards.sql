@@ -1,5 +1,6 @@
 SELECT count(*) AS total_medals, count(*) FILTER (tipo_medalla = 'gold') AS gold_medals,
-    count(*) FILTER (tipo_medalla = 'silver') AS silver_medals, count(*) FILTER (tipo_medalla = 'bronze') AS bronze_medals,
+    count(*) FILTER (tipo_medalla = 'silver') AS silver_medals,
+    count(*) FILTER (tipo_medalla = 'bronze') AS bronze_medals,
     count(*) FILTER (sexo = 'female') AS female_medals, count(*) FILTER (sexo = 'male') AS male_medals,
     count(DISTINCT id_atleta) AS unique_athletes, count(DISTINCT [nombre_deporte]) AS unique_sports,
     (SELECT count(DISTINCT [nombre]) FROM dim_pais) AS countries,

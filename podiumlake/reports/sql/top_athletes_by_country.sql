@@ -1,5 +1,6 @@
 SELECT id_pais,
-    row_number() OVER (PARTITION BY id_pais ORDER BY gold_medals DESC, silver_medals DESC, bronze_medals DESC, id_atleta)
+    row_number() OVER (PARTITION BY id_pais
+        ORDER BY gold_medals DESC, silver_medals DESC, bronze_medals DESC, id_atleta)
         AS rank_no,
     * EXCLUDE (id_pais)
 FROM (

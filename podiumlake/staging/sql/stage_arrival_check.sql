@@ -2,7 +2,8 @@ WITH arrivals AS (
     SELECT dataset, load_date, file_id, min(arrived_at) AS arrived_at FROM stage_files GROUP BY ALL
 ), expected AS (
     SELECT dataset,
-        unnest((SELECT generate_series(min(load_date), max(load_date), INTERVAL 1 DAY) FROM stage_files))::DATE AS load_date
+        unnest((SELECT generate_series(min(load_date), max(load_date), INTERVAL 1 DAY) FROM stage_files))::DATE
+            AS load_date
     FROM (SELECT DISTINCT dataset FROM stage_files)
 )
 SELECT dataset, load_date, count(file_id) AS files,

@@ -22,6 +22,10 @@ from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS
 from podiumlake.sources.table import Table
 from podiumlake.statements import statement
 
+# Input rows are mappings or in column order; results are DataFrames or plain rows.
+Records = Iterable[Mapping[str, Any] | Sequence[Any]]
+Result = DataFrame | Iterable[Sequence[Any]]
+
 FIRST_DAY = date(2024, 7, 26)
 
 
@@ -73,20 +77,20 @@ def notice(day: int, **values: Any) -> dict:
     }
 
 
-def arrow_table(rows: Iterable[Mapping[str, Any] | Sequence[Any]], schema: str) -> pa.Table:
+def arrow_table(rows: Records, schema: str) -> pa.Table:
     """Rows, given as mappings or in column order, under a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, fields)
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping[str, Any] | Sequence[Any]], schema: str) -> DataFrame:
+def frame(spark: SparkSession, rows: Records, schema: str) -> DataFrame:
     """A DataFrame of a few rows; ``schema`` is a column list or the name of an input."""
     schema = INPUT_SCHEMAS.get(schema, schema)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_inputs(folder: Path, **rows: Iterable[Mapping[str, Any] | Sequence[Any]]) -> str:
+def write_inputs(folder: Path, **rows: Records) -> str:
     """Add one file to each input of a data folder: with the given rows, or empty if the input has none yet."""
     for name, schema in INPUT_SCHEMAS.items():
         files = folder / f"{name}.parquet"
@@ -108,7 +112,7 @@ def stated_result(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def _in_order(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
+def _in_order(rows: Result) -> list[tuple]:
     def position(row: tuple) -> tuple:
         # Floats come last, so that rounding cannot reorder rows that differ elsewhere.
         exact = [repr(None if isinstance(value, float) else value) for value in row]
@@ -117,7 +121,7 @@ def _in_order(rows: DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=position)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: DataFrame | Iterable[Sequence[Any]]) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """Both hold the same rows equally often, in any order; floats may differ by rounding."""
     found, wanted = _in_order(actual), _in_order(expected)
     for row, other in zip(found, wanted, strict=False):

@@ -16,7 +16,8 @@ from tests.support import frame
 
 def test_sketches_of_separate_loads_combine_into_every_subtotal(spark):
     random = Random(1)
-    facts = [(random.choice("AAB"), random.choice(["judo", None]), str(random.randrange(40_000))) for _ in range(60_000)]
+    winners = random.choices(range(40_000), k=60_000)
+    facts = [(random.choice("AAB"), random.choice(["judo", None]), str(athlete)) for athlete in winners]
     facts.append(("N/A", "", ""))
     athletes = defaultdict(list)
     for country, sport, athlete in facts:
