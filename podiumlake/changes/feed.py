@@ -37,6 +37,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.where(has_medal_key()), SOURCE_KEY, CHANGE_ORDER)
 
 
+def newly_winning(changes: DataFrame, earlier_winners: DataFrame) -> DataFrame:
+    """The latest change of each key, unless the key's earlier winner is that very change or a later one."""
+    contenders = earlier_winners.withColumn("_earlier", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    latest = latest_per_key(contenders.where(has_medal_key()), SOURCE_KEY, [*CHANGE_ORDER, "_earlier"])
+    return latest.where("_earlier is null").drop("_earlier")
+
+
 def new_rows(changes: DataFrame, *carried: str) -> DataFrame:
     """The source rows that the changes put in place, followed by any ``carried`` columns."""
     return changes.where(~is_withdrawal()).selectExpr(*SOURCE_COLUMNS, *carried)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumlake.changes.feed import apply_winners, each_change_once, winning_changes
+from podiumlake.changes.feed import apply_winners, each_change_once, newly_winning, winning_changes
 from podiumlake.operators.concurrency import together
-from podiumlake.operators.frames import no_rows, spread
+from podiumlake.operators.frames import no_rows
 from podiumlake.operators.joins import not_matching
-from podiumlake.sources.readers import read_feed, read_source
+from podiumlake.sources.readers import read_feed, read_source, spread
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.silver import has_medal_key
@@ -46,8 +46,10 @@ class MergedSource:
 
     def _update_winners(self, changes: DataFrame) -> None:
         if self._winners.exists():
-            changes = changes.unionByName(self._winners.read_keys(changes.select(*SOURCE_KEY).distinct()))
-        self._winners.upsert(winning_changes(changes), SOURCE_KEY)
+            earlier = self._winners.read_keys(changes.select(*SOURCE_KEY).distinct())
+            self._winners.upsert(newly_winning(changes, earlier), SOURCE_KEY)
+        else:
+            self._winners.replace(winning_changes(changes))
 
     def _quarantine_keyless(self, changes: DataFrame) -> None:
         keyless = each_change_once(changes.where(~has_medal_key()))

@@ -20,10 +20,12 @@ from podiumlake.quality.evaluation import ChecksFailedError, raise_on_errors
 from podiumlake.quality.reports import store_check_results
 from podiumlake.reports.measures import measure_query
 from podiumlake.session import open_session
-from podiumlake.sources.readers import read_lines, read_source, read_source_csv
+from podiumlake.sources.readers import read_feed, read_input, read_lines, read_source, read_source_csv
+from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.store import TARGETS, Store
 from podiumlake.sources.table import MissingTableError
-from podiumlake.staging.exports import load_exports
+from podiumlake.staging.exports import export_table, load_exports
+from podiumlake.staging.landing import reload_day
 from podiumlake.warehouse.catalog import publish_catalog, register_views
 from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, table_in
 
@@ -41,6 +43,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _source(store: Store, args: Namespace) -> DataFrame:
+    if args.source_exports:
+        return export_table(store).read().select(*SOURCE_COLUMNS)
     return read_source_csv(store.spark, args.source_csv) if args.source_csv else read_source(store.spark, args.data)
 
 
@@ -69,6 +73,13 @@ def _nightly(store: Store, args: Namespace) -> None:
     _deliver(daily_load_and_build(store.spark, args.data, store, args.first_day, args.last_day), args)
 
 
+def _reload_day(store: Store, args: Namespace) -> None:
+    """Land one day afresh after files that were cut short have been sent again."""
+    feed, notices = read_feed(store.spark, args.data), read_input(store.spark, args.data, "stage_files")
+    landed = reload_day(feed, notices, store, args.day)
+    _deliver(landed.where(landed.load_date == args.day).groupBy("file_id").count(), args)
+
+
 def _load_csv(store: Store, args: Namespace) -> None:
     """Load CSV exports whose headers may differ, set broken lines aside, and show the rows per file."""
     _deliver(load_exports(read_lines(store.spark, args.path), store).groupBy("file_name").count(), args)
@@ -152,12 +163,15 @@ def _parser() -> ArgumentParser:
     extent.add_argument("--gated", action="store_true", help="test each table and build nothing from a failed one")
     build.add_argument("--run-id", help="id of a stopped run to resume")
     for subparser in (build, test):
-        subparser.add_argument("--source-csv", help="read the source from CSV instead of the data folder")
+        origin = subparser.add_mutually_exclusive_group()
+        origin.add_argument("--source-csv", metavar="PATH", help="read the source from CSV, not the data folder")
+        origin.add_argument("--source-exports", action="store_true", help="take as source what load-csv has loaded")
 
     nightly = command("nightly", _nightly)
     nightly.add_argument("--first-day", type=date.fromisoformat)
     nightly.add_argument("--last-day", type=date.fromisoformat)
 
+    command("reload-day", _reload_day).add_argument("day", type=date.fromisoformat)
     command("load-csv", _load_csv).add_argument("path", help="a file, folder or pattern")
     command("run", _run).add_argument("job", choices=JOBS, metavar="JOB")
 

@@ -17,7 +17,10 @@ def as_column(column: ColumnOrName) -> Column:
 
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """A select list from a mapping of output name to expression or input name."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+    return [
+        F.expr(f"{sql_name(column)} as {sql_name(name)}") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
 
 def sql_name(*names: str) -> str:

@@ -6,7 +6,8 @@ silent. No two rows are ever compared, so a name shared by millions costs no mor
 
 How far each rule can be trusted is learned from the rows that have ids, by asking for each what the rule
 would have said had its id been missing. That includes the common case of an athlete with no other row,
-for whom any link is wrong. A row gets the link of its most trusted rule, if that is trusted enough.
+for whom any link is wrong. A row gets the link of its most trusted rule, and that trust decides whether the
+link can be accepted or needs a person's review.
 """
 
 from __future__ import annotations
@@ -37,10 +38,13 @@ MATCH_RULES = (
     ("birth_date", "birthplace", "sport", "sex"),
 )
 
-MIN_CONFIDENCE = 0.9
+# A link is proposed if it is more likely right than wrong, and accepted unseen from the second figure on.
+PROPOSE_ABOVE = 0.5
+ACCEPT_FROM = 0.9
 
-# The source columns that the result shows of each record.
+# What the result shows of each record and of its link.
 _SHOWN = ("medalist_wikidata_id", "medalist_name", "date_of_birth", "event_wikidata_id", "medal")
+_LINK = ("linked_id", "match_rule", "confidence", "decision")
 _FIELDS = {
     "name": "medalist_name",
     "birthplace": "place_of_birth_wikidata_id",
@@ -109,14 +113,15 @@ def fit_rules(index: DataFrame) -> DataFrame:
     return index.groupBy("rule_no").agg(*named(counts)).withColumn("match_rule", rule_names[F.col("rule_no")])
 
 
-def link_records(records: DataFrame, index: DataFrame, rules: DataFrame, min_confidence: float) -> DataFrame:
-    """The records with ``linked_id``, ``match_rule`` and ``confidence``, all null where no trusted rule links."""
+def link_records(records: DataFrame, index: DataFrame, rules: DataFrame, accept_from: float) -> DataFrame:
+    """The records with ``linked_id``, ``match_rule``, ``confidence`` and ``decision``; null where no rule links."""
     identifying = index.where("athletes = 1").select("key", "rule_no", "linked_id")
-    trusted = rules.where(F.col("confidence") >= min_confidence)
+    decision = F.when(F.col("confidence") >= accept_from, "accept").otherwise("review")
+    trusted = rules.where(F.col("confidence") > PROPOSE_ABOVE).withColumn("decision", decision)
     questions = lookup(_match_keys(records, "record_id"), trusted, "rule_no", "inner")
     offers = lookup(questions, identifying, ["key", "rule_no"], "inner")
     best = top_per_key(offers, "record_id", [F.desc("confidence"), F.asc("rule_no")], 1, "_position")
-    return lookup(records, best.select("record_id", "linked_id", "match_rule", "confidence"), "record_id")
+    return lookup(records, best.select("record_id", *_LINK), "record_id")
 
 
 def holdout_quality(links: DataFrame, training: DataFrame) -> DataFrame:
@@ -131,15 +136,15 @@ def holdout_quality(links: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def link_athletes(accepted: DataFrame, store: Store, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def link_athletes(accepted: DataFrame, store: Store, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """Learn the rules, store them with the links and their holdout quality, and return the links."""
     records = materialize(medal_records(accepted))
     training = records.where(in_split(TRAIN))
     index = materialize(index_known(training))
     rules = store.table("models", "linkage_rules").replace(fit_rules(index))
-    linked = link_records(records.where(~in_split(TRAIN)), index, rules, min_confidence)
+    linked = link_records(records.where(~in_split(TRAIN)), index, rules, accept_from)
     links = store.table("models", "athlete_links").replace(
-        linked.select("record_id", "split", *_SHOWN, "source_rows", "linked_id", "match_rule", "confidence")
+        linked.select("record_id", "split", *_SHOWN, "source_rows", *_LINK)
     )
     store.table("models", "linkage_quality").replace(holdout_quality(links, training))
     return links
@@ -149,6 +154,7 @@ def athlete_record_linkage(spark: SparkSession, data_dir: str, store: Store | No
     """Propose a known athlete for each medal row without a usable id, so that it can enter the fact.
 
     Such records have the ``split`` ``missing``; ``holdout`` records had their id hidden, which shows how
-    good a link is. ``linked_id`` comes with the ``match_rule`` and ``confidence`` behind it, or is null.
+    good a link is. A ``linked_id`` comes with the ``match_rule`` and ``confidence`` behind it and the
+    ``decision`` to ``accept`` or ``review`` it. Most athletes have a single medal, so most records get none.
     """
     return link_athletes(Tables.open(spark, data_dir, store)["bronze_accepted"], store_or_scratch(spark, store))

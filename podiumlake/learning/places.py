@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podiumlake.functions.geo import AXES, coordinates, on_earth, unit_vector
 from podiumlake.operators.frames import literal_rows

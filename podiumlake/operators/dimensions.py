@@ -16,8 +16,8 @@ from podiumlake.operators.joins import lookup
 
 def cleaned(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Select and rename columns; those given by name have the missing marker turned into null."""
-    values = {name: null_if_missing(raw) if isinstance(raw, str) else raw for name, raw in columns.items()}
-    return rows.select(*named(values))
+    values = [null_if_missing(raw) if isinstance(raw, str) else raw for raw in columns.values()]
+    return rows.select(*values).toDF(*columns)
 
 
 def mentions(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumlake.functions.columns import named
+from podiumlake.functions.columns import named, sql_name
 from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize_measured
@@ -47,11 +47,15 @@ def flatten_ancestors(leaves: DataFrame, nodes: DataFrame, steps: Sequence[Mappi
     for the leaf and then for each ancestor. A broken chain leaves nulls from there upward, and an id
     on several rows gives one result row for each.
     """
-    flat = leaves.select(*named(steps[0]), F.col("parent").alias("_next"))
-    for step in steps[1:]:
-        ancestors = nodes.select(F.col("id").alias("_next"), *named(step), F.col("parent").alias("_after"))
-        flat = lookup(flat, ancestors, "_next").drop("_next").withColumnRenamed("_after", "_next")
-    return flat.drop("_next")
+
+    def columns_at(height: int) -> list[str]:
+        shown = [f"{sql_name(column)} as {sql_name(name)}" for name, column in steps[height].items()]
+        return [f"id as _id{height}", f"parent as _id{height + 1}", *shown]
+
+    flat = leaves.selectExpr(*columns_at(0))
+    for height in range(1, len(steps)):
+        flat = lookup(flat, nodes.selectExpr(*columns_at(height)), f"_id{height}")
+    return flat.drop(*(f"_id{height}" for height in range(len(steps) + 1)))
 
 
 def ancestor_closure(nodes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from podiumlake.functions.cleaning import MISSING, is_present, safe_date, safe_d
 from podiumlake.functions.columns import named, total
 from podiumlake.operators.dimensions import cleaned
 from podiumlake.operators.frames import literal_rows
-from podiumlake.operators.joins import matching
+from podiumlake.operators.joins import lookup
 from podiumlake.operators.reshape import column_values
 from podiumlake.sources.readers import read_source
 from podiumlake.sources.store import Store
@@ -95,14 +95,15 @@ def conflicting_attributes(accepted: DataFrame) -> DataFrame:
         .groupBy(*entity, "attributes")
         .agg(F.count("*").alias("rows"))
     )
-    # Comparing the sum with the maximum, rather than counting, lets both uses of the tallies share a shuffle.
+    # Both uses of the tallies share one scan and shuffle only if nothing is pruned from or pushed into one of
+    # them. Hence the sum rather than a count, the inner rather than a semi join, and the outer explode.
     disputed = tallies.groupBy(*entity).agg(F.expr("sum(rows) > max(rows) as disputed")).where("disputed")
     names = F.coalesce(
         *(F.when(F.col("entity") == name, F.lit(list(columns[1:]))) for name, columns in ENTITY_COLUMNS.items())
     )
     return (
-        matching(tallies, disputed, entity)
-        .select(*entity, "rows", F.posexplode("attributes").alias("position", "value"))
+        lookup(tallies, disputed, entity, "inner")
+        .select(*entity, "rows", F.posexplode_outer("attributes").alias("position", "value"))
         .groupBy(*entity, names[F.col("position")].alias("column_name"), "value")
         .agg(F.sum("rows").alias("rows"))
         .groupBy(*entity, "column_name")

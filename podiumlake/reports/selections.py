@@ -60,7 +60,8 @@ class _SelectionIndex:
         unfiltered = (F.expr(f"bit_or(if(field = '{field}', mask, 0)) as _any_{field}") for field in fields)
         rows = lookup(rows, self._masks.where("value is null").groupBy("page").agg(*unfiltered), "page")
         for field in fields:
-            listed = self._masks.where(F.col("field") == field).selectExpr("page", f"value as {field}", "mask as _listed")
+            masks = self._masks.where(F.col("field") == field)
+            listed = masks.selectExpr("page", f"value as {field}", "mask as _listed")
             passed = F.expr(f"mask & (coalesce(_any_{field}, 0) | coalesce(_listed, 0))")
             rows = lookup(rows, listed, ["page", field]).withColumn("mask", passed).drop("_listed", f"_any_{field}")
         return rows

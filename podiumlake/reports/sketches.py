@@ -19,6 +19,9 @@ SKETCH_PRECISION = 14
 QUANTILE_ACCURACY = 1_000
 AGE_QUANTILES = {"p10_days": 0.1, "p50_days": 0.5, "p90_days": 0.9}
 
+# The tasks' frequent-items sketches are first merged in this many groups, so that no task receives them all.
+_MERGE_GROUPS = 512
+
 
 def athlete_sketches(fact: DataFrame) -> DataFrame:
     """Medals and a HyperLogLog sketch of the athletes per country and sport."""
@@ -54,15 +57,18 @@ def frequent_birthplaces(tables: Tables, share: float = 0.002) -> DataFrame:
     """Every birthplace with at least ``share`` of the accepted rows, and none with less than half of that.
 
     One pass builds a frequent-items sketch per task. With m counters it is off by less than 3.5 / m of
-    the rows, here under an eighth of ``share``, so a cut at three quarters of ``share`` is safe both ways.
+    the rows, here under a quarter of ``share``, so a cut at three quarters of ``share`` is safe both ways.
     """
     cut = 0.75 * share
     # Fewer places than this can reach the cut, so the limit never hides one.
     most = math.ceil(2 / share)
+    counters = math.ceil(4 * 3.5 / share)
     places = mentions(tables["bronze_accepted"], place="place_of_birth_wikidata_id")
     return (
-        places.selectExpr(f"approx_top_k(place, {most}, {16 * most}) as top", "count(*) as total_rows")
-        .selectExpr("inline(top) as (wikidata_id_lugar, approx_rows)", "total_rows")
+        places.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(place, {counters}) as sketch"), F.count("*").alias("rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) as sketch", "sum(rows) as total_rows")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) as (wikidata_id_lugar, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= cut * F.col("total_rows"))
     )
 

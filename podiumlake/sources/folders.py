@@ -1,17 +1,22 @@
-"""The few file operations that tables need, on any file system Spark can write to."""
+"""The few file operations that tables need, on any file system Spark can write to.
+
+PySpark has no public file API, so this is the one module that calls into the JVM directly.
+"""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-class Folder:
-    """A folder on the cluster's storage, reached through Spark's Hadoop configuration.
+def file_count(rows: DataFrame) -> int:
+    """How many files a DataFrame reads. Unlike ``inputFiles()`` this does not fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
 
-    PySpark has no public file API, so this is the one place that calls into the JVM directly.
-    """
+
+class Folder:
+    """A folder on the cluster's storage, reached through Spark's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import lookup
+from podiumlake.sources.folders import file_count
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
 
+# With fewer rows than this, starting a task costs more than it saves.
+_MIN_ROWS_PER_TASK = 5_000
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input ``<name>.parquet`` of a data folder, a file or a folder of files, with its declared schema."""
@@ -61,3 +65,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line - F.col("last_id")).alias("shift"))
     return lookup(lines, shifts, ["file_name", "block"]).selectExpr("file_name", "id + shift as line_no", "line_text")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that would leave most cores idle, ahead of work that is costly per row.
+
+    A compressed CSV file or a Parquet file with one row group is read by a single task. An input with a
+    file for every core, as any large one has, is returned as it is without being looked at.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if file_count(rows) >= cores:
+        return rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = min(cores, sum(sizes) // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * len(sizes) else rows

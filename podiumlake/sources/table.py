@@ -9,6 +9,7 @@ policy what it may remove. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -42,6 +43,13 @@ class Version:
     patch_keys: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def split(self, days: Iterable[date | str]) -> tuple[Version, Version]:
+        """This version narrowed to the partitions of some days, and narrowed to all others."""
+        chosen = {str(day) for day in days}
+        inside = [name for name in self.folders if _day_of(name) in chosen]
+        outside = [name for name in self.folders if _day_of(name) not in chosen]
+        return replace(self, folders=inside), replace(self, folders=outside)
+
 
 class Table:
     """A stored table. The writing methods take ``notes``, which are stored in the same step as the rows."""
@@ -85,9 +93,8 @@ class Table:
 
     def read_partitions(self, days: Iterable[date]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
-        version = self._stored_version()
-        wanted = {str(day) for day in days}
-        return self._scan(replace(version, folders=[name for name in version.folders if _day_of(name) in wanted]))
+        wanted, _ = self._stored_version().split(days)
+        return self._scan(wanted)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole content, optionally partitioned by a date column, and return the table."""
@@ -95,21 +102,21 @@ class Table:
         folders = self._write(rows, number, partition_by)
         return self._scan(self._commit(Version(number, rows.schema.jsonValue(), folders, partition_by, notes=notes)))
 
-    def append(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
-        """Add ``rows`` to what is stored and return the table. The first write decides the partitioning."""
+    def append(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
+        """Add ``rows`` to what is stored. The first write decides the partitioning."""
         current = self.version()
         if not current.number:
-            return self.replace(rows, partition_by, **notes)
-        if current.patches:
+            self.replace(rows, partition_by, **notes)
+        elif current.patches:
             # An earlier patch would hide added rows that have its keys.
-            return self.replace(self._scan(current).unionByName(rows), current.partition_by, **notes)
-        return self._extend(current, rows, notes)
+            self.replace(self._scan(current).unionByName(rows), **notes)
+        else:
+            self._extend(current, rows, notes)
 
-    def replace_partition(self, rows: DataFrame, day: date, **notes: Any) -> DataFrame:
+    def replace_partition(self, rows: DataFrame, day: date, **notes: Any) -> None:
         """Replace one partition with those of ``rows`` that belong in it, and keep the files of all others."""
-        current = self._stored_version()
-        others = replace(current, folders=[name for name in current.folders if _day_of(name) != str(day)])
-        return self._extend(others, rows.where(rows[current.partition_by] == day), notes)
+        _, others = self._stored_version().split([day])
+        self._extend(others, rows.where(rows[others.partition_by] == day), notes)
 
     def upsert(self, rows: DataFrame, keys: Keys, cleared: DataFrame | None = None, **notes: Any) -> DataFrame:
         """Let ``rows`` replace everything stored under their keys and under the keys in ``cleared``.
@@ -120,6 +127,8 @@ class Table:
         current, keys = self.version(), key_names(keys)
         if not current.number:
             return self.replace(rows, **notes)
+        if current.partition_by:
+            raise ValueError(f"{self.path} is partitioned; replace a partition instead")
         if current.patches and (current.patch_keys != keys or self._patch_share(current) > MAX_PATCH_SHARE):
             current = self.compact()
         number = current.number + 1
@@ -128,10 +137,15 @@ class Table:
         return patch_rows(self._patches(replace(current, patches=added)))
 
     def compact(self) -> Version:
-        """Rewrite a table that consists of several writes as one, with the same rows and notes."""
+        """Rewrite a table, or each partition, that consists of several writes as one. Rows and notes stay."""
         current = self._stored_version()
-        if len(_writes_of(current)) > 1:
-            self.replace(self._scan(current), current.partition_by, **current.notes)
+        if current.partition_by:
+            writes = Counter(map(_day_of, current.folders))
+            scattered, others = current.split(day for day, count in writes.items() if count > 1)
+            if scattered.folders:
+                self._extend(others, self._scan(scattered), current.notes)
+        elif len(current.folders + current.patches) > 1:
+            self.replace(self._scan(current), **current.notes)
         return self.version()
 
     def restore(self, number: int) -> None:
@@ -142,7 +156,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, including those of unfinished writes."""
-        used = _writes_of(self.version())
+        current = self.version()
+        used = {name.partition("/")[0] for name in current.folders + current.patches}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
     def _latest_number(self) -> int:
@@ -172,10 +187,10 @@ class Table:
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
 
-    def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> DataFrame:
+    def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> None:
         number = kept.number + 1
         added = self._write(rows, number, kept.partition_by)
-        return self._scan(self._commit(replace(kept, number=number, folders=kept.folders + added, notes=notes)))
+        self._commit(replace(kept, number=number, folders=kept.folders + added, notes=notes))
 
     def _commit(self, version: Version) -> Version:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -208,7 +223,3 @@ def _version_file(number: int) -> str:
 
 def _day_of(partition_folder: str) -> str:
     return partition_folder.rpartition("=")[2]
-
-
-def _writes_of(version: Version) -> set[str]:
-    return {name.partition("/")[0] for name in version.folders + version.patches}

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from podiumlake.functions.csv import BYTE_ORDER_MARK, field_value, raw_fields, without_carriage_return
 from podiumlake.operators.concurrency import together
-from podiumlake.operators.frames import spread
 from podiumlake.operators.joins import lookup, not_matching
-from podiumlake.sources.readers import read_input
+from podiumlake.sources.readers import read_input, spread
 from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store, store_or_scratch
@@ -73,20 +72,26 @@ def _new_to(table: Table, lines: DataFrame) -> DataFrame:
 def quarantine_exports(lines: DataFrame, headers: DataFrame, store: Store) -> DataFrame:
     """Add the malformed lines of new files to the quarantine table and return that table."""
     table = store.table("landing", "export_quarantine")
-    return table.append(malformed_lines(_new_to(table, lines), headers))
+    table.append(malformed_lines(_new_to(table, lines), headers))
+    return table.read()
+
+
+def export_table(store: Store) -> Table:
+    """The rows loaded from exports: a medal source whose rows also tell their file and line."""
+    return store.table("landing", "export_rows")
 
 
 def load_exports(lines: DataFrame, store: Store) -> DataFrame:
     """Add the good lines of new files to the export table, quarantine the rest, and return the table."""
     # Once stored, the headers have a known size, so the lines need no shuffle while the files are few.
     headers = materialize(read_headers(lines))
-    table = store.table("landing", "export_rows")
-    loaded, _ = together(
+    table = export_table(store)
+    together(
         store.spark,
         lambda: table.append(loadable_rows(_new_to(table, spread(lines)), headers)),
         lambda: quarantine_exports(lines, headers, store),
     )
-    return loaded
+    return table.read()
 
 
 def stage_csv_load(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -35,13 +35,15 @@ def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
     if table.exists():
         file = ["file_id", "load_date"]
         announced = not_matching(announced, table.read().select(*file).distinct(), file)
-    return table.append(each_change_once(announced), partition_by="load_date")
+    table.append(each_change_once(announced), partition_by="load_date")
+    return table.read()
 
 
 def reload_day(feed: DataFrame, notices: DataFrame, store: Store, day: date) -> DataFrame:
     """Land one day afresh, after its files were sent again; the files of all other days stay as they are."""
     announced = _announced(feed.where(F.col("load_date") == day), notices)
-    return landing_table(store).replace_partition(each_change_once(announced), day)
+    landing_table(store).replace_partition(each_change_once(announced), day)
+    return landing_table(store).read()
 
 
 def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame) -> DataFrame:

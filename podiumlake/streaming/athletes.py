@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import is_admitted_upsert
 from podiumlake.sources.readers import stream_feed
@@ -36,7 +37,9 @@ class AthleteUpsert(FeedConsumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.athletes.read_keys(batch.select(_KEY).distinct())
-        self.athletes.upsert(silver.best_athlete_rows(stored.unionByName(batch)), _KEY)
+        # As the last column, the flag breaks only full ties, and in favour of the stored row.
+        candidates = stored.withColumn("incoming", F.lit(False)).unionByName(batch.withColumn("incoming", F.lit(True)))
+        self.athletes.upsert(silver.best_athlete_rows(candidates).where("incoming").drop("incoming"), _KEY)
 
     def result(self) -> DataFrame:
         return self.athletes.read()

@@ -53,7 +53,7 @@ class LiveMedalTable(FeedConsumer):
             terms = _count(winners.unionByName(debits)).unionByName(self.counts.read())
             sums = terms.groupBy("id_pais").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
             self.counts.replace(sums.where("total_medallas > 0"), batch_id=batch_id)
-        self.credits.upsert(winners.drop("stored"), SOURCE_KEY, batch_id=batch_id)
+        self.credits.upsert(winners.where("stored is null").drop("stored"), SOURCE_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -78,7 +78,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str, store: Store | None =
     """Re-admit rows with a misspelled medal and report, per reason, what was recovered and what remains.
 
     Bronze tables that the store lacks are loaded from the source first. Rebuild the silver layer
-    afterwards to carry the recovered rows into the star.
+    afterwards to carry the recovered rows into the star; a rebuild of bronze would quarantine them again.
     """
     store = store_or_scratch(spark, store)
     tables = Tables.open(spark, data_dir)

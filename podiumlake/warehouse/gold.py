@@ -72,12 +72,11 @@ def athlete_dimension(athletes: DataFrame, places: DataFrame) -> DataFrame:
 def event_dimension(events: DataFrame, disciplines: DataFrame, sports: DataFrame) -> DataFrame:
     """Every event with its discipline and that discipline's sport; unmatched ids become null."""
     # The two small tables are joined first, so that the events pass through one join only.
-    sport_of = sports.select(
-        "wikidata_id_deporte", *named({"id_deporte": "wikidata_id_deporte", "nombre_deporte": "nombre"})
-    )
-    discipline_of = lookup(disciplines, sport_of, "wikidata_id_deporte").select(
+    sport_of = sports.selectExpr("wikidata_id_deporte", "wikidata_id_deporte as id_deporte", "nombre as nombre_deporte")
+    discipline_of = lookup(disciplines, sport_of, "wikidata_id_deporte").selectExpr(
         "wikidata_id_disciplina",
-        *named({"id_disciplina": "wikidata_id_disciplina", "nombre_disciplina": "nombre"}),
+        "wikidata_id_disciplina as id_disciplina",
+        "nombre as nombre_disciplina",
         "id_deporte",
         "nombre_deporte",
     )

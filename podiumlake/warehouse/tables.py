@@ -9,9 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumlake.operators.frames import spread
 from podiumlake.operators.joins import lookup
-from podiumlake.sources.readers import read_source
+from podiumlake.sources.readers import read_source, spread
 from podiumlake.sources.store import Store
 from podiumlake.sources.table import MissingTableError, Table
 from podiumlake.warehouse import bronze, gold, silver

@@ -53,16 +53,20 @@ def test_failing_checks_and_bad_requests_have_their_exit_codes(run, awkward_dir)
     run("build", "--gated", "--data", awkward_dir, exit_code=CHECKS_FAILED)
 
 
-def test_exports_are_loaded_once_and_compacted(spark, run, source_csv, capsys):
+def test_exports_are_loaded_once_compacted_and_built_from(spark, run, source_csv, capsys):
     for _ in range(2):
         assert spark.read.parquet(run("load-csv", source_csv)).first()["count"] == 3
     run("compact")
     assert capsys.readouterr().out.count("/export_rows/") == 2
+    built = run("build", "--source-exports", "--select", "bronze_rejected")
+    assert spark.read.parquet(built).collect() == [("bronze", "bronze_rejected", 0)]
 
 
 def test_the_nightly_job_and_the_streams_run_from_the_command_line(spark, run, awkward_dir):
     countries = run("nightly", "--data", awkward_dir, "--first-day", "2024-07-01")
     assert_as_stated(spark.read.parquet(countries), "daily_load_and_build", awkward_dir)
+    reloaded = run("reload-day", "2024-07-27", "--data", awkward_dir)
+    assert_same_rows(spark.read.parquet(reloaded).select("file_id"), [(10,), (11,)])
     hours = run("stream", "stream_hourly_quality", "--data", awkward_dir)
     assert_as_stated(spark.read.parquet(hours), "stream_hourly_quality", awkward_dir)
 

@@ -124,7 +124,13 @@ def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(sp
         person(500, 94, medalist_wikidata_id=""),
     ]
     links = link_athletes(frame(spark, rows, "medal_source"), store).where("split = 'missing'")
-    expected = [("Q491", "Q11"), ("Q492", "Q12"), ("Q493", None), ("Q494", None)]
-    assert_same_rows(links.select("event_wikidata_id", "linked_id"), expected)
+    expected = [("Q491", "Q11", "accept"), ("Q492", "Q12", "accept"), ("Q493", None, None), ("Q494", None, None)]
+    assert_same_rows(links.select("event_wikidata_id", "linked_id", "decision"), expected)
     quality = store.table("models", "linkage_quality").read().first()
     assert quality.held_out > 50 and quality.precision == 1 and quality.recall > 0.9
+
+
+def test_a_rule_with_little_evidence_only_proposes_links_for_review(spark, store):
+    rows = [source_row(1, event) for event in range(5)] + [source_row(1, 9, medalist_wikidata_id="NA")]
+    links = link_athletes(frame(spark, rows, "medal_source"), store).where("split = 'missing'")
+    assert links.select("linked_id", "decision").collect() == [("Q11", "review")]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from podiumlake.operators.concurrency import when_ready
 from podiumlake.operators.dedupe import best_per_key, commonest_per_key, latest_per_key
 from podiumlake.operators.diff import differing_keys
-from podiumlake.operators.frames import spread
 from podiumlake.operators.joins import lookup, matching, not_matching, with_membership
 from podiumlake.operators.quarantine import Rule, failing_rows, passing_rows
 from podiumlake.operators.ranking import number_rows, number_rows_within, rank_descending
@@ -73,18 +72,6 @@ def test_equal_scores_share_a_rank(spark):
     assert_same_rows(ranked, [(score, 1 + sum(other > score for other in scores)) for score in scores])
 
 
-def test_only_an_input_that_one_task_would_read_is_spread(spark, tmp_path):
-    def stored(rows, files):
-        spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / f"{rows}-{files}"))
-        return spark.read.parquet(str(tmp_path / f"{rows}-{files}"))
-
-    cores = spark.sparkContext.defaultParallelism
-    tiny, split, lump = stored(100, 1), stored(100_000, cores), stored(100_000, 1)
-    assert spread(tiny) is tiny and spread(split) is split
-    assert spread(lump).select(F.spark_partition_id()).distinct().count() == cores
-    assert spread(lump).distinct().count() == 100_000
-
-
 def test_a_failed_action_stops_only_those_that_need_it(spark):
     finished = []
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.operators.dedupe import best_per_key, latest_per_key
 from podiumlake.operators.joins import lookup
+from podiumlake.quality.profiling import dimension_conflicts
 from podiumlake.warehouse.tables import Tables
 from tests.support import settings
 
@@ -62,6 +63,13 @@ def test_all_four_region_levels_come_from_one_scan(spark, sample_dir, plan_of):
     assert plan_of(Tables.open(spark, sample_dir)["silver_region_nuts"]).count("ReadSchema") == 1
 
 
+def test_conflicts_are_found_with_one_scan(spark, sample_dir, plan_of):
+    conflicts = dimension_conflicts(spark, sample_dir)
+    conflicts.collect()
+    final_plan = plan_of(conflicts).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_the_star_forces_no_broadcast_no_single_task_and_no_python(spark, sample_dir, plan_of):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(Tables.open(spark, sample_dir).star())

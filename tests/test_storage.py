@@ -10,7 +10,7 @@ import pytest
 
 from podiumlake.sources import table as table_module
 from podiumlake.sources.folders import Folder
-from podiumlake.sources.readers import read_lines, read_source_csv
+from podiumlake.sources.readers import read_lines, read_source_csv, spread
 from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize, scratch_folder
 from podiumlake.sources.store import Store
@@ -39,7 +39,8 @@ def test_a_stopped_write_leaves_the_previous_version(spark, table):
 
 def test_readers_keep_their_version_and_it_can_be_restored(spark, table):
     before = table.replace(frame(spark, [("a", 1)], PAIRS))
-    assert_same_rows(table.append(frame(spark, [("b", 2)], PAIRS)), [("a", 1), ("b", 2)])
+    table.append(frame(spark, [("b", 2)], PAIRS))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
     assert_same_rows(before, [("a", 1)])
     table.restore(1)
     assert_same_rows(table.read(), [("a", 1)])
@@ -87,7 +88,7 @@ def test_a_patch_hides_no_later_append_and_compacting_changes_nothing(spark, tab
     assert table.compact() == compacted
 
 
-def test_partitions_are_read_and_replaced_on_their_own(spark, table):
+def test_partitions_are_read_compacted_and_replaced_on_their_own(spark, table):
     def days(*rows):
         return frame(spark, rows, "day date, value int")
 
@@ -95,7 +96,10 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, table):
     table.append(days((TUESDAY, 3)))
     monday_files = table.read_partitions([MONDAY]).inputFiles()
     assert monday_files and all(f"day={MONDAY}" in name for name in monday_files)
-    assert_same_rows(table.replace_partition(days((MONDAY, 8), (TUESDAY, 9)), TUESDAY), [(MONDAY, 1), (TUESDAY, 9)])
+    assert len(table.compact().folders) == 2
+    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)])
+    table.replace_partition(days((MONDAY, 8), (TUESDAY, 9)), TUESDAY)
+    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 9)])
     assert table.read_partitions([MONDAY]).inputFiles() == monday_files
     assert table.read_partitions([]).collect() == []
 
@@ -136,3 +140,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
         lines = read_lines(spark, str(tmp_path))
     expected = [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
     assert_same_rows(lines.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text"), expected)
+
+
+def test_only_an_input_that_one_task_would_read_is_spread(spark, tmp_path):
+    def stored(rows, files):
+        spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / f"{rows}-{files}"))
+        return spark.read.parquet(str(tmp_path / f"{rows}-{files}"))
+
+    cores = spark.sparkContext.defaultParallelism
+    tiny, split, lump = stored(100, 1), stored(100_000, cores), stored(100_000, 1)
+    assert spread(tiny) is tiny and spread(split) is split
+    assert spread(lump).selectExpr("spark_partition_id()").distinct().count() == cores
+    assert spread(lump).distinct().count() == 100_000
