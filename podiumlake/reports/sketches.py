@@ -67,7 +67,9 @@ def frequent_birthplaces(tables: Tables, share: float = 0.002) -> DataFrame:
     return (
         places.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(place, {counters}) as sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) as sketch", "sum(rows) as total_rows")
+        # Without a grouping key, Spark fails to combine sketches in a task that has none.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.sum("rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) as (wikidata_id_lugar, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= cut * F.col("total_rows"))
     )

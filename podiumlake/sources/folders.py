@@ -23,6 +23,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_single_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The visible entries in ascending order; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import lookup
-from podiumlake.sources.folders import file_count
+from podiumlake.sources.folders import Folder, file_count
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
 
@@ -32,8 +32,9 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1_000) -> DataFrame:
     """The change feed as a stream that picks up files as they appear and works off a backlog in batches."""
     reader = spark.readStream.schema(INPUT_SCHEMAS["medal_feed"]).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{data_dir}/medal_feed.parquet"
     # A file stream refuses a plain path to a single file but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/medal_feed.{{parquet}}")
+    return reader.parquet(f"{data_dir}/{{medal_feed.parquet}}" if Folder(spark, path).is_single_file() else path)
 
 
 def read_source_csv(spark: SparkSession, path: str) -> DataFrame:

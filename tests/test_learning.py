@@ -131,6 +131,6 @@ def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(sp
 
 
 def test_a_rule_with_little_evidence_only_proposes_links_for_review(spark, store):
-    rows = [source_row(1, event) for event in range(5)] + [source_row(1, 9, medalist_wikidata_id="NA")]
+    rows = [source_row(1, event) for event in range(8)] + [source_row(1, 9, medalist_wikidata_id="NA")]
     links = link_athletes(frame(spark, rows, "medal_source"), store).where("split = 'missing'")
     assert links.select("linked_id", "decision").collect() == [("Q11", "review")]

@@ -50,7 +50,7 @@ def test_a_birthplace_comes_from_its_best_row_even_if_that_is_someone_elses(spar
     assert_same_rows(athletes, [("Q11", "located", 48.5), ("Q12", "located", 48.5), ("Q13", None, None)])
 
 
-def test_missing_references_point_at_the_unknown_members(spark):
+def test_missing_foreign_keys_point_at_the_unknown_members(spark):
     tables = tables_of(
         spark,
         source_row(country_medal_wikidata_id="NA", event_part_of_wikidata_id=""),

@@ -11,7 +11,7 @@ from podiumlake.functions.dates import OPENING_DAY
 from podiumlake.reports import sketches
 from podiumlake.warehouse.gold import ATHLETE_ATTRIBUTES
 from podiumlake.warehouse.tables import Tables
-from tests.support import frame
+from tests.support import frame, settings
 
 
 def test_sketches_of_separate_loads_combine_into_every_subtotal(spark):
@@ -61,6 +61,8 @@ def test_frequent_places_are_found_among_more_places_than_the_sketch_can_hold(sp
     places = [*counts.elements(), *["NA", None] * 5_000]
     Random(3).shuffle(places)
     tables = Tables({"bronze_accepted": frame(spark, zip(places), "place_of_birth_wikidata_id string")})
-    found = sketches.frequent_birthplaces(tables).collect()
+    # Some of the merging tasks receive no sketch.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        found = sketches.frequent_birthplaces(tables).collect()
     assert {row.wikidata_id_lugar for row in found} == {"capital", "", "just enough"}
     assert all(abs(estimate - counts[place]) <= 200 and rows == 200_000 for place, estimate, rows in found)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from podiumlake.jobs import JOB_GROUPS, JOBS
-from podiumlake.sources.readers import stream_feed
+from podiumlake.sources.readers import read_feed, stream_feed
 from podiumlake.streaming.routing import BronzeSplit
 from tests.awkward import awkward_inputs
 from tests.support import assert_as_stated, change, source_row, stopped_before, write_inputs
@@ -47,6 +47,11 @@ def test_a_stream_may_start_before_the_first_file(spark, tmp_path, empty_dir, st
     assert job(spark, str(tmp_path), store).collect() == []
 
 
+def test_the_feed_may_lie_in_one_folder_per_day(spark, tmp_path, awkward_dir):
+    read_feed(spark, awkward_dir).write.partitionBy("load_date").parquet(str(tmp_path / "medal_feed.parquet"))
+    assert_as_stated(JOBS["stream_hourly_quality"](spark, str(tmp_path)), "stream_hourly_quality", awkward_dir)
+
+
 def test_a_running_stream_picks_up_new_files_with_adaptive_execution(spark, tmp_path, store):
     adaptive = []
 
