@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
 Nothing here forces a broadcast. Spark broadcasts a side whose stored or measured size is under its
-threshold, and otherwise shuffles both sides and splits the partitions that turn out oversized.
+threshold, and otherwise shuffles both sides and splits the partitions that turn out oversized; see
+:mod:`podiumlake.session` for the settings that this takes.
 
 It can only split a join that sits directly on two shuffles of its own and whose partitioning nothing
 above relies on. A dimension that was just grouped by the join key, or a grouping that follows, would

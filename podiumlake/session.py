@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark reports only the mean size of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Jobs share most of their stages; compile each once, whatever its position in a plan.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumlake.operators.concurrency import for_each
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.readers import read_source, spread
 from podiumlake.sources.store import Store
@@ -153,4 +154,7 @@ class Tables:
         return MODELS[name].build(*self._parents(name))
 
     def _parents(self, name: str) -> list[DataFrame]:
-        return [self[parent] for parent in MODELS[name].parents]
+        first, *others = parents = MODELS[name].parents
+        # The first parent opens the inputs that all share. The plans of the others are analysed side by side.
+        for_each(self[first].sparkSession, [other for other in others if not self.is_given(other)], self.__getitem__)
+        return [self[parent] for parent in parents]

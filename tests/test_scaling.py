@@ -16,9 +16,8 @@ from tests.support import settings
 # No side is small enough to broadcast, and a few kilobytes already make a partition oversized.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -41,8 +40,9 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark, skewed):
-    with settings(spark, AS_IF_LARGE):
+@pytest.mark.parametrize("partitions", ["24", "2001"], ids=["exact block sizes", "summarized block sizes"])
+def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(spark, skewed, partitions):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": partitions}):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key").withColumn("task", F.spark_partition_id())
         rows_per_task = joined.toPandas().task.value_counts()
     assert rows_per_task.sum() == ROWS and rows_per_task.max() < ROWS / 10
