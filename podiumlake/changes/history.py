@@ -9,6 +9,7 @@ from podiumlake.changes.feed import CHANGE_ORDER, change_credits, is_withdrawal,
 from podiumlake.functions.columns import named
 from podiumlake.operators.dedupe import latest_per_key
 from podiumlake.operators.dimensions import mentions
+from podiumlake.operators.joins import lookup
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
@@ -64,28 +65,30 @@ def country_snapshot_history(spark: SparkSession, data_dir: str, store: Store |
     return update_country_history(read_feed(spark, data_dir), store_or_scratch(spark, store))
 
 
-def _credit_movements(source: DataFrame, feed: DataFrame) -> DataFrame:
-    """Signed medal credits by the ``load_date`` on which they take effect; null stands for the source.
+def _effective_changes(changes: DataFrame) -> DataFrame:
+    """The changes that were the newest of their key when loaded, each with the day it was ``replaced_on``.
 
-    A key's window holds at most one row per day, plus one per country and medal that the source has
-    for it, however often it is repeated or changed.
+    A key's window holds at most one row per day, however often it is changed.
     """
-    opening = source_credits(source).groupBy(*SOURCE_KEY, "id_pais", "medal").agg(F.sum("weight").alias("weight"))
-    daily = latest_per_key(change_credits(feed), [*SOURCE_KEY, "load_date"], CHANGE_ORDER)
     loaded = Window.partitionBy(*SOURCE_KEY).orderBy("load_date")
     sequence = F.struct(*CHANGE_ORDER)
-    first_change = F.min("load_date").over(loaded.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    replaced_on = F.when(F.isnull("load_date"), first_change).otherwise(F.lead("load_date").over(loaded))
     return (
-        opening.unionByName(daily, allowMissingColumns=True)
+        latest_per_key(changes, [*SOURCE_KEY, "load_date"], CHANGE_ORDER)
         .withColumn("takes_effect", sequence == F.max(sequence).over(loaded))
         .where("takes_effect")
-        .withColumn("replaced_on", replaced_on)
-        .selectExpr(
-            "id_pais",
-            "medal",
-            "stack(2, load_date, weight, replaced_on, if(replaced_on is null, 0, -weight)) as (load_date, weight)",
-        )
+        .withColumn("replaced_on", F.lead("load_date").over(loaded))
+    )
+
+
+def _credit_movements(source: DataFrame, feed: DataFrame) -> DataFrame:
+    """Signed medal credits by the ``load_date`` on which they take effect; null stands for the source."""
+    changes = change_credits(feed)
+    first_changes = changes.groupBy(*SOURCE_KEY).agg(F.min("load_date").alias("replaced_on"))
+    opening = lookup(source_credits(source), first_changes, SOURCE_KEY)
+    credit, debit = "load_date, weight", "replaced_on, if(replaced_on is null, 0, -weight)"
+    return (
+        opening.unionByName(_effective_changes(changes), allowMissingColumns=True)
+        .selectExpr("id_pais", "medal", f"stack(2, {credit}, {debit}) as (load_date, weight)")
         .where("weight != 0")
     )
 

@@ -125,11 +125,11 @@ def _compact(store: Store, args: Namespace) -> None:
             print(folder)
 
 
-def _list_jobs() -> None:
+def _job_list() -> str:
+    lines = []
     for group, jobs in JOB_GROUPS.items():
-        print(f"\n{group}")
-        for job in jobs:
-            print(f"  {job.__name__:30}{job.__doc__.splitlines()[0]}")
+        lines += [group, *(f"  {job.__name__:30}{job.__doc__.splitlines()[0]}" for job in jobs)]
+    return "\n".join(lines).replace("``", "") + "\n"
 
 
 def _condition(text: str) -> tuple[str, str]:
@@ -195,7 +195,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code: 1 if an error-level check failed, 2 for a bad request."""
     args = _parser().parse_args(arguments)
     if args.command == "jobs":
-        _list_jobs()
+        print(_job_list(), end="")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("podiumlake").setLevel(logging.INFO)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -43,12 +43,16 @@ class Version:
     patch_keys: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def altered(self, **changes: Any) -> Version:
+        """A copy with other values in some fields."""
+        return Version(**vars(self) | changes)
+
     def split(self, days: Iterable[date | str]) -> tuple[Version, Version]:
         """This version narrowed to the partitions of some days, and narrowed to all others."""
         chosen = {str(day) for day in days}
         inside = [name for name in self.folders if _day_of(name) in chosen]
         outside = [name for name in self.folders if _day_of(name) not in chosen]
-        return replace(self, folders=inside), replace(self, folders=outside)
+        return self.altered(folders=inside), self.altered(folders=outside)
 
 
 class Table:
@@ -133,8 +137,8 @@ class Table:
             current = self.compact()
         number = current.number + 1
         added = self._write(as_patch(rows, None if cleared is None else cleared.select(*keys), number), number)
-        self._commit(replace(current, number=number, patches=current.patches + added, patch_keys=keys, notes=notes))
-        return patch_rows(self._patches(replace(current, patches=added)))
+        self._commit(current.altered(number=number, patches=current.patches + added, patch_keys=keys, notes=notes))
+        return patch_rows(self._patches(current.altered(patches=added)))
 
     def compact(self) -> Version:
         """Rewrite a table, or each partition, that consists of several writes as one. Rows and notes stay."""
@@ -150,9 +154,7 @@ class Table:
 
     def restore(self, number: int) -> None:
         """Make an earlier version the current one again, without copying any data."""
-        latest = self._latest_number()
-        if number != latest:
-            self._commit(replace(self.version(number), number=latest + 1))
+        self._commit(self.version(number).altered(number=self._latest_number() + 1))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, including those of unfinished writes."""
@@ -190,7 +192,7 @@ class Table:
     def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> None:
         number = kept.number + 1
         added = self._write(rows, number, kept.partition_by)
-        self._commit(replace(kept, number=number, folders=kept.folders + added, notes=notes))
+        self._commit(kept.altered(number=number, folders=kept.folders + added, notes=notes))
 
     def _commit(self, version: Version) -> Version:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))

@@ -3,7 +3,8 @@
 A change or its repeat may arrive any number of days late and must still count exactly once, so no
 watermark could ever release state. The jobs therefore keep what they must remember in stored tables,
 not in the executors' state store, and update those tables in ``foreachBatch``. Spark replays the last
-batch after a stop; every write here is safe to repeat.
+batch after a stop; every write here is safe to repeat. A job's tables and its saved progress belong
+together: to start afresh, give it a new store rather than resetting one of them.
 """
 
 from __future__ import annotations
