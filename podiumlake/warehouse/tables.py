@@ -131,6 +131,7 @@ class Tables:
 
     def write(self, name: str, store: Store, **notes: Any) -> DataFrame:
         """Store a table in its layer, replacing the earlier version, and return it as stored."""
+        # The widest table sets the parallelism of everything that is built from its files.
         rows = spread(self[name]) if name == "bronze_accepted" else self[name]
         return table_in(store, name).replace(rows, **notes)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from itertools import combinations, permutations
 from random import Random
@@ -9,13 +10,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from podiumlake.graphs.athletes import duplicate_groups
+from podiumlake.graphs.athletes import duplicate_athlete_groups, duplicate_groups
 from podiumlake.graphs.strength import DAMPING, MAX_COUNTRIES_IN_MATRIX, podium_strength
 from podiumlake.operators.components import LINKS_PER_TASK, connected_components
 from podiumlake.operators.hierarchy import ancestor_closure, chain_roots
 from podiumlake.operators.similarity import near_name_links
 from podiumlake.warehouse.medals import MEDAL_TYPES
-from tests.support import assert_same_rows, frame, groups_of
+from tests.support import assert_same_rows, frame, groups_of, stated_result
 
 
 def edit_distance(first, second):
@@ -105,6 +106,18 @@ def test_duplicates_share_birth_date_and_place_and_may_be_chained(spark):
     assert_same_rows(groups, [(athlete, "Q10", 3) for athlete in ("Q3", "Q2", "Q10")])
 
 
+def test_duplicates_of_the_sample_are_those_of_comparing_every_pair(spark, sample_dir, sample_store):
+    blocks = defaultdict(list)
+    for athlete, name, _, born, _, place in stated_result("silver_atleta", sample_dir)[1]:
+        if name and None not in (athlete, born, place):
+            blocks[born, place].append((athlete, name.upper()))
+    pairs = [pair for block in blocks.values() for pair in combinations(block, 2)]
+    groups = groups_of((a[0], b[0]) for a, b in pairs if edit_distance(a[1], b[1]) <= 2)
+    expected = [(athlete, min(group), len(group)) for group in groups for athlete in group]
+    assert expected
+    assert_same_rows(duplicate_athlete_groups(spark, sample_dir, sample_store), expected)
+
+
 @pytest.mark.parametrize("matrix_limit", [MAX_COUNTRIES_IN_MATRIX, 0], ids=["few countries", "many countries"])
 def test_strength_is_the_fixed_point_of_the_votes(spark, matrix_limit):
     random = Random(4)

@@ -14,7 +14,7 @@ from podiumlake.learning.disciplines import labelled_events, suggest_disciplines
 from podiumlake.learning.linkage import link_athletes
 from podiumlake.learning.regions import fit_log_linear, region_medal_regression
 from podiumlake.warehouse.tables import Tables, table_in
-from tests.support import assert_same_rows, frame, source_row
+from tests.support import assert_same_rows, frame, source_row, stated_result
 
 EVENTS = "wikidata_id_evento string, nombre string, wikidata_id_disciplina string"
 
@@ -104,6 +104,11 @@ def test_fitted_values_are_right_where_the_coefficients_are_not_unique(spark, ob
 
 def test_expected_medalists_are_the_least_squares_fit(spark, awkward_dir, store):
     regions = region_medal_regression(spark, awkward_dir, store).toPandas()
+    columns, rows = stated_result("region_medal_rates", awkward_dir)
+    stated = pd.DataFrame(rows, columns=columns).query("nivel == 3 and poblacion > 0 and pib > 0")
+    observed = ["id_nuts3", "poblacion", "pib", "unique_athletes"]
+    assert_same_rows(regions[observed].values.tolist(), stated[["id_nuts", *observed[1:]]].values.tolist())
+
     _, fitted = least_squares_fit(regions[["poblacion", "pib", "unique_athletes"]])
     assert len(regions) > 3 and regions.expected_athletes.to_numpy() == pytest.approx(np.exp(fitted))
     assert np.log(regions.performance).sum() == pytest.approx(0, abs=1e-9)

@@ -11,7 +11,7 @@ from podiumlake.functions.dates import OPENING_DAY
 from podiumlake.reports import sketches
 from podiumlake.warehouse.gold import ATHLETE_ATTRIBUTES
 from podiumlake.warehouse.tables import Tables
-from tests.support import frame, settings
+from tests.support import assert_same_rows, frame, settings, stated_result
 
 
 def test_sketches_of_separate_loads_combine_into_every_subtotal(spark):
@@ -66,3 +66,21 @@ def test_frequent_places_are_found_among_more_places_than_the_sketch_can_hold(sp
         found = sketches.frequent_birthplaces(tables).collect()
     assert {row.wikidata_id_lugar for row in found} == {"capital", "", "just enough"}
     assert all(abs(estimate - counts[place]) <= 200 and rows == 200_000 for place, estimate, rows in found)
+
+
+def test_the_jobs_are_exact_on_a_few_awkward_rows(spark, awkward_dir):
+    def stated(name):
+        columns, rows = stated_result(name, awkward_dir)
+        return [dict(zip(columns, row, strict=True)) for row in rows]
+
+    facts = stated("fact_medalla_wide")
+    overall = sketches.approx_distinct_athletes(spark, awkward_dir).where("grain = 'all'")
+    assert_same_rows(overall, [("all", None, None, len(facts), len({fact["id_atleta"] for fact in facts}))])
+
+    dated = Counter((fact["nombre_deporte"], fact["sexo"]) for fact in facts if fact["fecha_nacimiento"])
+    assert {row[:2]: row.medals for row in sketches.approx_age_quantiles(spark, awkward_dir).collect()} == dated
+
+    places = Counter(row["place_of_birth_wikidata_id"] for row in stated("typed_rows"))
+    del places[None]
+    frequent = sketches.approx_frequent_birthplaces(spark, awkward_dir)
+    assert_same_rows(frequent, [(place, rows, places.total()) for place, rows in places.items()])
