@@ -2,30 +2,29 @@
 
 In each pass every node joins the neighbour, or itself, with the smallest hash, and each such group
 becomes one node. That shrinks any graph by a constant factor, long chains included, with nothing but
-aggregations and joins, so a node with a billion links is no problem.
+aggregations and joins, so a node with a billion links is no problem. The first pass goes by the
+nodes themselves instead of their hashes: callers mostly link to the smallest member of a group, and such a
+star is then done at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize, materialize_counted
 
-# Contraction stops once the counted links fit into a few megabytes; one task then finishes the rest.
-LINKS_PER_TASK = 200_000
-
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """``(node, component)``: the node with the smallest hash among each node's neighbours and itself."""
-    smaller = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = links.selectExpr("explode(array(a, b)) as node", f"{smaller} as candidate")
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) as component"))
+    """``(node, component)``: the first among each node's neighbours and itself, in the order of this pass."""
+
+    def order(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("candidate"))
+    return ends.groupBy("node").agg(F.min_by("candidate", order("candidate")).alias("component"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -36,38 +35,17 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.selectExpr("least(leader_a, leader_b) as a", "greatest(leader_a, leader_b) as b").distinct()
 
 
-def _finish(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for a graph that is known to be small."""
-
-    # Defined here so that it travels with the task and executors need not have the package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in received]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)
-
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that the two columns of ``links`` tie to another node.
 
     A component is named after one of its nodes, not necessarily the smallest.
     """
-    links, remaining = materialize_counted(links.toDF("a", "b").where("a != b"))
-    passes = []
-    while remaining > links_per_task:
+    links, passes, remaining = materialize(links.toDF("a", "b").where("a != b")), [], True
+    while remaining:
         passes.append(materialize(_leaders(links, seed=len(passes))))
         links, remaining = materialize_counted(_contract(links, passes[-1]))
-    components = materialize(_finish(links))
+    components = passes.pop()
     for leaders in reversed(passes):
         merged = lookup(leaders, components.toDF("component", "final"), "component")
-        components = materialize(merged.select("node", F.coalesce("final", "component").alias("component")))
-    return components
+        components = merged.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(components) if passes else components

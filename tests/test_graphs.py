@@ -12,7 +12,7 @@ import pytest
 
 from podiumlake.graphs.athletes import duplicate_athlete_groups, duplicate_groups
 from podiumlake.graphs.strength import DAMPING, MAX_COUNTRIES_IN_MATRIX, podium_strength
-from podiumlake.operators.components import LINKS_PER_TASK, connected_components
+from podiumlake.operators.components import connected_components
 from podiumlake.operators.hierarchy import ancestor_closure, chain_roots
 from podiumlake.operators.similarity import near_name_links
 from podiumlake.warehouse.medals import MEDAL_TYPES
@@ -36,14 +36,13 @@ def misspelled(name, random):
     return name
 
 
-@pytest.mark.parametrize("links_per_task", [0, 40, LINKS_PER_TASK])
-def test_components_of_chains_stars_and_scattered_links(spark, links_per_task):
+def test_components_of_chains_stars_and_scattered_links(spark):
     random = Random(1)
     links = [(f"chain{node}", f"chain{node + 1}") for node in range(100)]
     links += [("hub", f"leaf{node}") for node in range(50)]
     links += [(str(random.randrange(200)), str(random.randrange(200))) for _ in range(100)]
     links += [("alone", "alone"), ("", "hub"), ("", "hub")]
-    components = connected_components(frame(spark, links, "a string, b string"), links_per_task).collect()
+    components = connected_components(frame(spark, links, "a string, b string")).collect()
     assert groups_of(components) == groups_of(links)
     assert len(components) == sum(map(len, groups_of(links)))
 
