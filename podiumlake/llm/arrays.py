@@ -45,6 +45,11 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_bounds(values)[:-1]]
 
 
+def as_strings(rows: np.ndarray) -> np.ndarray:
+    """The bytes along the last axis as one value each, which NumPy sorts and searches in byte order."""
+    return np.ascontiguousarray(rows).view(f"S{rows.shape[-1] * rows.itemsize}").ravel()
+
+
 class HashIndex:
     """Finds well-mixed 64-bit hashes in a sorted array, and turns most strangers away with one table lookup."""
 

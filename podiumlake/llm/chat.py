@@ -15,11 +15,13 @@ the work is close to linear in its length.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumlake.llm.texts import let
+
 OPEN, CLOSE = "<s>", "</s>"
 ROLE, SAYS, MORE, END = "<|role|>", "<|says|>", "<|more|>", "<|end|>"
 
@@ -37,11 +39,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL_START + r"\\", "$1")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once; inside an array function Spark would compute it per element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running_totals(numbers: Column) -> Column:
     """The prefix sums of an array, in a number of passes that is logarithmic in its length."""
 
@@ -52,7 +49,7 @@ def _running_totals(numbers: Column) -> Column:
     def all_passes(start: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier)
 
-    return _let(numbers, all_passes)
+    return let(numbers, all_passes)
 
 
 def _blocks(turns: Column) -> Column:
@@ -64,7 +61,7 @@ def _blocks(turns: Column) -> Column:
         texts = F.transform(F.sequence(start, stop - 1), lambda i: turns[i]["text"])
         return F.struct(turns[start]["role"].alias("role"), texts.alias("texts"))
 
-    return _let(bounds, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), block))
+    return let(bounds, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), block))
 
 
 def _pieces(blocks: Column, loss_roles: Sequence[str]) -> Column:
@@ -114,7 +111,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
     )
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     escaped = F.transform("turns", lambda one: F.struct(*(escape(one[name]).alias(name) for name in ("role", "text"))))
-    merged = ordered.select("conv_id", _let(escaped, _blocks).alias("blocks"))
+    merged = ordered.select("conv_id", let(escaped, _blocks).alias("blocks"))
     marked = merged.withColumns({"pieces": _pieces(F.col("blocks"), loss_roles), "n_blocks": F.size("blocks")})
     return marked.select(
         "conv_id",
@@ -132,7 +129,7 @@ def parse_turns(formatted: Column) -> Column:
             texts = F.split(F.substring_index(block, SAYS, -1), re.escape(MORE))
             return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-        return _let(unescape(F.substring_index(F.substring_index(block, SAYS, 1), ROLE, -1)), turns)
+        return let(unescape(F.substring_index(F.substring_index(block, SAYS, 1), ROLE, -1)), turns)
 
     blocks = F.filter(F.split(formatted, re.escape(END)), lambda block: block != CLOSE)
     return F.flatten(F.transform(blocks, of_block))
@@ -147,7 +144,7 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
         padded = F.decode(wide.substr(4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1)), "UTF-32")
         return unescape(F.substr(padded, F.lit(2)))
 
-    return _let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
+    return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
 
 
 def audit_formatting(formatted: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""How the operators read, identify and carry the ``text`` column of a table of documents."""
+"""Column expressions that the operators share: how they read, identify and carry the texts of documents."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def doc_id() -> Column:
 def boxed(documents: DataFrame, *keys: Column) -> DataFrame:
     """``keys`` beside the whole document in a struct ``row``, where no name of the caller's can clash with ours."""
     return documents.select(*keys, F.struct("*").alias("row"))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once; inside an array function Spark would compute it per element."""
+    return F.transform(F.array(value), body)[0]
