@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumlake.llm.byte_pairs import encode_documents
+from podiumlake.llm.decontamination import flag_contaminated
+from podiumlake.llm.jaccard_join import jaccard_classes
+from podiumlake.llm.line_templates import drop_template_lines
 from podiumlake.llm.neighbours import nearest_neighbours
 from podiumlake.llm.quality import train_quality
+from podiumlake.llm.suffix_dedup import remove_repeats
 from podiumlake.llm.toxicity import ToxicityModel, train_toxicity
 from podiumlake.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, longest_first, site_rule
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 SITE_RULES = longest_first(
     [
@@ -83,3 +91,47 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the 20 nearest of all vectors, for each whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, class_id, class_size, n_links)``: documents linked by five-word shingles from a similarity of 0.8."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, text, dropped_lines, n_dropped)``: every document without its lines of recurring templates."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = drop_template_lines(documents, dropped="dropped_lines")
+    return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, contaminated, n_items, item_id, coverage, tiles)``: which documents hold benchmark items."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokens_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The encoded documents, with the SHA-256 of their ids and of the text that those decode to.
+
+    The vocabulary is read from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    encoded = encode_documents(documents, path, with_decoded=True)
+    return encoded.select("doc_id", "n_tokens", *digests, "shared_bytes", "token_ids")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256, shared_bytes)``: every document encoded and decoded."""
+    return tokens_with_digests(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)`` after removing repeats of 50 bytes or more."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
