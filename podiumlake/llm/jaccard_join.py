@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.llm.arrays import as_strings, bounds_of, owners, ranges
 from podiumlake.llm.batches import Batches, decoded, each_group, grouped, map_batches, slices
+from podiumlake.llm.steps import materialize_and_release
 from podiumlake.llm.texts import boxed, doc_id, text_bytes, text_key
 from podiumlake.llm.words import Words, WordSplitter, is_visible, window_hashes
 from podiumlake.operators.components import connected_components
@@ -94,7 +95,7 @@ def _distinct_texts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     signed = map_batches(documents.select(text_key(), doc_id(), text_bytes()), sign, schema)
     texts = signed.groupBy("text_key", "words", "signature")
     counted = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    return materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    return materialize_and_release(counted.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _shared_subtrees(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -104,7 +105,7 @@ def _shared_subtrees(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     paths = texts.select("node", "signature", F.explode(F.lit(list(range(settings.trees)))).alias("tree"))
     places = paths.select("node", F.xxhash64(tree, prefix).alias("subtree"))
     subtrees = places.groupBy("subtree").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    return materialize(lookup(places, subtrees.where("size > 1").drop("size"), "subtree", "inner"))
+    return materialize_and_release(lookup(places, subtrees.where("size > 1").drop("size"), "subtree", "inner"))
 
 
 def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -114,8 +115,8 @@ def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, setting
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
     placed = lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumn("block", block)
     contents = documents.select(doc_id(), text_key(), text_bytes())
-    filled = lookup(contents, placed, ["doc_id", "text_key"], "inner", nulls_match=True)
-    return materialize(filled.select("node", "block", "copies", "signature", "text").dropDuplicates(["node"]))
+    filled = lookup(contents, placed, ["doc_id", "text_key"], "inner", nulls_match=True).dropDuplicates(["node"])
+    return materialize_and_release(filled.select("node", "block", "copies", "signature", "text"))
 
 
 def _tiles(subtrees: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -209,11 +210,11 @@ def _links(seated: DataFrame, depth: int, searched: int | None, settings: JoinSe
 
     def verify(batches: Batches) -> Iterator[list]:
         results = (_verify_tile(tile, depth, searched, settings) for tile in each_group(batches, "tile"))
-        for several in batched(filter(None, results), _TILES_PER_BATCH):
+        while several := list(islice(filter(None, results), _TILES_PER_BATCH)):
             yield [np.concatenate(column) for column in zip(*several)]
 
     schema = "node long, root long, texts long, documents long, weakest double"
-    return materialize(map_batches(grouped(seated, "tile"), verify, schema))
+    return materialize_and_release(map_batches(grouped(seated, "tile"), verify, schema))
 
 
 def _links_to_target_recall(seated: DataFrame, settings: JoinSettings) -> DataFrame:

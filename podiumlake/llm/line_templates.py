@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
 from podiumlake.llm.batches import Batches, decoded, grouped, map_batches, slices, whole_groups
+from podiumlake.llm.steps import materialize_and_release
 from podiumlake.llm.texts import boxed, let, text_bytes, text_key
 from podiumlake.llm.words import CharacterTable, WordSplitter, is_visible
 from podiumlake.operators.joins import lookup, matching
@@ -138,7 +139,7 @@ def _supported_lines(documents: DataFrame, settings: TemplateSettings) -> DataFr
     # Where a line of a crowded leaf goes does not matter, as long as it is the same place in every attempt.
     shard = F.when(F.col("crowded"), F.xxhash64("text_key", "line_no")).otherwise(F.col("leaf"))
     sharded = grouped(routed.withColumn("shard", shard), "shard")
-    counted = materialize(map_batches(sharded, count, f"{_LINE}, supports array<long>"))
+    counted = materialize_and_release(map_batches(sharded, count, f"{_LINE}, supports array<long>"))
     scattered = _count_scattered_leaves(counted.where("supports is null").drop("supports"))
     return counted.where("supports is not null").unionByName(scattered)
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.llm.arrays import bounds_of, run_bounds
 from podiumlake.llm.batches import Batches, each_group, grouped, map_batches, slices
+from podiumlake.llm.steps import materialize_and_release
 from podiumlake.llm.suffix_order import (
     TOKEN_BYTES,
     Runs,
@@ -241,7 +242,7 @@ def _repeats_in_share(texts: DataFrame, sample: DataFrame, share: int, shares: i
 
     parcels = map_batches(texts, deal, "bucket int, labels binary, data binary")
     found = map_batches(grouped(parcels, "bucket"), sort, "doc_id long, variant long, start int, length int")
-    repeats = materialize(found)
+    repeats = materialize_and_release(found)
     keys.destroy()
     return repeats
 
