@@ -269,6 +269,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(*tokenizer.value)
         for column in columns:
-            yield pa.array([codec.decode(np.frombuffer(ids or b"", TOKEN_ID)) for ids in column.to_pylist()], pa.string())
+            texts = [codec.decode(np.frombuffer(ids or b"", TOKEN_ID)) for ids in column.to_pylist()]
+            yield pa.array(texts, pa.string())
 
     return encoded.withColumn("text", decode("token_ids"))

@@ -78,18 +78,18 @@ def minimise_nonnegative_risk(
     """The weights of a linear model, by Adam on the non-negative risk under the sigmoid loss.
 
     Every feature is evidence in one direction: for the class if ``sign`` is 1, against it if -1. ``penalty``
-    is the price of a unit of weight, which leaves features that add nothing at zero.
+    is the weight decay, which shares the weight among features that say the same.
     """
     weights = constant_model(prior, positives.width)
     if not (positives.count and unlabelled.count and positives.width):
         return weights
-    price = np.append(np.full(positives.width, sign * penalty), 0)
+    decay = np.append(np.full(positives.width, penalty), 0)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         on_positives, positive_slope = positives.mean_score(weights)
         on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
         # risk = prior * (1 - on_positives) + max(0, on_unlabelled - prior * on_positives)
-        gradient = price - prior * positive_slope
+        gradient = decay * weights - prior * positive_slope
         if on_unlabelled > prior * on_positives:
             gradient += unlabelled_slope - prior * positive_slope
         momentum += 0.1 * (gradient - momentum)
@@ -106,11 +106,9 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     Above a score that only positives reach, the unlabelled examples are ``prior`` times as frequent as the
     positives. The estimate is that ratio where its upper confidence bound is lowest.
     """
-    thresholds = np.unique(positive_scores)
-    positive_tail, unlabelled_tail = (
-        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores) for scores in (positive_scores, unlabelled_scores)
-    )
-    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (positive_scores, unlabelled_scores))
+    thresholds, both = np.unique(positive_scores), (np.sort(positive_scores), np.sort(unlabelled_scores))
+    positive_tail, unlabelled_tail = (1 - np.searchsorted(scores, thresholds) / len(scores) for scores in both)
+    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in both)
     best = np.argmin((unlabelled_tail + slack) / positive_tail)
     return float(min(unlabelled_tail[best] / positive_tail[best], 1))
 

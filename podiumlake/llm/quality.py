@@ -46,8 +46,7 @@ STATISTICS = (
 
 # Trusted documents define the usual range of a statistic, without this share at either end.
 _TAIL = 0.025
-# The price of a unit of weight, as a share of all documents classified rightly.
-_PENALTY = 2e-5
+_WEIGHT_DECAY = 1e-5
 
 
 def _character_class(character: str) -> int:
@@ -168,5 +167,5 @@ def train_quality(
     trusted, unlabelled = usual.departures(trusted), usual.departures(unlabelled)
     if prior is None:
         prior = estimate_prior(-trusted.sum(axis=1), -unlabelled.sum(axis=1))
-    weights = minimise_nonnegative_risk(Examples.of(trusted), Examples.of(unlabelled), prior, -1, _PENALTY)
+    weights = minimise_nonnegative_risk(Examples.of(trusted), Examples.of(unlabelled), prior, -1, _WEIGHT_DECAY)
     return QualityModel(usual, weights, prior)
