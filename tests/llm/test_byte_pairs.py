@@ -11,7 +11,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from podiumlake.llm.byte_pairs import TOKEN_ID, Codec, content_chunks, decode_documents, encode_documents, read_tokenizer
+from podiumlake.llm.byte_pairs import (
+    TOKEN_ID,
+    Codec,
+    content_chunks,
+    decode_documents,
+    encode_documents,
+    read_tokenizer,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 from tests.support import assert_same_rows
 
@@ -64,7 +71,8 @@ def test_documents_are_encoded_as_the_library_does_and_decode_to_themselves(spar
     rng = random.Random(8)
     passage = prose(rng, 3_000)
     texts = [f"{prose(rng, rng.randint(0, 300))} {passage} {prose(rng, 40)}" for _ in range(6)]
-    texts += [prose(rng, 30_000), "a" * 50_000, "漢字" * 5_000, " " * 1_100_000 + "x", "".join(rng.choices(TRICKY, k=9_000))]
+    texts += [prose(rng, 30_000), "a" * 50_000, "漢字" * 5_000, " " * 1_100_000 + "x"]
+    texts += ["".join(rng.choices(TRICKY, k=9_000))]
     rows = [*enumerate(texts), *ODD_ROWS]
     encoded = encode_documents(documents(spark, rows), path, with_decoded=True).collect()
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]

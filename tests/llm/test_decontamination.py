@@ -61,7 +61,8 @@ def test_tiles_equal_those_of_the_textbook_algorithm():
 
 @pytest.mark.parametrize("part_bytes", [200, 1 << 20])
 def test_whole_reordered_and_half_items_are_found(spark, part_bytes):
-    flags = flag_contaminated(documents(spark, LEAKING + CLEAN), _benchmark(spark), TilingSettings(part_bytes=part_bytes))
+    settings = TilingSettings(part_bytes=part_bytes)
+    flags = flag_contaminated(documents(spark, LEAKING + CLEAN), _benchmark(spark), settings)
     expected = [
         (1, True, 1, 1, 1.0, [(0, 60_000, 30)]),
         (2, True, 1, 1, 1.0, [(8, 11, 12), (20, 0, 10), (0, 24, 8)]),

@@ -45,12 +45,17 @@ def rows():
     texts = [prose(rng, 3).join(excerpt() for _ in range(3)) + hot for _ in range(300)]
     texts += [long, long[50_000:80_000], "a" * 3_000, "a" * 60, "ab" * 500, "ba" * 40, "\x00" * 70, "\x00" * 51]
     texts += ["".join(rng.choices("ab", [30, 1], k=300)) for _ in range(20)]
-    return [*zip(rng.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts), *ODD_ROWS, (9004, long[:500]), (None, hot)]
+    ids = rng.sample(range(-(2**62), 2**62, 2**40), len(texts))
+    return [*zip(ids, texts), *ODD_ROWS, (9004, long[:500]), (None, hot)]
 
 
 @pytest.mark.parametrize(
     "settings",
-    [SuffixSettings(), SuffixSettings(bucket_suffixes=256), SuffixSettings(21, bucket_suffixes=8_000, max_splitters=25)],
+    [
+        SuffixSettings(),
+        SuffixSettings(bucket_suffixes=256),
+        SuffixSettings(width=21, bucket_suffixes=8_000, max_splitters=25),
+    ],
     ids=["one bucket", "passages span buckets", "several passes"],
 )
 def test_exactly_the_bytes_of_earlier_strings_are_removed(spark, rows, settings):
