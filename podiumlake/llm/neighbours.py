@@ -13,7 +13,7 @@ k best of every shard are merged. Nothing is broadcast or collected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -169,3 +169,12 @@ def nearest_neighbours(
     found = tiles.applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def measure_recall(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
+) -> float | None:
+    """The share of the neighbours from an exhaustive search that these settings find; None if there are none."""
+    found = nearest_neighbours(vectors, queries, k, settings).select("query_id", "vec_id", F.lit(1).alias("found"))
+    true = nearest_neighbours(vectors, queries, k, replace(settings, trees=1, target_recall=1))
+    return true.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("found"))).first()[0]

@@ -39,6 +39,36 @@ WILDCARD_RULES = [
     UrlRule("program", "*/**.exe", BLOCK),
 ]
 
+# :func:`url_verdicts` restated for DuckDB: a second definition that the tests compare with.
+URL_VERDICTS_SQL = """
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+), ruled AS (
+    SELECT *, CASE
+        WHEN '.' || host LIKE '%.www.example.com' AND path LIKE '/en/%' THEN 'www.example.com/en/'
+        WHEN '.' || host LIKE '%.example.com' AND path LIKE '/en/%' THEN 'example.com/en/'
+        WHEN '.' || host LIKE '%.net' AND path[:4] IN ('/es/', '/fr/') THEN 'net' || path[:4]
+        WHEN '.' || host LIKE '%.com' AND path <> '' THEN 'com/'
+    END AS rule, CASE
+        WHEN rule IS NOT NULL OR path = '' THEN NULL
+        WHEN '.' || host LIKE '%.spam-%' THEN 'spam host'
+        WHEN host LIKE '%casino%' THEN 'gambling host'
+        WHEN '.' || host LIKE '%.ads.%' THEN 'advertising host'
+        WHEN path LIKE '%/wp-login.php' THEN 'login page'
+        WHEN path LIKE '%.exe' THEN 'program'
+    END AS wildcard_rule
+    FROM parts
+)
+SELECT page_id, host, path, rule,
+    if(rule IN ('example.com/en/', 'net/es/', 'net/fr/') OR wildcard_rule IS NOT NULL, 'block', 'allow') AS verdict,
+    wildcard_rule
+FROM ruled
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""

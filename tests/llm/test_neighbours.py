@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from podiumlake.llm.neighbours import ForestSettings, nearest_neighbours
+from podiumlake.llm.neighbours import ForestSettings, measure_recall, nearest_neighbours
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -42,6 +42,12 @@ def test_shards_and_blocks_merge_exactly_and_ties_go_to_smaller_ids(spark):
     assert_same_rows(_search(spark, matrix, 5, settings), _exhaustive(matrix, range(0, 400, 20), 5))
 
 
+def test_a_lower_target_finds_fewer_neighbours_but_no_fewer_than_it_promises(spark):
+    matrix = np.random.default_rng(3).normal(size=(1_000, 16))
+    vectors = table(spark, enumerate(matrix.tolist()), VECTORS)
+    assert 0.4 <= measure_recall(vectors, vectors.where("vec_id < 50"), 10, ForestSettings(target_recall=0.4)) < 0.9
+
+
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-3.0, 0.0]), (3, [0.5, 1.0]), (3, [2.0, 1.0]), (4, [1.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]

@@ -6,6 +6,7 @@ import os
 import random
 from zlib import crc32
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,12 @@ def test_wildcard_rules_decide_only_where_no_site_rule_fits(spark, tmp_path):
     assert_same_rows(verdicts, [(0, "com/", "allow"), (1, None, "block"), (2, "net/fr/", "block"), (3, None, "allow")])
 
 
+def test_url_verdicts_equal_their_sql(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
+        assert_same_rows(queries.url_verdicts(spark, sample_dir), database.sql(queries.URL_VERDICTS_SQL).fetchall())
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     clean, item = {doc: prose(rng, 80) for doc in range(200)}, prose(rng, 30)
