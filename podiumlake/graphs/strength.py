@@ -1,19 +1,18 @@
 """Country strength: the PageRank of a graph in which each country votes for those that beat it in an event.
 
-Countries are few, so one pass normally reduces all events to a small matrix of votes, and the iteration
-costs nothing. Their number is checked. Beyond the limit the iteration runs as Spark jobs over the
-events, passing strength through per-event totals so that no two countries are ever paired.
+The iteration runs as Spark jobs over each country's results. Strength passes through per-event totals, so no two
+countries are ever paired, however many share a podium.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.functions.cleaning import UNKNOWN_KEY
 from podiumlake.functions.columns import total
-from podiumlake.operators.frames import literal_rows
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize, materialize_measured
 from podiumlake.sources.store import Store
@@ -26,32 +25,6 @@ DAMPING = 0.85
 # which puts every strength within this relative distance of the fixed point.
 TOLERANCE = 1e-5
 
-MAX_COUNTRIES_IN_MATRIX = 400
-
-_SCHEMA = "wikidata_id_pais string, wins bigint, losses bigint, strength double"
-
-
-def _from_vote_matrix(results: DataFrame, countries: list[str]) -> DataFrame:
-    # A podium lists a country at most once, so its size is bounded like the matrix.
-    podiums = results.groupBy("event").agg(F.collect_list(F.struct("country", "place")).alias("podium"))
-    beaten = podiums.selectExpr("inline(podium)", "podium").selectExpr(
-        "country", "explode(filter(podium, other -> other.place < place).country) as winner"
-    )
-    index = {country: position for position, country in enumerate(countries)}
-    votes = np.zeros((len(countries), len(countries)), dtype=np.int64)
-    for loser, winner, count in beaten.groupBy("country", "winner").count().collect():
-        votes[index[loser], index[winner]] = count
-
-    even = 1 / max(len(countries), 1)
-    wins, losses = votes.sum(axis=0), votes.sum(axis=1)
-    flow = np.where(losses[:, None] > 0, votes / np.maximum(losses, 1)[:, None], even)
-    strength, moved = np.full(len(countries), even), np.inf
-    while moved > TOLERANCE * (1 - DAMPING) * even:
-        before, strength = strength, (1 - DAMPING) * even + DAMPING * strength @ flow
-        moved = np.abs(strength - before).max(initial=0.0)
-    rows = zip(countries, wins.tolist(), losses.tolist(), strength.tolist(), strict=True)
-    return literal_rows(results.sparkSession, rows, _SCHEMA)
-
 
 def _received(results: DataFrame, name: str) -> DataFrame:
     """Per country, the sum of the ``amount`` of all results that it beat in the same event."""
@@ -61,7 +34,7 @@ def _received(results: DataFrame, name: str) -> DataFrame:
     return lookup(results, events, "event").groupBy("country").agg(F.expr("sum(below[place])").alias(name))
 
 
-def _from_event_totals(results: DataFrame) -> DataFrame:
+def _page_rank(results: DataFrame) -> DataFrame:
     votes = results.withColumn("amount", F.lit(1))
     upside_down = votes.withColumn("place", len(MEDAL_TYPES) - 1 - F.col("place"))
     records, found = materialize_measured(
@@ -69,8 +42,9 @@ def _from_event_totals(results: DataFrame) -> DataFrame:
         countries=F.count("*"),
         unbeaten=F.count_if(F.col("losses") == 0),
     )
-    even = 1 / found["countries"]
-    scores, state = records.withColumn("strength", F.lit(even)), {"moved": np.inf, "unspent": found["unbeaten"] * even}
+    even = 1 / max(found["countries"], 1)
+    scores = records.withColumn("strength", F.lit(even))
+    state = {"moved": math.inf, "unspent": found["unbeaten"] * even}
     while state["moved"] > TOLERANCE * (1 - DAMPING) * even:
         per_vote = scores.select("country", F.try_divide("strength", "losses").alias("amount"))
         inflow = _received(lookup(results, per_vote, "country"), "inflow")
@@ -79,23 +53,20 @@ def _from_event_totals(results: DataFrame) -> DataFrame:
             scores.join(inflow, "country").select(
                 "country", "wins", "losses", strength.alias("strength"), F.col("strength").alias("before")
             ),
-            moved=F.max(F.abs(F.col("strength") - F.col("before"))),
+            moved=F.coalesce(F.max(F.abs(F.col("strength") - F.col("before"))), F.lit(0.0)),
             unspent=total(F.when(F.col("losses") == 0, F.col("strength"))),
         )
     return scores.selectExpr("country as wikidata_id_pais", "wins", "losses", "strength")
 
 
-def podium_strength(medals: DataFrame, max_countries_in_matrix: int = MAX_COUNTRIES_IN_MATRIX) -> DataFrame:
+def podium_strength(medals: DataFrame) -> DataFrame:
     """Votes received, votes given and strength of every known country; the strengths add up to 1."""
     results = materialize(
         medals.where(F.col("wikidata_id_pais") != UNKNOWN_KEY)
         .groupBy(F.col("wikidata_id_evento").alias("event"), F.col("wikidata_id_pais").alias("country"))
         .agg(F.min(podium_place("tipo")).alias("place"))
     )
-    countries = results.select("country").distinct().take(max_countries_in_matrix + 1)
-    if len(countries) > max_countries_in_matrix:
-        return _from_event_totals(results)
-    return _from_vote_matrix(results, sorted(row.country for row in countries))
+    return _page_rank(results)
 
 
 def country_podium_strength(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

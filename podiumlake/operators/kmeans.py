@@ -1,9 +1,8 @@
 """k-means for points on the unit sphere.
 
-A good start matters more than many passes, and passes over the data are what costs. The start is the best
-of several k-means++ runs on a weighted sample of fixed size, drawn so that remote and small groups are
-well represented (sensitivity sampling; Bachem, Lucic and Krause, 2017). Lloyd passes over all points
-then move the centres until they have settled. No cluster stays empty.
+The start is found by k-means|| (Bahmani and others, 2012): Spark clusters all points into several times as many
+groups as are wanted, and greedy k-means++ merges the weighted centres of those groups. Lloyd passes over all
+points then move the centres until they have settled. No cluster stays empty.
 """
 
 from __future__ import annotations
@@ -11,17 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.functions.geo import AXES
 from podiumlake.sources.scratch import materialize_counted
 
-SAMPLE_SIZE = 4_096
-
 # The centres have settled when moving them would lower the cost by less than this share.
 TOLERANCE = 0.002
 
+_GROUPS_PER_CENTRE = 8
 _STARTS = 8
 _TRIALS_PER_CENTRE = 6
 # Squared distances below this are floating-point noise.
@@ -68,21 +68,12 @@ def _recentre(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]
     return moved, float((lengths * (moved - centres) ** 2).sum())
 
 
-def _sample(points: DataFrame, importance: Column, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample (Duffield, Lund and Thorup, 2007): positions, and weights that stand for all points."""
-    uniform = F.expr(f"(shiftrightunsigned(xxhash64({', '.join(AXES)}), 11) + 1) / pow(2, 53)")
-    drawn = points.select(*AXES, "weight", importance, (importance / uniform).alias("priority"))
-    table = np.array(drawn.orderBy(F.desc("priority")).limit(size + 1).collect(), dtype=float)
-    threshold = table[size, 5] if len(table) > size else 0.0
-    return table[:size, :3], table[:size, 3] * np.maximum(1.0, threshold / table[:size, 4])
-
-
 def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((positions[:, axis] - centres[:, axis, None]) ** 2 for axis in range(3))
 
 
-def _fit_sample(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """Cost and centres of one run of greedy k-means++ and Lloyd's algorithm on the sample."""
+def _merge_groups(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+    """Cost and centres of one run of greedy k-means++ and Lloyd's algorithm on weighted groups."""
     random = np.random.default_rng(seed)
     chosen = []
     nearest = np.full(len(positions), 4.0)
@@ -93,7 +84,7 @@ def _fit_sample(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -
         best = (outcomes * weights).sum(axis=1).argmin()
         chosen.append(trials[best])
         nearest = outcomes[best]
-    centres = positions[chosen]
+    centres, _ = _recentre(positions[chosen], positions[chosen])
     while True:
         distances = _squared_distances(positions, centres)
         cost, labels = float((distances.min(axis=0) * weights).sum()), distances.argmin(axis=0)
@@ -104,23 +95,21 @@ def _fit_sample(positions: np.ndarray, weights: np.ndarray, k: int, seed: int) -
         centres = moved
 
 
-def _starting_centres(points: DataFrame, count: int, k: int, sample_size: int) -> np.ndarray:
-    sample = _sample(points, F.col("weight"), sample_size)
-    if count > sample_size:
-        _, rough = _fit_sample(*sample, k, seed=0)
-        clusters = _measure(points, rough)
-        cluster_weight = F.lit(clusters.weights.tolist())[F.col("cluster_no")]
-        sensitivity = F.col("distance") / (clusters.cost + _NOISE) + 1 / (k * cluster_weight)
-        sample = _sample(with_nearest_centre(points, rough), F.col("weight") * sensitivity, sample_size)
-    return min((_fit_sample(*sample, k, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])[1]
+def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
+    vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"), "weight")
+    model = KMeans(k=_GROUPS_PER_CENTRE * k, weightCol="weight", initSteps=4, maxIter=2, seed=1).fit(vectors)
+    groups, weights = zip(*sorted(model.transform(vectors).groupBy("prediction").sum("weight").collect()))
+    positions = np.array(model.clusterCenters())[list(groups)]
+    fits = (_merge_groups(positions, np.array(weights, float), k, seed) for seed in range(_STARTS))
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
-def fit_centres(points: DataFrame, k: int, sample_size: int = SAMPLE_SIZE) -> np.ndarray:
+def fit_centres(points: DataFrame, k: int) -> np.ndarray:
     """``k`` centres for the ``x``, ``y``, ``z`` of ``points``, one per row; fewer if fewer points differ."""
     points, count = materialize_counted(points.groupBy(*AXES).agg(F.count("*").alias("weight")))
     if count <= k:
         return np.array(sorted(points.select(*AXES).collect()), dtype=float).reshape(count, 3)
-    centres = _starting_centres(points, count, k, max(sample_size, k))
+    centres = _starting_centres(points, k)
     while True:
         clusters = _measure(points, centres)
         moved, gain = _recentre(centres, clusters.sums)

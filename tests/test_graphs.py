@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from podiumlake.graphs.athletes import duplicate_athlete_groups, duplicate_groups
-from podiumlake.graphs.strength import DAMPING, MAX_COUNTRIES_IN_MATRIX, podium_strength
+from podiumlake.graphs.strength import DAMPING, podium_strength
 from podiumlake.operators.components import connected_components
 from podiumlake.operators.hierarchy import ancestor_closure, chain_roots
 from podiumlake.operators.similarity import near_name_links
@@ -117,8 +117,7 @@ def test_duplicates_of_the_sample_are_those_of_comparing_every_pair(spark, sampl
     assert_same_rows(duplicate_athlete_groups(spark, sample_dir, sample_store), expected)
 
 
-@pytest.mark.parametrize("matrix_limit", [MAX_COUNTRIES_IN_MATRIX, 0], ids=["few countries", "many countries"])
-def test_strength_is_the_fixed_point_of_the_votes(spark, matrix_limit):
+def test_strength_is_the_fixed_point_of_the_votes(spark):
     random = Random(4)
     medals = [(event, random.choice([*"ABCDE", "", "N/A"]), kind) for event in range(60) for kind in MEDAL_TYPES * 2]
     medals += [(0, "unbeaten", "gold"), (99, "unopposed", "bronze")]
@@ -136,6 +135,6 @@ def test_strength_is_the_fixed_point_of_the_votes(spark, matrix_limit):
     exact = np.linalg.solve(np.eye(size) - DAMPING * flow.T, np.full(size, (1 - DAMPING) / size))
 
     rows = frame(spark, medals, "wikidata_id_evento int, wikidata_id_pais string, tipo string")
-    found = sorted(podium_strength(rows, matrix_limit).collect())
+    found = sorted(podium_strength(rows).collect())
     assert [row[:3] for row in found] == list(zip(countries, votes.sum(axis=0), votes.sum(axis=1), strict=True))
     assert [row.strength for row in found] == pytest.approx(exact, rel=1e-5)
