@@ -21,6 +21,9 @@ from podiumlake.warehouse.tables import Tables
 # Every clue is charged with this many unseen counter-examples, so that rare clues are trusted less.
 UNSEEN_EXAMPLES = 0.5
 
+# The clue that every name has; it points at the commonest discipline.
+_ANY = "any"
+
 
 def labelled_events(events: DataFrame) -> DataFrame:
     """One row per event that has a ``name``, with its ``known_discipline`` and ``split``."""
@@ -34,9 +37,9 @@ def labelled_events(events: DataFrame) -> DataFrame:
 
 
 def _with_clues(events: DataFrame) -> DataFrame:
-    """One row per event and clue. All names share the clue ``any``, which stands for the commonest discipline."""
+    """One row per event and clue."""
     clues = """concat(
-        array('any', 'opening ' || array_join(slice(words, 1, 2), ' ')),
+        array('opening ' || array_join(slice(words, 1, 2), ' ')),
         transform(words, word -> 'word ' || word),
         transform(words, (word, position) -> concat_ws(' ', 'pair', word, get(words, position + 1)))
     )"""
@@ -46,7 +49,8 @@ def _with_clues(events: DataFrame) -> DataFrame:
 
 def fit_decision_list(training: DataFrame) -> DataFrame:
     """For each ``clue``, the ``discipline`` that it points at and the ``confidence`` in it."""
-    seen = _with_clues(training).groupBy("clue", "known_discipline").count()
+    sightings = _with_clues(training).unionByName(training.drop("name").withColumn("clue", F.lit(_ANY)))
+    seen = sightings.groupBy("clue", "known_discipline").count()
     return seen.groupBy("clue").agg(
         F.min(F.struct(-F.col("count"), "known_discipline"))["known_discipline"].alias("discipline"),
         (F.max("count") / (F.sum("count") + UNSEEN_EXAMPLES)).alias("confidence"),
@@ -55,9 +59,13 @@ def fit_decision_list(training: DataFrame) -> DataFrame:
 
 def apply_decision_list(events: DataFrame, model: DataFrame) -> DataFrame:
     """Each event with its ``suggested_discipline``, and the ``clue`` and ``confidence`` behind that."""
-    votes = lookup(_with_clues(events), model.withColumnRenamed("discipline", "suggested_discipline"), "clue")
-    order = [F.desc("confidence"), F.asc("suggested_discipline"), F.asc("clue")]
-    return top_per_key(votes, "wikidata_id_evento", order, 1, "_position").drop("_position")
+    vote = F.struct((-F.col("confidence")).alias("doubt"), "discipline", "clue").alias("vote")
+    votes = lookup(_with_clues(events), model.select("clue", vote), "clue")
+    own = top_per_key(votes, "wikidata_id_evento", [F.asc_nulls_last("vote")], 1, "_position")
+    # Joining on the clue that all names share would send every event to one task.
+    best = own.withColumn("vote", F.least("vote", model.where(F.col("clue") == _ANY).select(vote).scalar()))
+    shown = "vote.clue", "vote.discipline as suggested_discipline", "-vote.doubt as confidence"
+    return best.selectExpr(*events.drop("name").columns, *shown)
 
 
 def suggest_disciplines(events: DataFrame, store: Store) -> DataFrame:

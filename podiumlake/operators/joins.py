@@ -13,12 +13,13 @@ makes the sorts cheap, since ids with a long common prefix are told apart by one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.functions.columns import sql_name
+from podiumlake.operators.frames import union_all
 
 Keys = str | Sequence[str]
 
@@ -29,31 +30,62 @@ def key_names(keys: Keys) -> list[str]:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Keys, how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    how: str = "left",
+    nulls_match: bool = False,
+    scatter_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``dimension`` with equally named key columns.
 
-    The result has the columns of ``rows`` followed by the dimension's other columns.
+    The result has the columns of ``rows`` followed by the dimension's other columns. Where many rows have a null
+    key, which matches nothing, ``scatter_nulls_by`` names a column by which they are dealt over the tasks.
     """
     renamed = {key: f"_dimension_{key}" for key in key_names(on)}
-    equals = "<=>" if nulls_match else "="
-    terms = [f"xxhash64({sql_name(*renamed)}) = xxhash64({sql_name(*renamed.values())})"]
+    equals, hashed = "<=>" if nulls_match else "=", sql_name(*renamed)
+    if scatter_nulls_by:
+        # A null adds nothing to a hash, so rows that have their key keep theirs.
+        keyless = " or ".join(f"{sql_name(key)} is null" for key in renamed)
+        hashed += f", if({keyless}, {sql_name(scatter_nulls_by)}, null)"
+    terms = [f"xxhash64({hashed}) = xxhash64({sql_name(*renamed.values())})"]
     terms += [f"{sql_name(key)} {equals} {sql_name(other)}" for key, other in renamed.items()]
     joined = rows.join(dimension.withColumnsRenamed(renamed), F.expr(" and ".join(terms)), how)
     return joined.drop(*renamed.values())
 
 
+def _distinct_keys(members: DataFrame, on: Keys) -> DataFrame:
+    """Spark cannot split the right side of a semi or anti join, so a hot key must not repeat there."""
+    return members.select(*key_names(on)).distinct()
+
+
 def matching(rows: DataFrame, members: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``members``; repeated members do not multiply them."""
-    return lookup(rows, members.select(*key_names(on)), on, "left_semi", nulls_match)
+    return lookup(rows, _distinct_keys(members, on), on, "left_semi", nulls_match)
 
 
 def not_matching(rows: DataFrame, members: DataFrame, on: Keys, nulls_match: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``members``."""
-    return lookup(rows, members.select(*key_names(on)), on, "left_anti", nulls_match)
+    return lookup(rows, _distinct_keys(members, on), on, "left_anti", nulls_match)
+
+
+def matching_each(rows: DataFrame, wanted: Mapping[str, DataFrame], carried: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Several searches in one pass: a row for each text column in which a row has one of its ``wanted`` values.
+
+    ``matched_by`` names that column. Of the row, the columns ``carried`` for it are filled. Null matches null.
+    """
+    columns = dict.fromkeys(name for names in carried.values() for name in names)
+
+    def search(key: str) -> Column:
+        values = (F.when(F.lit(name in carried[key]), F.col(name)).alias(name) for name in columns)
+        return F.struct(F.lit(key).alias("matched_by"), F.col(key).alias("_value"), *values)
+
+    members = union_all(values.toDF("_value").withColumn("matched_by", F.lit(key)) for key, values in wanted.items())
+    searches = rows.select(F.inline(F.array(*map(search, wanted))))
+    return matching(searches, members, ["matched_by", "_value"], nulls_match=True).drop("_value")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:
     """All rows, with a column ``flag`` that tells whether their key occurs in ``members``."""
-    flagged = members.select(*key_names(on)).distinct().withColumn(flag, F.lit(True))
+    flagged = _distinct_keys(members, on).withColumn(flag, F.lit(True))
     return lookup(rows, flagged, on).fillna(False, [flag])

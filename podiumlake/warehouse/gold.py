@@ -66,7 +66,8 @@ def country_dimension(countries: DataFrame, medals: DataFrame) -> DataFrame:
 def athlete_dimension(athletes: DataFrame, places: DataFrame) -> DataFrame:
     """Every athlete with the name, coordinates and region of the birthplace."""
     birthplaces = places.select("wikidata_id_lugar", *named(_BIRTHPLACE_ATTRIBUTES))
-    return _with_gold_names(lookup(athletes, birthplaces, "wikidata_id_lugar").drop("wikidata_id_lugar"))
+    rows = lookup(athletes, birthplaces, "wikidata_id_lugar", scatter_nulls_by="wikidata_id_atleta")
+    return _with_gold_names(rows.drop("wikidata_id_lugar"))
 
 
 def event_dimension(events: DataFrame, disciplines: DataFrame, sports: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ def star(
     rows = lookup(_with_gold_names(medals, tipo="tipo_medalla"), athletes, "id_atleta", "inner")
     rows = lookup(rows, events, "id_evento", "inner")
     rows = lookup(rows, countries.select("id_pais", *named(_COUNTRY_ATTRIBUTES)), "id_pais", "inner")
-    return lookup(rows, regions.withColumn("id_nuts3_nacimiento", F.col("id_nuts3")), "id_nuts3_nacimiento")
+    birth_regions = regions.withColumn("id_nuts3_nacimiento", F.col("id_nuts3"))
+    return lookup(rows, birth_regions, "id_nuts3_nacimiento", scatter_nulls_by="id_medalla")
 
 
 def medal_fact(
