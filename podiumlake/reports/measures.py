@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from podiumlake.sources.store import Store
 from podiumlake.warehouse.gold import ATHLETE_ATTRIBUTES, FACT_COLUMNS
 from podiumlake.warehouse.tables import Tables
 
-# A field's filter lists the values to keep, or turns the field's column into a condition.
-Filter = Collection[Any] | Callable[[Column], Column]
+# A field's filter is the value or values to keep, or turns the field's column into a condition.
+Filter = str | float | date | None | Collection[Any] | Callable[[Column], Column]
 
 
 def _rows_with(field: str, value: str) -> Column:
@@ -116,7 +117,7 @@ def _filtered(rows: DataFrame, where: Mapping[str, Filter]) -> DataFrame:
         if callable(keep):
             rows = rows.where(keep(column))
         else:
-            values = [keep] if isinstance(keep, str) else list(keep)
+            values = list(keep) if isinstance(keep, Collection) and not isinstance(keep, str) else [keep]
             rows = rows.where(column.isin(values) | (column.isNull() & F.lit(None in values)))
     return rows
 

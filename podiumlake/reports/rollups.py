@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.functions.cleaning import UNKNOWN_KEY, null_if_missing
-from podiumlake.functions.columns import total
+from podiumlake.functions.cleaning import UNKNOWN_KEY
+from podiumlake.functions.columns import named, total
+from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import lookup
 from podiumlake.reports.measures import fact_with_fields, measure_query, measures
 from podiumlake.sources.scratch import materialize_measured
@@ -63,19 +64,25 @@ def medals_by_birth_period(tables: Tables) -> DataFrame:
     return periods.select("grain", *levels, *counts)
 
 
+def _groups_by_sport_level(fact: DataFrame, levels: list[str]) -> DataFrame:
+    """The counts of every grain. Athletes and countries are listed once per event, and that list is thinned upwards."""
+    either = f"stack(2, id_atleta, null, null, nullif(id_pais, '{UNKNOWN_KEY}')) as (athlete, country)"
+    members = fact.selectExpr(*levels, either).withColumn("medals", F.expr("bigint(athlete is not null)"))
+    groups = []
+    for depth, grain in zip((3, 2, 1), ("event", "discipline", "sport"), strict=True):
+        members = members.groupBy(*levels[:depth], "athlete", "country").agg(F.sum("medals").alias("medals"))
+        counts = {"total_medals": F.sum("medals"), "unique_athletes": F.count("athlete")}
+        counts |= {"unique_countries": F.count("country"), "grain": F.lit(grain)}
+        groups.append(members.groupBy(*levels[:depth]).agg(*named(counts)))
+    return union_all(groups, fill_missing=True)
+
+
 def medals_by_sport_level(tables: Tables) -> DataFrame:
     """Medals, athletes and countries per event, discipline and sport, with each group's share of its parent."""
     levels = ["nombre_deporte", "nombre_disciplina", "id_evento"]
     grain, medals = F.col("grain"), F.col("total_medals")
     groups, measured = materialize_measured(
-        tables["fact_medalla"]
-        .groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(
-            _grain(["event", "discipline", "sport"]),
-            *measures("total_medals", "unique_athletes"),
-            F.count_distinct(null_if_missing("id_pais", [UNKNOWN_KEY])).alias("unique_countries"),
-        ),
-        all_medals=total(F.when(grain == "sport", medals)),
+        _groups_by_sport_level(tables["fact_medalla"], levels), all_medals=total(F.when(grain == "sport", medals))
     )
     # A discipline may hold much of all events, so its total is joined to them rather than taken by a window.
     parents = groups.where(grain != "event").selectExpr(

@@ -1,10 +1,10 @@
 """The headline cards under many saved filter selections, in one pass over the fact.
 
 No fact row is ever paired with a selection. Each selection is given one bit of a 64-bit mask, and each
-filter value the mask of the selections that list it. A row's selections are then the AND of five
-looked-up masks, and an athlete's the OR over the athlete's rows. Rows and athletes are summed per
-distinct mask, and only those few sums are unfolded into selections. More than 64 selections take
-several *pages* of masks.
+filter value the mask of the selections that list it. The selections of each distinct combination of
+the five fields are then the AND of five looked-up masks. The fact meets those in one join, and an
+athlete's mask is the OR over the athlete's rows. Rows and athletes are summed per distinct mask, and only
+those few sums are unfolded into selections. More than 64 selections take several *pages* of masks.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.functions.columns import named, safe_ratio, total
+from podiumlake.functions.columns import named, safe_ratio
 from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import lookup
 from podiumlake.operators.ranking import number_rows
 from podiumlake.reports.measures import fact_with_fields, measures
 from podiumlake.sources.readers import read_input
-from podiumlake.sources.scratch import materialize_measured
+from podiumlake.sources.scratch import materialize, materialize_measured
 from podiumlake.sources.store import Store
 from podiumlake.warehouse.tables import Tables
 
@@ -52,11 +52,11 @@ class _SelectionIndex:
         )
         masks = entries.groupBy("field", "page", "value").agg(F.expr("bit_or(shiftleft(1L, bit)) as mask"))
         self._masks, measured = materialize_measured(masks, last_page=F.coalesce(F.max("page"), F.lit(0)))
-        self._pages = list(range(measured["last_page"] + 1))
+        self.pages = list(range(measured["last_page"] + 1))
 
     def mark(self, rows: DataFrame, fields: list[str]) -> DataFrame:
         """The rows, once per ``page``, with the ``mask`` of the selections that they pass in ``fields``."""
-        rows = rows.withColumns({"page": F.explode(F.lit(self._pages)), "mask": F.lit(-1).cast("long")})
+        rows = rows.withColumns({"page": F.explode(F.lit(self.pages)), "mask": F.lit(-1).cast("long")})
         unfiltered = (F.expr(f"bit_or(if(field = '{field}', mask, 0)) as _any_{field}") for field in fields)
         rows = lookup(rows, self._masks.where("value is null").groupBy("page").agg(*unfiltered), "page")
         for field in fields:
@@ -82,24 +82,21 @@ def cards_per_selection(tables: Tables, selections: DataFrame) -> DataFrame:
     """The headline measures over the fact rows that pass all five lists of each selection."""
     index = _SelectionIndex(selections)
     fields = list(FILTER_LISTS.values())
-    facts = index.mark(fact_with_fields(tables, [*fields, "sexo"]), fields).withColumn("row_mask", F.col("mask"))
-
-    # One aggregation yields both the sums per mask and the mask of each athlete.
-    grouped = facts.groupingSets([["page", "row_mask"], ["page", "id_atleta"]], "page", "row_mask", "id_atleta").agg(
-        F.bit_or("mask").alias("mask"),
-        *measures(*_COUNTS),
-        F.sum("edad").alias("years"),
-        F.count("edad").alias("dated"),
-    )
-    medals = grouped.groupBy("page", "mask").agg(
-        F.count("id_atleta").alias("unique_athletes"),
-        *(total(F.when(F.isnull("id_atleta"), F.col(name))).alias(name) for name in _SUMS),
-    )
+    sums = *measures(*_COUNTS), F.sum("edad").alias("years"), F.count("edad").alias("dated")
+    facts = materialize(fact_with_fields(tables, [*fields, "sexo"]).groupBy("id_atleta", *fields).agg(*sums))
+    combinations = facts.groupBy(*fields).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    marked = materialize(index.mark(combinations, fields))
+
+    pages = {f"page_{page}": F.bit_or(F.when(F.col("page") == page, F.col("mask"))) for page in index.pages}
+    with_masks = lookup(facts, marked.groupBy(*fields).agg(*named(pages)), fields, "inner", nulls_match=True)
+    masks = with_masks.groupBy("id_atleta").agg(F.array(*map(F.bit_or, pages)).alias("masks"))
+    by_mask = masks.select(F.posexplode("masks").alias("page", "mask")).groupBy("page", "mask")
+    athletes = by_mask.agg(F.count("*").alias("unique_athletes"))
     names = tables["dim_pais"].selectExpr("nombre as country_name").distinct()
     countries = index.mark(names, ["country_name"]).selectExpr("page", "mask", "1 as countries")
 
     ratios = {"gold_share": safe_ratio("gold_medals", "total_medals"), "mean_age": F.try_divide("years", "dated")}
-    return index.unfold(union_all([medals, countries], fill_missing=True)).select(
+    return index.unfold(union_all([marked.drop(*fields), athletes, countries], fill_missing=True)).select(
         "selection_id", "total_medals", "female_medals", "male_medals", "unique_athletes", *named(ratios), "countries"
     )
 

@@ -47,6 +47,25 @@ REGION_LEVELS = (0, 1, 2, 3)
 _LEVELS_WITH_FIGURES = (2, 3)
 REGION_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name.startswith("nuts"))
 
+# The source columns that the athlete and place tables are made of, key first.
+ATHLETE_SOURCE_COLUMNS = (
+    "medalist_wikidata_id",
+    "medalist_name",
+    "medalist_link",
+    "date_of_birth",
+    "sex_or_gender",
+    "place_of_birth_wikidata_id",
+)
+PLACE_SOURCE_COLUMNS = (
+    "place_of_birth_wikidata_id",
+    "place_of_birth",
+    "place_of_birth_located_in_wikidata_id",
+    "place_of_birth_located_in",
+    "lat",
+    "lon",
+    "nuts3_id",
+)
+
 # Source columns that no silver table reads, and all the others.
 _UNMODELLED_COLUMNS = (
     "country_medal_nuts_code",
@@ -95,8 +114,10 @@ def disciplines(accepted: DataFrame) -> DataFrame:
         nombre="event_part_of",
         wikidata_id_deporte="sport_wikidata_id",
     )
+    # Picking the best row sorts its input, so equal rows are counted first; the optimizer would drop a distinct.
+    different = candidates.groupBy(*candidates.columns).count()
     return with_unknown_member(
-        best_per_key(candidates, "wikidata_id_disciplina", ["nombre"]),
+        best_per_key(different, "wikidata_id_disciplina", ["nombre"]).drop("count"),
         wikidata_id_disciplina=UNKNOWN_KEY,
         nombre=UNKNOWN_DISCIPLINE,
         wikidata_id_deporte=UNKNOWN_KEY,

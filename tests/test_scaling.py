@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from podiumlake.operators.dedupe import best_per_key, latest_per_key
 from podiumlake.operators.joins import lookup
 from podiumlake.quality.profiling import dimension_conflicts
+from podiumlake.reports.rollups import sport_hierarchy_rollup
+from podiumlake.reports.selections import report_cross_filter
 from podiumlake.warehouse.tables import Tables
 from tests.support import settings
 
@@ -74,3 +78,30 @@ def test_the_star_forces_no_broadcast_no_single_task_and_no_python(spark, sample
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(Tables.open(spark, sample_dir).star())
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
+def test_rows_with_a_null_key_are_dealt_over_all_tasks(spark, skewed):
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+        joined = lookup(rows, spark.range(ROWS).selectExpr("id as key", "1 as found"), "key", scatter_nulls_by="value")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("found")).collect()
+    assert max(task.rows for task in tasks) < ROWS / 20 and sum(task[2] for task in tasks) == ROWS * 2 / 3
+
+
+def test_disciplines_are_reduced_before_they_are_sorted(spark, sample_dir, plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(Tables.open(spark, sample_dir)["silver_disciplina"]), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Sort")
+
+
+@pytest.mark.parametrize("job", [sport_hierarchy_rollup, report_cross_filter], ids=lambda job: job.__name__)
+def test_the_fact_is_scanned_in_one_step_and_never_expanded(spark, sample_dir, sample_store, plan_of, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        plans.append(plan_of(job(spark, sample_dir, sample_store)))
+    (over_fact,) = [plan for plan in plans if re.search("ReadSchema: .*id_atleta.*id_pais", plan)]
+    assert "mask" not in over_fact and not any("Expand" in plan for plan in plans)
