@@ -1,21 +1,24 @@
-"""The stored source that the daily changes are merged into."""
+"""The stored source that CSV exports and the daily changes are merged into."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import apply_winners, each_change_once, newly_winning, winning_changes
 from podiumlake.operators.concurrency import together
 from podiumlake.operators.frames import no_rows
-from podiumlake.operators.joins import not_matching
-from podiumlake.sources.readers import read_feed, read_source, spread
-from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_KEY
+from podiumlake.sources.readers import read_feed, read_source
+from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS, SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.silver import has_medal_key
 
+# The :meth:`MergedSource.state` of a source that nothing was merged into.
+UNMERGED = {"exports": 0, "merge_no": 0}
+
 
 class MergedSource:
-    """The first load of the source together with the winning change of every key changed since.
+    """The first load of the source, the exports merged into it, and the winning change of every key changed since.
 
     A merge never rewrites the first load. A winning delete stays stored, so that an older change arriving
     later cannot bring the medal back; merging is therefore independent of delivery order and of repeats.
@@ -23,39 +26,47 @@ class MergedSource:
 
     def __init__(self, store: Store) -> None:
         self._spark = store.spark
-        self._winners = store.table("landing", "winning_changes")
+        self._winners = store.table("landing", "winning_changes", bucket_by="event_wikidata_id")
         self.first_load = store.table("landing", "medal_source")
+        self.with_exports = store.table("landing", "source_with_exports")
         self.keyless_changes = store.table("landing", "keyless_changes")
 
     def seed(self, source: DataFrame) -> None:
         """Store the first load, unless an earlier run already has."""
         if not self.first_load.exists():
-            self.first_load.replace(spread(source))
+            self.first_load.replace(source)
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert and delete by key, and quarantine the changes that have none."""
-        together(self._spark, lambda: self._update_winners(changes), lambda: self._quarantine_keyless(changes))
-
-    def winners(self) -> DataFrame:
-        """The winning change of every key changed so far, deletes included."""
-        return self._winners.read() if self._winners.exists() else no_rows(self._spark, INPUT_SCHEMAS["medal_feed"])
+        keyless = each_change_once(changes.where(~has_medal_key()))
+        together(
+            self._spark,
+            lambda: self._update_winners(changes),
+            lambda: self.keyless_changes.append_missing(keyless, "change_id", partition_by="load_date"),
+        )
+
+    def state(self) -> dict[str, int]:
+        """How far the source has come: the version of its exports and the number of its last merge."""
+        return {"exports": self.with_exports.version().number, "merge_no": self._winners.version().number}
+
+    def winners(self, after_merge: int = 0) -> DataFrame:
+        """The winning change, deletes included, of every key that has had a new one after a merge."""
+        if not self._winners.exists():
+            return no_rows(self._spark, INPUT_SCHEMAS["medal_feed"])
+        return self._winners.read().where(F.col("merge_no") > after_merge).drop("merge_no")
 
     def rows(self, *change_columns: str) -> DataFrame:
         """The source as it stands now, optionally with columns of the change that put each row there."""
-        return apply_winners(self.first_load.read(), self.winners(), *change_columns)
+        base = self.with_exports if self.with_exports.exists() else self.first_load
+        return apply_winners(base.read().selectExpr(*SOURCE_COLUMNS), self.winners(), *change_columns)
 
     def _update_winners(self, changes: DataFrame) -> None:
-        if self._winners.exists():
-            earlier = self._winners.read_keys(changes.select(*SOURCE_KEY).distinct())
-            self._winners.upsert(newly_winning(changes, earlier), SOURCE_KEY)
+        winners = self._winners.pinned()
+        if winners.exists():
+            new = newly_winning(changes, winners.read_keys(changes.select(*SOURCE_KEY)))
         else:
-            self._winners.replace(winning_changes(changes))
-
-    def _quarantine_keyless(self, changes: DataFrame) -> None:
-        keyless = each_change_once(changes.where(~has_medal_key()))
-        if self.keyless_changes.exists():
-            keyless = not_matching(keyless, self.keyless_changes.read(), "change_id")
-        self.keyless_changes.append(keyless)
+            new = winning_changes(changes)
+        winners.upsert(new.withColumn("merge_no", F.lit(winners.version().number + 1)), *SOURCE_KEY)
 
 
 def feed_merge_source(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def fact_release_diff(spark: SparkSession, data_dir: str, store: Store | None =
     all of an athlete's medals. The published fact is read from ``store`` if that holds one.
     """
     published = Tables.open(spark, data_dir, store)
-    upcoming = Tables.from_source(apply_winners(published[SOURCE], winning_changes(read_feed(spark, data_dir))))
+    merged = apply_winners(published[SOURCE], winning_changes(read_feed(spark, data_dir)))
+    upcoming = Tables.from_source(merged, store)
     # Every silver table reads the merged rows, so they are merged once and kept, without unused columns.
     accepted = materialize(upcoming["bronze_accepted"].selectExpr(*silver.MODELLED_COLUMNS))
-    return compare_facts(published["fact_medalla"], Tables({"bronze_accepted": accepted})["fact_medalla"])
+    return compare_facts(published["fact_medalla"], upcoming.replacing({"bronze_accepted": accepted})["fact_medalla"])

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumlake.changes.merge import MergedSource
 from podiumlake.operators.concurrency import when_ready
 from podiumlake.operators.frames import literal_rows, union_all
 from podiumlake.sources.readers import read_source
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import MissingTableError
-from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, ancestors, table_in, tables_in, with_descendants
+from podiumlake.warehouse.standing import Corrections
+from podiumlake.warehouse.tables import (
+    MODELS,
+    SOURCE,
+    Tables,
+    ancestors,
+    parent_runs,
+    table_in,
+    tables_in,
+    with_descendants,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -37,10 +48,10 @@ def store_tables(tables: Tables, store: Store, names: Iterable[str], run_id: str
 
     def write(name: str, upstream: dict[str, DataFrame]) -> DataFrame:
         table = table_in(store, name)
-        if table.note("run_id") == run_id:
+        if table.note("run_id") == run_id and table.note("built_from") == parent_runs(store, name):
             logger.info("%s is already finished", name)
             return table.read()
-        stored = tables.replacing(upstream).write(name, store, run_id=run_id)
+        stored = tables.replacing(upstream, without=[name]).write(name, store, run_id)
         logger.info("stored %s", name)
         return stored
 
@@ -56,8 +67,18 @@ def ensure_stored(spark: SparkSession, data_dir: str, store: Store, names: Itera
 
 
 def full_refresh(source: DataFrame, store: Store, run_id: str | None = None) -> Tables:
-    """Rebuild all sixteen tables of the store's target from the source. No check stops the run."""
-    return store_tables(Tables.from_source(source), store, MODELS, run_id)
+    """Rebuild all sixteen tables of the store's target from a source, with the standing corrections."""
+    return store_tables(Tables.from_source(source, store), store, MODELS, run_id)
+
+
+def refresh_from_merged_source(store: Store) -> Tables:
+    """Rebuild all sixteen tables from the store's merged source.
+
+    The run is named after what it builds from, so a rerun keeps the tables that already show that.
+    """
+    inputs = MergedSource(store).state() | Corrections(store).versions
+    run_id = "/".join(f"{name}={version}" for name, version in inputs.items())
+    return store_tables(Tables.from_merged_source(store), store, MODELS, f"{store.target}/{run_id}")
 
 
 def selected_tables(selection: str) -> list[str]:
@@ -72,24 +93,28 @@ def rebuild(store: Store, selection: str, source: DataFrame | None = None, run_i
     """Rebuild a layer or table and everything downstream, and return the names rebuilt.
 
     All other tables are read as stored. Nothing is written if one that is needed is missing.
-    ``source`` is needed only when the selection includes a bronze table.
+    Bronze is built from the store's merged source if it was so before, and else needs the raw ``source``.
     """
     names = selected_tables(selection)
     needed = {parent for name in names for parent in MODELS[name].parents}.difference(names)
-    if SOURCE in needed and source is None:
-        raise MissingTableError(f"rebuilding {selection} needs the source")
-    parents = {name: source if name == SOURCE else table_in(store, name).read() for name in needed}
-    store_tables(Tables(parents), store, names, run_id)
+    tables = Tables.from_store(store, source)
+    if missing := sorted(name for name in needed if not tables.is_given(name)):
+        raise MissingTableError(f"rebuilding {selection} needs {', '.join(missing)}")
+    store_tables(tables, store, names, run_id)
     return names
 
 
+def count_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, row_count)`` for the named frames, all counted in one job; 0 for an empty one."""
+    rows = union_all(frame.selectExpr(f"'{name}' as table_name", "1 as counts") for name, frame in frames.items())
+    listed = literal_rows(rows.sparkSession, [(name, 0) for name in frames], "table_name string, counts int")
+    return rows.union(listed).groupBy("table_name").agg(F.sum("counts").alias("row_count"))
+
+
 def row_counts(tables: Tables, names: Sequence[str] = tuple(MODELS)) -> DataFrame:
-    """``(layer, table_name, row_count)`` for the named tables, all counted in one job; 0 for an empty one."""
-    rows = union_all(tables[name].selectExpr(f"'{name}' as table_name") for name in names)
-    counts = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
-    layers = [(MODELS[name].layer, name) for name in names]
-    listed = literal_rows(rows.sparkSession, layers, "layer string, table_name string")
-    return listed.join(counts, "table_name", "left").select(*listed.columns, "row_count").fillna(0)
+    """``(layer, table_name, row_count)`` for the named warehouse tables."""
+    layers = F.map_from_arrays(F.lit(list(names)), F.lit([MODELS[name].layer for name in names]))
+    return count_rows({name: tables[name] for name in names}).select(layers[F.col("table_name")].alias("layer"), "*")
 
 
 def warehouse_full_refresh(

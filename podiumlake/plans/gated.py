@@ -56,7 +56,7 @@ def build_gated(source: DataFrame, store: Store, run_id: str | None = None) -> G
     versions of its descendants remain. Warnings, which are all the source can get, never block.
     """
     run_id = run_id or new_run_id()
-    tables = Tables.from_source(source)
+    tables = Tables.from_source(source, store)
     written: list[str] = []
     results: list[Row] = []
     while ready := _buildable(written, results):

@@ -1,135 +1,142 @@
-"""Bringing the stored warehouse up to date by recomputing and writing only the rows that changes can reach.
+"""Bringing the stored warehouse up to date by recomputing only the rows that changes can reach.
 
-Each table that grows with the data is patched: the keys in its scope (:mod:`podiumlake.plans.scopes`) are
-rebuilt with the table's own model and upserted, and its other files stay as they are. The small tables are
-rebuilt whole, the silver ones from running counts (:mod:`podiumlake.warehouse.spellings`).
+Every build notes how far the merged source had come, so the refresh continues from whichever job built last. In a
+table that grows with the data, the keys in scope are rebuilt with the table's own model, and the buckets that hold
+none of them are neither read nor written. Only the search for rows that refer to a changed athlete, place or
+country passes over a whole table, once and in a few columns. The small tables are rebuilt whole, the silver ones
+from running counts (:mod:`podiumlake.warehouse.spellings`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import new_rows
-from podiumlake.changes.merge import MergedSource
-from podiumlake.operators.concurrency import together, when_ready
-from podiumlake.operators.joins import not_matching
-from podiumlake.plans.build import full_refresh, new_run_id
-from podiumlake.plans.scopes import SCOPES, Refreshed, Upstream
+from podiumlake.changes.merge import UNMERGED, MergedSource
+from podiumlake.operators.concurrency import for_each, together, when_ready
+from podiumlake.operators.joins import matching_each
+from podiumlake.plans.build import new_run_id, refresh_from_merged_source, store_tables
+from podiumlake.plans.scopes import GOLD_SCOPES, Refreshed, Upstream
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import SOURCE_KEY
 from podiumlake.sources.scratch import materialize, materialize_counted
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import Table
-from podiumlake.warehouse import bronze
+from podiumlake.warehouse.silver import ATHLETE_SOURCE_COLUMNS, PLACE_SOURCE_COLUMNS
 from podiumlake.warehouse.spellings import SMALL_TABLES, count_spellings, update_spellings
-from podiumlake.warehouse.tables import MODELS, Tables, ancestors, table_in
+from podiumlake.warehouse.standing import Corrections
+from podiumlake.warehouse.tables import MODELS, Tables, ancestors, outdated, parent_runs, table_in, tables_in
+
+_ACCEPTED, _EVENT = "bronze_accepted", "event_wikidata_id"
 
-_ACCEPTED = "bronze_accepted"
-_SPELLINGS = "spelling_counts"
+# The silver tables whose rows come from any bucket of the accepted rows, and the columns they read, key first.
+_SCATTERED = {"silver_atleta": ATHLETE_SOURCE_COLUMNS, "silver_lugar": PLACE_SOURCE_COLUMNS}
 
 
 def applied_changes(store: Store) -> Table:
-    """The ids of the changes that the warehouse shows, noted with the id of the last complete run."""
+    """The ``change_id`` of every change that a refresh has applied, with the ``run_id`` of that refresh."""
     return store.table("control", "applied_changes")
 
 
-def _maintained_tables(store: Store) -> dict[str, Table]:
-    return {name: table_in(store, name) for name in MODELS} | {_SPELLINGS: store.table("control", _SPELLINGS)}
-
-
-def _return_to(run_id: str, store: Store) -> bool:
-    """Undo what a stopped successor of a run wrote, and tell whether all tables are then as that run left them."""
-    tables = _maintained_tables(store).values()
-    for table in tables:
-        if table.note("follows") == run_id:
-            table.restore(table.note("previous_version"))
-    return all(table.note("run_id") == run_id for table in tables)
-
-
-def _start_over(source: DataFrame, changes: DataFrame, store: Store) -> None:
-    """Build the warehouse from the first load, with no change applied yet."""
-    merged, run_id = MergedSource(store), new_run_id()
-    first_load = merged.first_load.read() if merged.first_load.exists() else source
-    spellings = count_spellings(bronze.accepted(first_load))
-    together(
-        store.spark,
-        lambda: full_refresh(first_load, store, run_id),
-        lambda: store.table("control", _SPELLINGS).replace(spellings, run_id=run_id),
-        lambda: merged.seed(first_load),
-    )
-    applied_changes(store).replace(changes.select("change_id").limit(0), run_id=run_id)
-
-
 class _Refresh:
-    """One pass that takes the stored tables to versions that also show the ``pending`` winning changes."""
+    """One pass that takes consistent stored tables to versions that also show the ``pending`` winning changes."""
 
-    def __init__(self, store: Store, pending: DataFrame) -> None:
-        self._tables, self._applied = _maintained_tables(store), applied_changes(store)
-        self._pending = pending
-        self._run_id, self._last_run_id = new_run_id(), self._applied.note("run_id")
+    def __init__(self, store: Store, pending: DataFrame, source_state: dict[str, int]) -> None:
+        self._store, self._pending, self._corrections = store, pending, Corrections(store)
+        self._run_id = new_run_id()
+        self._notes = {"run_id": self._run_id, "source": source_state, "corrections": self._corrections.versions}
 
     def run(self) -> None:
-        """Refresh each table after those it depends on, and then record the changes as applied."""
-        needs = {_ACCEPTED: set(), _SPELLINGS: {_ACCEPTED}}
-        needs |= {name: {_SPELLINGS} if name in SMALL_TABLES else ancestors(name) for name in MODELS}
-        when_ready(self._pending.sparkSession, needs, self._refresh)
-        self._applied.append(self._pending.select("change_id"), run_id=self._run_id)
-
-    def _refresh(self, name: str, upstream: Upstream) -> Refreshed:
-        if name == _SPELLINGS:
-            accepted = upstream[_ACCEPTED]
-            return self._rebuild(name, update_spellings(self._tables[name].read(), accepted.removed, accepted.added))
-        model = MODELS[name]
-        if model.layer == "bronze":
-            scope = self._pending.select(*SOURCE_KEY)
-            return self._patch(name, SOURCE_KEY, scope, model.build(new_rows(self._pending)))
-        if name in SMALL_TABLES:
-            return self._rebuild(name, model.build(upstream[_SPELLINGS].added))
-
-        first = upstream[model.parents[0]]
-        others = [self._tables[parent].read() for parent in model.parents[1:]]
-        if name == "silver_medalla":
-            keys = ("wikidata_id_atleta", "wikidata_id_evento")
-            return self._patch(name, keys, first.scope, model.build(first.added, *others))
-        if name in SCOPES:
-            scope = materialize(SCOPES[name].find(upstream).distinct())
-            return self._patch(name, SCOPES[name].keys, scope, model.build(first.table.read_keys(scope), *others))
-        return self._rebuild(name, model.build(first.table.read(), *others))
-
-    def _rebuild(self, name: str, rows: DataFrame) -> Refreshed:
-        table = self._tables[name]
-        return Refreshed(table, removed=table.read(), added=table.replace(rows, **self._notes(table)))
-
-    def _patch(self, name: str, keys: Sequence[str], scope: DataFrame, rows: DataFrame) -> Refreshed:
-        table, scope = self._tables[name], scope.toDF(*keys)
-        removed = table.read_keys(scope)
-        if name == _ACCEPTED:
-            # Four steps need these rows, and finding them takes a pass over the largest table.
-            removed = materialize(removed)
-        return Refreshed(table, removed, table.upsert(rows, keys, cleared=scope, **self._notes(table)), scope)
-
-    def _notes(self, table: Table) -> dict[str, str | int]:
-        return {"run_id": self._run_id, "follows": self._last_run_id, "previous_version": table.version().number}
+        """Refresh each table after those it depends on."""
+        spark, last_run = self._store.spark, table_in(self._store, _ACCEPTED).note("run_id")
+        applied = self._pending.select("change_id", F.lit(self._run_id).alias("run_id"))
+        applied_changes(self._store).append_missing(applied, "change_id")
+        bronze = for_each(spark, tables_in("bronze"), self._refresh_bronze)
+        accepted = bronze[_ACCEPTED]
+        spellings, scattered = together(
+            spark, lambda: self._update_spellings(accepted, last_run), lambda: self._find_scattered(accepted)
+        )
+
+        def refresh(name: str, upstream: Upstream) -> Refreshed:
+            if name in SMALL_TABLES:
+                return self._rebuild(name, spellings)
+            if name in _SCATTERED:
+                key = _SCATTERED[name][0]
+                return self._rebuild_keys(name, accepted.named(key), scattered.where(F.col("matched_by") == key))
+            return self._refresh_from_parents(name, bronze | upstream)
+
+        when_ready(spark, {name: ancestors(name) - bronze.keys() for name in tables_in("silver", "gold")}, refresh)
+
+    def _refresh_bronze(self, name: str) -> Refreshed:
+        return self._replace(name, self._pending.select(*SOURCE_KEY), self._build(name, new_rows(self._pending)))
+
+    def _update_spellings(self, accepted: Refreshed, last_run: str) -> DataFrame:
+        table = self._store.table("control", "spelling_counts")
+        if table.exists() and table.note("run_id") == last_run:
+            counts = update_spellings(table.read(), accepted.removed, accepted.added)
+        else:
+            counts = count_spellings(accepted.table.read())
+        return table.replace(counts, run_id=self._run_id)
+
+    @staticmethod
+    def _find_scattered(accepted: Refreshed) -> DataFrame:
+        """The accepted rows of all athletes and birthplaces that the changes name, found in one pass."""
+        carried = {columns[0]: columns for columns in _SCATTERED.values()}
+        return materialize(matching_each(accepted.table.read(), {key: accepted.named(key) for key in carried}, carried))
+
+    def _refresh_from_parents(self, name: str, upstream: Upstream) -> Refreshed:
+        first, *others = (upstream[parent].table for parent in MODELS[name].parents)
+        others = [table.read() for table in others]
+        if MODELS[name].bucket_by is None:
+            return self._rebuild(name, first.read(), *others)
+        if name in GOLD_SCOPES:
+            scope = materialize(GOLD_SCOPES[name](upstream).distinct())
+        else:
+            scope = self._pending.select(_EVENT)
+        return self._rebuild_keys(name, scope, first.read_keys(scope), *others)
+
+    def _build(self, name: str, *parents: DataFrame) -> DataFrame:
+        return self._corrections.build(name, MODELS[name].build, *parents)
+
+    def _rebuild(self, name: str, *parents: DataFrame) -> Refreshed:
+        table, notes = table_in(self._store, name), self._notes | {"built_from": parent_runs(self._store, name)}
+        return Refreshed(table, removed=table.read(), added=table.replace(self._build(name, *parents), **notes))
+
+    def _rebuild_keys(self, name: str, scope: DataFrame, *parents: DataFrame) -> Refreshed:
+        return self._replace(name, scope.toDF(MODELS[name].bucket_by), self._build(name, *parents))
+
+    def _replace(self, name: str, scope: DataFrame, rows: DataFrame) -> Refreshed:
+        table, added = table_in(self._store, name), materialize(rows)
+        # Several steps need the rows that leave the accepted table.
+        removed = materialize(table.read_keys(scope)) if name == _ACCEPTED else table.read_keys(scope)
+        table.replace_keys(scope, added, built_from=parent_runs(self._store, name), **self._notes)
+        return Refreshed(table, removed, added, scope)
 
 
 def refresh_incrementally(source: DataFrame, changes: DataFrame, store: Store) -> Tables:
-    """Merge ``changes`` into the stored source and patch the warehouse to equal a full rebuild from it.
+    """Merge ``changes`` into the stored source and update the warehouse to equal a full rebuild from it.
 
-    ``source`` is the first load. The first run stores it and builds from it, and so does a run that finds
-    a table rewritten by another job. A stopped run is resumed by starting it again.
+    ``source`` is the first load, which is needed only if the store does not have it yet. Tables that are missing
+    or lag behind their parents, as after a stopped run, are first built from the stored parents, so no table ever
+    goes back to older data. New exports or standing corrections can reach any row and lead to a full rebuild.
     """
-    merged, applied = MergedSource(store), applied_changes(store)
-
-    def prepare_tables() -> None:
-        if not (applied.exists() and _return_to(applied.note("run_id"), store)):
-            _start_over(source, changes, store)
-
-    together(store.spark, prepare_tables, lambda: merged.merge(changes))
-    pending, count = materialize_counted(not_matching(merged.winners(), applied.read(), "change_id"))
+    merged = MergedSource(store)
+
+    def catch_up() -> None:
+        merged.seed(source)
+        if lagging := outdated(store):
+            store_tables(Tables.from_store(store, merged.first_load.read), store, lagging)
+
+    together(store.spark, catch_up, lambda: merged.merge(changes))
+    state, corrections = merged.state(), Corrections(store).versions
+    shown = [table_in(store, name).note("source") or UNMERGED for name in tables_in("bronze")]
+    same_exports = all(earlier["exports"] == state["exports"] for earlier in shown)
+    if not (same_exports and all(table_in(store, name).note("corrections") == corrections for name in MODELS)):
+        return refresh_from_merged_source(store)
+    pending, count = materialize_counted(merged.winners(after_merge=min(earlier["merge_no"] for earlier in shown)))
     if count:
-        _Refresh(store, pending).run()
+        _Refresh(store, pending, state).run()
     return Tables.from_store(store)
 
 

@@ -1,82 +1,137 @@
-"""The nightly job: check arrivals, land the files, merge them into the source and rebuild the warehouse."""
+"""The nightly job: check arrivals, land the files, merge them into the source and rebuild the warehouse.
+
+Loading reads only the requested days of the feed, and merging only the days that have gained files. The complete
+night goes on to test the warehouse, update the country history and log the run.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumlake.changes.history import update_country_history
 from podiumlake.changes.merge import MergedSource
 from podiumlake.operators.concurrency import together
-from podiumlake.plans.build import full_refresh
+from podiumlake.operators.frames import no_rows
+from podiumlake.plans.build import count_rows, refresh_from_merged_source
+from podiumlake.quality.checks import ERROR, WARN
+from podiumlake.quality.reports import store_check_results
 from podiumlake.sources.readers import read_feed, read_input, read_source
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import Table
 from podiumlake.staging.arrivals import incomplete_partitions, record_arrivals
-from podiumlake.staging.landing import land_files, landing_table, record_ledger
-from podiumlake.warehouse.tables import Tables
+from podiumlake.staging.landing import land_files, landing_table, record_daily_ledger
+from podiumlake.warehouse.tables import MODELS, SOURCE, Tables
 
 logger = logging.getLogger(__name__)
 
+_LOG_SCHEMA = "run_date date, table_name string, row_count bigint, errors bigint, warnings bigint, failures bigint"
+
+
+@dataclass(frozen=True)
+class NightlyInputs:
+    """The first load, which only the first run reads, the change feed, and the arrival notices of its files."""
+
+    source: DataFrame
+    feed: DataFrame
+    notices: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> NightlyInputs:
+        """The inputs in a data folder."""
+        return cls(read_source(spark, data_dir), read_feed(spark, data_dir), read_input(spark, data_dir, "stage_files"))
+
+
+@dataclass(frozen=True)
+class Night:
+    """How a complete night ended: a row per check, and whether no error-level check failed."""
+
+    check_report: DataFrame
+    succeeded: bool
+
 
 def finished_days(store: Store) -> Table:
-    """Per ``load_date``, how many landed ``changes`` the warehouse shows and a ``checksum`` of their ids."""
+    """Per ``load_date``, how many landed ``changes`` are merged into the source."""
     return store.table("control", "finished_days")
 
 
+def run_log(store: Store) -> Table:
+    """Per ``run_date`` and table, its rows and what its checks found after that night."""
+    return store.table("control", "run_log")
+
+
 def _within(first_day: date | None, last_day: date | None) -> Column:
     day = F.col("load_date")
     return day.between(first_day or day, last_day or day)
 
 
-def _check_and_land(feed: DataFrame, notices: DataFrame, store: Store, in_range: Column) -> DataFrame:
-    if incomplete := incomplete_partitions(record_arrivals(notices, store)).where(in_range).count():
+def _landed_since(progress: Table, store: Store) -> tuple[DataFrame, list[str], int]:
+    """The rows and days that have gained files since a table noted its ``landing_version``, and the version now."""
+    landing = landing_table(store).pinned()
+    days = landing.version().partitions_changed_since(landing.version(progress.note("landing_version") or 0))
+    return landing.read_partitions(days), days, landing.version().number
+
+
+def _check_and_land(inputs: NightlyInputs, store: Store, in_range: Column) -> None:
+    if incomplete := incomplete_partitions(record_arrivals(inputs.notices, store)).where(in_range).count():
         logger.warning("%d daily partitions are late or missing; see the table arrival_status", incomplete)
-    return land_files(feed.where(in_range), notices, store)
+    land_files(inputs.feed.where(in_range), inputs.notices, store)
 
 
-def _merge_and_build(landed: DataFrame, merged: MergedSource, store: Store) -> Tables:
-    """Merge the days that are new or have gained files since they were finished, and rebuild."""
+def _merge_and_build(store: Store) -> Tables:
     finished = finished_days(store)
-    per_day = landed.groupBy("load_date").agg(
-        F.count("*").alias("changes"), F.bit_xor(F.xxhash64("change_id")).alias("checksum")
-    )
-    # Both tables have one row per calendar day.
-    landed_days = set(per_day.collect())
-    open_days = landed_days.difference(finished.read().collect() if finished.exists() else ())
-    if open_days:
-        merged.merge(landing_table(store).read_partitions(day.load_date for day in open_days))
-    # The run is named after the changes it builds from, so a rerun keeps the tables that already show them.
-    tables = full_refresh(merged.rows(), store, run_id=f"nightly/{sum(day.checksum for day in landed_days)}")
+    landed, open_days, landing_version = _landed_since(finished, store)
     if open_days:
-        finished.replace(per_day)
-    return tables
+        MergedSource(store).merge(landed)
+        per_day = landed.groupBy("load_date").agg(F.count("*").alias("changes"))
+        finished.upsert(per_day, "load_date", landing_version=landing_version)
+    return refresh_from_merged_source(store)
 
 
 def run_nightly(
-    source: DataFrame,
-    feed: DataFrame,
-    notices: DataFrame,
-    store: Store,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    inputs: NightlyInputs, store: Store, first_day: date | None = None, last_day: date | None = None
 ) -> Tables:
     """Load a range of days, all by default, into the store's target and return the rebuilt warehouse.
 
-    ``source`` is the first load and is read only by the first run. Late or missing files are reported
-    but stop nothing: running their day again picks them up. Days may be run in any order or twice, and
-    a stopped run is resumed by starting it again.
+    Late or missing files are reported but stop nothing: running their day again picks them up. Days may be
+    run in any order or twice, and a stopped run is resumed by starting it again.
     """
-    spark, merged, in_range = store.spark, MergedSource(store), _within(first_day, last_day)
-    landed, _ = together(spark, lambda: _check_and_land(feed, notices, store, in_range), lambda: merged.seed(source))
-    tables, _ = together(
-        spark, lambda: _merge_and_build(landed, merged, store), lambda: record_ledger(feed, notices, landed, store)
-    )
+    spark, in_range = store.spark, _within(first_day, last_day)
+    together(spark, lambda: _check_and_land(inputs, store, in_range), lambda: MergedSource(store).seed(inputs.source))
+    feed, notices = inputs.feed.where(in_range), inputs.notices.where(in_range)
+    tables, _ = together(spark, lambda: _merge_and_build(store), lambda: record_daily_ledger(feed, notices, store))
     return tables
 
 
+def run_complete_night(inputs: NightlyInputs, store: Store, first_day: date | None, last_day: date) -> Night:
+    """:func:`run_nightly`, then all checks, the country history and the :func:`run_log`, whatever the checks find.
+
+    The run is filed under ``last_day``, and its check results stay in ``quality/check_history``. The log is
+    written last, so a stopped run is completed by starting it again; a repeated one replaces its own entries.
+    """
+    tables, log = run_nightly(inputs, store, first_day, last_day), run_log(store)
+    landed, _, landing_version = _landed_since(log, store)
+    report, history = together(
+        store.spark, lambda: store_check_results(tables, store), lambda: update_country_history(landed, store)
+    )
+    run_date = F.lit(last_day).alias("run_date")
+    store.table("quality", "check_history").replace_partitions(report.select(run_date, "*"), "run_date", [last_day])
+
+    found = report.groupBy("table_name").agg(
+        F.count_if(F.col("status") == ERROR).alias("errors"),
+        F.count_if(F.col("status") == WARN).alias("warnings"),
+        F.sum("failures").alias("failures"),
+    )
+    counted = count_rows({name: tables[name] for name in [SOURCE, *MODELS]} | {"country_snapshot_history": history})
+    entries = counted.join(found, "table_name", "left").fillna(0).select(run_date, "*")
+    log.replace_partitions(entries, "run_date", [last_day], landing_version=landing_version)
+    return Night(report, succeeded=report.where(F.col("status") == ERROR).isEmpty())
+
+
 def daily_load_and_build(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +143,23 @@ def daily_load_and_build(
 
     Only files with an arrival notice are loaded; the others wait for theirs. See :func:`run_nightly`.
     """
-    source, feed = read_source(spark, data_dir), read_feed(spark, data_dir)
-    notices = read_input(spark, data_dir, "stage_files")
-    return run_nightly(source, feed, notices, store_or_scratch(spark, store), first_day, last_day)["dim_pais"]
+    inputs = NightlyInputs.read(spark, data_dir)
+    return run_nightly(inputs, store_or_scratch(spark, store), first_day, last_day)["dim_pais"]
+
+
+def daily_build_test_snapshot(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Run the complete night for the feed's last day, and return the log of all nights.
+
+    If the day before has no log yet, one more night first catches up with everything until then. Each night logs
+    the sixteen tables, the merged source and the country history, with their ``row_count``, their checks that ended
+    as ``errors`` and as ``warnings``, and the sum of their ``failures``. See :func:`run_complete_night`.
+    """
+    inputs, store = NightlyInputs.read(spark, data_dir), store_or_scratch(spark, store)
+    log, last_day = run_log(store), inputs.feed.agg(F.max("load_date")).first()[0]
+    if last_day is not None:
+        eve = last_day - timedelta(days=1)
+        if not log.exists() or log.read_partitions([eve]).isEmpty():
+            run_complete_night(inputs, store, None, eve)
+        if not run_complete_night(inputs, store, last_day, last_day).succeeded:
+            logger.warning("error-level checks failed on %s; see the table check_history", last_day)
+    return log.read() if log.exists() else no_rows(spark, _LOG_SCHEMA)

@@ -1,4 +1,4 @@
-"""Which rows of each large table a batch of changes can reach.
+"""Which rows of each large gold table a batch of changes can reach.
 
 The rows of one key in a table depend only on the parent rows that name that key. Comparing the rows that
 a refresh took out of a table with those it put in therefore gives the *scope* of the tables downstream:
@@ -8,19 +8,19 @@ that moved to another region or of a country that gained a second spelling.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from podiumlake.operators.diff import differing_keys
-from podiumlake.operators.frames import union_all
+from podiumlake.operators.joins import matching_each
 from podiumlake.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Refreshed:
-    """A table after its refresh: the rows taken out, the rows put in, and for a patched one their keys."""
+    """A table after its refresh: the rows taken out, the rows put in, and their keys unless it was rebuilt whole."""
 
     table: Table
     removed: DataFrame
@@ -32,6 +32,10 @@ class Refreshed:
         columns = self.added.columns if compared is None else [key, *compared]
         return differing_keys(self.removed.select(*columns), self.added.select(*columns), key).select(key)
 
+    def named(self, column: str) -> DataFrame:
+        """The values that the rows taken out or put in have in a column."""
+        return self.removed.select(column).union(self.added.select(column))
+
     def referring(self, column: str, keys: DataFrame) -> DataFrame:
         """The rows of the whole table whose ``column`` holds one of the ``keys``."""
         return self.table.read_keys(keys.toDF(column))
@@ -40,22 +44,6 @@ class Refreshed:
 Upstream = Mapping[str, Refreshed]
 
 
-@dataclass(frozen=True)
-class Scope:
-    """A table is patched by its ``keys``. ``find`` lists them, named as in the table's first parent."""
-
-    keys: tuple[str, ...]
-    find: Callable[[Upstream], DataFrame]
-
-
-def _named_by_changes(source_column: str) -> Callable[[Upstream], DataFrame]:
-    def find(upstream: Upstream) -> DataFrame:
-        accepted = upstream["bronze_accepted"]
-        return accepted.removed.select(source_column).union(accepted.added.select(source_column))
-
-    return find
-
-
 def _affected_athletes(upstream: Upstream) -> DataFrame:
     athletes = upstream["silver_atleta"]
     relocated = athletes.referring("wikidata_id_lugar", upstream["silver_lugar"].changed("wikidata_id_lugar"))
@@ -70,7 +58,7 @@ def _affected_events(upstream: Upstream) -> DataFrame:
     return events.scope.union(events.referring(discipline, changed_disciplines).select("wikidata_id_evento"))
 
 
-def _affected_medals(upstream: Upstream) -> DataFrame:
+def _events_of_affected_medals(upstream: Upstream) -> DataFrame:
     # Of each dimension only the columns that reach the fact are compared.
     regions = upstream["dim_nuts"].changed("id_nuts3", ("id_nuts2", "id_nuts1", "id_nuts0"))
     events = upstream["dim_evento"].changed("id_evento", ("nombre_evento", "nombre_disciplina", "nombre_deporte"))
@@ -78,20 +66,15 @@ def _affected_medals(upstream: Upstream) -> DataFrame:
     athletes = upstream["dim_atleta"].changed("id_atleta", ("nombre", "fecha_nacimiento", "id_nuts3_nacimiento"))
     born_in_regions = upstream["dim_atleta"].referring("id_nuts3_nacimiento", regions).select("id_atleta")
 
-    medals = upstream["silver_medalla"]
-    indirectly = [
-        medals.referring("wikidata_id_atleta", athletes.union(born_in_regions)),
-        medals.referring("wikidata_id_evento", events),
-        medals.referring("wikidata_id_pais", countries),
-    ]
-    return medals.scope.union(union_all(indirectly).select(*medals.scope.columns))
-
-
-SCOPES = {
-    "silver_evento": Scope(("wikidata_id_evento",), _named_by_changes("event_wikidata_id")),
-    "silver_lugar": Scope(("wikidata_id_lugar",), _named_by_changes("place_of_birth_wikidata_id")),
-    "silver_atleta": Scope(("wikidata_id_atleta",), _named_by_changes("medalist_wikidata_id")),
-    "dim_atleta": Scope(("id_atleta",), _affected_athletes),
-    "dim_evento": Scope(("id_evento",), _affected_events),
-    "fact_medalla": Scope(("id_atleta", "id_evento"), _affected_medals),
+    medals, event = upstream["silver_medalla"], "wikidata_id_evento"
+    wanted = {"wikidata_id_atleta": athletes.union(born_in_regions), "wikidata_id_pais": countries}
+    indirectly = matching_each(medals.table.read(), wanted, dict.fromkeys(wanted, [event]))
+    return medals.scope.union(events).union(indirectly.select(event))
+
+
+# For each large gold table, the keys to rebuild, named as in its first parent.
+GOLD_SCOPES = {
+    "dim_atleta": _affected_athletes,
+    "dim_evento": _affected_events,
+    "fact_medalla": _events_of_affected_medals,
 }

@@ -25,7 +25,7 @@ _DESCRIPTION = ("table_name", "column_name", "severity")
 def store_check_results(tables: Tables, store: Store, checks: Sequence[Check] = suite.CHECKS) -> DataFrame:
     """Run the checks, store every offender and the report in the quality layer, and return the report.
 
-    Pass the report to :func:`podiumlake.quality.checks.raise_on_errors` to stop on errors.
+    Pass the report to :func:`podiumlake.quality.evaluation.raise_on_errors` to stop on errors.
     """
     found = evaluation.labelled(evaluation.findings(tables, checks), checks)
     found = store.table("quality", "check_findings").replace(found.drop("parent_table"))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumlake.operators.concurrency import for_each
 from podiumlake.operators.dimensions import calendar_spanning
 from podiumlake.plans.build import ensure_stored
 from podiumlake.quality.reports import repeated_keys
 from podiumlake.reports.measures import fact_with_fields
+from podiumlake.sources.releases import read_release, write_release
 from podiumlake.sources.store import Store, store_or_scratch
-from podiumlake.sources.table import MissingTableError
 from podiumlake.warehouse.tables import Tables, tables_in
 
 DIMENSIONS = ("dim_pais", "dim_atleta", "dim_evento", "dim_nuts")
 
 _LAYER = "reporting"
-_KEY_REPORT = "repeated_dimension_keys"
 
 
 def athlete_calendar(tables: Tables) -> DataFrame:
@@ -28,34 +26,21 @@ def refresh_model(gold: Tables, store: Store) -> Tables:
     """Replace the reporting model as a whole and return it.
 
     The model's relations need unique dimension keys; those that are not are listed in its table
-    ``repeated_dimension_keys``. That table is written last and notes the versions of all others, so
-    :func:`read_model` never mixes two refreshes.
+    ``repeated_dimension_keys``. :func:`read_model` never mixes two refreshes.
     """
     frames = {
         **{name: gold[name] for name in DIMENSIONS},
         "fact_medalla": fact_with_fields(gold, ["edad", "grupo_edad"]),
         "athlete_calendar": athlete_calendar(gold),
         "fact_calendar": calendar_spanning(gold["fact_medalla"], "fecha_nacimiento"),
+        "repeated_dimension_keys": repeated_keys(gold, DIMENSIONS),
     }
-
-    def write(name: str) -> int:
-        table = store.table(_LAYER, name)
-        table.replace(frames[name])
-        return table.version().number
-
-    versions = for_each(store.spark, frames, write)
-    store.table(_LAYER, _KEY_REPORT).replace(repeated_keys(gold, DIMENSIONS), versions=versions)
-    return read_model(store)
+    return Tables(write_release(store, _LAYER, frames))
 
 
 def read_model(store: Store) -> Tables:
     """The tables of the last complete refresh."""
-    report = store.table(_LAYER, _KEY_REPORT)
-    refresh = report.version()
-    if not refresh.number:
-        raise MissingTableError(f"no reporting model is stored for target {store.target}")
-    frames = {name: store.table(_LAYER, name).read(number) for name, number in refresh.notes["versions"].items()}
-    return Tables({**frames, _KEY_REPORT: report.read(refresh.number)})
+    return Tables(read_release(store, _LAYER))
 
 
 def bi_model_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -5,14 +5,10 @@ PySpark has no public file API, so this is the one module that calls into the JV
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def file_count(rows: DataFrame) -> int:
-    """How many files a DataFrame reads. Unlike ``inputFiles()`` this does not fetch their names one by one."""
-    return len(rows._jdf.inputFiles())
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -39,10 +35,6 @@ class Folder:
         matches = self._files.globStatus(self._path_class(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def size_in_bytes(self) -> int:
-        """The size of all files in and below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._path_class(self._path, name))
@@ -52,7 +44,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears complete or not at all. An existing file is never replaced."""
+        """Create a small file that appears complete or not at all. An existing file is never replaced.
+
+        Of two runs that try at the same moment, one raises ``FileExistsError``. That holds on a local disk and
+        wherever a rename is atomic and refuses to replace, as on HDFS; an object store may promise less.
+        """
         draft = self._path_class(self._path, f"_draft-{uuid4().hex}")
         final = self._path_class(self._path, name)
         stream = self._files.create(draft, False)
@@ -60,5 +56,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another run")
+        if self._files.getScheme() == "file":
+            # A local rename silently replaces its target, but a hard link does not.
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, final)))
+            self._files.delete(draft, False)
+        elif self._files.exists(final) or not self._files.rename(draft, final):
+            refusal = FileExistsError if self._files.exists(final) else OSError
+            raise refusal(f"{final.toString()} could not be created")

@@ -67,6 +67,7 @@ INPUT_SCHEMAS = {
         "arrived_at timestamp_ntz, declared_rows bigint, size_bytes bigint"
     ),
     "stage_lines": "file_name string, line_no bigint, line_text string",
+    "stage_reexports": "file_name string, line_no bigint, line_text string",
     "event_fixes": (
         "fix_id bigint, event_wikidata_id string, discipline_wikidata_id string, fixed_at timestamp_ntz"
     ),

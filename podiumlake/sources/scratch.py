@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 from podiumlake.functions.columns import named
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="podiumlake-")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder named by ``spark.checkpoint.dir``.
 
@@ -21,10 +27,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="podiumlake-")
-        context.setCheckpointDir(shared)
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/podiumlake-{context.applicationId}/{label}-{uuid4().hex}"
 
 

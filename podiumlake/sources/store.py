@@ -11,15 +11,22 @@ from podiumlake.sources.scratch import scratch_folder
 from podiumlake.sources.table import Table
 
 TARGETS = ("dev", "pro")
+DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables of one target, kept as ``<root>/<layer>_<target>/<table>``."""
+    """The tables of one target, kept as ``<root>/<layer>_<target>/<table>``.
+
+    Tables that are updated by key are written in ``buckets``, and an update reads and rewrites only those that it
+    touches; choose so many that one holds a few hundred megabytes. A store that is only ever rebuilt whole can
+    take 1, which spares each large table a shuffle.
+    """
 
     spark: SparkSession
     root: str
     target: str = "dev"
+    buckets: int = DEFAULT_BUCKETS
 
     def __post_init__(self) -> None:
         if self.target not in TARGETS:
@@ -33,9 +40,9 @@ class Store:
         """The folder of a table, or of anything else a job keeps in a layer."""
         return f"{self.root}/{self.namespace(layer)}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
+    def table(self, layer: str, name: str, bucket_by: str | None = None) -> Table:
         """A handle on a table, stored or not."""
-        return Table(self.spark, self.path(layer, name))
+        return Table(self.spark, self.path(layer, name), bucket_by, self.buckets)
 
     def stored_tables(self) -> list[Table]:
         """Every table that any job has stored for this target."""

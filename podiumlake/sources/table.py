@@ -2,8 +2,11 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped run would leave nothing
 to read. Here every write goes to a new folder and becomes visible through one small version file that
-lists the folders to read. Nothing is ever deleted; :meth:`Table.superseded_folders` tells a retention
-policy what it may remove. A table takes one writer at a time.
+lists the folders to read. Of two runs that write the same version, the second is refused. Nothing is ever
+deleted; :meth:`Table.superseded_folders` tells a retention policy what it may remove.
+
+A table may be partitioned by a column, or into buckets by the hash of one. Both are plain Parquet partitions,
+and a change rewrites only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -11,20 +14,20 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable
+from copy import copy
 from dataclasses import asdict, dataclass, field
-from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from podiumlake.operators.joins import Keys, key_names, matching
-from podiumlake.operators.patches import as_patch, overlay, patch_rows, patch_schema
+from podiumlake.operators.joins import Keys, matching, not_matching
 from podiumlake.sources.folders import Folder
+from podiumlake.sources.scratch import materialize
 
-# Patches are folded into the table once they take up more than this share of its size.
-MAX_PATCH_SHARE = 0.25
+_BUCKET = "bucket"
 
 
 class MissingTableError(LookupError):
@@ -33,39 +36,60 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table. ``notes`` say who wrote it, which lets stopped jobs resume."""
+    """One complete state of a table. ``notes`` say who wrote it, which lets stopped jobs resume.
+
+    With ``buckets``, a row's partition is not the value of ``partition_by`` but its hash modulo that number.
+    """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
-    patches: list[str] = field(default_factory=list)
-    patch_keys: list[str] = field(default_factory=list)
+    buckets: int | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
     def altered(self, **changes: Any) -> Version:
         """A copy with other values in some fields."""
         return Version(**vars(self) | changes)
 
-    def split(self, days: Iterable[date | str]) -> tuple[Version, Version]:
-        """This version narrowed to the partitions of some days, and narrowed to all others."""
-        chosen = {str(day) for day in days}
-        inside = [name for name in self.folders if _day_of(name) in chosen]
-        outside = [name for name in self.folders if _day_of(name) not in chosen]
+    def split(self, partitions: Iterable[Any]) -> tuple[Version, Version]:
+        """This version narrowed to some partitions, and narrowed to all others."""
+        chosen = set(map(str, partitions))
+        inside = [name for name in self.folders if _partition_of(name) in chosen]
+        outside = [name for name in self.folders if _partition_of(name) not in chosen]
         return self.altered(folders=inside), self.altered(folders=outside)
 
+    def partitions_changed_since(self, earlier: Version) -> list[str]:
+        """The partitions whose files are not those of an earlier version."""
+        return sorted(set(map(_partition_of, set(self.folders) ^ set(earlier.folders))))
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(self.partition_by), F.lit(self.buckets))
+
 
 class Table:
     """A stored table. The writing methods take ``notes``, which are stored in the same step as the rows."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None, buckets: int = 1) -> None:
         self.spark = spark
         self.path = path
+        self._layout = {"partition_by": bucket_by, "buckets": buckets} if bucket_by and buckets > 1 else {}
         self._versions = Folder(spark, f"{path}/_versions")
+        self._pinned: int | None = None
+
+    def pinned(self) -> Table:
+        """A handle that sees no later write of others, for changes that depend on what is stored.
+
+        Its own write raises ``FileExistsError`` if there has been one.
+        """
+        handle = copy(self)
+        handle._pinned = self._latest_number()
+        return handle
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. A table never written is at version 0."""
-        number = number or self._latest_number()
+        number = self._latest_number() if number is None else number
         return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
@@ -81,88 +105,89 @@ class Table:
         return self._scan(self._stored_version(number))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows that match one of the distinct ``keys``, picked out before the patches are laid over them."""
-
-        def pick(rows: DataFrame) -> DataFrame:
-            return matching(rows, keys, keys.columns, nulls_match=True)
-
-        version = self._stored_version()
-        base = pick(self._base(version))
-        if not version.patches:
-            return base
-        if set(keys.columns) <= set(version.patch_keys):
-            return _overlay(base, pick(self._patches(version)), version)
-        # A patch hides old rows whatever it holds in its other columns, so none of it may be left out.
-        return pick(_overlay(base, self._patches(version), version))
+        """The rows that match one of the ``keys``. If those tell the buckets, no other bucket is read."""
+        reached, _ = _split_by_keys(self._stored_version(), keys)
+        return matching(self._scan(reached), keys, keys.columns, nulls_match=True)
 
-    def read_partitions(self, days: Iterable[date]) -> DataFrame:
+    def read_partitions(self, partitions: Iterable[Any]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
-        wanted, _ = self._stored_version().split(days)
+        wanted, _ = self._stored_version().split(partitions)
         return self._scan(wanted)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole content, optionally partitioned by a date column, and return the table."""
-        number = self._latest_number() + 1
-        folders = self._write(rows, number, partition_by)
-        return self._scan(self._commit(Version(number, rows.schema.jsonValue(), folders, partition_by, notes=notes)))
+        empty = Version(self._latest_number(), rows.schema.jsonValue(), partition_by=partition_by)
+        return self._scan(self._extend(empty.altered(**self._layout), rows, notes))
 
     def append(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Add ``rows`` to what is stored. The first write decides the partitioning."""
-        current = self.version()
-        if not current.number:
-            self.replace(rows, partition_by, **notes)
-        elif current.patches:
-            # An earlier patch would hide added rows that have its keys.
-            self.replace(self._scan(current).unionByName(rows), **notes)
+        table = self.pinned()
+        if table.exists():
+            table._extend(table.version(), rows, notes)
         else:
-            self._extend(current, rows, notes)
+            table.replace(rows, partition_by, **notes)
 
-    def replace_partition(self, rows: DataFrame, day: date, **notes: Any) -> None:
-        """Replace one partition with those of ``rows`` that belong in it, and keep the files of all others."""
-        _, others = self._stored_version().split([day])
-        self._extend(others, rows.where(rows[others.partition_by] == day), notes)
+    def append_missing(self, rows: DataFrame, keys: Keys, partition_by: str | None = None) -> None:
+        """Add the rows whose keys are not stored yet, exactly once even if another run does the same.
 
-    def upsert(self, rows: DataFrame, keys: Keys, cleared: DataFrame | None = None, **notes: Any) -> DataFrame:
-        """Let ``rows`` replace everything stored under their keys and under the keys in ``cleared``.
-
-        Only the change is written, as a patch; see :mod:`podiumlake.operators.patches`. Returns ``rows``
-        as read back from that patch.
+        In a partitioned table, keys are looked for only in the partitions that ``rows`` fall into.
         """
-        current, keys = self.version(), key_names(keys)
-        if not current.number:
-            return self.replace(rows, **notes)
-        if current.partition_by:
-            raise ValueError(f"{self.path} is partitioned; replace a partition instead")
-        if current.patches and (current.patch_keys != keys or self._patch_share(current) > MAX_PATCH_SHARE):
-            current = self.compact()
-        number = current.number + 1
-        added = self._write(as_patch(rows, None if cleared is None else cleared.select(*keys), number), number)
-        self._commit(current.altered(number=number, patches=current.patches + added, patch_keys=keys, notes=notes))
-        return patch_rows(self._patches(current.altered(patches=added)))
+        partitions = _distinct_values(rows, F.col(partition_by)) if partition_by and self.exists() else None
+        while True:
+            table, missing = self.pinned(), rows
+            if table.exists():
+                stored = table.read() if partitions is None else table.read_partitions(partitions)
+                missing = not_matching(rows, stored, keys)
+            try:
+                return table.append(missing, partition_by)
+            except FileExistsError:
+                continue
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str, partitions: Iterable[Any], **notes: Any) -> None:
+        """Replace some partitions with those of ``rows`` that belong in them, and keep the files of all others."""
+        table, chosen = self.pinned(), list(map(str, partitions))
+        rows = rows.where(F.col(partition_by).isin(chosen))
+        if table.exists():
+            table._extend(table.version().split(chosen)[1], rows, notes)
+        else:
+            table.replace(rows, partition_by, **notes)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Replace all that is stored under the ``keys`` with ``rows``, which have no other keys."""
+        reached, others = _split_by_keys(self._stored_version(), keys)
+        kept = not_matching(self._scan(reached), keys, keys.columns, nulls_match=True)
+        self._extend(others, kept.unionByName(rows), notes)
+
+    def upsert(self, rows: DataFrame, *keys: str, **notes: Any) -> None:
+        """Let ``rows`` replace what is stored under their keys, or start the table with them."""
+        table = self.pinned()
+        if table.exists():
+            rows = materialize(rows)
+            table.replace_keys(rows.select(*keys), rows, **notes)
+        else:
+            table.replace(rows, **notes)
 
     def compact(self) -> Version:
         """Rewrite a table, or each partition, that consists of several writes as one. Rows and notes stay."""
         current = self._stored_version()
         if current.partition_by:
-            writes = Counter(map(_day_of, current.folders))
-            scattered, others = current.split(day for day, count in writes.items() if count > 1)
-            if scattered.folders:
-                self._extend(others, self._scan(scattered), current.notes)
-        elif len(current.folders + current.patches) > 1:
-            self.replace(self._scan(current), **current.notes)
-        return self.version()
-
-    def restore(self, number: int) -> None:
-        """Make an earlier version the current one again, without copying any data."""
-        self._commit(self.version(number).altered(number=self._latest_number() + 1))
+            writes = Counter(map(_partition_of, current.folders))
+            scattered, others = current.split(partition for partition, count in writes.items() if count > 1)
+        else:
+            scattered, others = current, current.altered(folders=[])
+        return self._extend(others, self._scan(scattered), current.notes) if len(scattered.folders) > 1 else current
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, including those of unfinished writes."""
-        current = self.version()
-        used = {name.partition("/")[0] for name in current.folders + current.patches}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        used = set(self.version().folders)
+        partitioned = {name.partition("/")[0] for name in used} - used
+        names = [name for name in Folder(self.spark, self.path).names() if name not in partitioned]
+        names += [folder for name in partitioned for folder in self._partition_folders(name)]
+        return sorted(f"{self.path}/{name}" for name in names if name not in used)
 
     def _latest_number(self) -> int:
+        if self._pinned is not None:
+            return self._pinned
         name = self._versions.last_name("*.json")
         return int(name.removesuffix(".json")) if name else 0
 
@@ -172,56 +197,51 @@ class Table:
             raise MissingTableError(f"no table is stored at {self.path}")
         return version
 
-    def _patch_share(self, version: Version) -> float:
-        def size(folders: list[str]) -> int:
-            return sum(Folder(self.spark, f"{self.path}/{name}").size_in_bytes() for name in folders)
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/{write}").names()]
 
-        return size(version.patches) / max(size(version.folders), 1)
-
-    def _write(self, rows: DataFrame, number: int, partition_by: str | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Version) -> list[str]:
         """Write the rows where no reader looks yet, and return the folders that hold them."""
-        folder = f"write=v{number}-{uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
+        folder, column = f"write=v{layout.number}-{uuid4().hex[:12]}", layout.partition_by
+        if column is None:
+            rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
+        if layout.buckets:
+            rows, column = rows.withColumn(_BUCKET, layout.bucket()), _BUCKET
         # Rebalancing gives each partition few files and still spreads a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()]
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        return self._partition_folders(folder)
 
-    def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> None:
-        number = kept.number + 1
-        added = self._write(rows, number, kept.partition_by)
-        self._commit(kept.altered(number=number, folders=kept.folders + added, notes=notes))
+    def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> Version:
+        following = kept.altered(number=kept.number + 1, notes=notes)
+        return self._commit(following.altered(folders=kept.folders + self._write(rows, following)))
 
     def _commit(self, version: Version) -> Version:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 
-    def _load(self, folders: list[str], schema: StructType, **options: str) -> DataFrame:
-        return self.spark.read.schema(schema).options(**options).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _base(self, version: Version) -> DataFrame:
+    def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if version.partition_by:
-            return self._load(version.folders, schema, basePath=self.path).selectExpr(*schema.names)
-        return self._load(version.folders, schema)
+        reader, paths = self.spark.read.schema(schema), [f"{self.path}/{name}" for name in version.folders]
+        if version.partition_by and not version.buckets:
+            return reader.option("basePath", self.path).parquet(*paths).selectExpr(*schema.names)
+        return reader.parquet(*paths)
 
-    def _patches(self, version: Version) -> DataFrame:
-        return self._load(version.patches, patch_schema(StructType.fromJson(version.schema)))
 
-    def _scan(self, version: Version) -> DataFrame:
-        base = self._base(version)
-        return _overlay(base, self._patches(version), version) if version.patches else base
+def _distinct_values(rows: DataFrame, partition: Column) -> list[Any]:
+    return rows.agg(F.collect_set(partition)).first()[0]
 
 
-def _overlay(base: DataFrame, patches: DataFrame, version: Version) -> DataFrame:
-    return overlay(base, patches, version.patch_keys, several=len(version.patches) > 1)
+def _split_by_keys(version: Version, keys: DataFrame) -> tuple[Version, Version]:
+    """A version narrowed to the files that can hold the keys, and narrowed to the others."""
+    if version.buckets and version.partition_by in keys.columns:
+        return version.split(_distinct_values(keys, version.bucket()))
+    return version, version.altered(folders=[])
 
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _day_of(partition_folder: str) -> str:
-    return partition_folder.rpartition("=")[2]
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from podiumlake.functions.csv import BYTE_ORDER_MARK, field_value, raw_fields, without_carriage_return
 from podiumlake.operators.concurrency import together
-from podiumlake.operators.joins import lookup, not_matching
-from podiumlake.sources.readers import read_input, spread
+from podiumlake.operators.joins import lookup
+from podiumlake.sources.readers import read_input
 from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store, store_or_scratch
@@ -64,32 +64,30 @@ def malformed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return judged.where("reason is not null").select("file_name", "line_no", "line_text", "reason")
 
 
-def _new_to(table: Table, lines: DataFrame) -> DataFrame:
-    """The lines of the files that the table has nothing from; a file is always added in one step."""
-    return not_matching(lines, table.read().select("file_name").distinct(), "file_name") if table.exists() else lines
-
-
-def quarantine_exports(lines: DataFrame, headers: DataFrame, store: Store) -> DataFrame:
+def quarantine_exports(lines: DataFrame, headers: DataFrame, store: Store, kind: str = "export") -> DataFrame:
     """Add the malformed lines of new files to the quarantine table and return that table."""
-    table = store.table("landing", "export_quarantine")
-    table.append(malformed_lines(_new_to(table, lines), headers))
+    table = store.table("landing", f"{kind}_quarantine")
+    table.append_missing(malformed_lines(lines, headers), "file_name")
     return table.read()
 
 
-def export_table(store: Store) -> Table:
-    """The rows loaded from exports: a medal source whose rows also tell their file and line."""
-    return store.table("landing", "export_rows")
+def export_table(store: Store, kind: str = "export") -> Table:
+    """The rows loaded from one kind of exports: a medal source whose rows also tell their file and line."""
+    return store.table("landing", f"{kind}_rows")
 
 
-def load_exports(lines: DataFrame, store: Store) -> DataFrame:
-    """Add the good lines of new files to the export table, quarantine the rest, and return the table."""
+def load_exports(lines: DataFrame, store: Store, kind: str = "export") -> DataFrame:
+    """Add the good lines of new files to the export table, quarantine the rest, and return the table.
+
+    A file is always added in one step, so a table that has any of its lines has them all.
+    """
     # Once stored, the headers have a known size, so the lines need no shuffle while the files are few.
     headers = materialize(read_headers(lines))
-    table = export_table(store)
+    table = export_table(store, kind)
     together(
         store.spark,
-        lambda: table.append(loadable_rows(_new_to(table, spread(lines)), headers)),
-        lambda: quarantine_exports(lines, headers, store),
+        lambda: table.append_missing(loadable_rows(lines, headers), "file_name"),
+        lambda: quarantine_exports(lines, headers, store, kind),
     )
     return table.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import each_change_once
 from podiumlake.operators.frames import union_all
-from podiumlake.operators.joins import matching, not_matching
+from podiumlake.operators.joins import matching
 from podiumlake.sources.readers import read_feed, read_input
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import Table
@@ -21,38 +21,34 @@ def landing_table(store: Store) -> Table:
 
 
 def _announced(feed: DataFrame, notices: DataFrame) -> DataFrame:
-    return matching(feed, notices.select("file_id").distinct(), "file_id")
+    return matching(feed, notices, "file_id")
 
 
 def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
     """Add the announced files that are not loaded yet, and return the whole landing table.
 
-    What is loaded is read from the landing table itself rather than from the ledger, so a stop between
-    writing the two cannot load a file twice.
+    What is loaded is read from the feed's days in the landing table itself rather than from the ledger, so a
+    stop between writing the two cannot load a file twice.
     """
     table = landing_table(store)
-    announced = _announced(feed, notices)
-    if table.exists():
-        file = ["file_id", "load_date"]
-        announced = not_matching(announced, table.read().select(*file).distinct(), file)
-    table.append(each_change_once(announced), partition_by="load_date")
+    table.append_missing(each_change_once(_announced(feed, notices)), ["file_id", "load_date"], "load_date")
     return table.read()
 
 
 def reload_day(feed: DataFrame, notices: DataFrame, store: Store, day: date) -> DataFrame:
     """Land one day afresh, after its files were sent again; the files of all other days stay as they are."""
     announced = _announced(feed.where(F.col("load_date") == day), notices)
-    landing_table(store).replace_partition(each_change_once(announced), day)
+    landing_table(store).replace_partitions(each_change_once(announced), "load_date", [day])
     return landing_table(store).read()
 
 
-def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per file: its notices, and its declared, delivered and loaded rows, with the resulting status."""
+def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame, *by: str) -> DataFrame:
+    """Per file and any columns ``by``: its notices, its declared, delivered and loaded rows, and its status."""
     sightings = union_all(
         [
-            notices.selectExpr("file_id", "true as notices", "declared_rows"),
-            feed.selectExpr("file_id", "true as delivered_rows"),
-            landed.selectExpr("file_id", "true as loaded_rows"),
+            notices.selectExpr(*by, "file_id", "true as notices", "declared_rows"),
+            feed.selectExpr(*by, "file_id", "true as delivered_rows"),
+            landed.selectExpr(*by, "file_id", "true as loaded_rows"),
         ],
         fill_missing=True,
     )
@@ -63,7 +59,7 @@ def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame) -> DataF
         .otherwise("mismatch")
     )
     return (
-        sightings.groupBy("file_id")
+        sightings.groupBy(*by, "file_id")
         .agg(
             F.count("notices").alias("notices"),
             F.max("declared_rows").alias("declared_rows"),
@@ -74,9 +70,11 @@ def load_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame) -> DataF
     )
 
 
-def record_ledger(feed: DataFrame, notices: DataFrame, landed: DataFrame, store: Store) -> DataFrame:
-    """Store the :func:`load_ledger` and return it."""
-    return store.table("control", "load_ledger").replace(load_ledger(feed, notices, landed))
+def record_daily_ledger(feed: DataFrame, notices: DataFrame, store: Store) -> None:
+    """Store the :func:`load_ledger` of the days of these changes and notices; other days keep theirs."""
+    days = feed.select("load_date").union(notices.select("load_date")).agg(F.collect_set("load_date")).first()[0]
+    ledger = load_ledger(feed, notices, landing_table(store).read_partitions(days), "load_date")
+    store.table("control", "daily_load_ledger").replace_partitions(ledger, "load_date", days)
 
 
 def stage_copy_once(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -87,4 +85,4 @@ def stage_copy_once(spark: SparkSession, data_dir: str, store: Store | None = No
     """
     store = store_or_scratch(spark, store)
     feed, notices = read_feed(spark, data_dir), read_input(spark, data_dir, "stage_files")
-    return record_ledger(feed, notices, land_files(feed, notices, store), store)
+    return store.table("control", "load_ledger").replace(load_ledger(feed, notices, land_files(feed, notices, store)))

@@ -27,9 +27,11 @@ def _with_parents(name: str, found: dict[str, str]) -> dict[str, str]:
         if parent in _files() and parent not in found:
             _with_parents(parent, found)
     # `{result over source}` stands for a result computed from another table in place of the medal source.
-    for result, source in re.findall(r"\{(\w+) over (\w+)\}", text):
-        _with_parents(source, found)
-        text = text.replace(f"{{{result} over {source}}}", re.sub(r"\bmedal_source\b", source, statement(result)))
+    # `{result over source as input}` replaces another input instead.
+    for phrase, result, source, replaced in re.findall(r"(\{(\w+) over (\w+)(?: as (\w+))?\})", text):
+        if source in _files():
+            _with_parents(source, found)
+        text = text.replace(phrase, re.sub(rf"\b{replaced or 'medal_source'}\b", source, statement(result)))
     found.setdefault(name, text)
     return found
 

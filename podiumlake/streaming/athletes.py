@@ -18,14 +18,15 @@ _KEY = "wikidata_id_atleta"
 class AthleteUpsert(FeedConsumer):
     """Lets each change compete with its athlete's stored row under the silver layer's rule.
 
-    The best of several rows is the same in any order and with any repeats, so replays need no guard.
+    The best of several rows is the same in any order and with any repeats, so replays need no guard. A batch reads
+    only the buckets of its athletes, and rewrites only those in which a row has improved.
     """
 
     name = "athlete_upsert"
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.athletes = store.table("silver", "live_athletes")
+        self.athletes = store.table("silver", "live_athletes", bucket_by=_KEY)
 
     def seed(self, athletes: DataFrame) -> None:
         """Start from the silver athlete table, unless an earlier run already has."""
@@ -36,7 +37,7 @@ class AthleteUpsert(FeedConsumer):
         return silver.athlete_candidates(feed.where(is_admitted_upsert()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.athletes.read_keys(batch.select(_KEY).distinct())
+        stored = self.athletes.read_keys(batch.select(_KEY))
         # As the last column, the flag breaks only full ties, and in favour of the stored row.
         candidates = stored.withColumn("incoming", F.lit(False)).unionByName(batch.withColumn("incoming", F.lit(True)))
         self.athletes.upsert(silver.best_athlete_rows(candidates).where("incoming").drop("incoming"), _KEY)

@@ -21,13 +21,16 @@ def _count(credits: DataFrame) -> DataFrame:
 
 
 class LiveMedalTable(FeedConsumer):
-    """Remembers whom each medal is credited to, and moves the counts by what a batch takes and gives."""
+    """Remembers whom each medal is credited to, and moves the counts by what a batch takes and gives.
+
+    The credits lie in buckets by event, and a batch reads and rewrites only the buckets of its events.
+    """
 
     name = "medal_table"
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.credits = store.table("silver", "medal_credits")
+        self.credits = store.table("silver", "medal_credits", bucket_by="event_wikidata_id")
         self.counts = store.table("gold", "live_medal_table")
 
     def seed(self, source: DataFrame) -> None:
@@ -44,7 +47,7 @@ class LiveMedalTable(FeedConsumer):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.credits, batch_id):
             return
-        stored = self.credits.read_keys(batch.select(*SOURCE_KEY).distinct())
+        stored = self.credits.read_keys(batch.select(*SOURCE_KEY))
         contenders = materialize(stored.withColumn("stored", F.lit(True)).unionByName(batch, allowMissingColumns=True))
         winners = latest_per_key(contenders, SOURCE_KEY, CHANGE_ORDER)
         # The counts go first: until the credits are stored too, a replayed batch finds the same movements.
@@ -53,7 +56,7 @@ class LiveMedalTable(FeedConsumer):
             terms = _count(winners.unionByName(debits)).unionByName(self.counts.read())
             sums = terms.groupBy("id_pais").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
             self.counts.replace(sums.where("total_medallas > 0"), batch_id=batch_id)
-        self.credits.upsert(winners.where("stored is null").drop("stored"), SOURCE_KEY, batch_id=batch_id)
+        self.credits.upsert(winners.where("stored is null").drop("stored"), *SOURCE_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

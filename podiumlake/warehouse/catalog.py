@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from podiumlake.functions.columns import sql_name
 from podiumlake.sources.store import Store
-from podiumlake.warehouse.tables import MODELS, table_in
-
-
-def _stored_names(store: Store) -> list[str]:
-    return [name for name in MODELS if table_in(store, name).exists()]
+from podiumlake.sources.table import Table
+from podiumlake.warehouse.tables import MODELS, table_in, visible_versions
 
 
 def register_views(store: Store) -> list[str]:
@@ -16,24 +13,30 @@ def register_views(store: Store) -> list[str]:
 
     A view keeps showing the version it was created on; register again to see a later build.
     """
-    names = _stored_names(store)
-    for name in names:
-        table_in(store, name).read().createOrReplaceTempView(name)
-    return names
+    versions = visible_versions(store)
+    for name, number in versions.items():
+        table_in(store, name).read(number).createOrReplaceTempView(name)
+    return list(versions)
+
+
+def _query_of(table: Table, number: int) -> str:
+    columns, folders = table.read(number).dtypes, table.version(number).folders
+    if not folders:
+        return f"select {', '.join(f'cast(null as {kind}) as {sql_name(name)}' for name, kind in columns)} where false"
+    files = sql_name(f"{table.path}/{{{','.join(folders)}}}")
+    return f"select {sql_name(*dict(columns))} from parquet.{files}"
 
 
 def publish_catalog(store: Store) -> list[str]:
     """Point a permanent view ``<layer>_<target>.<table>`` at each stored warehouse table; return their names.
 
     This is how reporting tools and other Spark applications reach the warehouse without this library.
-    A view is switched in one step and reads plain Parquet, so a patched table is compacted first.
+    A view is switched in one step and reads plain Parquet.
     """
     views = []
-    for name in _stored_names(store):
-        table, database = table_in(store, name), store.namespace(MODELS[name].layer)
-        (folder,) = table.compact().folders
-        files = sql_name(f"{table.path}/{folder}")
+    for name, number in visible_versions(store).items():
+        database = store.namespace(MODELS[name].layer)
         store.spark.sql(f"create database if not exists {database}")
-        store.spark.sql(f"create or replace view {database}.{name} as select * from parquet.{files}")
+        store.spark.sql(f"create or replace view {database}.{name} as {_query_of(table_in(store, name), number)}")
         views.append(f"{database}.{name}")
     return views

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-import string
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.operators.concurrency import for_each
-from podiumlake.operators.dedupe import latest_per_key
 from podiumlake.operators.joins import lookup, with_membership
 from podiumlake.operators.quarantine import meets_all
 from podiumlake.sources.readers import read_input
 from podiumlake.sources.store import Store, store_or_scratch
-from podiumlake.warehouse import bronze
+from podiumlake.warehouse import bronze, silver
+from podiumlake.warehouse.publish import publish
+from podiumlake.warehouse.standing import current_fixes, keep_medal_repairs, tidied_medal
 from podiumlake.warehouse.tables import Tables, table_in, tables_in
 
 
 def apply_event_fixes(tables: Tables, fixes: DataFrame) -> DataFrame:
-    """Each event's stated discipline beside the one that holds after its latest fix.
-
-    A latest fix without a discipline withdraws all earlier ones.
-    """
-    current = latest_per_key(fixes, "event_wikidata_id", ["fixed_at", "fix_id"]).selectExpr(
-        "event_wikidata_id as wikidata_id_evento", "discipline_wikidata_id as fixed_discipline"
-    )
-    stated = tables["silver_evento"].selectExpr("wikidata_id_evento", "wikidata_id_disciplina as source_discipline")
-    fixed = lookup(stated.distinct(), current, "wikidata_id_evento").select(
+    """Each event's stated discipline beside the one that holds after its latest fix."""
+    # The stored event table may already show the fixes, so the stated disciplines come from the accepted rows.
+    events = silver.events(tables["bronze_accepted"])
+    stated = events.selectExpr("wikidata_id_evento", "wikidata_id_disciplina as source_discipline")
+    fixed = lookup(stated.distinct(), current_fixes(fixes), "wikidata_id_evento").select(
         *stated.columns,
         F.coalesce("fixed_discipline", "source_discipline").alias("final_discipline"),
         F.col("fixed_discipline").isNotNull().alias("overridden"),
@@ -44,27 +41,25 @@ def event_discipline_overrides(spark: SparkSession, data_dir: str, store: Store
     return apply_event_fixes(Tables.open(spark, data_dir, store), read_input(spark, data_dir, "event_fixes"))
 
 
-def _repaired_medal() -> Column:
-    # Only A to Z are folded: full Unicode lower-casing would turn look-alike letters into valid medals.
-    return F.translate(F.trim("medal"), string.ascii_uppercase, string.ascii_lowercase)
-
-
 def replay_quarantine(store: Store) -> DataFrame:
     """Move quarantined rows whose medal is wrong only in case or spacing to the accepted table.
 
-    The accepted table notes which version of the quarantine it has taken in. A replay that stopped
-    between the two writes therefore finishes without admitting the rows again.
+    The repair becomes a standing correction, so later builds keep these rows accepted. The accepted table notes
+    which version of the quarantine it has taken in. A replay that stopped between the two writes therefore
+    finishes without admitting the rows again.
     """
+    keep_medal_repairs(store)
     accepted, quarantine = table_in(store, "bronze_accepted"), table_in(store, "bronze_rejected")
     replayed = quarantine.version().number
     rows = quarantine.read()
-    repaired = rows.withColumns({"original_medal": F.col("medal"), "medal": _repaired_medal()})
+    repaired = rows.withColumns({"original_medal": F.col("medal"), "medal": tidied_medal()})
     recovered = meets_all(bronze.admission_rules()).eqNullSafe(True)
 
     if accepted.note("replayed_quarantine") != replayed:
         admitted = bronze.accepted(repaired).select(accepted.read().columns)
-        accepted.append(admitted, replayed_quarantine=replayed)
-    quarantine.replace(repaired.where(~recovered).withColumn("medal", F.col("original_medal")).drop("original_medal"))
+        accepted.append(admitted, **accepted.version().notes | {"run_id": uuid4().hex, "replayed_quarantine": replayed})
+    remaining = repaired.where(~recovered).withColumn("medal", F.col("original_medal")).drop("original_medal")
+    quarantine.replace(remaining, **quarantine.version(replayed).notes)
 
     return repaired.groupBy("rejection_reason").agg(
         F.count("*").alias("rejected_rows"),
@@ -77,11 +72,10 @@ def replay_quarantine(store: Store) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Re-admit rows with a misspelled medal and report, per reason, what was recovered and what remains.
 
-    Bronze tables that the store lacks are loaded from the source first. Rebuild the silver layer
-    afterwards to carry the recovered rows into the star; a rebuild of bronze would quarantine them again.
+    Bronze tables that the store lacks are loaded from the source first. The next build carries the
+    recovered rows into the star.
     """
     store = store_or_scratch(spark, store)
-    tables = Tables.open(spark, data_dir)
     absent = [name for name in tables_in("bronze") if not table_in(store, name).exists()]
-    for_each(spark, absent, lambda name: tables.write(name, store))
+    for_each(spark, absent, lambda name: publish(spark, data_dir, store, name))
     return replay_quarantine(store)

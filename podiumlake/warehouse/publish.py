@@ -1,12 +1,15 @@
-"""Jobs that build one warehouse table from the raw source, store it in its layer and return it.
+"""Jobs that build one warehouse table, store it in its layer and return it.
 
-Each takes a data folder and optionally a store; without one, the table goes to a scratch store. The rules
+Each takes a data folder and optionally a store. The table is built from its parents as that store holds them, and
+no other table is written; without a store it is derived from the raw source and goes to a scratch store. The rules
 of each table are with its model in :mod:`~podiumlake.warehouse.bronze`, :mod:`~podiumlake.warehouse.silver`
 or :mod:`~podiumlake.warehouse.gold`. To build several tables, :mod:`podiumlake.plans.build` shares the work.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumlake.sources.store import Store, store_or_scratch
@@ -14,13 +17,10 @@ from podiumlake.warehouse import gold
 from podiumlake.warehouse.tables import Tables
 
 
-def publish(spark: SparkSession, data_dir: str, store: Store | None, *names: str) -> DataFrame:
-    """Store the named tables in order, each replacing its earlier version, and return the last."""
-    store = store_or_scratch(spark, store)
-    tables = Tables.open(spark, data_dir)
-    for name in names:
-        tables = tables.replacing({name: tables.write(name, store)})
-    return tables[names[-1]]
+def publish(spark: SparkSession, data_dir: str, store: Store | None, name: str) -> DataFrame:
+    """Build a table from its parents, store it in place of its earlier version, and return it."""
+    tables = Tables.open(spark, data_dir, store).replacing({}, without=[name])
+    return tables.write(name, store_or_scratch(spark, store), run_id=uuid4().hex)
 
 
 def bronze_accepted(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -74,8 +74,8 @@ def silver_atleta(spark: SparkSession, data_dir: str, store: Store | None = None
 
 
 def silver_medalla(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """The medals with their surrogate keys. The countries they are checked against are stored first."""
-    return publish(spark, data_dir, store, "silver_pais", "silver_medalla")
+    """The medals with their surrogate keys."""
+    return publish(spark, data_dir, store, "silver_medalla")
 
 
 def dim_pais(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -105,6 +105,6 @@ def fact_medalla(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 def fact_medalla_wide(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The fact with all descriptive attributes on every row, for tools that cannot join."""
-    tables = Tables.open(spark, data_dir)
+    tables = Tables.open(spark, data_dir, store)
     wide = gold.wide_fact(tables.star(), tables["silver_delegacion"])
     return store_or_scratch(spark, store).table("gold", "fact_medalla_wide").replace(wide)

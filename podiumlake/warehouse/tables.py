@@ -5,61 +5,68 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumlake.changes.merge import MergedSource
 from podiumlake.operators.concurrency import for_each
 from podiumlake.operators.joins import lookup
-from podiumlake.sources.readers import read_source, spread
+from podiumlake.sources.readers import read_source
 from podiumlake.sources.store import Store
 from podiumlake.sources.table import MissingTableError, Table
 from podiumlake.warehouse import bronze, gold, silver
+from podiumlake.warehouse.standing import Corrections
 
 SOURCE = "medal_source"
 
+Given = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Model:
     """How a table is made: ``build`` takes the DataFrames of its ``parents`` in order.
 
-    ``key`` is the column meant to identify a row. The checks test that; nothing relies on it.
+    ``key`` is the column meant to identify a row. The checks test that; nothing relies on it. A table that grows
+    with the data is stored in buckets by ``bucket_by``. For medals that is the event, since changes come by event.
     """
 
     layer: str
     key: str | None
     build: Callable[..., DataFrame]
     parents: tuple[str, ...]
+    bucket_by: str | None = None
+
 
+def _silver(key: str, build: Callable[..., DataFrame], *other_parents: str, bucket_by: str | None = None) -> Model:
+    return Model("silver", key, build, ("bronze_accepted", *other_parents), bucket_by)
 
-def _silver(key: str, build: Callable[..., DataFrame], *other_parents: str) -> Model:
-    return Model("silver", key, build, ("bronze_accepted", *other_parents))
 
+def _gold(key: str, build: Callable[..., DataFrame], *parents: str, bucket_by: str | None = None) -> Model:
+    return Model("gold", key, build, parents, bucket_by)
 
-def _gold(key: str, build: Callable[..., DataFrame], *parents: str) -> Model:
-    return Model("gold", key, build, parents)
 
+_STAR = ("silver_medalla", "dim_atleta", "dim_pais", "dim_evento", "dim_nuts")
 
 # Every table comes after its parents.
 MODELS = {
-    "bronze_accepted": Model("bronze", None, bronze.accepted, (SOURCE,)),
-    "bronze_rejected": Model("bronze", None, bronze.rejected, (SOURCE,)),
+    "bronze_accepted": Model("bronze", None, bronze.accepted, (SOURCE,), bucket_by="event_wikidata_id"),
+    "bronze_rejected": Model("bronze", None, bronze.rejected, (SOURCE,), bucket_by="event_wikidata_id"),
     "silver_pais": _silver("wikidata_id_pais", silver.countries),
     "silver_delegacion": _silver("wikidata_id_delegacion", silver.delegations),
     "silver_deporte": _silver("wikidata_id_deporte", silver.sports),
     "silver_disciplina": _silver("wikidata_id_disciplina", silver.disciplines),
-    "silver_evento": _silver("wikidata_id_evento", silver.events),
+    "silver_evento": _silver("wikidata_id_evento", silver.events, bucket_by="wikidata_id_evento"),
     "silver_region_nuts": _silver("id_nuts", silver.regions),
-    "silver_lugar": _silver("wikidata_id_lugar", silver.places),
-    "silver_atleta": _silver("wikidata_id_atleta", silver.athletes),
-    "silver_medalla": _silver("id_medalla", silver.medals, "silver_pais"),
+    "silver_lugar": _silver("wikidata_id_lugar", silver.places, bucket_by="wikidata_id_lugar"),
+    "silver_atleta": _silver("wikidata_id_atleta", silver.athletes, bucket_by="wikidata_id_atleta"),
+    "silver_medalla": _silver("id_medalla", silver.medals, "silver_pais", bucket_by="wikidata_id_evento"),
     "dim_pais": _gold("id_pais", gold.country_dimension, "silver_pais", "silver_medalla"),
-    "dim_atleta": _gold("id_atleta", gold.athlete_dimension, "silver_atleta", "silver_lugar"),
-    "dim_evento": _gold("id_evento", gold.event_dimension, "silver_evento", "silver_disciplina", "silver_deporte"),
-    "dim_nuts": _gold("id_nuts3", gold.region_dimension, "silver_region_nuts"),
-    "fact_medalla": _gold(
-        "id_medalla", gold.medal_fact, "silver_medalla", "dim_atleta", "dim_pais", "dim_evento", "dim_nuts"
+    "dim_atleta": _gold("id_atleta", gold.athlete_dimension, "silver_atleta", "silver_lugar", bucket_by="id_atleta"),
+    "dim_evento": _gold(
+        "id_evento", gold.event_dimension, "silver_evento", "silver_disciplina", "silver_deporte", bucket_by="id_evento"
     ),
+    "dim_nuts": _gold("id_nuts3", gold.region_dimension, "silver_region_nuts"),
+    "fact_medalla": _gold("id_medalla", gold.medal_fact, *_STAR, bucket_by="id_evento"),
 }
 
 
@@ -82,42 +89,92 @@ def with_descendants(names: Iterable[str]) -> list[str]:
 
 def table_in(store: Store, name: str) -> Table:
     """Where a warehouse table is kept in a store."""
-    return store.table(MODELS[name].layer, name)
+    return store.table(MODELS[name].layer, name, MODELS[name].bucket_by)
+
+
+def parent_runs(store: Store, name: str) -> list[str | None]:
+    """The runs that last wrote a table's parents. A table notes them as what it was ``built_from``."""
+    return [table_in(store, parent).note("run_id") for parent in MODELS[name].parents if parent in MODELS]
+
+
+def outdated(store: Store) -> list[str]:
+    """The tables that are missing or older than a parent, and all that are built from those, in build order."""
+    lagging = (name for name in MODELS if table_in(store, name).note("built_from") != parent_runs(store, name))
+    return with_descendants(lagging)
+
+
+def promotion_record(store: Store) -> Table:
+    """The last decision to promote into a target. While tables are being copied it notes the versions ``held``."""
+    return store.table("control", "promotion")
+
+
+def visible_versions(store: Store) -> dict[str, int]:
+    """The version that readers get of each stored table: the latest, unless a promotion is under way."""
+    record = promotion_record(store)
+    while True:
+        before = record.version()
+        latest = {name: number for name in MODELS if (number := table_in(store, name).version().number)}
+        if record.version() == before:
+            return before.notes.get("held", latest)
 
 
 class Tables:
     """The warehouse tables by name: the given ones as they are, all others as plans over those.
 
     Checks and reports take a ``Tables``, so the same code runs on a stored warehouse and straight on the
-    raw source. A table may be given as a function, which is called when the table is first needed.
+    raw source. A table may be given as a function, which is called when the table is first needed. Derived tables
+    get the ``corrections``. ``source_state`` tells how far a merged source had come, and is None for a raw one.
     """
 
-    def __init__(self, given: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
-        self._given = dict(given)
+    def __init__(
+        self,
+        given: Mapping[str, Given],
+        corrections: Corrections | None = None,
+        source_state: dict[str, int] | None = None,
+    ) -> None:
+        self._given, self._corrections, self._source_state = dict(given), corrections or Corrections(), source_state
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_source(cls, source: DataFrame) -> Tables:
-        """All tables as plans over the raw source; nothing is stored."""
-        return cls({SOURCE: source})
+    def from_source(cls, source: DataFrame, store: Store | None = None) -> Tables:
+        """All tables as plans over a raw source, with the standing corrections of ``store``; nothing is stored."""
+        return cls({SOURCE: source}, Corrections(store))
+
+    @classmethod
+    def from_merged_source(cls, store: Store) -> Tables:
+        """All tables as plans over the merged source that a store holds now."""
+        merged = MergedSource(store)
+        state = merged.state()
+        return cls({SOURCE: merged.rows()}, Corrections(store), state)
+
+    @classmethod
+    def at_versions(cls, store: Store, versions: Mapping[str, int]) -> Tables:
+        """Stored tables, each at a version of its own."""
+        given = {name: partial(table_in(store, name).read, number) for name, number in versions.items()}
+        return cls(given, Corrections(store))
 
     @classmethod
-    def from_store(cls, store: Store) -> Tables:
-        """The tables that a store holds, each pinned to the version it has now."""
-        tables = {name: table_in(store, name) for name in MODELS}
-        numbers = {name: table.version().number for name, table in tables.items()}
-        return cls({name: partial(tables[name].read, number) for name, number in numbers.items() if number})
+    def from_store(cls, store: Store, raw_source: Given | None = None) -> Tables:
+        """The tables that a store holds, each pinned to the version it has now, and the source behind them.
+
+        That is the store's merged source once the warehouse has been built from it, and else ``raw_source``.
+        """
+        stored = cls.at_versions(store, visible_versions(store))
+        if table_in(store, "bronze_accepted").note("source"):
+            return cls.from_merged_source(store).replacing(stored._given)
+        return stored if raw_source is None else stored.replacing({SOURCE: raw_source})
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, store: Store | None = None) -> Tables:
-        """What a job reads: the tables of ``store`` as stored, and any other derived from the folder's source."""
-        stored = cls.from_store(store) if store else cls({})
-        return stored.replacing({SOURCE: partial(read_source, spark, data_dir)})
+        """What a job reads: the tables of ``store`` as stored, and any other derived from those or the source."""
+        raw_source = partial(read_source, spark, data_dir)
+        return cls.from_store(store, raw_source) if store else cls({SOURCE: raw_source})
 
-    def replacing(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> Tables:
-        """The same tables with some of them given anew."""
-        opened = {name: frame for name, frame in self._frames.items() if name in self._given}
-        return Tables(self._given | opened | dict(frames))
+    def replacing(self, frames: Mapping[str, Given], without: Iterable[str] = ()) -> Tables:
+        """The same tables with some of them given anew. Those named ``without`` are derived from their parents."""
+        opened, derived = {name: frame for name, frame in self._frames.items() if name in self._given}, set(without)
+        kept = {name: given for name, given in (self._given | opened).items() if name not in derived}
+        return Tables(kept | dict(frames), self._corrections, self._source_state)
 
     def is_given(self, name: str) -> bool:
         """Whether a table is read as it was given rather than derived."""
@@ -129,11 +186,10 @@ class Tables:
             self._frames[name] = given if isinstance(given, DataFrame) else given()
         return self._frames[name]
 
-    def write(self, name: str, store: Store, **notes: Any) -> DataFrame:
-        """Store a table in its layer, replacing the earlier version, and return it as stored."""
-        # The widest table sets the parallelism of everything that is built from its files.
-        rows = spread(self[name]) if name == "bronze_accepted" else self[name]
-        return table_in(store, name).replace(rows, **notes)
+    def write(self, name: str, store: Store, run_id: str) -> DataFrame:
+        """Store a table in its layer, replacing the earlier version, note what it shows, and return it as stored."""
+        shows = {"source": self._source_state, "corrections": self._corrections.versions}
+        return table_in(store, name).replace(self[name], run_id=run_id, built_from=parent_runs(store, name), **shows)
 
     def star(self) -> DataFrame:
         """The fact rows beside the very dimension rows that form them."""
@@ -151,8 +207,8 @@ class Tables:
             raise MissingTableError(f"{name} was not given and cannot be derived")
         if name == "silver_medalla" and not self.is_given("silver_pais"):
             # Countries derived from the same rows hold every key, so there is nothing to look up.
-            return silver.medal_rows(self["bronze_accepted"])
-        return MODELS[name].build(*self._parents(name))
+            return self._corrections.build(name, silver.medal_rows, self["bronze_accepted"])
+        return self._corrections.build(name, MODELS[name].build, *self._parents(name))
 
     def _parents(self, name: str) -> list[DataFrame]:
         first, *others = parents = MODELS[name].parents

@@ -5,6 +5,7 @@ Everything in it, the corrupted values and broken CSV lines included, is made up
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 from random import Random
 
@@ -177,6 +178,17 @@ def _selections(random: Random) -> list[dict]:
     return [{"selection_id": 7 * number - 20, **selection} for number, selection in enumerate(lists)]
 
 
+def _reexports(source: list[dict]) -> list[tuple]:
+    """Source rows sent again: some whole and unchanged, and some in a later file with another medal."""
+
+    def line(values: Iterable[str | None]) -> str:
+        return ",".join("" if value is None else '"' + value.replace('"', '""') + '"' for value in values)
+
+    files = {"plain.csv": source[:40], "plain2.csv": [row | {"medal": "bronze"} for row in source[30:50]]}
+    lines = {name: [line(rows[0]), *(line(row.values()) for row in rows)] for name, rows in files.items()}
+    return [(name, number, text) for name, texts in lines.items() for number, text in enumerate(texts, 1)]
+
+
 def awkward_inputs(seed: int = 1) -> dict[str, list]:
     """The rows of every input."""
     random = Random(seed)
@@ -194,6 +206,7 @@ def awkward_inputs(seed: int = 1) -> dict[str, list]:
         "medal_feed": _feed(random, source),
         "stage_files": _notices(),
         "stage_lines": _lines(),
+        "stage_reexports": _reexports(source),
         "event_fixes": fixes,
         "source_rules": _rules(),
         "report_selections": _selections(random),

@@ -78,7 +78,7 @@ def test_the_gate_lets_warnings_through_and_holds_back_what_lies_behind_an_error
 def test_a_stopped_quarantine_replay_loses_and_doubles_nothing(spark, store):
     rows = [source_row(1), source_row(2, medal=" Gold"), source_row(3, medal="tin"), source_row(medalist_name=None)]
     for name in tables_in("bronze"):
-        Tables.from_source(frame(spark, rows, "medal_source")).write(name, store)
+        Tables.from_source(frame(spark, rows, "medal_source")).write(name, store, "load")
     with stopped_before(table_in(store, "bronze_rejected")):
         replay_quarantine(store)
     assert [sum(row.recovered_rows for row in replay_quarantine(store).collect()) for _ in range(2)] == [1, 0]

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from podiumlake.jobs import JOBS
 from podiumlake.operators.concurrency import for_each
+from podiumlake.plans.build import warehouse_full_refresh
 from podiumlake.plans.incremental import applied_changes, fact_incremental_refresh
+from podiumlake.plans.nightly import daily_load_and_build
 from podiumlake.sources.schemas import SOURCE_KEY
-from podiumlake.warehouse.publish import silver_atleta
-from podiumlake.warehouse.tables import table_in, tables_in
-from tests.support import assert_as_stated, change, source_row, stopped_before, write_inputs
+from podiumlake.warehouse.tables import MODELS, table_in, tables_in, visible_versions
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    change,
+    frame,
+    notice,
+    source_row,
+    stopped_before,
+    write_inputs,
+)
 
 
 def medal(athlete, group, **values):
@@ -66,25 +79,22 @@ def season(spark, tmp_path):
     return Season(tmp_path, [medal(group, group) for group in range(1, 9)])
 
 
-def test_indirect_effects_come_and_go_across_a_stop_and_a_compaction(spark, season, store):
+def test_indirect_effects_come_and_go_and_spare_the_other_buckets(spark, season, store):
+    store = replace(store, buckets=64)
+    warehouse_full_refresh(spark, season.data_dir, store)
+    fact, untouched = table_in(store, "fact_medalla"), frame(spark, [("Q48",)], "id_evento string")
+    files = fact.read_keys(untouched).inputFiles()
+
     season.deliver(INDIRECT)
     fact_incremental_refresh(spark, season.data_dir, store)
     season.assert_rebuilt_in(store)
 
-    fact = table_in(store, "fact_medalla")
-    (patch,) = fact.version().patches
-    rewritten = {row.id_atleta for row in spark.read.parquet(f"{fact.path}/{patch}").collect()}
-    assert {f"Q1{group}" for group in range(1, 8)} <= rewritten and "Q18" not in rewritten
-
-    compacted = fact.compact()
     season.deliver(INDIRECT[:4], "delete")
     season.deliver([row | {"medal": "void"} for row in INDIRECT[4:]])
-    with stopped_before(table_in(store, "dim_atleta")):
-        fact_incremental_refresh(spark, season.data_dir, store)
     fact_incremental_refresh(spark, season.data_dir, store)
     season.assert_rebuilt_in(store)
     assert table_in(store, "bronze_rejected").read().count() == 3
-    assert fact.version().folders == compacted.folders
+    assert files and fact.read_keys(untouched).inputFiles() == files
 
     refreshed = fact.version()
     fact_incremental_refresh(spark, season.data_dir, store)
@@ -92,9 +102,23 @@ def test_indirect_effects_come_and_go_across_a_stop_and_a_compaction(spark, seas
     assert applied_changes(store).read().count() == season.changes
 
 
-def test_a_table_rewritten_by_another_job_makes_the_refresh_start_over(spark, season, store):
-    season.deliver(INDIRECT[:1])
-    fact_incremental_refresh(spark, season.data_dir, store)
-    silver_atleta(spark, season.data_dir, store)
+def test_after_a_night_no_job_goes_back_to_the_first_load(spark, season, store):
+    season.deliver(INDIRECT[:3])
+    write_inputs(season.folder / "inputs", stage_files=[notice(0)])
+    daily_load_and_build(spark, season.data_dir, store)
+    fact = table_in(store, "fact_medalla")
+
+    for name in MODELS:
+        before = visible_versions(store)
+        JOBS[name](spark, season.data_dir, store)
+        assert visible_versions(store) == before | {name: before[name] + 1}
+    assert JOBS["fact_medalla_wide"](spark, season.data_dir, store).count() == fact.read(1).count()
+    assert_same_rows(fact_incremental_refresh(spark, season.data_dir, store), fact.read(1))
+    assert fact.version().number == 2
+
+    season.deliver(INDIRECT[3:])
+    with stopped_before(table_in(store, "dim_atleta")):
+        fact_incremental_refresh(spark, season.data_dir, store)
     fact_incremental_refresh(spark, season.data_dir, store)
     season.assert_rebuilt_in(store)
+    assert fact.version().number == 3

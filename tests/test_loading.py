@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tests.support import (
     notice,
     source_row,
     stopped_before,
+    write_inputs,
 )
 
 
@@ -82,6 +84,20 @@ def test_nights_may_be_run_out_of_order_stopped_and_repeated(spark, awkward_dir,
     assert table_in(store, "fact_medalla").version() == published
 
 
+def test_a_night_reads_no_other_finished_day(spark, tmp_path, store):
+    feed = [change(day, source_row(athlete=day, event=day), day) for day in (0, 1)]
+    data_dir = write_inputs(tmp_path / "inputs", medal_feed=feed, stage_files=[notice(0), notice(1)])
+    daily_load_and_build(spark, data_dir, store, FIRST_DAY, FIRST_DAY)
+    # The finished day's files are spoiled on purpose, so that any attempt to read them fails.
+    (finished,) = Path(landing_table(store).path).rglob("*.parquet")
+    finished.write_bytes(b"spoiled")
+    second_day = FIRST_DAY + timedelta(days=1)
+    countries = daily_load_and_build(spark, data_dir, store, second_day, second_day)
+    assert_same_rows(countries.select("id_pais", "total_medallas"), [("Q31", 2), ("N/A", 0)])
+    ledger = store.table("control", "daily_load_ledger").read()
+    assert_same_rows(ledger.select("load_date", "loaded_rows"), [(FIRST_DAY, 1), (second_day, 1)])
+
+
 def test_late_changes_repair_the_country_history_and_repeats_add_no_version(spark, awkward_dir, store):
     feed = read_feed(spark, awkward_dir)
     is_recent = F.col("changed_at") > "2024-07-28"

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pytest
 
 from podiumlake.jobs import JOB_GROUPS, JOBS
+from podiumlake.sources.scratch import scratch_folder
+from podiumlake.sources.store import Store
 from podiumlake.statements import statement_names
+from podiumlake.warehouse.tables import MODELS
 from tests.support import assert_as_stated
 
 # The bronze tables carry the time of the run; their statements give all other columns.
@@ -19,10 +23,22 @@ STATED = [name for name in JOBS if name in statement_names() or name in BRONZE_S
 WRITERS = {job.__name__ for group in ("Builds", "Single tables") for job in JOB_GROUPS[group]} | {"quarantine_replay"}
 
 
+@dataclass(frozen=True)
+class StoreOverWarehouse(Store):
+    """A job's own store, which shares only the sixteen warehouse tables with the others."""
+
+    warehouse: Store | None = None
+
+    def path(self, layer, name):
+        return self.warehouse.path(layer, name) if name in MODELS else super().path(layer, name)
+
+
 def _compare(spark, name, data_dir, warehouse):
     job = JOBS[name]
-    reads_store = name not in WRITERS and "store" in inspect.signature(job).parameters
-    result = job(spark, data_dir, warehouse) if reads_store else job(spark, data_dir)
+    if warehouse and name not in WRITERS and "store" in inspect.signature(job).parameters:
+        result = job(spark, data_dir, StoreOverWarehouse(spark, scratch_folder(spark, name), warehouse=warehouse))
+    else:
+        result = job(spark, data_dir)
     assert_as_stated(result.drop("_loaded_at"), BRONZE_STATEMENTS.get(name, name), data_dir)
 
 
@@ -46,6 +62,6 @@ def test_job_gives_the_stated_rows(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in {*STATED, *WRITERS}])
 def test_other_jobs_give_nothing_for_an_empty_source(spark, empty_dir, empty_store, name):
     assert JOBS[name](spark, empty_dir, empty_store).collect() == []

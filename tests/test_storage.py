@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
-from podiumlake.sources import table as table_module
 from podiumlake.sources.folders import Folder
-from podiumlake.sources.readers import read_lines, read_source_csv, spread
+from podiumlake.sources.readers import read_lines, read_source_csv
 from podiumlake.sources.schemas import SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize, scratch_folder
 from podiumlake.sources.store import Store
-from podiumlake.sources.table import MissingTableError
+from podiumlake.sources.table import MissingTableError, Table
 from tests.support import assert_same_rows, frame, settings, stopped_before
 
 PAIRS = "key string, value int"
@@ -37,13 +38,12 @@ def test_a_stopped_write_leaves_the_previous_version(spark, table):
     assert len(table.superseded_folders()) == 1
 
 
-def test_readers_keep_their_version_and_it_can_be_restored(spark, table):
+def test_readers_keep_their_version_and_can_read_it_again(spark, table):
     before = table.replace(frame(spark, [("a", 1)], PAIRS))
     table.append(frame(spark, [("b", 2)], PAIRS))
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
     assert_same_rows(before, [("a", 1)])
-    table.restore(1)
-    assert_same_rows(table.read(), [("a", 1)])
+    assert_same_rows(table.read(1), [("a", 1)])
 
 
 def test_of_two_writers_of_one_version_the_second_is_refused(spark, tmp_path):
@@ -54,37 +54,57 @@ def test_of_two_writers_of_one_version_the_second_is_refused(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-@pytest.mark.parametrize("patch_share", [0.0, 1_000.0], ids=["always compacted", "never compacted"])
-def test_upserts_behave_like_a_dictionary(spark, table, monkeypatch, patch_share):
-    monkeypatch.setattr(table_module, "MAX_PATCH_SHARE", patch_share)
+@pytest.mark.parametrize("stored_before", [[], [("old", 0)]], ids=["first write", "later write"])
+def test_rows_that_another_run_adds_meanwhile_are_not_added_twice(spark, table, stored_before):
+    if stored_before:
+        table.replace(frame(spark, stored_before, PAIRS))
+    append = Table.append
+
+    def overtaken(*arguments):
+        with patch.object(Table, "append", append):
+            if table.version().number == len(stored_before):
+                table.append_missing(frame(spark, [("a", 1)], PAIRS), "key")
+        append(*arguments)
+
+    with patch.object(Table, "append", overtaken):
+        table.append_missing(frame(spark, [("a", 1), ("b", 2)], PAIRS), "key")
+    assert_same_rows(table.read(), [*stored_before, ("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_replacing_keys_behaves_like_a_dictionary(spark, store, buckets):
+    table = replace(store, buckets=buckets).table("silver", "things", bucket_by="key")
     random, keys = Random(5), [None, "", *"abcdef"]
     expected = [(key, 0) for key in keys * 2]
     table.replace(frame(spark, expected, PAIRS))
-    for step in range(1, 5):
-        rows, cleared = [(key, step) for key in random.choices(keys, k=3)], random.sample(keys, 2)
-        written = table.upsert(frame(spark, rows, PAIRS), "key", frame(spark, zip(cleared), "key string"))
-        expected = [row for row in expected if row[0] not in [*cleared, *dict(rows)]] + rows
-        assert_same_rows(written, rows)
+    for step in range(1, 4):
+        rows = [(key, step) for key in random.choices(keys, k=3)]
+        replaced = [*random.sample(keys, 2), *dict(rows)]
+        table.replace_keys(frame(spark, zip(replaced), "key string"), frame(spark, rows, PAIRS))
+        expected = [row for row in expected if row[0] not in replaced] + rows
         assert_same_rows(table.read(), expected)
-    assert len(table.version().patches) == (4 if patch_share else 1)
     some = frame(spark, zip(keys[:4]), "key string")
     assert_same_rows(table.read_keys(some), [row for row in expected if row[0] in keys[:4]])
+    assert_same_rows(table.read_keys(frame(spark, [(3,)], "value int")), rows)
 
 
-def test_reading_by_another_column_does_not_bring_back_replaced_rows(spark, table):
-    table.replace(frame(spark, [("moved", 1), ("cleared", 1), ("kept", 1), ("joined", 2)], PAIRS))
-    table.upsert(frame(spark, [("moved", 2), ("joined", 1)], PAIRS), "key", frame(spark, [("cleared",)], "key string"))
-    assert_same_rows(table.read_keys(frame(spark, [(1,)], "value int")), [("kept", 1), ("joined", 1)])
+def test_an_upsert_reads_and_writes_only_the_buckets_of_its_keys(spark, store):
+    table = store.table("silver", "things", bucket_by="key")
+    table.replace(frame(spark, [(str(number), 0) for number in range(100)], PAIRS))
+    before = table.version()
+    assert len(table.read_keys(frame(spark, [("7",)], "key string")).inputFiles()) == 1
+    table.upsert(frame(spark, [("7", 1)], PAIRS), "key")
+    assert len(before.folders) == store.buckets and len(table.version().partitions_changed_since(before)) == 1
+    assert len(table.superseded_folders()) == 1
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 99), (1, 1)])
 
 
-def test_a_patch_hides_no_later_append_and_compacting_changes_nothing(spark, table):
-    table.replace(frame(spark, [("a", 1), ("b", 1)], PAIRS))
-    table.upsert(frame(spark, [("a", 2)], PAIRS), "key")
-    table.append(frame(spark, [("a", 3)], PAIRS))
-    table.upsert(frame(spark, [("b", 4)], PAIRS), "key", batch_id=9)
+def test_compacting_keeps_rows_and_notes(spark, table):
+    table.replace(frame(spark, [("a", 1)], PAIRS))
+    table.append(frame(spark, [("a", 2)], PAIRS), batch_id=9)
     compacted = table.compact()
-    assert (len(compacted.folders), compacted.patches, compacted.notes) == (1, [], {"batch_id": 9})
-    assert_same_rows(table.read(), [("a", 2), ("a", 3), ("b", 4)])
+    assert (len(compacted.folders), compacted.notes) == (1, {"batch_id": 9})
+    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
     assert table.compact() == compacted
 
 
@@ -98,7 +118,7 @@ def test_partitions_are_read_compacted_and_replaced_on_their_own(spark, table):
     assert monday_files and all(f"day={MONDAY}" in name for name in monday_files)
     assert len(table.compact().folders) == 2
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)])
-    table.replace_partition(days((MONDAY, 8), (TUESDAY, 9)), TUESDAY)
+    table.replace_partitions(days((MONDAY, 8), (TUESDAY, 9)), "day", [TUESDAY])
     assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 9)])
     assert table.read_partitions([MONDAY]).inputFiles() == monday_files
     assert table.read_partitions([]).collect() == []
@@ -140,15 +160,3 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
         lines = read_lines(spark, str(tmp_path))
     expected = [(name, number, line) for name, texts in files.items() for number, line in enumerate(texts, 1)]
     assert_same_rows(lines.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text"), expected)
-
-
-def test_only_an_input_that_one_task_would_read_is_spread(spark, tmp_path):
-    def stored(rows, files):
-        spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / f"{rows}-{files}"))
-        return spark.read.parquet(str(tmp_path / f"{rows}-{files}"))
-
-    cores = spark.sparkContext.defaultParallelism
-    tiny, split, lump = stored(100, 1), stored(100_000, cores), stored(100_000, 1)
-    assert spread(tiny) is tiny and spread(split) is split
-    assert spread(lump).selectExpr("spark_partition_id()").distinct().count() == cores
-    assert spread(lump).distinct().count() == 100_000
