@@ -4,10 +4,10 @@ A *match rule* is a set of fields. It links a row if the known rows that agree w
 belong to one athlete; if they belong to several, the fields do not identify anyone and the rule is
 silent. No two rows are ever compared, so a name shared by millions costs no more than a rare one.
 
-How far each rule can be trusted is learned from the rows that have ids, by asking for each what the rule
-would have said had its id been missing. That includes the common case of an athlete with no other row,
-for whom any link is wrong. A row gets the link of its most trusted rule, and that trust decides whether the
-link can be accepted or needs a person's review.
+The rules are tried in order, and the first that is not silent decides. How far each can be trusted is learned from
+the rows that have ids, by asking for each what would have been decided had its id been missing. A rule is so
+judged only where it decides, including the common case of an athlete with no other row, for whom any link is wrong.
+Ids that stand for one person count as one athlete. The trust says whether a link can be accepted or needs review.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.functions.cleaning import MISSING, null_if_missing, safe_date
-from podiumlake.functions.columns import named, total
+from podiumlake.functions.columns import named
 from podiumlake.functions.names import comparable_name
-from podiumlake.learning.splits import HOLDOUT, TRAIN, in_split, split_of
+from podiumlake.graphs.athletes import duplicate_groups
+from podiumlake.learning.splits import HOLDOUT, TRAIN, UNLABELLED, in_split, split_of
 from podiumlake.operators.dedupe import top_per_key
+from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import lookup, with_membership
 from podiumlake.quality.suite import WELL_FORMED_ID
 from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store, store_or_scratch
+from podiumlake.sources.table import Table
+from podiumlake.warehouse.standing import LINKED_BY, keep_athlete_links
 from podiumlake.warehouse.tables import Tables
 
 _FINAL_DIGITS = r"\d++(?= *$)"
@@ -42,8 +46,6 @@ MATCH_RULES = (
 PROPOSE_ABOVE = 0.5
 ACCEPT_FROM = 0.9
 
-# What the result shows of each record and of its link.
-_SHOWN = ("medalist_wikidata_id", "medalist_name", "date_of_birth", "event_wikidata_id", "medal")
 _LINK = ("linked_id", "match_rule", "confidence", "decision")
 _FIELDS = {
     "name": "medalist_name",
@@ -64,71 +66,76 @@ def medal_records(accepted: DataFrame) -> DataFrame:
     fields |= {"birth_date": safe_date("date_of_birth"), "id_digits": F.coalesce(*digits)}
     raw_id = F.col("medalist_wikidata_id")
     return (
-        accepted.groupBy(*_SHOWN, *named(fields))
+        accepted.groupBy(*LINKED_BY, *named(fields))
         .agg(F.count("*").alias("source_rows"))
-        .withColumn("record_id", F.md5(F.to_json(F.struct(*_SHOWN, *fields))))
+        .withColumn("record_id", F.md5(F.to_json(F.struct(*LINKED_BY, *fields))))
         .withColumns({"name": comparable_name("name"), "known_id": F.when(raw_id.rlike(WELL_FORMED_ID), raw_id)})
         .withColumns({"last_word": F.substring_index("name", " ", -1), "split": split_of("record_id", "known_id")})
         .withColumn("id_digits", F.when(~in_split(HOLDOUT), F.col("id_digits")))
     )
 
 
-def _match_keys(records: DataFrame, carried: str) -> DataFrame:
+def _with_canonical_ids(records: DataFrame, athletes: DataFrame) -> DataFrame:
+    """The records with one ``known_id`` for all ids of a person."""
+    people = duplicate_groups(athletes.where(F.col("wikidata_id_atleta").rlike(WELL_FORMED_ID)))
+    rows = lookup(records, people.selectExpr("wikidata_id_atleta as known_id", "canonical_id"), "known_id")
+    return rows.withColumn("known_id", F.coalesce("canonical_id", "known_id")).drop("canonical_id")
+
+
+def _match_keys(records: DataFrame, *carried: str) -> DataFrame:
     """A row per record and rule whose fields it has, with the hash of those fields as ``key``."""
     keys = []
     for fields in MATCH_RULES:
         filled = " and ".join(f"string({field}) != ''" for field in fields)
         keys.append(f"if({filled}, xxhash64({', '.join(fields)}), null)")
-    keyed = records.selectExpr(carried, f"posexplode(array({', '.join(keys)})) as (rule_no, key)")
+    keyed = records.selectExpr(*carried, f"posexplode(array({', '.join(keys)})) as (rule_no, key)")
     return keyed.where("key is not null")
 
 
-def index_known(training: DataFrame) -> DataFrame:
-    """Per rule and key: its athletes and records, the athletes with a single record, and one of their ids."""
-    return (
-        _match_keys(training, "known_id")
-        .groupBy("key", "rule_no", "known_id")
-        .count()
-        .groupBy("key", "rule_no")
-        .agg(
-            F.count("*").alias("athletes"),
-            F.sum("count").alias("records"),
-            F.count_if(F.col("count") == 1).alias("single_records"),
-            F.min("known_id").alias("linked_id"),
-        )
+def index_known(sightings: DataFrame) -> DataFrame:
+    """Per rule and key: how many ``athletes`` it has, and the ``first`` and ``last`` with their ``records``."""
+    per_athlete = sightings.groupBy("key", "rule_no", "known_id").agg(F.sum("count").alias("records"))
+    athlete = F.struct("known_id", "records")
+    return per_athlete.groupBy("key", "rule_no").agg(
+        F.count("*").alias("athletes"), F.min(athlete).alias("first"), F.max(athlete).alias("last")
     )
 
 
-def fit_rules(index: DataFrame) -> DataFrame:
-    """Per rule, its right and wrong links when each known record in turn is left out, and its ``confidence``.
+def fit_rules(training: DataFrame, index: DataFrame) -> DataFrame:
+    """Per rule, the right and wrong links that it decides when each record in turn is left out, and its ``confidence``.
 
     A record left out is linked rightly if its key has other records and only its own athlete. It is
     linked wrongly if it was its athlete's only record there and exactly one other athlete remains.
     """
-    right = total(F.when((F.col("athletes") == 1) & (F.col("records") > 1), F.col("records")))
-    wrong = total(F.when(F.col("athletes") == 2, F.col("single_records")))
-    # Laplace's rule of succession: a rule that has never fired stands at one half.
+    telling = index.where("athletes = 2 or athletes = 1 and first.records > 1")
+    answers = lookup(_match_keys(training, "record_id", "known_id"), telling, ["key", "rule_no"], "inner").where(
+        "athletes = 1 or if(known_id = first.known_id, first.records, last.records) = 1"
+    )
+    # A known record always has the digits of its id, so the other rules are judged as if it had lost those too.
+    decided = answers.groupBy("record_id", F.col("rule_no") == 0).agg(
+        F.min("rule_no").alias("rule_no"), F.min_by(F.col("athletes") == 1, "rule_no").alias("is_right")
+    )
+    right, wrong = F.count_if("is_right"), F.count_if(~F.col("is_right"))
+    # Laplace's rule of succession: a rule that has never decided stands at one half.
     counts = {"right_links": right, "wrong_links": wrong, "confidence": (right + 1) / (right + wrong + 2)}
     rule_names = F.lit(["+".join(fields) for fields in MATCH_RULES])
-    return index.groupBy("rule_no").agg(*named(counts)).withColumn("match_rule", rule_names[F.col("rule_no")])
+    return decided.groupBy("rule_no").agg(*named(counts)).withColumn("match_rule", rule_names[F.col("rule_no")])
 
 
 def link_records(records: DataFrame, index: DataFrame, rules: DataFrame, accept_from: float) -> DataFrame:
     """The records with ``linked_id``, ``match_rule``, ``confidence`` and ``decision``; null where no rule links."""
-    identifying = index.where("athletes = 1").select("key", "rule_no", "linked_id")
+    identifying = index.where("athletes = 1").selectExpr("key", "rule_no", "first.known_id as linked_id")
+    offers = lookup(_match_keys(records, "record_id"), identifying, ["key", "rule_no"], "inner")
+    deciding = top_per_key(offers, "record_id", [F.asc("rule_no")], 1, "_position")
     decision = F.when(F.col("confidence") >= accept_from, "accept").otherwise("review")
     trusted = rules.where(F.col("confidence") > PROPOSE_ABOVE).withColumn("decision", decision)
-    questions = lookup(_match_keys(records, "record_id"), trusted, "rule_no", "inner")
-    offers = lookup(questions, identifying, ["key", "rule_no"], "inner")
-    best = top_per_key(offers, "record_id", [F.desc("confidence"), F.asc("rule_no")], 1, "_position")
-    return lookup(records, best.select("record_id", *_LINK), "record_id")
+    return lookup(records, lookup(deciding, trusted, "rule_no", "inner").select("record_id", *_LINK), "record_id")
 
 
 def holdout_quality(links: DataFrame, training: DataFrame) -> DataFrame:
     """Precision of the held-out links, and recall among the records whose athlete could have been found."""
-    known = training.select("medalist_wikidata_id")
-    right = "count_if(linked_id = medalist_wikidata_id)"
-    return with_membership(links.where(in_split(HOLDOUT)), known, "medalist_wikidata_id", "findable").selectExpr(
+    right = "count_if(linked_id = known_id)"
+    return with_membership(links.where(in_split(HOLDOUT)), training, "known_id", "findable").selectExpr(
         "count(*) as held_out",
         "count(linked_id) as linked",
         f"try_divide({right}, count(linked_id)) as precision",
@@ -136,25 +143,39 @@ def holdout_quality(links: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def link_athletes(accepted: DataFrame, store: Store, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """Learn the rules, store them with the links and their holdout quality, and return the links."""
-    records = materialize(medal_records(accepted))
-    training = records.where(in_split(TRAIN))
-    index = materialize(index_known(training))
-    rules = store.table("models", "linkage_rules").replace(fit_rules(index))
-    linked = link_records(records.where(~in_split(TRAIN)), index, rules, accept_from)
-    links = store.table("models", "athlete_links").replace(
-        linked.select("record_id", "split", *_SHOWN, "source_rows", *_LINK)
-    )
+def link_athletes(tables: Tables, store: Store, accept_from: float = ACCEPT_FROM) -> DataFrame:
+    """Learn the rules, store them with the links and their holdout quality, and return the links.
+
+    Held-out records are looked up among the training records, and those without an id among all known ones.
+    """
+    records = materialize(_with_canonical_ids(medal_records(tables["bronze_accepted"]), tables["silver_atleta"]))
+    known = _match_keys(records.where(~in_split(UNLABELLED)), "known_id", "split")
+    sightings, training = materialize(known.groupBy(*known.columns).count()), records.where(in_split(TRAIN))
+    indexes = {HOLDOUT: materialize(index_known(sightings.where(in_split(TRAIN)))), UNLABELLED: index_known(sightings)}
+    rules = store.table("models", "linkage_rules").replace(fit_rules(training, indexes[HOLDOUT]))
+    linked = (link_records(records.where(in_split(split)), indexes[split], rules, accept_from) for split in indexes)
+    shown = "record_id", "split", *LINKED_BY, "known_id", "source_rows", *_LINK
+    links = athlete_links(store).replace(union_all(linked).select(*shown))
     store.table("models", "linkage_quality").replace(holdout_quality(links, training))
     return links
 
 
+def athlete_links(store: Store) -> Table:
+    """The links that were last proposed."""
+    return store.table("models", "athlete_links")
+
+
+def adopt_accepted_links(store: Store) -> None:
+    """Make the accepted links of records without an id a standing correction, so that their medals enter the fact."""
+    keep_athlete_links(athlete_links(store).read().where(in_split(UNLABELLED)), store)
+
+
 def athlete_record_linkage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Propose a known athlete for each medal row without a usable id, so that it can enter the fact.
 
     Such records have the ``split`` ``missing``; ``holdout`` records had their id hidden, which shows how
     good a link is. A ``linked_id`` comes with the ``match_rule`` and ``confidence`` behind it and the
     ``decision`` to ``accept`` or ``review`` it. Most athletes have a single medal, so most records get none.
+    Nothing changes in the warehouse until :func:`adopt_accepted_links` is called.
     """
-    return link_athletes(Tables.open(spark, data_dir, store)["bronze_accepted"], store_or_scratch(spark, store))
+    return link_athletes(Tables.open(spark, data_dir, store), store_or_scratch(spark, store))

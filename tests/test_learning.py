@@ -11,7 +11,7 @@ import pytest
 
 from podiumlake.learning.ages import impute_ages
 from podiumlake.learning.disciplines import labelled_events, suggest_disciplines
-from podiumlake.learning.linkage import link_athletes
+from podiumlake.learning.linkage import adopt_accepted_links, link_athletes
 from podiumlake.learning.regions import fit_log_linear, region_medal_regression
 from podiumlake.warehouse.tables import Tables, table_in
 from tests.support import assert_same_rows, frame, source_row, stated_result
@@ -115,11 +115,16 @@ def test_expected_medalists_are_the_least_squares_fit(spark, awkward_dir, store)
     assert store.table("models", "region_coefficients").read().count() == 3
 
 
-def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(spark, store):
-    def person(number, event, **values):
-        identity = {"medalist_name": f"Zoë Number{number}", "date_of_birth": f"{1900 + number}-01-01"}
-        return source_row(number, event, **identity | values)
+def person(number, event, **values):
+    identity = {"medalist_name": f"Zoë Number{number}", "date_of_birth": f"{1900 + number}-01-01"}
+    return source_row(number, event, **identity | values)
+
+
+def linked(spark, rows, store):
+    return link_athletes(Tables.from_source(frame(spark, rows, "medal_source")), store)
 
+
+def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(spark, store):
     rows = [person(number, event) for number in range(100) for event in range(6)]
     rows += [person(5, event, medalist_wikidata_id="Q999") for event in range(6)]
     rows += [
@@ -128,7 +133,7 @@ def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(sp
         person(5, 93, medalist_wikidata_id=None),
         person(500, 94, medalist_wikidata_id=""),
     ]
-    links = link_athletes(frame(spark, rows, "medal_source"), store).where("split = 'missing'")
+    links = linked(spark, rows, store).where("split = 'missing'")
     expected = [("Q491", "Q11", "accept"), ("Q492", "Q12", "accept"), ("Q493", None, None), ("Q494", None, None)]
     assert_same_rows(links.select("event_wikidata_id", "linked_id", "decision"), expected)
     quality = store.table("models", "linkage_quality").read().first()
@@ -137,5 +142,27 @@ def test_rows_are_linked_to_their_athlete_and_strangers_and_namesakes_are_not(sp
 
 def test_a_rule_with_little_evidence_only_proposes_links_for_review(spark, store):
     rows = [source_row(1, event) for event in range(8)] + [source_row(1, 9, medalist_wikidata_id="NA")]
-    links = link_athletes(frame(spark, rows, "medal_source"), store).where("split = 'missing'")
+    links = linked(spark, rows, store).where("split = 'missing'")
     assert links.select("linked_id", "decision").collect() == [("Q11", "review")]
+
+
+def test_an_athlete_whose_only_record_is_held_out_is_found_and_gets_the_medal(spark, store):
+    rows = [person(number, event) for number in range(20) for event in range(4)]
+    rows += [person(number, 1) for number in range(20, 60)]
+    rows += [person(number, 9, medalist_wikidata_id="NA") for number in range(20, 60)]
+    links = linked(spark, rows, store)
+    assert {row.known_id for row in links.where("split = 'holdout'").collect()} & {f"Q1{n}" for n in range(20, 60)}
+
+    adopt_accepted_links(store)
+    fact = Tables.from_source(frame(spark, rows, "medal_source"), store)["fact_medalla"]
+    assert_same_rows(fact.where("id_evento = 'Q49'").select("id_atleta"), [(f"Q1{n}",) for n in range(20, 60)])
+
+
+def test_a_rule_that_is_right_only_where_better_ones_decide_is_not_trusted(spark, store):
+    rows = [person(number, event) for number in range(60) for event in range(6)]
+    twins = [(number, name) for number in range(60, 70) for name in ("Ann", "Beatrice")]
+    rows += [person(n, 1, medalist_wikidata_id=f"Q{n}{len(name)}0", medalist_name=f"{name} Twin") for n, name in twins]
+    rows += [person(3, 9, medalist_wikidata_id="NA", medalist_name="Sister Number3")]
+    assert linked(spark, rows, store).where("split = 'missing'").first().linked_id is None
+    rules = {row.match_rule: row for row in store.table("models", "linkage_rules").read().collect()}
+    assert rules["last_word+birth_date+country"].right_links == 0 and rules["name+birth_date"].confidence > 0.99
