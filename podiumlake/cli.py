@@ -7,27 +7,31 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from podiumlake.jobs import JOB_GROUPS, JOBS
+from podiumlake.learning.linkage import adopt_accepted_links
 from podiumlake.plans.build import rebuild, row_counts
 from podiumlake.plans.gated import build_gated
-from podiumlake.plans.nightly import daily_load_and_build
+from podiumlake.plans.nightly import NightlyInputs, run_complete_night, run_log
+from podiumlake.plans.promotion import promote
 from podiumlake.quality.checks import PASS
 from podiumlake.quality.evaluation import ChecksFailedError, raise_on_errors
 from podiumlake.quality.reports import store_check_results
 from podiumlake.reports.measures import measure_query
+from podiumlake.reports.pages import page_figures, publish_pages
 from podiumlake.session import open_session
 from podiumlake.sources.readers import read_feed, read_input, read_lines, read_source, read_source_csv
 from podiumlake.sources.schemas import SOURCE_COLUMNS
-from podiumlake.sources.store import TARGETS, Store
+from podiumlake.sources.store import DEFAULT_BUCKETS, TARGETS, Store
 from podiumlake.sources.table import MissingTableError
 from podiumlake.staging.exports import export_table, load_exports
 from podiumlake.staging.landing import reload_day
 from podiumlake.warehouse.catalog import publish_catalog, register_views
-from podiumlake.warehouse.tables import MODELS, SOURCE, Tables, table_in
+from podiumlake.warehouse.standing import keep_event_fixes, keep_medal_repairs
+from podiumlake.warehouse.tables import MODELS, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -62,15 +66,43 @@ def _build(store: Store, args: Namespace) -> None:
 
 def _test(store: Store, args: Namespace) -> None:
     """Run all checks on the stored warehouse and show those that do not pass."""
-    stored = {name: table_in(store, name).read() for name in MODELS}
-    report = store_check_results(Tables({SOURCE: _source(store, args), **stored}), store)
+    tables = Tables.from_store(store, lambda: _source(store, args))
+    if missing := [name for name in MODELS if not tables.is_given(name)]:
+        raise MissingTableError(f"the store lacks {', '.join(missing)}")
+    report = store_check_results(tables, store)
     _deliver(report.where(report.status != PASS), args)
     raise_on_errors(report)
 
 
 def _nightly(store: Store, args: Namespace) -> None:
-    """Land and merge the change files of a range of days, and rebuild the warehouse."""
-    _deliver(daily_load_and_build(store.spark, args.data, store, args.first_day, args.last_day), args)
+    """Land and merge the change files of a range of days, rebuild and test the warehouse, and log the run."""
+    last_day = args.last_day or datetime.now(UTC).date() - timedelta(days=1)
+    night = run_complete_night(NightlyInputs.read(store.spark, args.data), store, args.first_day, last_day)
+    _deliver(run_log(store).read_partitions([last_day]), args)
+    raise_on_errors(night.check_report)
+
+
+def _correct(store: Store, args: Namespace) -> None:
+    """Store a standing correction, which every later build applies."""
+    if args.kind == "medals":
+        keep_medal_repairs(store)
+    elif args.kind == "disciplines":
+        keep_event_fixes(read_input(store.spark, args.data, "event_fixes"), store)
+    else:
+        adopt_accepted_links(store)
+
+
+def _promote(store: Store, args: Namespace) -> None:
+    """Replace the warehouse in pro with that in dev, unless an error-level check fails more often there."""
+    outcome = promote(store)
+    _deliver(outcome.checks.where("blocking"), args)
+    if not outcome.promoted:
+        raise ChecksFailedError("dev was not promoted")
+
+
+def _pages(store: Store, args: Namespace) -> None:
+    """Store all dashboard reports from the imported reporting model, and show their figures."""
+    _deliver(page_figures(publish_pages(store)), args)
 
 
 def _reload_day(store: Store, args: Namespace) -> None:
@@ -118,7 +150,7 @@ def _publish(store: Store, args: Namespace) -> None:
 
 
 def _compact(store: Store, args: Namespace) -> None:
-    """Merge the appends and patches of every table, and list the folders that are no longer used."""
+    """Merge the appends of every table, and list the folders that are no longer used."""
     for table in store.stored_tables():
         table.compact()
         for folder in table.superseded_folders():
@@ -143,6 +175,7 @@ def _parser() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--store", required=True, help="folder in which the tables are kept")
     shared.add_argument("--target", choices=TARGETS, default="dev")
+    shared.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a large keyed table")
     shared.add_argument("--data", default=".", help="folder with the raw inputs (default: the current one)")
     shared.add_argument("--master", help="Spark master; leave out under spark-submit")
     shared.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
@@ -169,7 +202,7 @@ def _parser() -> ArgumentParser:
 
     nightly = command("nightly", _nightly)
     nightly.add_argument("--first-day", type=date.fromisoformat)
-    nightly.add_argument("--last-day", type=date.fromisoformat)
+    nightly.add_argument("--last-day", type=date.fromisoformat, help="default: yesterday")
 
     command("reload-day", _reload_day).add_argument("day", type=date.fromisoformat)
     command("load-csv", _load_csv).add_argument("path", help="a file, folder or pattern")
@@ -186,6 +219,9 @@ def _parser() -> ArgumentParser:
     query.add_argument("--order-by", action="append", default=[], help="write --order-by=-COLUMN for descending")
 
     command("sql", _sql).add_argument("query")
+    command("correct", _correct).add_argument("kind", choices=["medals", "disciplines", "links"])
+    command("promote", _promote)
+    command("pages", _pages)
     command("publish", _publish)
     command("compact", _compact)
     return parser
@@ -200,7 +236,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("podiumlake").setLevel(logging.INFO)
     try:
-        args.action(Store(open_session(args.master), args.store, args.target), args)
+        args.action(Store(open_session(args.master), args.store, args.target, args.buckets), args)
     except ChecksFailedError as failure:
         logger.error("%s", failure)
         return CHECKS_FAILED

@@ -14,10 +14,10 @@ from podiumlake.changes import history, merge, releases
 from podiumlake.graphs import athletes as athlete_graphs
 from podiumlake.graphs import containment, strength
 from podiumlake.learning import ages, disciplines, linkage, places, regions
-from podiumlake.plans import build, gated, incremental, nightly
+from podiumlake.plans import build, corrected, export_merge, gated, incremental, nightly, promotion
 from podiumlake.quality import audits, profiling, repairs, source_rules
 from podiumlake.quality import reports as check_reports
-from podiumlake.reports import countries, dashboard, geography, measures, model, rollups, selections, sketches
+from podiumlake.reports import countries, dashboard, geography, measures, model, pages, rollups, selections, sketches
 from podiumlake.staging import arrivals, exports, landing
 from podiumlake.streaming import athletes as live_athletes
 from podiumlake.streaming import enrichment, monitoring, routing, standings
@@ -31,8 +31,13 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         build.warehouse_rebuild_selected,
         gated.warehouse_build_gated,
         nightly.daily_load_and_build,
+        nightly.daily_build_test_snapshot,
+        corrected.warehouse_build_corrected,
+        export_merge.stage_csv_merge,
+        promotion.warehouse_promote,
         incremental.fact_incremental_refresh,
         model.bi_model_refresh,
+        pages.report_pages_from_model,
     ),
     "Staging": (
         arrivals.stage_arrival_check,

@@ -45,6 +45,7 @@ def test_a_csv_file_is_built_tested_queried_and_published(spark, run, source_csv
 
     run("publish", "--target", "pro")
     assert spark.table("gold_pro.fact_medalla").count() == 3
+    assert spark.table("bronze_pro.bronze_rejected").select("rejection_reason").collect() == []
 
 
 def test_failing_checks_and_bad_requests_have_their_exit_codes(run, awkward_dir):
@@ -62,9 +63,10 @@ def test_exports_are_loaded_once_compacted_and_built_from(spark, run, source_csv
     assert spark.read.parquet(built).collect() == [("bronze", "bronze_rejected", 0)]
 
 
-def test_the_nightly_job_and_the_streams_run_from_the_command_line(spark, run, awkward_dir):
-    countries = run("nightly", "--data", awkward_dir, "--first-day", "2024-07-01")
-    assert_as_stated(spark.read.parquet(countries), "daily_load_and_build", awkward_dir)
+def test_the_nightly_job_and_the_streams_run_from_the_command_line(spark, run, store, awkward_dir):
+    log = run("nightly", "--data", awkward_dir, "--first-day", "2024-07-01", exit_code=CHECKS_FAILED)
+    assert spark.read.parquet(log).count() == 18
+    assert_as_stated(store.table("gold", "dim_pais").read(), "daily_load_and_build", awkward_dir)
     reloaded = run("reload-day", "2024-07-27", "--data", awkward_dir)
     assert_same_rows(spark.read.parquet(reloaded).select("file_id"), [(10,), (11,)])
     hours = run("stream", "stream_hourly_quality", "--data", awkward_dir)
