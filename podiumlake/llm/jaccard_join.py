@@ -108,9 +108,16 @@ def _shared_subtrees(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     return materialize_and_release(lookup(places, subtrees.where("size > 1").drop("size"), "subtree", "inner"))
 
 
+def _anchors(subtrees: DataFrame) -> DataFrame:
+    """``(node, anchor)``: the first node within two steps, so that the fringe of a large group joins the group."""
+    first, places = F.min("anchor").alias("anchor"), subtrees.drop("anchor")
+    reached = places.join(subtrees.groupBy("node").agg(first), "node").groupBy("subtree").agg(first)
+    return lookup(places, reached, "subtree", "inner").groupBy("node").agg(first)
+
+
 def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, block, copies, signature, text)``. Texts with the same first neighbour share as few blocks as fit."""
-    homes = materialize(texts.join(subtrees.groupBy("node").agg(F.min("anchor").alias("anchor")), "node"))
+    """``(node, block, copies, signature, text)``. Texts with the same anchor share as few blocks as fit."""
+    homes = materialize(texts.join(_anchors(subtrees), "node"))
     needed = F.ceil(F.sum(F.col("words") + _TEXT_WEIGHT) / settings.block_words).alias("blocks")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
     placed = lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumn("block", block)
