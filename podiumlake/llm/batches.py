@@ -73,6 +73,6 @@ def each_group(batches: Batches, key: str) -> Batches:
             yield batch.slice(start, stop - start)
 
 
-def grouped(rows: DataFrame, key: str) -> DataFrame:
+def grouped(rows: DataFrame, key: str, *then_by: str) -> DataFrame:
     """The rows of each key together and in a row, as :func:`whole_groups` needs them."""
-    return rows.repartition(key).sortWithinPartitions(key)
+    return rows.repartition(key).sortWithinPartitions(key, *then_by)

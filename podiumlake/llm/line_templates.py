@@ -6,8 +6,8 @@ a token is the number of lines that have it in the same position. A line's best
 constants and the others become wildcards, so ``Posted by Ann in News today`` and ``Posted by Bo in Sport today``
 have one template. Unlike a parser that takes one line at a time, this does not depend on the order of the rows.
 
-A leaf is counted inside one task, on arrays of token hashes. A crowded leaf is dealt over all tasks instead, and
-aggregations count the same supports for it.
+A leaf is counted inside one task, on arrays of token hashes. A crowded leaf is dealt into shards of bounded size,
+whose counts Spark adds up, which gives the same supports.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from podiumlake.operators.joins import lookup, matching
 from podiumlake.sources.scratch import materialize
 
 _LINE = "text_key binary, line_no int, leaf long, tokens array<int>"
+_SUPPORTED_LINE = f"{_LINE}, shard long, supports array<long>"
 # What a line weighs in its leaf besides its tokens.
 _LINE_WEIGHT = 8
 
@@ -73,6 +75,8 @@ class LineParser:
 
 
 def _crowded_leaves(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """``(leaf, shards)`` for the leaves that are too large to be counted in one piece."""
+
     def weigh(batches: Batches) -> Iterator[tuple]:
         parse = LineParser(settings.leading_tokens)
         for batch in slices(batches):
@@ -80,8 +84,8 @@ def _crowded_leaves(documents: DataFrame, settings: TemplateSettings) -> DataFra
             yield leaves, tokens.value_lengths().to_numpy() + _LINE_WEIGHT
 
     weights = map_batches(documents.select(text_bytes()), weigh, "leaf long, weight int")
-    leaves = weights.groupBy("leaf").agg((F.sum("weight") > settings.leaf_tokens).alias("crowded"))
-    return materialize(leaves.where("crowded"))
+    leaves = weights.groupBy("leaf").agg(F.ceil(F.sum("weight") / settings.leaf_tokens).alias("shards"))
+    return materialize(leaves.where("shards > 1"))
 
 
 def _without_copies(rows: pa.RecordBatch, *columns: str) -> pa.RecordBatch:
@@ -100,48 +104,64 @@ def _lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     return map_batches(documents.select(text_key(), text_bytes()), route, _LINE)
 
 
-def _count_whole_leaves(lines: pa.RecordBatch, settings: TemplateSettings) -> tuple:
-    """The lines that have enough support to recur, with the support of every token. Copies of a text count once."""
-    sizes = np.diff(run_bounds(lines["leaf"].to_numpy()))
-    lines = _without_copies(lines.filter(np.repeat(sizes >= settings.min_documents, sizes)), "line_no")
-    counts = lines["tokens"].value_lengths().to_numpy().astype(np.int64)
-    positions = mix(ranges(mix(lines["leaf"].to_numpy().view(np.uint64)).view(np.int64), counts).view(np.uint64))
-    cells = positions + lines["tokens"].flatten().to_numpy().view(np.uint32)
-    _, cell_numbers, totals = np.unique(cells, return_inverse=True, return_counts=True)
-    supports = totals[cell_numbers]
+def _token_counts(lines: pa.RecordBatch) -> np.ndarray:
+    return lines["tokens"].value_lengths().to_numpy().astype(np.int64)
+
+
+def _cells(lines: pa.RecordBatch) -> np.ndarray:
+    """For every token of the lines, one hash of its leaf, its position and itself."""
+    positions = ranges(mix(lines["leaf"].to_numpy().view(np.uint64)).view(np.int64), _token_counts(lines))
+    return mix(positions.view(np.uint64)).view(np.int64) + lines["tokens"].flatten().to_numpy()
+
+
+def _likely_lines(lines: pa.RecordBatch, supports: np.ndarray, settings: TemplateSettings) -> tuple:
+    """The lines that have enough support to recur, with the support of every token."""
+    counts = _token_counts(lines)
     frequent = np.bincount(owners(counts), supports >= settings.min_documents, len(counts))
     likely = 100 * frequent >= settings.constant_percent * counts
     return *lines.filter(likely).columns, pa.ListArray.from_arrays(bounds_of(counts), supports).filter(likely)
 
 
-def _count_scattered_leaves(lines: DataFrame) -> DataFrame:
-    """The same supports for lines whose leaves are in no one place. Equal lines are counted together first."""
-    lines = lines.distinct().withColumn("wording", F.xxhash64("leaf", "tokens"))
-    wordings = lines.groupBy("leaf", "wording", "tokens").count()
-    cells = wordings.select("leaf", "wording", "count", F.posexplode("tokens").alias("position", "token"))
-    cell = ["leaf", "position", "token"]
-    supported = lookup(cells, cells.groupBy(*cell).agg(F.sum("count").alias("support")), cell, "inner")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "support")))["support"].alias("supports")
-    return lookup(lines, supported.groupBy("leaf", "wording").agg(in_order), ["leaf", "wording"]).drop("wording")
+def _count_crowded_leaves(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Every shard counts its own lines, and gets back the totals of those of its cells that are frequent."""
+
+    def tally(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            shards, cells = np.repeat(batch["shard"].to_numpy(), _token_counts(batch)), _cells(batch)
+            order = np.lexsort((cells, shards))
+            bounds = run_bounds(shards[order], cells[order])
+            yield shards[order[bounds[:-1]]], cells[order[bounds[:-1]]], np.diff(bounds)
+
+    def apply_totals(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        batch = pa.concat_batches(shard.to_batches())
+        supports = totals["support"].take(pc.index_in(_cells(batch), totals["cell"].combine_chunks())).fill_null(0)
+        return pa.table(list(_likely_lines(batch, supports.to_numpy(), settings)), [*batch.column_names, "supports"])
+
+    tallies = materialize(map_batches(lines, tally, "shard long, cell long, lines long"))
+    totals = tallies.groupBy("cell").agg(F.sum("lines").alias("support"))
+    frequent = lookup(tallies, totals.where(F.col("support") >= settings.min_documents), "cell", "inner")
+    return lines.groupBy("shard").cogroup(frequent.groupBy("shard")).applyInArrow(apply_totals, _SUPPORTED_LINE)
 
 
 def _supported_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The lines that may recur, with the ``supports`` of their tokens."""
+    """The lines that may recur, with the ``supports`` of their tokens. Copies of a text count once."""
 
     def count(batches: Batches) -> Iterator[tuple]:
-        for batch in whole_groups(batches, "shard"):
-            crowded, lines = batch["crowded"], batch.drop_columns(["crowded", "shard"])
-            yield _count_whole_leaves(lines.filter(crowded.is_null()), settings)
-            scattered = lines.filter(crowded.is_valid())
-            yield *scattered.columns, [None] * len(scattered)
+        for batch in whole_groups((_without_copies(batch, "line_no") for batch in batches), "shard"):
+            lines = batch.drop_columns("shards")
+            whole, crowded = lines.filter(batch["shards"].is_null()), lines.filter(batch["shards"].is_valid())
+            sizes = np.diff(run_bounds(whole["leaf"].to_numpy()))
+            whole = whole.filter(np.repeat(sizes >= settings.min_documents, sizes))
+            _, cells, totals = np.unique(_cells(whole), return_inverse=True, return_counts=True)
+            yield _likely_lines(whole, totals[cells], settings)
+            yield *crowded.columns, [None] * len(crowded)
 
     routed = lookup(_lines(documents, settings), _crowded_leaves(documents, settings), "leaf")
-    # Where a line of a crowded leaf goes does not matter, as long as it is the same place in every attempt.
-    shard = F.when(F.col("crowded"), F.xxhash64("text_key", "line_no")).otherwise(F.col("leaf"))
-    sharded = grouped(routed.withColumn("shard", shard), "shard")
-    counted = materialize_and_release(map_batches(sharded, count, f"{_LINE}, supports array<long>"))
-    scattered = _count_scattered_leaves(counted.where("supports is null").drop("supports"))
-    return counted.where("supports is not null").unionByName(scattered)
+    shard = F.xxhash64("leaf", F.pmod(F.xxhash64("text_key", "line_no"), F.col("shards")))
+    sharded = grouped(routed.withColumn("shard", shard), "shard", "text_key", "line_no")
+    counted = materialize_and_release(map_batches(sharded, count, _SUPPORTED_LINE))
+    crowded = _count_crowded_leaves(counted.where("supports is null").drop("supports"), settings)
+    return counted.where("supports is not null").unionByName(crowded)
 
 
 def recurring_lines(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:

@@ -46,7 +46,7 @@ def test_variable_fields_are_generalised_and_copies_count_once(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "lines"), expected + [(*row, []) for row in rows[3:]])
 
 
-@pytest.mark.parametrize("leaf_tokens", [0, 400, 1_000_000])
+@pytest.mark.parametrize("leaf_tokens", [40, 400, 1_000_000])
 def test_the_result_does_not_depend_on_which_leaves_are_crowded(spark, leaf_tokens):
     rng = random.Random(3)
 
