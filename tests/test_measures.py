@@ -53,7 +53,7 @@ def test_every_field_can_be_grouped_by_without_losing_a_medal(tables):
 
 def test_only_the_tables_that_a_query_needs_are_read(tables):
     files = measure_query(tables, ["total_medals"], by=["country_name", "nombre_deporte"]).inputFiles()
-    assert {name.split("/")[-3] for name in files} == {"fact_medalla", "dim_pais"}
+    assert {name.partition("/write=")[0].rpartition("/")[2] for name in files} == {"fact_medalla", "dim_pais"}
 
 
 @pytest.mark.parametrize(
