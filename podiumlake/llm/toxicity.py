@@ -1,6 +1,6 @@
 """A toxicity classifier learned from confirmed toxic documents and unlabelled text, with no clean examples.
 
-The terms of a text are its words and their beginnings, in lower case. Spark counts in how many toxic and
+The terms of a text are its words and their five-letter stems, in lower case. Spark counts in how many toxic and
 unlabelled documents each term occurs and keeps those that stand out. A linear model over the presence of these
 terms then minimises the non-negative, prior-corrected risk of :mod:`podiumlake.llm.positive_unlabelled`.
 
@@ -31,24 +31,24 @@ from podiumlake.llm.positive_unlabelled import (
 from podiumlake.llm.words import Words, WordSplitter, is_wordlike, rolling_hashes
 from podiumlake.sources.scratch import materialize
 
-STEM_LENGTHS = (3, 5, 7)
+STEM_LETTERS = 5
 # A candidate term has this log-likelihood ratio in its favour, and this share of its documents seems to be toxic.
 _MIN_EVIDENCE = 10
 _MIN_PRECISION = 0.5
 # The weight decay, in toxic examples.
-_PENALTY = 0.05
+_PENALTY = 0.02
 
 
 def _terms(words: Words) -> np.ndarray:
-    """A row for every word: its hash and those of its stems."""
-    return np.column_stack([~words.hashes(), *map(words.hashes, STEM_LENGTHS)])
+    """A row for every word: its hash and that of its stem."""
+    return np.column_stack([~words.hashes(), words.hashes(STEM_LETTERS)])
 
 
 def _present(words: Words, vocabulary: HashIndex) -> Examples:
     """Which terms of the vocabulary each text holds."""
     width = len(vocabulary.hashes)
     found, columns = vocabulary.find(_terms(words).ravel())
-    texts = np.searchsorted(words.bounds, found // (1 + len(STEM_LENGTHS)), side="right") - 1
+    texts = np.searchsorted(words.bounds, found // 2, side="right") - 1
     rows, columns = np.divmod(sorted_distinct(texts * width + columns), max(width, 1))
     return Examples(rows, columns, np.ones(len(rows)), len(words.counts), width)
 
@@ -116,7 +116,8 @@ def _candidate_terms(sample: DataFrame, prior: float, max_terms: int) -> np.ndar
     totals = counts.groupBy("term").agg(F.sum("positives").alias("positives"), F.sum("unlabelled").alias("unlabelled"))
     lift = (F.col("positives") / max(positives, 1)) / ((F.col("unlabelled") + 1) / (unlabelled + 1))
     evidence = F.col("positives") * F.log(lift)
-    telling = totals.where((evidence >= _MIN_EVIDENCE) & (prior * lift >= _MIN_PRECISION))
+    # A handful of examples cannot give much evidence for any term.
+    telling = totals.where((evidence > min(_MIN_EVIDENCE, positives / 3)) & (prior * lift >= _MIN_PRECISION))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
