@@ -9,7 +9,7 @@ import pytest
 from podiumlake.cli import BAD_REQUEST, CHECKS_FAILED, main
 from podiumlake.jobs import JOBS
 from podiumlake.sources.schemas import SOURCE_COLUMNS
-from tests.support import assert_as_stated, assert_same_rows, source_row
+from tests.support import assert_as_stated, assert_same_rows, source_row, write_inputs
 
 
 @pytest.fixture
@@ -51,9 +51,17 @@ def test_a_csv_file_is_built_tested_queried_and_published(spark, run, source_csv
 def test_failing_checks_and_bad_requests_have_their_exit_codes(run, awkward_dir):
     run("build", "--select", "gold", exit_code=BAD_REQUEST)
     run("query", "fame", exit_code=BAD_REQUEST)
+    for too_early in (["promote"], ["pages"], ["test"], ["correct", "links"]):
+        run(*too_early, exit_code=BAD_REQUEST)
     run("build", "--gated", "--data", awkward_dir, exit_code=CHECKS_FAILED)
 
 
+def test_a_stored_correction_applies_to_the_next_build(spark, run, tmp_path):
+    data_dir = write_inputs(tmp_path / "inputs", medal_source=[source_row(medal="Gold ")])
+    run("correct", "medals")
+    assert spark.read.parquet(run("run", "bronze_accepted", "--data", data_dir)).first().medal == "gold"
+
+
 def test_exports_are_loaded_once_compacted_and_built_from(spark, run, source_csv, capsys):
     for _ in range(2):
         assert spark.read.parquet(run("load-csv", source_csv)).first()["count"] == 3
