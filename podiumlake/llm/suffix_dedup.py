@@ -70,11 +70,17 @@ class _Piece(NamedTuple):
     data: bytes
 
 
-def _identified(documents: DataFrame) -> DataFrame:
-    """``(doc_id, variant, text)``. The variant tells apart texts under one id; elsewhere it is 0 and costs nothing."""
+def _identified(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, variant, text)`` of all rows, and of the different ones that have an id.
+
+    The variant tells apart the texts under one id; elsewhere it is 0 and costs nothing to send.
+    """
     ids = documents.groupBy(doc_id()).agg((F.count("*") > 1).alias("repeated"))
     rows = lookup(documents.select(doc_id(), text_bytes()), materialize(ids.where("repeated")), "doc_id")
-    return rows.select("doc_id", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("variant"), "text")
+    columns = "doc_id", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("variant"), "text"
+    # No splitter could come between the suffixes of a row and those of its repeats.
+    once = rows.where("repeated").select(*columns).distinct()
+    return rows.select(*columns), rows.where("doc_id is not null and repeated is null").select(*columns).union(once)
 
 
 def _sample(texts: DataFrame, settings: SuffixSettings) -> DataFrame:
@@ -279,8 +285,7 @@ def remove_repeats(documents: DataFrame, settings: SuffixSettings = SuffixSettin
     """
     if settings.width < TOKEN_BYTES:
         raise ValueError(f"repeats must be at least {TOKEN_BYTES} bytes wide")
-    rows = _identified(documents)
-    texts = rows.where("doc_id is not null")
+    rows, texts = _identified(documents)
     sample, sampled = materialize_counted(_sample(texts, settings))
     shares = max(math.ceil(sampled / _SAMPLES_PER_BUCKET / settings.max_splitters), 1)
     repeats = union_all(_repeats_in_share(texts, sample, share, shares, settings.width) for share in range(shares))
