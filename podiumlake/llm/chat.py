@@ -8,8 +8,8 @@ Adjacent turns of one role share a block, with ``<|more|>`` between them, so mer
 text or a role holds a control string (``<|``, ``<s>``, ``</s>``, ``[INST]``, ``[/INST]``), a backslash goes after
 its first character, and one more where there are some already. That can be undone, and touches nothing else.
 
-There is one shuffle, by conversation. A conversation is one output row, so its text must fit into one task;
-the work is close to linear in its length.
+There is one shuffle, by conversation. A conversation is one output row, so its text must fit into one task unless
+it is formatted in parts; the work is close to linear in its length.
 """
 
 from __future__ import annotations
@@ -94,11 +94,14 @@ def _loss_spans(pieces: Column) -> Column:
     return F.filter(F.zip_with(pieces, totals, span), lambda found: found.isNotNull())
 
 
-def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_turns: int | None = None
+) -> DataFrame:
     """``(conv_id, formatted, loss_spans, n_blocks)`` from rows of ``(conv_id, turn, role, text)``.
 
     ``loss_spans`` is the loss mask: ``(start, end)`` in code points from 0, end excluded, of every text of the
-    ``loss_roles``. It covers no marker.
+    ``loss_roles``. It covers no marker. With ``part_turns``, every so many turn numbers of a conversation are
+    formatted as a row of their own, numbered in a column ``part``, so that no conversation is too long for a task.
 
     A null text or role is empty. Turns without a number come last, and equal numbers are ordered by role, then
     by text; repeated rows are all kept. Rows without a ``conv_id`` are one conversation, whose id is null.
@@ -109,12 +112,15 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
         "turn",
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    keys = ["conv_id"]
+    if part_turns:
+        turns, keys = turns.withColumn("part", F.expr(f"turn div {part_turns:d}")), [*keys, "part"]
+    ordered = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     escaped = F.transform("turns", lambda one: F.struct(*(escape(one[name]).alias(name) for name in ("role", "text"))))
-    merged = ordered.select("conv_id", let(escaped, _blocks).alias("blocks"))
+    merged = ordered.select(*keys, let(escaped, _blocks).alias("blocks"))
     marked = merged.withColumns({"pieces": _pieces(F.col("blocks"), loss_roles), "n_blocks": F.size("blocks")})
     return marked.select(
-        "conv_id",
+        *keys,
         F.concat(F.lit(OPEN), F.array_join(F.transform("pieces", _rendered), ""), F.lit(CLOSE)).alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
         "n_blocks",

@@ -9,7 +9,7 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from podiumlake.llm.chat import audit_formatting, format_conversations
+from podiumlake.llm.chat import audit_formatting, format_conversations, parse_turns
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -27,6 +27,12 @@ def test_turns_of_one_role_share_a_block_and_only_answers_are_trained_on(spark):
     assert row.n_blocks == 2
 
 
+def test_a_long_conversation_can_be_formatted_in_parts(spark):
+    turns = table(spark, [(1, number, "user", str(number)) for number in range(5)], TURNS)
+    parts = format_conversations(turns, part_turns=2).select("part", parse_turns(F.col("formatted"))["text"])
+    assert_same_rows(parts, [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])])
+
+
 def test_hostile_odd_and_long_conversations_are_read_back_exactly(spark):
     rng = random.Random(1)
 
