@@ -31,7 +31,7 @@ _LEARNING_RATE = 0.15
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most documents that a model is fitted on. Only their features reach the driver."""
+    """The most documents that a model is fitted on. Only their features are collected."""
 
     positives: int = 8_000
     unlabelled: int = 24_000

@@ -23,8 +23,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table
 from tests.support import assert_same_rows
 
 # Pieces at whose edges the split pattern or the special token decide differently.
-TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "　", "\x85", "\x1c", "'s", "'ll", "'", "the", "é", "漢", "😀", "12", "."]
-TRICKY += ["<|endoftext|>", "<|endof", "\x00", "᠎", "﻿"]
+TRICKY = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\x85", "\x1c", "'s", "'ll", "'", "the", "é", "漢", "😀"]
+TRICKY += ["12", ".", "<|endoftext|>", "<|endof", "\x00", "\u180e", "\ufeff"]
 
 
 @pytest.fixture(scope="module")
