@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from podiumlake.sources.scratch import materialize
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
+def materialize_and_release(rows: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark free the shuffle files behind them straight away.
 
     Nothing needs those files once the result is stored, but Spark would keep them until the next garbage
-    collection, beside those of the next step. The session has its own setting back when this returns.
+    collection, beside those of the next step. ``batch_bytes`` limits what a Python task is handed at a time, for
+    tasks that need their memory themselves. The session has its own settings back when this returns.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP)
-    settings.set(_CLEANUP, "true")
-    try:
+    conf, settings = rows.sparkSession.conf, {_CLEANUP: "true"} | ({_BATCH_BYTES: batch_bytes} if batch_bytes else {})
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_CLEANUP, before)

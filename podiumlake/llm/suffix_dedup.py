@@ -126,15 +126,14 @@ class _Stretch:
     """Runs that wait to be packed, with the text that they point into."""
 
     def __init__(self, width: int) -> None:
-        self._width, self._data, self.runs = width, bytearray(), 0
+        self._width, self._data, self._table, self.runs = width, bytearray(), bytearray(), 0
         self._origins: list[tuple[int, int, int]] = []
-        self._columns: list[np.ndarray] = []
 
     def add(self, pieces: list[_Piece], runs: Runs, buckets: np.ndarray) -> None:
         """Take in the runs of some pieces, whose starts count from the first of these pieces."""
         base, bounds = len(self._data), bounds_of([len(piece.data) for piece in pieces])
         origins = np.searchsorted(bounds, runs.start, side="right") - 1 + len(self._origins)
-        self._columns.append(np.column_stack([origins, runs.start + base, *runs[1:], buckets]).astype(np.int32))
+        self._table += np.column_stack([origins, runs.start + base, *runs[1:], buckets]).astype(np.int32).tobytes()
         self.runs += len(buckets)
         for piece in pieces:
             self._origins.append((piece.doc_id, piece.variant, piece.offset - len(self._data)))
@@ -148,10 +147,10 @@ class _Stretch:
         self._data += bytes(longest)
         windows = sliding_window_view(np.frombuffer(self._data, np.uint8), longest)
         within = np.tri(longest + 1, longest, -1, bool)
-        table, origins = np.concatenate(self._columns), np.array(self._origins)
-        order = np.sort(table[:, -1].astype(np.int64) << 32 | np.arange(len(table)))
-        for low, high in pairwise(run_bounds(order >> 32)):
-            origin, start, count, anchor, bucket = table.take(order[low:high] & 0xFFFFFFFF, axis=0).T
+        table, origins = np.frombuffer(self._table, np.int32).reshape(self.runs, -1), np.array(self._origins)
+        order = table[:, -1].argsort(kind="stable")
+        for low, high in pairwise(run_bounds(table[order, -1])):
+            origin, start, count, anchor, bucket = table.take(order[low:high], axis=0).T
             doc, variant, shift = origins.take(origin, axis=0).T
             labels = np.stack([np.diff(doc, prepend=0), variant, start + shift, count, anchor])
             # Bytes of equal significance are put together, which leaves long runs of zeros.
@@ -248,7 +247,7 @@ def _repeats_in_share(texts: DataFrame, sample: DataFrame, share: int, shares: i
 
     parcels = map_batches(texts, deal, "bucket int, labels binary, data binary")
     found = map_batches(grouped(parcels, "bucket"), sort, "doc_id long, variant long, start int, length int")
-    repeats = materialize_and_release(found)
+    repeats = materialize_and_release(found, batch_bytes=4 << 20)
     keys.destroy()
     return repeats
 
