@@ -147,4 +147,4 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str, store: Store |
     Changes that were applied before are skipped, so the job can be given the whole feed every time.
     """
     source, feed = read_source(spark, data_dir), read_feed(spark, data_dir)
-    return refresh_incrementally(source, feed, store_or_scratch(spark, store))["fact_medalla"]
+    return refresh_incrementally(source, feed, store_or_scratch(spark, store, updated=True))["fact_medalla"]

@@ -55,6 +55,9 @@ class Store:
         return [table for table in tables if table.exists()]
 
 
-def store_or_scratch(spark: SparkSession, store: Store | None) -> Store:
-    """``store``, or for a trial run an empty ``dev`` store in the shared scratch folder."""
-    return store or Store(spark, scratch_folder(spark, "store"))
+def store_or_scratch(spark: SparkSession, store: Store | None, updated: bool = False) -> Store:
+    """``store``, or for a trial run an empty ``dev`` store in the shared scratch folder.
+
+    No later run comes back to a trial's tables, so they get buckets only if they are ``updated`` within it.
+    """
+    return store or Store(spark, scratch_folder(spark, "store"), buckets=DEFAULT_BUCKETS if updated else 1)

@@ -54,6 +54,6 @@ def stream_athlete_upsert(
     The table starts as ``silver_atleta`` and ends as that table would be if the valid changes had been
     further source rows. A withdrawn medal removes no athlete.
     """
-    job = AthleteUpsert(store_or_scratch(spark, store))
+    job = AthleteUpsert(store_or_scratch(spark, store, updated=True))
     job.seed(Tables.open(spark, data_dir, store)["silver_atleta"])
     return job.run(stream_feed(spark, data_dir), every)

@@ -70,6 +70,6 @@ def stream_medal_table(
     After every batch the counts are those of the source merged with all changes so far. A correction
     moves a medal between countries or types, and a country that loses its last medal disappears.
     """
-    job = LiveMedalTable(store_or_scratch(spark, store))
+    job = LiveMedalTable(store_or_scratch(spark, store, updated=True))
     job.seed(read_source(spark, data_dir))
     return job.run(stream_feed(spark, data_dir), every)
