@@ -9,7 +9,8 @@ recall demands.
 No pair of documents is ever a row. Exact copies are one node. Texts that can meet in a trie are packed into
 blocks of bounded size, neighbours together, and a task compares two blocks and returns only counts and a
 spanning forest. A huge group of near copies is so spread over many tasks; counting its links exactly does take
-work in proportion to their number.
+work in proportion to their number. Deduplication needs only the classes, and does not compare texts that are
+connected already, so there such a group takes work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from podiumlake.llm.steps import materialize_and_release
 from podiumlake.llm.texts import boxed, doc_id, text_bytes, text_key
 from podiumlake.llm.words import Words, WordSplitter, is_visible, window_hashes
 from podiumlake.operators.components import connected_components
+from podiumlake.operators.dedupe import commonest_per_key
 from podiumlake.operators.frames import union_all
-from podiumlake.operators.joins import lookup
-from podiumlake.sources.scratch import materialize
+from podiumlake.operators.joins import lookup, matching, not_matching
+from podiumlake.sources.scratch import materialize, materialize_counted
 
 _LABEL = np.dtype(np.uint16)
 # What a text weighs in a block besides its words, so that a block of short texts is bounded too.
@@ -115,23 +117,37 @@ def _anchors(subtrees: DataFrame) -> DataFrame:
     return lookup(places, reached, "subtree", "inner").groupBy("node").agg(first)
 
 
-def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, block, copies, signature, text)``. Texts with the same anchor share as few blocks as fit."""
-    homes = materialize(texts.join(_anchors(subtrees), "node"))
+def _packed(homes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The texts with a ``block`` and its ``parent``. An anchor has as few blocks as fit, which form a binary tree."""
     needed = F.ceil(F.sum(F.col("words") + _TEXT_WEIGHT) / settings.block_words).alias("blocks")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
-    placed = lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumn("block", block)
+    number = F.pmod(F.xxhash64("text_key"), F.col("blocks"))
+    places = {"block": F.xxhash64("anchor", number), "parent": F.xxhash64("anchor", F.shiftright(number, 1))}
+    return lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumns(places).drop("blocks")
+
+
+def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The texts that share a subtree with another, with their ``anchor``, ``block``, ``parent`` and ``text``."""
+    placed = _packed(materialize(texts.join(_anchors(subtrees), "node")), settings)
     contents = documents.select(doc_id(), text_key(), text_bytes())
     filled = lookup(contents, placed, ["doc_id", "text_key"], "inner", nulls_match=True).dropDuplicates(["node"])
-    return materialize_and_release(filled.select("node", "block", "copies", "signature", "text"))
+    return materialize_and_release(filled.drop("doc_id"))
+
+
+def _meetings(some: DataFrame, others: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(block, other)`` wherever one of ``some`` nodes meets one of the ``others`` in a subtree."""
 
+    def present(places: DataFrame) -> DataFrame:
+        return places.join(blocks.select("node", "block"), "node").select("subtree", "block").distinct()
 
-def _tiles(subtrees: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``(block, tile, left, right)``: a tile for every two blocks that meet in a subtree, and for each by itself."""
-    present = subtrees.join(blocks.select("node", "block"), "node").select("subtree", "block").distinct()
-    meeting = lookup(present, present.toDF("subtree", "other"), "subtree", "inner").select("block", "other").distinct()
-    tile = "xxhash64(least(block, other), greatest(block, other)) as tile"
-    return materialize(meeting.selectExpr("block", tile, "block <= other as left", "block >= other as right"))
+    return lookup(present(some), present(others).toDF("subtree", "other"), "subtree", "inner").drop("subtree")
+
+
+def _seated(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The texts at a ``tile`` for every two blocks that meet: on its ``left``, its ``right``, or both if alone."""
+    pairs = meetings.selectExpr("least(block, other) as low", "greatest(block, other) as high").distinct()
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(low, high))) as block")
+    tiles = sides.selectExpr("block", "xxhash64(low, high) as tile", "block = low as left", "block = high as right")
+    return lookup(blocks.select("node", "block", "copies", "signature", "text"), materialize(tiles), "block", "inner")
 
 
 class PrefixTries:
@@ -236,17 +252,57 @@ def _links_to_target_recall(seated: DataFrame, settings: JoinSettings) -> DataFr
     return union_all(passes)
 
 
+def _unsettled(subtrees: DataFrame, blocks: DataFrame, components: DataFrame) -> DataFrame:
+    """``(node, subtree, stray)`` of the subtrees that span several blocks and several components.
+
+    A stray lies outside the subtree's commonest component, so any candidate that can still join two has one.
+    """
+    nodes = _with_component(blocks.select("node", "block"), components)
+    places = subtrees.select("node", "subtree").join(nodes, "node")
+    mixed = F.expr("min(block) != max(block) and min(component) != max(component)").alias("mixed")
+    places = materialize(matching(places, places.groupBy("subtree").agg(mixed).where("mixed"), "subtree"))
+    main = commonest_per_key(places, "subtree", ["component"], "nodes").selectExpr("subtree", "component as main")
+    return lookup(places, main, "subtree", "inner").selectExpr("node", "subtree", "component != main as stray")
+
+
+def _components(subtrees: DataFrame, blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``(node, component)`` as all links would give them, without verifying most links within a large group.
+
+    Comparing each block with itself and its parent connects the bulk of a group. What is left over moves to blocks
+    of its own, and only those are compared with every block that they meet.
+    """
+
+    def links(placed: DataFrame, meetings: DataFrame) -> DataFrame:
+        return _links_to_target_recall(_seated(placed, meetings), settings).select("node", "root")
+
+    family = blocks.select("block", F.explode(F.array("block", "parent")).alias("other")).distinct()
+    components = connected_components(links(blocks, matching(family, blocks.selectExpr("block as other"), "other")))
+    places, unsettled = materialize_counted(_unsettled(subtrees, blocks, components))
+    if not unsettled:
+        return components
+    strays = places.where("stray")
+    moved = _packed(matching(blocks, strays, "node").withColumn("anchor", F.bitwise_not("anchor")), settings)
+    stayed = not_matching(matching(blocks, places, "node"), strays, "node")
+    regrouped = materialize_and_release(stayed.unionByName(moved))
+    return connected_components(components.union(links(regrouped, _meetings(places, strays, regrouped))))
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """A node without a link is a component of its own."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _classified_texts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     """``(text_key, doc_id, copies, component, n_links)`` for every distinct text."""
     texts = _distinct_texts(documents, settings)
     subtrees = _shared_subtrees(texts, settings)
     blocks = _blocks(documents, texts, subtrees, settings)
-    links = _links_to_target_recall(lookup(blocks, _tiles(subtrees, blocks), "block", "inner"), settings)
+    links = _links_to_target_recall(_seated(blocks, _meetings(subtrees, subtrees, blocks)), settings)
     components = connected_components(links.select("node", "root"))
     degrees = links.groupBy("node").agg(F.sum("documents").alias("linked"))
-    joined = texts.join(components, "node", "left").join(degrees, "node", "left")
-    derived = "coalesce(component, node) as component", "coalesce(linked, 0) + copies - 1 as n_links"
-    return materialize(joined.selectExpr("text_key", "doc_id", "copies", *derived))
+    joined = _with_component(texts, components).join(degrees, "node", "left")
+    n_links = "coalesce(linked, 0) + copies - 1 as n_links"
+    return materialize(joined.selectExpr("text_key", "doc_id", "copies", "component", n_links))
 
 
 def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -271,8 +327,11 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     Null ids come last, and the digest of the text decides between equal ids. Of rows that agree in both id and
     text, any one stays.
     """
+    texts = _distinct_texts(documents, settings)
+    subtrees = _shared_subtrees(texts, settings)
+    components = _components(subtrees, _blocks(documents, texts, subtrees, settings), settings)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    kept = _classified_texts(documents, settings).groupBy("component").agg(first)
+    kept = materialize(_with_component(texts, components).groupBy("component").agg(first))
     identity = F.struct(F.col("first.doc_id"), F.col("first.text_key")).alias("identity")
     rows = boxed(documents, F.struct(doc_id(), text_key()).alias("identity")).dropDuplicates(["identity"])
     return rows.join(kept.select(identity), "identity").select("row.*")
