@@ -7,8 +7,10 @@ would have been met with the target probability (Aumüller and others, 2019). So
 and only the work depends on how well the near vectors stand out.
 
 Spark deals the vectors into shards of a bounded size by the hash of their id, which also spreads any crowd of
-equal vectors, and the queries into blocks. A task grows the forest of one shard and answers one block, and the
-k best of every shard are merged. Nothing is broadcast or collected.
+equal vectors, and the queries into blocks. A task grows the forest of one shard and answers one block. The shards
+are searched in waves that grow fourfold, and a query carries the k-th score of all earlier waves as its *floor*.
+A later shard so stops at a longer prefix than its own k best would allow, and returns only what can still rank.
+Nothing is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -17,15 +19,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.llm.arrays import ranges
+from podiumlake.llm.steps import materialize_and_release
+from podiumlake.operators.dedupe import top_per_key
+from podiumlake.operators.frames import no_rows
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.scratch import materialize
 
 _BITS = 48
 _HASHED_TOGETHER = 1024
+_WAVE_GROWTH = 4
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -64,8 +71,8 @@ class PrefixForest:
             octets[part, :, : _BITS // 8] = np.packbits(points[part] @ self._planes > 0).reshape(-1, trees, _BITS // 8)
         return octets.view("<i8")[:, :, 0] | (np.arange(trees) << _BITS)
 
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the ``k`` best vectors found, best first, leaving out the ``excluded`` rows."""
+    def search(self, query: np.ndarray, k: int, excluded: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the ``k`` best vectors found that reach ``floor`` and are not ``excluded``, best first."""
         norm = np.hypot.reduce(query, initial=0)
         strings = self._hash_strings(query[None] / norm, np.zeros(1))[0]
         low = high = np.searchsorted(self._strings, strings)
@@ -81,8 +88,10 @@ class PrefixForest:
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
             fresh_scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
-            rows, scores = _best(np.append(rows, fresh), np.append(scores, fresh_scores), k)
-            if len(rows) == k and self._has_seen_enough(scores[-1] / norm / self._radius, depth):
+            ranking = fresh_scores >= floor
+            rows, scores = _best(np.append(rows, fresh[ranking]), np.append(scores, fresh_scores[ranking]), k)
+            floor = scores[-1] if len(rows) == k else floor
+            if self._has_seen_enough(floor / norm / self._radius, depth):
                 break
             low, high = wider_low, wider_high
         return rows, scores
@@ -122,14 +131,35 @@ def _own_part(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(parts))
 
 
-def _every_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+def _each_number(first: int, stop: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), stop - 1))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+def _search_wave(vectors: DataFrame, queries: DataFrame, wave: range, k: int, settings: ForestSettings) -> DataFrame:
+    """What each shard of the ``wave`` holds for each query, from the query's ``floor`` up."""
+
+    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(shard) and len(block):
+            shard = shard.sort_by("id")
+            ids, forest = shard["id"].to_numpy(), PrefixForest(_matrix(shard), settings)
+            floors = block["floor"].fill_null(-np.inf).to_numpy()
+            for query_id, query, floor in zip(block["id"].to_numpy(), _matrix(block), floors, strict=True):
+                rows, scores = forest.search(query, k, np.flatnonzero(ids == query_id), floor)
+                found.append((np.full(len(rows), query_id), ids[rows], scores))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+    searched = vectors.withColumn("shard", _own_part("shards")).where(F.col("shard").between(wave[0], wave[-1]))
+    shards = searched.select("width", "shard", _each_number(0, F.col("blocks")).alias("block"), "id", "vector")
+    visited = _each_number(wave.start, F.least("shards", F.lit(wave.stop))).alias("shard")
+    asking = queries.where(F.col("shards") > wave.start)
+    blocks = asking.select("width", visited, _own_part("blocks").alias("block"), "id", "vector", "floor")
+    tile = ("width", "shard", "block")
+    return shards.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(answer, _FOUND)
 
 
 def nearest_neighbours(
@@ -147,28 +177,15 @@ def nearest_neighbours(
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     shard_counts = _parts(vectors, settings.shard_rows, "shards")
     grid = materialize(shard_counts.join(_parts(queries, settings.block_queries, "blocks"), "width"))
-    shards = lookup(vectors, grid, "width", "inner").select(
-        "width", _own_part("shards").alias("shard"), _every_part("blocks").alias("block"), "id", "vector"
-    )
-    blocks = lookup(queries, grid, "width", "inner").select(
-        "width", _every_part("shards").alias("shard"), _own_part("blocks").alias("block"), "id", "vector"
-    )
-
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(shard) and len(block):
-            ids, matrix = _matrix(shard)
-            forest = PrefixForest(matrix, settings)
-            for query_id, query in zip(*_matrix(block), strict=True):
-                rows, scores = forest.search(query, k, excluded=np.flatnonzero(ids == query_id))
-                found.append((np.full(len(rows), query_id), ids[rows], scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    tile = ("width", "shard", "block")
-    tiles = shards.groupBy(*tile).cogroup(blocks.groupBy(*tile))
-    found = tiles.applyInArrow(answer, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    vectors, queries = lookup(vectors, grid, "width", "inner"), lookup(queries, grid, "width", "inner")
+    shards = grid.agg(F.max("shards")).first()[0] or 0
+    best, wave = no_rows(grid.sparkSession, f"{_FOUND}, rank int"), range(_WAVE_GROWTH)
+    while wave.start < shards:
+        floors = best.where(F.col("rank") == k).selectExpr("query_id as id", "score as floor")
+        found = _search_wave(vectors, lookup(queries, floors, "id"), wave, k, settings).union(best.drop("rank"))
+        best = materialize_and_release(top_per_key(found, "query_id", [F.desc("score"), F.asc("vec_id")], k, "rank"))
+        wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from podiumlake.llm.neighbours import ForestSettings, measure_recall, nearest_neighbours
+from podiumlake.llm.neighbours import ForestSettings, PrefixForest, measure_recall, nearest_neighbours
 from tests.llm.corpus import table
 from tests.support import assert_same_rows
 
@@ -36,12 +36,27 @@ def test_recall_on_vectors_without_any_structure(spark, spread):
     assert all(found[pair] == pytest.approx(truth[pair], rel=1e-13) for pair in hits)
 
 
-def test_shards_and_blocks_merge_exactly_and_ties_go_to_smaller_ids(spark):
+@pytest.mark.parametrize("shard_rows", [90, 20], ids=["two waves", "three waves"])
+def test_shards_and_blocks_merge_exactly_and_ties_go_to_smaller_ids(spark, shard_rows):
     matrix = np.random.default_rng(2).integers(1, 4, (400, 3)) * [1.0, -1.0, 1.0]
-    settings = ForestSettings(trees=4, target_recall=1, shard_rows=90, block_queries=7)
+    settings = ForestSettings(trees=4, target_recall=1, shard_rows=shard_rows, block_queries=7)
     assert_same_rows(_search(spark, matrix, 5, settings), _exhaustive(matrix, range(0, 400, 20), 5))
 
 
+def test_recall_holds_when_later_shards_start_from_the_floor_of_earlier_ones(spark):
+    matrix = np.random.default_rng(4).normal(size=(4_000, 32)).astype("f4")
+    found = {(row.query_id, row.vec_id) for row in _search(spark, matrix, 10, ForestSettings(shard_rows=100))}
+    truth = {(query, other) for query, _, other, _ in _exhaustive(matrix, range(0, 4_000, 20), 10)}
+    assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
+
+
+def test_a_shard_returns_nothing_below_the_floor():
+    matrix = np.random.default_rng(5).integers(-9, 10, (500, 8)).astype(float)
+    scores = np.sort(matrix[1:] @ matrix[0])[::-1]
+    _, found = PrefixForest(matrix, ForestSettings(target_recall=1)).search(matrix[0], 20, np.array([0]), scores[2])
+    assert found.tolist() == scores[scores >= scores[2]].tolist()
+
+
 def test_a_lower_target_finds_fewer_neighbours_but_no_fewer_than_it_promises(spark):
     matrix = np.random.default_rng(3).normal(size=(1_000, 16))
     vectors = table(spark, enumerate(matrix.tolist()), VECTORS)
