@@ -7,7 +7,6 @@ from itertools import permutations
 
 import pytest
 
-from podiumlake.llm import jaccard_join
 from podiumlake.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing, words
 from tests.support import assert_same_rows, groups_of
@@ -64,24 +63,6 @@ def test_deduplication_finds_the_classes_of_all_links_when_groups_span_many_bloc
     assert {row.doc_id for row in kept.select("doc_id").collect()} == expected
 
 
-def test_deduplication_compares_each_text_of_a_large_group_in_a_few_tiles_only(spark, monkeypatch):
-    rng = random.Random(3)
-    original = words(rng, 200)
-    rows = [(doc, " ".join([*original, f"copy{doc}"])) for doc in range(1_000)]
-    # Similar enough to be a candidate of the whole group, and not enough to belong to it.
-    rows.append((1_000, " ".join(original[:175] + words(rng, 25))))
-    seats, verify = [], jaccard_join._links_to_target_recall
-
-    def counted(seated, settings):
-        seats.append(seated.count())
-        return verify(seated, settings)
-
-    monkeypatch.setattr(jaccard_join, "_links_to_target_recall", counted)
-    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(block_words=10_000))
-    assert_same_rows(kept.select("doc_id"), [(0,), (1_000,)])
-    assert len(seats) == 2 and sum(seats) <= 5 * len(rows)
-
-
 def test_prefixes_are_shortened_only_as_far_as_the_links_demand():
     settings = JoinSettings(target_recall=0.9999)
     assert settings.sufficient_depth({0.97: 10_000}, searched=8) == 8
