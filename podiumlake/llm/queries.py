@@ -32,9 +32,9 @@ SITE_RULES = longest_first(
 )
 # For URLs that no site rule covers: hosts and paths that rarely hold text worth training on.
 WILDCARD_RULES = [
-    UrlRule("spam host", "*.spam-*/**", BLOCK),
-    UrlRule("gambling host", "*casino*/**", BLOCK),
-    UrlRule("advertising host", "*.ads.*/**", BLOCK),
+    UrlRule("spam host", "*.spam-**", BLOCK),
+    UrlRule("gambling host", "*casino**", BLOCK),
+    UrlRule("advertising host", "*.ads.**", BLOCK),
     UrlRule("login page", "**/wp-login.php", BLOCK),
     UrlRule("program", "*/**.exe", BLOCK),
 ]
@@ -54,7 +54,7 @@ WITH parts AS (
         WHEN '.' || host LIKE '%.net' AND path[:4] IN ('/es/', '/fr/') THEN 'net' || path[:4]
         WHEN '.' || host LIKE '%.com' AND path <> '' THEN 'com/'
     END AS rule, CASE
-        WHEN rule IS NOT NULL OR path = '' THEN NULL
+        WHEN rule IS NOT NULL THEN NULL
         WHEN '.' || host LIKE '%.spam-%' THEN 'spam host'
         WHEN host LIKE '%casino%' THEN 'gambling host'
         WHEN '.' || host LIKE '%.ads.%' THEN 'advertising host'

@@ -50,6 +50,13 @@ def test_wildcard_rules_decide_only_where_no_site_rule_fits(spark, tmp_path):
     assert_same_rows(verdicts, [(0, "com/", "allow"), (1, None, "block"), (2, "net/fr/", "block"), (3, None, "allow")])
 
 
+def test_a_blocked_host_is_blocked_without_a_path_too(spark, tmp_path):
+    urls = ["http://spam-a.org", "http://mycasino.org?x", "http://ads.a.org#top", "http://a.org/casino.ads.spam-x"]
+    table(spark, enumerate(urls), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert_same_rows(verdicts, [(0, "block"), (1, "block"), (2, "block"), (3, "allow")])
+
+
 def test_url_verdicts_equal_their_sql(spark, sample_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
