@@ -8,8 +8,12 @@ recall demands.
 
 No pair of documents is ever a row. Exact copies are one node. Texts that can meet in a trie are packed into
 blocks of bounded size, neighbours together, and a task compares two blocks and returns only counts and a
-spanning forest. A huge group of near copies is so spread over many tasks; counting its links exactly does take
-work in proportion to their number.
+spanning forest.
+
+A group that fills several blocks is not compared pair by pair. Each block finds its *centre*, the shingles that
+most of its texts hold. The Jaccard distance obeys the triangle inequality, so all texts within half the permitted
+distance of one centre are linked to each other, whichever blocks they lie in. The links inside such a *core* are
+counted by addition, and only the texts outside it are compared with its blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from hashlib import md5
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.llm.arrays import as_strings, bounds_of, owners, ranges
-from podiumlake.llm.batches import Batches, decoded, each_group, grouped, map_batches, slices
+from podiumlake.llm.batches import Batches, decoded, each_group, grouped, map_batches, slices, whole_groups
 from podiumlake.llm.steps import materialize_and_release
 from podiumlake.llm.texts import boxed, doc_id, text_bytes, text_key
 from podiumlake.llm.words import Words, WordSplitter, is_visible, window_hashes
@@ -115,23 +120,30 @@ def _anchors(subtrees: DataFrame) -> DataFrame:
     return lookup(places, reached, "subtree", "inner").groupBy("node").agg(first)
 
 
-def _blocks(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, block, copies, signature, text)``. Texts with the same anchor share as few blocks as fit."""
+def _packed(documents: DataFrame, texts: DataFrame, subtrees: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every node that has a candidate, with its text and its ``number`` among the ``blocks`` that its anchor fills."""
     homes = materialize(texts.join(_anchors(subtrees), "node"))
     needed = F.ceil(F.sum(F.col("words") + _TEXT_WEIGHT) / settings.block_words).alias("blocks")
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("text_key"), F.col("blocks")))
-    placed = lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumn("block", block)
+    number = F.pmod(F.xxhash64("text_key"), F.col("blocks"))
+    placed = lookup(homes, homes.groupBy("anchor").agg(needed), "anchor", "inner").withColumn("number", number)
     contents = documents.select(doc_id(), text_key(), text_bytes())
     filled = lookup(contents, placed, ["doc_id", "text_key"], "inner", nulls_match=True).dropDuplicates(["node"])
-    return materialize_and_release(filled.select("node", "block", "copies", "signature", "text"))
+    return filled.drop("doc_id", "text_key").withColumn("block", F.xxhash64("anchor", "number"))
 
 
 def _tiles(subtrees: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``(block, tile, left, right)``: a tile for every two blocks that meet in a subtree, and for each by itself."""
-    present = subtrees.join(blocks.select("node", "block"), "node").select("subtree", "block").distinct()
-    meeting = lookup(present, present.toDF("subtree", "other"), "subtree", "inner").select("block", "other").distinct()
+    """``(block, tile, left, right)``: a tile for every two blocks that meet in a subtree, and for each by itself.
+
+    There is none within a core. Blocks first meet a core as one unit, so those pairs are never formed.
+    """
+    units = blocks.select("node", "block", "core", F.coalesce("core", "block").alias("unit"))
+    present = materialize(subtrees.join(units, "node").select("subtree", "block", "core", "unit").distinct())
+    facing = lookup(present.drop("unit"), present.select("subtree", "unit").distinct(), "subtree", "inner")
+    others = present.selectExpr("subtree", "unit", "block as other")
+    meeting = lookup(facing.where("core is distinct from unit"), others, ["subtree", "unit"], "inner")
     tile = "xxhash64(least(block, other), greatest(block, other)) as tile"
-    return materialize(meeting.selectExpr("block", tile, "block <= other as left", "block >= other as right"))
+    sides = "block <= other as left", "block >= other as right"
+    return materialize(meeting.select("block", "other").distinct().selectExpr("block", tile, *sides))
 
 
 class PrefixTries:
@@ -236,17 +248,71 @@ def _links_to_target_recall(seated: DataFrame, settings: JoinSettings) -> DataFr
     return union_all(passes)
 
 
-def _classified_texts(documents: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(text_key, doc_id, copies, component, n_links)`` for every distinct text."""
+def find_core(texts: list[str], settings: JoinSettings) -> tuple[bytes, np.ndarray]:
+    """A digest of the centre of some texts, and which of them are so close to it that all such texts are linked."""
+    held = [shingles_of(text, settings.shingle_words) for text in texts]
+    centre = {shingle for shingle, count in Counter(chain.from_iterable(held)).items() if 2 * count > len(held)}
+    common, sizes = np.array([(len(centre & shingles), len(shingles)) for shingles in held]).T
+    digest = md5("\n".join(sorted(map(" ".join, centre))).encode()).digest()
+    return digest, common / (len(centre) + sizes - common) >= (1 + settings.threshold) / 2
+
+
+def _connected_to(members: np.ndarray, block: pa.RecordBatch, settings: JoinSettings) -> np.ndarray:
+    """Which texts of a block are ``members``, or are tied to one by links within the block."""
+    nodes, everyone = block["node"].to_numpy(), pa.repeat(True, len(block))
+    tile = block.append_column("left", everyone).append_column("right", everyone)
+    linked, roots, *_ = _verify_tile(tile, settings.depth, None, settings) or (nodes[:0], nodes[:0])
+    reached = roots[np.isin(linked, nodes[members])]
+    return members | np.isin(nodes, linked[np.isin(roots, reached)])
+
+
+def _blocks(packed: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """``(node, copies, signature, text, block, core)``, where a block lies in one core or in none.
+
+    Unless links are to be counted, it is enough that a core is connected, so it takes in all that it is tied to.
+    """
+    contents = ["node", "copies", "signature", "text"]
+
+    def divide(block: pa.RecordBatch) -> tuple[list[bytes | None], list[int]]:
+        centre, members, blocks = None, np.zeros(len(block), bool), block["blocks"][0].as_py()
+        if blocks > 1:
+            centre, members = find_core(decoded(block["text"]), settings)
+            members = members if count_links or members.all() else _connected_to(members, block, settings)
+        # Where the rest weighs at most 1/n of a block, n neighbouring blocks can pool theirs.
+        room = settings.block_words // int((block["words"].to_numpy()[~members] + _TEXT_WEIGHT).sum() or 1)
+        pooled = min(1 << max(room.bit_length() - 1, 0), blocks)
+        return [centre if member else None for member in members], [pooled] * len(block)
+
+    def label(batches: Batches) -> Iterator[tuple]:
+        for batch in whole_groups(batches, "block"):
+            found = zip(*map(divide, each_group(iter([batch]), "block")))
+            yield *batch.select([*contents, "anchor", "number"]).columns, *(list(chain(*column)) for column in found)
+
+    schema = "node long, copies long, signature binary, text binary, anchor long, number long, centre binary, pool long"
+    labelled, inside = map_batches(grouped(packed, "block"), label, schema), F.col("centre").isNotNull()
+    # Cores have negative names, so that they can stand among the nodes in the graph of links.
+    core = F.when(inside, F.xxhash64("anchor", "centre").bitwiseOR(-(1 << 63)))
+    rest = F.xxhash64("anchor", "pool", F.expr("number div pool"))
+    block = F.when(inside, F.xxhash64(core, "number")).otherwise(rest)
+    return materialize_and_release(labelled.select(*contents, block.alias("block"), core.alias("core")))
+
+
+def _classified_texts(documents: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """``(text_key, doc_id, copies, component)`` for every distinct text, and ``n_links`` if links are counted."""
     texts = _distinct_texts(documents, settings)
     subtrees = _shared_subtrees(texts, settings)
-    blocks = _blocks(documents, texts, subtrees, settings)
-    links = _links_to_target_recall(lookup(blocks, _tiles(subtrees, blocks), "block", "inner"), settings)
-    components = connected_components(links.select("node", "root"))
-    degrees = links.groupBy("node").agg(F.sum("documents").alias("linked"))
-    joined = texts.join(components, "node", "left").join(degrees, "node", "left")
-    derived = "coalesce(component, node) as component", "coalesce(linked, 0) + copies - 1 as n_links"
-    return materialize(joined.selectExpr("text_key", "doc_id", "copies", *derived))
+    blocks = _blocks(_packed(documents, texts, subtrees, settings), settings, count_links)
+    links = _links_to_target_recall(lookup(blocks.drop("core"), _tiles(subtrees, blocks), "block", "inner"), settings)
+    members = blocks.where("core is not null").select("node", "core", "copies")
+    components = connected_components(links.select("node", "root").union(members.drop("copies")))
+    joined = texts.join(components, "node", "left")
+    columns = ["text_key", "doc_id", "copies", "coalesce(component, node) as component"]
+    if count_links:
+        sized = lookup(members, members.groupBy("core").agg(F.sum("copies").alias("total")), "core", "inner")
+        partners = links.select("node", "documents").union(sized.selectExpr("node", "total - copies"))
+        joined = joined.join(partners.groupBy("node").agg(F.sum("documents").alias("linked")), "node", "left")
+        columns.append("coalesce(linked, 0) + copies - 1 as n_links")
+    return joined.selectExpr(*columns)
 
 
 def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -259,7 +325,7 @@ def jaccard_classes(documents: DataFrame, settings: JoinSettings = JoinSettings(
     to texts of the same words; null, empty and blank texts are all alike. Every row is a document, also one that
     repeats or has a null id; a class of null ids alone has a null id. Other columns are ignored.
     """
-    texts = _classified_texts(documents, settings)
+    texts = materialize(_classified_texts(documents, settings, count_links=True))
     classes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     described = lookup(texts, classes, "component", "inner").select("text_key", "class_id", "class_size", "n_links")
     return lookup(documents.select(doc_id(), text_key()), described, "text_key").drop("text_key")
@@ -272,7 +338,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     text, any one stays.
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    kept = _classified_texts(documents, settings).groupBy("component").agg(first)
+    kept = _classified_texts(documents, settings, count_links=False).groupBy("component").agg(first)
     identity = F.struct(F.col("first.doc_id"), F.col("first.text_key")).alias("identity")
     rows = boxed(documents, F.struct(doc_id(), text_key()).alias("identity")).dropDuplicates(["identity"])
     return rows.join(kept.select(identity), "identity").select("row.*")

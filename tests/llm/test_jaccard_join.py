@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
-from itertools import permutations
+from itertools import compress, permutations
 
 import pytest
 
-from podiumlake.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
+from podiumlake.llm import jaccard_join
+from podiumlake.llm.jaccard_join import JoinSettings, drop_near_duplicates, find_core, jaccard_classes
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing, words
 from tests.support import assert_same_rows, groups_of
 
@@ -26,17 +27,34 @@ def _brute_force(rows):
         yield doc_id, min(ids, default=None), len(group), sum(first == number for first, _ in links)
 
 
+def _edited(rng, original, edits):
+    copy = list(original)
+    for position in rng.sample(range(len(copy)), edits):
+        copy[position] = prose(rng, 1)
+    return " ".join(copy)
+
+
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """How many pairs of blocks each join of a test has compared."""
+    counts, make_tiles = [], jaccard_join._tiles
+
+    def counted(*arguments):
+        tiles = make_tiles(*arguments)
+        counts.append(tiles.where("left").count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(30)]
     for size, length in [(60, 120), (8, 60), (5, 200), (2, 40_000)]:
         original = words(rng, length)
-        for _ in range(size):
-            copy = list(original)
-            for position in rng.sample(range(length), rng.randint(0, 3)):
-                copy[position] = prose(rng, 1)
-            texts.append(" ".join(copy))
+        texts += [_edited(rng, original, rng.randint(0, 3)) for _ in range(size)]
     chain = words(rng, 200)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 8)]
     # Forty shingles out of fifty are exactly at the threshold, and thirty-nine are below it.
@@ -63,6 +81,35 @@ def test_deduplication_finds_the_classes_of_all_links_when_groups_span_many_bloc
     assert {row.doc_id for row in kept.select("doc_id").collect()} == expected
 
 
+def test_blocks_agree_on_their_centre_and_all_texts_of_the_core_are_linked():
+    rng = random.Random(3)
+    original = words(rng, 300)
+    blocks = [[_edited(rng, original, rng.randint(1, 6)) for _ in range(60)] for _ in range(3)]
+    centres, members = zip(*(find_core(block, JoinSettings()) for block in blocks))
+    core = [text for block, chosen in zip(blocks, members) for text in compress(block, chosen)]
+    assert len(set(centres)) == 1 and 60 < len(core) < 120
+    assert all(links == len(core) - 1 for *_, links in _brute_force(list(enumerate(core))))
+
+
+def test_a_large_group_is_counted_exactly_without_comparing_all_its_blocks(spark, tile_counts):
+    rng = random.Random(4)
+    original = words(rng, 200)
+    texts = [_edited(rng, original, edits) for edits in [1] * 400 + [3, 4, 4, 5, 5, 6]]
+    rows = list(enumerate(texts + texts[-10:]))
+    assert_same_rows(jaccard_classes(documents(spark, rows), JoinSettings(block_words=10_000)), _brute_force(rows))
+    # Only the blocks of the six loose copies meet the 21 of the core, which alone would make 231 pairs.
+    assert 21 < tile_counts[0] < 100
+
+
+def test_deduplication_compares_no_two_blocks_of_a_connected_group(spark, tile_counts):
+    rng = random.Random(5)
+    original = words(rng, 200)
+    rows = [(doc, _edited(rng, original, 3 if doc % 4 == 0 else 1)) for doc in range(400)]
+    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(block_words=20_000))
+    assert_same_rows(kept, with_clashing(rows[:1]))
+    assert tile_counts == [0]
+
+
 def test_prefixes_are_shortened_only_as_far_as_the_links_demand():
     settings = JoinSettings(target_recall=0.9999)
     assert settings.sufficient_depth({0.97: 10_000}, searched=8) == 8
