@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podiumlake.changes.merge import feed_merge_source
 from podiumlake.operators.concurrency import for_each, together
 from podiumlake.operators.frames import union_all
+from podiumlake.operators.in_place import distinct_in_place
 from podiumlake.plans.build import ensure_stored, full_refresh, refresh_from_merged_source, row_counts
 from podiumlake.quality.checks import WARN
 from podiumlake.quality.evaluation import CHECK_KEY, run_checks
@@ -105,7 +106,7 @@ def warehouse_promote(spark: SparkSession, data_dir: str, store: Store | None =
     together(
         spark,
         lambda: ensure_stored(spark, data_dir, pro),
-        lambda: full_refresh(read_source(spark, data_dir).distinct(), dev),
+        lambda: full_refresh(distinct_in_place(read_source(spark, data_dir)), dev),
         lambda: feed_merge_source(spark, data_dir, dev),
     )
     first = _attempt("distinct", dev, pro)

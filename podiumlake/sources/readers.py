@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import lookup
 from podiumlake.sources.folders import Folder
+from podiumlake.sources.parquet import as_scan
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS
 from podiumlake.sources.scratch import materialize
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input ``<name>.parquet`` of a data folder, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return as_scan(spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.functions.columns import named
+from podiumlake.sources.parquet import as_scan, dense_writer
 
 
 @cache
@@ -33,16 +34,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/podiumlake-{context.applicationId}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
 
     A Parquet table is used rather than ``checkpoint()`` because later plans then know its true size
-    and read only the columns they need.
+    and read only the columns they need. ``dense`` spends more time on compression, for smaller files.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    (dense_writer(rows) if dense else rows.write).parquet(path)
+    return as_scan(spark.read.schema(rows.schema).parquet(path))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

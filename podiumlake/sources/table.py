@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from podiumlake.operators.joins import Keys, matching, not_matching
 from podiumlake.sources.folders import Folder
+from podiumlake.sources.parquet import as_scan, dense_writer
 from podiumlake.sources.scratch import materialize
 
 _BUCKET = "bucket"
@@ -204,12 +205,12 @@ class Table:
         """Write the rows where no reader looks yet, and return the folders that hold them."""
         folder, column = f"write=v{layout.number}-{uuid4().hex[:12]}", layout.partition_by
         if column is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            dense_writer(rows).parquet(f"{self.path}/{folder}")
             return [folder]
         if layout.buckets:
             rows, column = rows.withColumn(_BUCKET, layout.bucket()), _BUCKET
         # Rebalancing gives each partition few files and still spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        dense_writer(rows.hint("rebalance", column)).partitionBy(column).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> Version:
@@ -224,8 +225,8 @@ class Table:
         schema = StructType.fromJson(version.schema)
         reader, paths = self.spark.read.schema(schema), [f"{self.path}/{name}" for name in version.folders]
         if version.partition_by and not version.buckets:
-            return reader.option("basePath", self.path).parquet(*paths).selectExpr(*schema.names)
-        return reader.parquet(*paths)
+            return as_scan(reader.option("basePath", self.path).parquet(*paths).selectExpr(*schema.names))
+        return as_scan(reader.parquet(*paths))
 
 
 def _distinct_values(rows: DataFrame, partition: Column) -> list[Any]:
