@@ -16,6 +16,9 @@ from podiumlake.warehouse.silver import has_medal_key
 # Changes take effect in this order, whenever they are delivered.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# The columns that tell whether a change wins.
+DECIDING_COLUMNS = (*SOURCE_KEY, *CHANGE_ORDER)
+
 
 def is_withdrawal() -> Column:
     """True for a change that deletes its medal; every other change carries a whole new row."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.changes.feed import apply_winners, each_change_once, newly_winning, winning_changes
+from podiumlake.changes.feed import DECIDING_COLUMNS, apply_winners, each_change_once, newly_winning, winning_changes
 from podiumlake.operators.concurrency import together
 from podiumlake.operators.frames import no_rows
+from podiumlake.operators.in_place import split_in_place
 from podiumlake.sources.readers import read_feed, read_source
 from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS, SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
@@ -26,7 +27,7 @@ class MergedSource:
 
     def __init__(self, store: Store) -> None:
         self._spark = store.spark
-        self._winners = store.table("landing", "winning_changes", bucket_by="event_wikidata_id")
+        self._winners = store.table("landing", "winning_changes", bucket_by="event_wikidata_id", bulky=True)
         self.first_load = store.table("landing", "medal_source")
         self.with_exports = store.table("landing", "source_with_exports")
         self.keyless_changes = store.table("landing", "keyless_changes")
@@ -62,10 +63,14 @@ class MergedSource:
 
     def _update_winners(self, changes: DataFrame) -> None:
         winners = self._winners.pinned()
-        if winners.exists():
-            new = newly_winning(changes, winners.read_keys(changes.select(*SOURCE_KEY)))
-        else:
-            new = winning_changes(changes)
+
+        def winning(contenders: DataFrame) -> DataFrame:
+            if not winners.exists():
+                return winning_changes(contenders)
+            earlier = winners.read_keys(contenders.select(*SOURCE_KEY))
+            return newly_winning(contenders, earlier.select(*DECIDING_COLUMNS))
+
+        new, _ = split_in_place(changes, DECIDING_COLUMNS, winning)
         winners.upsert(new.withColumn("merge_no", F.lit(winners.version().number + 1)), *SOURCE_KEY)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.functions.columns import ColumnOrName
-from podiumlake.operators.joins import lookup, matching
+from podiumlake.operators.joins import Keys, key_names, lookup, matching
 from podiumlake.sources.parquet import is_scan
 from podiumlake.sources.scratch import materialize
 
@@ -42,6 +42,13 @@ def split_in_place(
     return marked.where(is_kept).drop(*added), marked.where(~is_kept).drop(*added)
 
 
+def split_matching(
+    rows: DataFrame, members: DataFrame, on: Keys, nulls_match: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs in ``members``, and all others."""
+    return split_in_place(rows, key_names(on), lambda keys: matching(keys, members, on, nulls_match))
+
+
 def distinct_in_place(rows: DataFrame) -> DataFrame:
     """Equal rows once. Only the rows that share their hash with another are shuffled and compared in full."""
 

@@ -3,7 +3,7 @@
 Every build notes how far the merged source had come, so the refresh continues from whichever job built last. In a
 table that grows with the data, the keys in scope are rebuilt with the table's own model, and the buckets that hold
 none of them are neither read nor written. Only the search for rows that refer to a changed athlete, place or
-country passes over a whole table, once and in a few columns. The small tables are rebuilt whole, the silver ones
+country passes over a whole table, in a few columns. The small tables are rebuilt whole, the silver ones
 from running counts (:mod:`podiumlake.warehouse.spellings`).
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from podiumlake.changes.feed import new_rows
 from podiumlake.changes.merge import UNMERGED, MergedSource
 from podiumlake.operators.concurrency import for_each, together, when_ready
-from podiumlake.operators.joins import matching_each
 from podiumlake.plans.build import new_run_id, refresh_from_merged_source, store_tables
 from podiumlake.plans.scopes import GOLD_SCOPES, Refreshed, Upstream
 from podiumlake.sources.readers import read_feed, read_source
@@ -33,6 +32,9 @@ _ACCEPTED, _EVENT = "bronze_accepted", "event_wikidata_id"
 # The silver tables whose rows come from any bucket of the accepted rows, and the columns they read, key first.
 _SCATTERED = {"silver_atleta": ATHLETE_SOURCE_COLUMNS, "silver_lugar": PLACE_SOURCE_COLUMNS}
 
+# The large tables whose new rows are read again to find the scope of others.
+_COMPARED = (_ACCEPTED, "silver_lugar", "dim_atleta", "dim_evento")
+
 
 def applied_changes(store: Store) -> Table:
     """The ``change_id`` of every change that a refresh has applied, with the ``run_id`` of that refresh."""
@@ -55,15 +57,16 @@ class _Refresh:
         bronze = for_each(spark, tables_in("bronze"), self._refresh_bronze)
         accepted = bronze[_ACCEPTED]
         spellings, scattered = together(
-            spark, lambda: self._update_spellings(accepted, last_run), lambda: self._find_scattered(accepted)
+            spark,
+            lambda: self._update_spellings(accepted, last_run),
+            lambda: for_each(spark, _SCATTERED, lambda name: self._find_scattered(name, accepted)),
         )
 
         def refresh(name: str, upstream: Upstream) -> Refreshed:
             if name in SMALL_TABLES:
                 return self._rebuild(name, spellings)
             if name in _SCATTERED:
-                key = _SCATTERED[name][0]
-                return self._rebuild_keys(name, accepted.named(key), scattered.where(F.col("matched_by") == key))
+                return self._rebuild_keys(name, accepted.named(_SCATTERED[name][0]), scattered[name])
             return self._refresh_from_parents(name, bronze | upstream)
 
         when_ready(spark, {name: ancestors(name) - bronze.keys() for name in tables_in("silver", "gold")}, refresh)
@@ -80,10 +83,10 @@ class _Refresh:
         return table.replace(counts, run_id=self._run_id)
 
     @staticmethod
-    def _find_scattered(accepted: Refreshed) -> DataFrame:
-        """The accepted rows of all athletes and birthplaces that the changes name, found in one pass."""
-        carried = {columns[0]: columns for columns in _SCATTERED.values()}
-        return materialize(matching_each(accepted.table.read(), {key: accepted.named(key) for key in carried}, carried))
+    def _find_scattered(name: str, accepted: Refreshed) -> DataFrame:
+        """The accepted rows of all athletes, or of all birthplaces, that the changes name."""
+        columns = _SCATTERED[name]
+        return accepted.table.pick_keys(accepted.named(columns[0])).select(*columns)
 
     def _refresh_from_parents(self, name: str, upstream: Upstream) -> Refreshed:
         first, *others = (upstream[parent].table for parent in MODELS[name].parents)
@@ -94,7 +97,7 @@ class _Refresh:
             scope = materialize(GOLD_SCOPES[name](upstream).distinct())
         else:
             scope = self._pending.select(_EVENT)
-        return self._rebuild_keys(name, scope, first.read_keys(scope), *others)
+        return self._rebuild_keys(name, scope, first.pick_keys(scope), *others)
 
     def _build(self, name: str, *parents: DataFrame) -> DataFrame:
         return self._corrections.build(name, MODELS[name].build, *parents)
@@ -107,11 +110,10 @@ class _Refresh:
         return self._replace(name, scope.toDF(MODELS[name].bucket_by), self._build(name, *parents))
 
     def _replace(self, name: str, scope: DataFrame, rows: DataFrame) -> Refreshed:
-        table, added = table_in(self._store, name), materialize(rows)
+        table, added = table_in(self._store, name), materialize(rows, dense=True) if name in _COMPARED else rows
+        removed = table.replace_keys(scope, added, built_from=parent_runs(self._store, name), **self._notes)
         # Several steps need the rows that leave the accepted table.
-        removed = materialize(table.read_keys(scope)) if name == _ACCEPTED else table.read_keys(scope)
-        table.replace_keys(scope, added, built_from=parent_runs(self._store, name), **self._notes)
-        return Refreshed(table, removed, added, scope)
+        return Refreshed(table, materialize(removed, dense=True) if name == _ACCEPTED else removed, added, scope)
 
 
 def refresh_incrementally(source: DataFrame, changes: DataFrame, store: Store) -> Tables:

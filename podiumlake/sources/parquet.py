@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+# How many files a task fills side by side. Spark sorts the rest of its rows if they need more.
+OPEN_FILES = 16
+
 _SCANS: WeakSet[DataFrame] = WeakSet()
 
 
@@ -23,3 +27,21 @@ def is_scan(rows: DataFrame) -> bool:
 def dense_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with Zstandard, which also shrinks ids and digests; Spark's default codec hardly does."""
     return rows.write.option("compression", "zstd")
+
+
+def write_partitions_in_place(rows: DataFrame, column: str, path: str) -> None:
+    """Let each task write its own file of every partition that it has rows for, without a shuffle or a sort.
+
+    That takes a setting, so the write runs in a session of its own and the caller's stays as it is.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    rows.createGlobalTempView(view)
+    try:
+        same_rows = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        dense_writer(same_rows).partitionBy(column).parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

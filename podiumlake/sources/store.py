@@ -20,7 +20,7 @@ class Store:
 
     Tables that are updated by key are written in ``buckets``, and an update reads and rewrites only those that it
     touches; choose so many that one holds a few hundred megabytes. A store that is only ever rebuilt whole can
-    take 1, which spares each large table a shuffle.
+    take 1. Fewer than 16 spare each large warehouse table a shuffle.
     """
 
     spark: SparkSession
@@ -40,9 +40,9 @@ class Store:
         """The folder of a table, or of anything else a job keeps in a layer."""
         return f"{self.root}/{self.namespace(layer)}/{name}"
 
-    def table(self, layer: str, name: str, bucket_by: str | None = None) -> Table:
+    def table(self, layer: str, name: str, bucket_by: str | None = None, bulky: bool = False) -> Table:
         """A handle on a table, stored or not."""
-        return Table(self.spark, self.path(layer, name), bucket_by, self.buckets)
+        return Table(self.spark, self.path(layer, name), bucket_by, self.buckets, bulky)
 
     def stored_tables(self) -> list[Table]:
         """Every table that any job has stored for this target."""

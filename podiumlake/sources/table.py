@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from podiumlake.operators.in_place import split_matching
 from podiumlake.operators.joins import Keys, matching, not_matching
 from podiumlake.sources.folders import Folder
-from podiumlake.sources.parquet import as_scan, dense_writer
+from podiumlake.sources.parquet import OPEN_FILES, as_scan, dense_writer, write_partitions_in_place
 from podiumlake.sources.scratch import materialize
 
 _BUCKET = "bucket"
@@ -70,11 +71,18 @@ class Version:
 
 
 class Table:
-    """A stored table. The writing methods take ``notes``, which are stored in the same step as the rows."""
+    """A stored table. The writing methods take ``notes``, which are stored in the same step as the rows.
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None, buckets: int = 1) -> None:
+    The rows of a ``bulky`` table are not shuffled to replace keys or to fill a few partitions. It has more files for
+    that: one per task and partition.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, bucket_by: str | None = None, buckets: int = 1, bulky: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._bulky = bulky
         self._layout = {"partition_by": bucket_by, "buckets": buckets} if bucket_by and buckets > 1 else {}
         self._versions = Folder(spark, f"{path}/_versions")
         self._pinned: int | None = None
@@ -110,6 +118,12 @@ class Table:
         reached, _ = _split_by_keys(self._stored_version(), keys)
         return matching(self._scan(reached), keys, keys.columns, nulls_match=True)
 
+    def pick_keys(self, keys: DataFrame) -> DataFrame:
+        """Like :meth:`read_keys`, but the rows are searched at once, which shuffles no more than their keys."""
+        reached, _ = _split_by_keys(self._stored_version(), keys)
+        found, _ = split_matching(self._scan(reached), keys, keys.columns, nulls_match=True)
+        return found
+
     def read_partitions(self, partitions: Iterable[Any]) -> DataFrame:
         """The rows of some partitions; the files of the others are not even listed."""
         wanted, _ = self._stored_version().split(partitions)
@@ -153,11 +167,16 @@ class Table:
         else:
             table.replace(rows, partition_by, **notes)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Replace all that is stored under the ``keys`` with ``rows``, which have no other keys."""
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Replace all that is stored under the ``keys`` with ``rows``, which have no other keys; return what left."""
         reached, others = _split_by_keys(self._stored_version(), keys)
-        kept = not_matching(self._scan(reached), keys, keys.columns, nulls_match=True)
+        stored = self._scan(reached)
+        if self._bulky:
+            removed, kept = split_matching(stored, keys, keys.columns, nulls_match=True)
+        else:
+            removed, kept = (join(stored, keys, keys.columns, nulls_match=True) for join in (matching, not_matching))
         self._extend(others, kept.unionByName(rows), notes)
+        return removed
 
     def upsert(self, rows: DataFrame, *keys: str, **notes: Any) -> None:
         """Let ``rows`` replace what is stored under their keys, or start the table with them."""
@@ -209,8 +228,11 @@ class Table:
             return [folder]
         if layout.buckets:
             rows, column = rows.withColumn(_BUCKET, layout.bucket()), _BUCKET
-        # Rebalancing gives each partition few files and still spreads a large one over many tasks.
-        dense_writer(rows.hint("rebalance", column)).partitionBy(column).parquet(f"{self.path}/{folder}")
+        if self._bulky and (layout.buckets or 0) < OPEN_FILES:
+            write_partitions_in_place(rows, column, f"{self.path}/{folder}")
+        else:
+            # Rebalancing gives each partition few files and still spreads a large one over many tasks.
+            dense_writer(rows.hint("rebalance", column)).partitionBy(column).parquet(f"{self.path}/{folder}")
         return self._partition_folders(folder)
 
     def _extend(self, kept: Version, rows: DataFrame, notes: dict[str, Any]) -> Version:

@@ -89,7 +89,8 @@ def with_descendants(names: Iterable[str]) -> list[str]:
 
 def table_in(store: Store, name: str) -> Table:
     """Where a warehouse table is kept in a store."""
-    return store.table(MODELS[name].layer, name, MODELS[name].bucket_by)
+    model = MODELS[name]
+    return store.table(model.layer, name, model.bucket_by, bulky=model.bucket_by is not None)
 
 
 def parent_runs(store: Store, name: str) -> list[str | None]:

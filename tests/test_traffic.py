@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
+from podiumlake.plans.incremental import fact_incremental_refresh
 from podiumlake.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, change, frame, notice, settings, source_row, write_inputs
+
+# No model reads this source column, so a shuffle that has it moves whole source rows.
+UNUSED = "event_sport"
 
 
 def plan_of(rows):
@@ -28,6 +32,12 @@ def times_shuffled(column, *plans):
     return sum(column in columns for columns in shuffles(*plans))
 
 
+def assert_only_keyless_changes_move(plans):
+    """One write shuffles whole rows: that of the quarantine, which filters them first."""
+    (moving,) = [plan for plan in plans if any(UNUSED in columns for columns in shuffles(plan))]
+    assert "isnull(medalist_wikidata_id" in moving
+
+
 @pytest.fixture
 def written():
     """The plans of all that is written during a test."""
@@ -41,6 +51,13 @@ def written():
         yield plans
 
 
+@pytest.fixture
+def data_dir(spark, tmp_path):
+    """Three medals, of which the feed corrects the first and withdraws the second."""
+    feed = [change(1, source_row(1, medal="silver"))] * 2 + [change(2, source_row(2), change_type="delete")]
+    return write_inputs(tmp_path, medal_source=map(source_row, (1, 2, 3)), medal_feed=feed, stage_files=[notice(0)])
+
+
 def test_tables_are_stored_densely(spark, store):
     files = store.table("silver", "things").replace(spark.range(9)).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
@@ -59,3 +76,12 @@ def test_rows_are_chosen_by_their_position_in_several_files(spark, written, thre
 def test_rows_with_the_same_hash_are_still_told_apart(spark):
     rows = [("a", None), (None, "a"), ("a", None), (None, None), (None, None), ("b", "c")]
     assert_same_rows(distinct_in_place(frame(spark, rows, "first string, second string")), set(rows))
+
+
+def test_a_refresh_shuffles_no_whole_rows_and_leaves_the_session_alone(spark, data_dir, store, written):
+    before = spark.conf.getAll
+    fact = fact_incremental_refresh(spark, data_dir, store)
+    assert_same_rows(fact.select("id_atleta", "tipo_medalla"), [("Q11", "silver"), ("Q13", "gold")])
+    assert_only_keyless_changes_move(written)
+    assert times_shuffled("bucket", *written) == 0
+    assert spark.conf.getAll == before
