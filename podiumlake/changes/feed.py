@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.functions.cleaning import key_or_unknown
 from podiumlake.operators.dedupe import latest_per_key
-from podiumlake.operators.joins import not_matching
+from podiumlake.operators.in_place import split_matching
 from podiumlake.operators.quarantine import meets_all
 from podiumlake.sources.schemas import SOURCE_COLUMNS, SOURCE_KEY
 from podiumlake.warehouse.bronze import admission_rules
@@ -55,9 +55,11 @@ def new_rows(changes: DataFrame, *carried: str) -> DataFrame:
 def apply_winners(source: DataFrame, winners: DataFrame, *carried: str) -> DataFrame:
     """The source after each winning change has replaced or removed all rows with its key.
 
-    ``carried`` columns come from the change and are null for untouched rows.
+    ``carried`` columns come from the change and are null for untouched rows. The replaced rows are searched at
+    once, by their keys alone.
     """
-    return not_matching(source, winners, SOURCE_KEY).unionByName(new_rows(winners, *carried), allowMissingColumns=True)
+    _, untouched = split_matching(source, winners, SOURCE_KEY)
+    return untouched.selectExpr(*SOURCE_COLUMNS).unionByName(new_rows(winners, *carried), allowMissingColumns=True)
 
 
 def source_credits(source: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import DECIDING_COLUMNS, apply_winners, each_change_once, newly_winning, winning_changes
-from podiumlake.operators.concurrency import together
+from podiumlake.operators.concurrency import once, together
 from podiumlake.operators.frames import no_rows
 from podiumlake.operators.in_place import split_in_place
 from podiumlake.sources.readers import read_feed, read_source
-from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_COLUMNS, SOURCE_KEY
+from podiumlake.sources.schemas import INPUT_SCHEMAS, SOURCE_KEY
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.warehouse.silver import has_medal_key
 
@@ -58,8 +61,12 @@ class MergedSource:
 
     def rows(self, *change_columns: str) -> DataFrame:
         """The source as it stands now, optionally with columns of the change that put each row there."""
+        return self.snapshot(*change_columns)()
+
+    def snapshot(self, *change_columns: str) -> Callable[[], DataFrame]:
+        """A function that gives the :meth:`rows` of this moment. Nothing is computed until it is called."""
         base = self.with_exports if self.with_exports.exists() else self.first_load
-        return apply_winners(base.read().selectExpr(*SOURCE_COLUMNS), self.winners(), *change_columns)
+        return once(partial(apply_winners, base.read(), self.winners(), *change_columns))
 
     def _update_winners(self, changes: DataFrame) -> None:
         winners = self._winners.pinned()

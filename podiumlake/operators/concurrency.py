@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,3 +42,14 @@ def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item]
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run a few actions concurrently and return their results in order."""
     return list(for_each(spark, range(len(actions)), lambda position: actions[position]()).values())
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``action`` when it is first called and gives that result to all callers, in any thread."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -18,7 +18,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], position: str) -> Data
     A row's position is its distance from the start of its slice plus the sizes of the slices before it.
     """
     ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order, measured = materialize_measured(rows.orderBy(*order).withColumns(ids), last_slice=F.max("_slice"))
+    sliced = rows.orderBy(*order).withColumns(ids)
+    in_order, measured = materialize_measured(sliced, dense=True, last_slice=F.max("_slice"))
     shift = _shift_per_slice(in_order, measured["last_slice"]) if measured["last_slice"] else 1
     return in_order.withColumn(position, F.col("_id") + shift).drop(*ids)
 

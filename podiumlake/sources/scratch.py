@@ -46,10 +46,12 @@ def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     return as_scan(spark.read.schema(rows.schema).parquet(path))
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, dense: bool = False, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(aggregates)))
+    stored = materialize(rows.observe(observation, *named(aggregates)), dense)
     return stored, observation.get
 
 

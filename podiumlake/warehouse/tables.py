@@ -146,7 +146,7 @@ class Tables:
         """All tables as plans over the merged source that a store holds now."""
         merged = MergedSource(store)
         state = merged.state()
-        return cls({SOURCE: merged.rows()}, Corrections(store), state)
+        return cls({SOURCE: merged.snapshot()}, Corrections(store), state)
 
     @classmethod
     def at_versions(cls, store: Store, versions: Mapping[str, int]) -> Tables:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha512
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
 from podiumlake.plans.incremental import fact_incremental_refresh
 from podiumlake.sources.scratch import materialize
+from podiumlake.warehouse.tables import SOURCE, Tables
 from tests.support import assert_same_rows, change, frame, notice, settings, source_row, write_inputs
 
 # No model reads this source column, so a shuffle that has it moves whole source rows.
@@ -85,3 +88,21 @@ def test_a_refresh_shuffles_no_whole_rows_and_leaves_the_session_alone(spark, da
     assert_only_keyless_changes_move(written)
     assert times_shuffled("bucket", *written) == 0
     assert spark.conf.getAll == before
+
+
+def test_the_source_stays_in_place_when_the_changed_keys_are_too_many_to_broadcast(spark, tmp_path, store):
+    rows = [source_row(medalist_wikidata_id=sha512(bytes(number)).hexdigest()) for number in range(4_000)]
+    feed = [change(number, row) for number, row in enumerate(rows[1_000:])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        merged = feed_merge_source(spark, write_inputs(tmp_path, medal_source=rows, medal_feed=feed), store)
+        assert not shuffles(plan_of(merged))
+        assert (merged.count(), merged.where("change_id is null").count()) == (4_000, 1_000)
+
+
+def test_a_merged_source_is_worked_out_when_needed_and_shows_no_later_change(spark, data_dir, store, written):
+    feed_merge_source(spark, data_dir, store)
+    written.clear()
+    tables = Tables.from_merged_source(store)
+    assert not written
+    MergedSource(store).merge(frame(spark, [change(3, source_row(3), change_type="delete")], "medal_feed"))
+    assert_same_rows(tables[SOURCE].select("medalist_wikidata_id", "medal"), [("Q11", "silver"), ("Q13", "gold")])
