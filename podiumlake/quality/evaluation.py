@@ -26,6 +26,9 @@ REPORT_SCHEMA = (
 
 Family = TypeVar("Family", bound=Check)
 
+# A table, its key columns, and the condition on the rows whose key counts.
+_KeyRows = tuple[str, tuple[str, ...], str]
+
 
 class TablesByName(Protocol):
     """Anything that hands out DataFrames by name, such as a plain dictionary."""
@@ -77,26 +80,60 @@ def row_tallies(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
     return _one_scan_per_table(tables, structs)
 
 
-def _mention_struct(number: int, mention: Mention) -> str:
-    columns = [sql_name(column) for column in mention.columns]
-    key = ", ".join(f"string({column})" for column in columns)
-    applies = " and ".join([mention.where, *(f"{column} is not null" for column in columns)])
-    weights = f"{mention.occurrences} as occurrences, {mention.permitted}L as permitted"
-    return f"if({applies}, struct({number} as check_no, array({key}) as key, {weights}), null)"
+def _rows_of(mention: Mention) -> _KeyRows:
+    return mention.table, mention.columns, mention.where
+
+
+def _sighting(domain: int, counter: int, rows: _KeyRows, width: int) -> str:
+    """A row's key in ``width`` fields. A digest in the first travels as its 16 bytes, since it does not compress."""
+    _, columns, where = rows
+    first, *further = texts = [f"string({sql_name(column)})" for column in columns]
+    applies = " and ".join([where, *(f"{text} is not null" for text in texts)])
+    is_digest = f"octet_length({first}) = 32 and {first} <=> lower(hex(unhex({first})))"
+    parts = [f"if({is_digest}, null, {first})", *further, *["string(null)"] * (width - len(texts))]
+    key = ", ".join(f"{part} as part_{position}" for position, part in enumerate(parts))
+    fields = f"{domain} as domain, {counter} as counter, if({is_digest}, unhex({first}), null) as digest, {key}"
+    return f"if({applies}, struct({fields}), null)"
+
+
+def _verdict(number: int, check: KeyCheck, counted: list[_KeyRows]) -> str:
+    """What the counters of a key mean for a check. ``permitted`` is null if the check does not look at that key."""
+    counts = [(f"count_{counted.index(_rows_of(mention))}", mention) for mention in check.mentions()]
+    occurrences = " + ".join(f"{count} * {mention.occurrences}" for count, mention in counts)
+    permitted = ", ".join(f"if({count} > 0, {mention.permitted}L, null)" for count, mention in counts)
+    figures = f"{occurrences} as occurrences, greatest(null, {permitted}) as permitted"
+    return f"struct({number} as check_no, {figures})"
 
 
 def key_tallies(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
-    """``(check_no, key, occurrences, failed)`` for each key that a key check looks at; ``key`` is a list of texts."""
-    structs = defaultdict(list)
+    """``(check_no, key, occurrences, failed)`` for each key that a key check looks at; ``key`` is a list of texts.
+
+    The checks on a table's key, its uniqueness and all references to it, form a *domain*. A key is tallied once per
+    domain, with a counter for each column that mentions it, and the checks are then read from those counters.
+    """
+    domains: dict[_KeyRows, dict[int, KeyCheck]] = defaultdict(dict)
     for number, check in _of_family(checks, KeyCheck).items():
-        for mention in check.mentions():
-            structs[mention.table].append(_mention_struct(number, mention))
-    occurrences = F.sum("occurrences")
+        domains[_rows_of(check.mentions()[-1])][number] = check
+    width = max(len(columns) for _, columns, _ in domains)
+    structs, cases, counters = defaultdict(list), [], 0
+    for domain, members in enumerate(domains.values()):
+        counted = list(dict.fromkeys(_rows_of(mention) for check in members.values() for mention in check.mentions()))
+        for counter, rows in enumerate(counted):
+            structs[rows[0]].append(_sighting(domain, counter, rows, width))
+        verdicts = ", ".join(_verdict(number, check, counted) for number, check in members.items())
+        cases.append(f"when {domain} then array({verdicts})")
+        counters = max(counters, len(counted))
+    first, *further = parts = [f"part_{position}" for position in range(width)]
+    texts = ", ".join([f"coalesce({first}, lower(hex(digest)))", *further])
+    key = f"array_compact(array({texts})) as key"
     return (
         _one_scan_per_table(tables, structs)
-        .where("check_no is not null")
-        .groupBy("check_no", "key")
-        .agg(occurrences.alias("occurrences"), (occurrences > F.max("permitted")).alias("failed"))
+        .where("domain is not null")
+        .groupBy("domain", "digest", *parts)
+        .agg(*(F.expr(f"count_if(counter = {counter}) as count_{counter}") for counter in range(counters)))
+        .selectExpr("digest", *parts, f"inline(case domain {' '.join(cases)} end)")
+        .where("permitted is not null")
+        .selectExpr("check_no", key, "occurrences", "occurrences > permitted as failed")
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrameWriter
 from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
 from podiumlake.plans.incremental import fact_incremental_refresh
+from podiumlake.quality.checks import Relationship, Unique
+from podiumlake.quality.evaluation import key_tallies
 from podiumlake.sources.scratch import materialize
 from podiumlake.warehouse.tables import SOURCE, Tables
 from tests.support import assert_same_rows, change, frame, notice, settings, source_row, write_inputs
@@ -106,3 +108,30 @@ def test_a_merged_source_is_worked_out_when_needed_and_shows_no_later_change(spa
     assert not written
     MergedSource(store).merge(frame(spark, [change(3, source_row(3), change_type="delete")], "medal_feed"))
     assert_same_rows(tables[SOURCE].select("medalist_wikidata_id", "medal"), [("Q11", "silver"), ("Q13", "gold")])
+
+
+def test_checks_on_the_same_key_share_its_tally_and_digests_keep_their_spelling(spark):
+    digest, other = "0a" * 16, "z" * 32
+    tables = {
+        "child": frame(spark, [(digest, 1), (digest.upper(), 1), (other, 2), (other, 2)], "key string, level int"),
+        "parent": frame(spark, [(digest,), (digest,), ("",), (None,)], "id string"),
+    }
+    checks = [
+        Unique(table="parent", columns=("id",)),
+        Relationship(table="child", columns=("key",), parent="parent", parent_key="id"),
+        Unique(table="child", columns=("key", "level")),
+    ]
+    tallies = key_tallies(tables, checks)
+    assert times_shuffled("check_no", plan_of(tallies)) == 0
+    expected = [
+        (0, [digest], 2, True),
+        (0, [""], 1, False),
+        (1, [digest], 1, False),
+        (1, [digest.upper()], 1, True),
+        (1, [other], 2, True),
+        (1, [""], 0, False),
+        (2, [digest, "1"], 1, False),
+        (2, [digest.upper(), "1"], 1, False),
+        (2, [other, "2"], 2, True),
+    ]
+    assert_same_rows(tallies, expected)
