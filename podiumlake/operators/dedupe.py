@@ -25,7 +25,9 @@ def best_per_key(rows: DataFrame, keys: Keys, prefer_smallest: Sequence[str] = (
     # Structs compare field by field with nulls first; a flag before each value puts them last.
     ranked = ", ".join(f"{sql_name(name)} is null, {sql_name(name)}" for name in order)
     # The aggregate sorts its input by group, which is much cheaper on a hash than on long ids.
-    best = rows.groupBy(F.xxhash64(*names), *names).agg(F.expr(f"min(struct({ranked})) as _best"))
+    # Two bytes of it are enough for that, and each further one would be shuffled with every row.
+    short_hash = F.shiftrightunsigned(F.xxhash64(*names), 48)
+    best = rows.groupBy(short_hash, *names).agg(F.expr(f"min(struct({ranked})) as _best"))
     return best.selectExpr(*(("" if name in names else "_best.") + sql_name(name) for name in rows.columns))
 
 

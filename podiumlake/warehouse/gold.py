@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podiumlake.functions.cleaning import surrogate_key
 from podiumlake.functions.columns import named
 from podiumlake.operators.dimensions import one_label_per_key, with_fact_counts
 from podiumlake.operators.hierarchy import flatten_ancestors
@@ -94,6 +95,20 @@ def region_dimension(regions: DataFrame) -> DataFrame:
     return flatten_ancestors(nodes.where(F.col("nivel") == 3), nodes, steps)
 
 
+def without_derived_ids(medals: DataFrame) -> DataFrame:
+    """The rows without the ids that follow from athlete and event; :func:`medal_id` gives every id back.
+
+    Those digests do not compress, so they would be half of a shuffled medal. Any other id is kept in an array.
+    """
+    is_derived = F.col("id_medalla").eqNullSafe(surrogate_key("id_atleta", "id_evento"))
+    return medals.withColumn("own_id", F.when(~is_derived, F.array("id_medalla"))).drop("id_medalla")
+
+
+def medal_id() -> Column:
+    """The ``id_medalla`` that a row had before :func:`without_derived_ids`."""
+    return F.when(F.isnull("own_id"), surrogate_key("id_atleta", "id_evento")).otherwise(F.col("own_id")[0])
+
+
 def star(
     medals: DataFrame, athletes: DataFrame, countries: DataFrame, events: DataFrame, regions: DataFrame
 ) -> DataFrame:
@@ -104,11 +119,12 @@ def star(
     are narrow and the small dimensions are still being measured for a broadcast.
     """
     athletes = athletes.withColumnsRenamed({"nombre": "nombre_atleta", "enlace": "enlace_atleta"})
-    rows = lookup(_with_gold_names(medals, tipo="tipo_medalla"), athletes, "id_atleta", "inner")
+    rows = lookup(without_derived_ids(_with_gold_names(medals, tipo="tipo_medalla")), athletes, "id_atleta", "inner")
     rows = lookup(rows, events, "id_evento", "inner")
     rows = lookup(rows, countries.select("id_pais", *named(_COUNTRY_ATTRIBUTES)), "id_pais", "inner")
     birth_regions = regions.withColumn("id_nuts3_nacimiento", F.col("id_nuts3"))
-    return lookup(rows, birth_regions, "id_nuts3_nacimiento", scatter_nulls_by="id_medalla")
+    rows = lookup(rows, birth_regions, "id_nuts3_nacimiento", scatter_nulls_by="id_atleta")
+    return rows.select(medal_id().alias("id_medalla"), "*").drop("own_id")
 
 
 def medal_fact(

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
@@ -135,3 +136,13 @@ def test_checks_on_the_same_key_share_its_tally_and_digests_keep_their_spelling(
         (2, [other, "2"], 2, True),
     ]
     assert_same_rows(tallies, expected)
+
+
+def test_the_fact_is_joined_without_its_digests_and_keeps_any_other_id(spark):
+    derived = Tables.from_source(frame(spark, map(source_row, (1, 2, 3)), "medal_source"))
+    given_id = F.expr("case wikidata_id_atleta when 'Q11' then id_medalla when 'Q12' then 'by hand' end")
+    medals = materialize(derived["silver_medalla"].withColumn("id_medalla", given_id))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fact = derived.replacing({"silver_medalla": medals})["fact_medalla"]
+        assert times_shuffled("id_medalla", plan_of(fact)) == 0
+        assert_same_rows(fact.select("id_medalla", "id_atleta"), medals.select("id_medalla", "wikidata_id_atleta"))
