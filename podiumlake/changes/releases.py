@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumlake.changes.feed import apply_winners, winning_changes
+from podiumlake.changes.feed import DECIDING_COLUMNS, apply_winners, winning_changes
 from podiumlake.operators.diff import differing_keys
+from podiumlake.operators.in_place import split_in_place
 from podiumlake.sources.readers import read_feed
 from podiumlake.sources.scratch import materialize
 from podiumlake.sources.store import Store
 from podiumlake.warehouse import silver
+from podiumlake.warehouse.gold import medal_id, without_derived_ids
 from podiumlake.warehouse.tables import SOURCE, Tables
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The medals that were added, removed or changed between two releases of the fact."""
     difference = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
-    return differing_keys(old, new, "id_medalla").select(
+    return differing_keys(without_derived_ids(old), without_derived_ids(new), medal_id().alias("id_medalla")).select(
         "id_medalla", difference.alias("difference"), "old_rows", "new_rows", "rows_only_old", "rows_only_new"
     )
 
@@ -30,8 +32,8 @@ def fact_release_diff(spark: SparkSession, data_dir: str, store: Store | None =
     all of an athlete's medals. The published fact is read from ``store`` if that holds one.
     """
     published = Tables.open(spark, data_dir, store)
-    merged = apply_winners(published[SOURCE], winning_changes(read_feed(spark, data_dir)))
-    upcoming = Tables.from_source(merged, store)
+    winners, _ = split_in_place(read_feed(spark, data_dir), DECIDING_COLUMNS, winning_changes)
+    upcoming = Tables.from_source(apply_winners(published[SOURCE], winners), store)
     # Every silver table reads the merged rows, so they are merged once and kept, without unused columns.
-    accepted = materialize(upcoming["bronze_accepted"].selectExpr(*silver.MODELLED_COLUMNS))
+    accepted = materialize(upcoming["bronze_accepted"].selectExpr(*silver.MODELLED_COLUMNS), dense=True)
     return compare_facts(published["fact_medalla"], upcoming.replacing({"bronze_accepted": accepted})["fact_medalla"])

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumlake.operators.joins import Keys, key_names
 
 
-def differing_keys(old: DataFrame, new: DataFrame, keys: Keys) -> DataFrame:
+def differing_keys(old: DataFrame, new: DataFrame, keys: Keys | Column) -> DataFrame:
     """The keys whose rows differ in any column or in number; null equals null.
 
     ``old_rows`` and ``new_rows`` count a key's rows in each version. ``rows_only_old`` and
     ``rows_only_new`` count those left over after equal rows have been paired one to one.
+    The key may be a named expression over the columns.
     """
     tagged = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
     return (
         tagged.groupBy(*old.columns)
         .agg(F.expr("count_if(not _is_new) as _old"), F.expr("count_if(_is_new) as _new"))
-        .groupBy(*key_names(keys))
+        .groupBy([keys] if isinstance(keys, Column) else key_names(keys))
         .agg(
             F.expr("sum(_old) as old_rows"),
             F.expr("sum(_new) as new_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from podiumlake.changes.merge import MergedSource, feed_merge_source
+from podiumlake.changes.releases import fact_release_diff
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
 from podiumlake.plans.incremental import fact_incremental_refresh
 from podiumlake.quality.checks import Relationship, Unique
@@ -146,3 +147,11 @@ def test_the_fact_is_joined_without_its_digests_and_keeps_any_other_id(spark):
         fact = derived.replacing({"silver_medalla": medals})["fact_medalla"]
         assert times_shuffled("id_medalla", plan_of(fact)) == 0
         assert_same_rows(fact.select("id_medalla", "id_atleta"), medals.select("id_medalla", "wikidata_id_atleta"))
+
+
+def test_releases_are_compared_without_shuffling_whole_rows(spark, data_dir, written):
+    differences = fact_release_diff(spark, data_dir)
+    plan = plan_of(differences)
+    assert times_shuffled(UNUSED, plan, *written) == 0
+    assert not any({"id_medalla", "id_atleta"} <= set(columns) for columns in shuffles(plan))
+    assert_same_rows(differences.drop("id_medalla"), [("changed", 1, 1, 1, 1), ("removed", 1, 0, 1, 0)])
