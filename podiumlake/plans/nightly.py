@@ -20,6 +20,7 @@ from podiumlake.operators.frames import no_rows
 from podiumlake.plans.build import count_rows, refresh_from_merged_source
 from podiumlake.quality.checks import ERROR, WARN
 from podiumlake.quality.reports import store_check_results
+from podiumlake.sources.parquet import filtered
 from podiumlake.sources.readers import read_feed, read_input, read_source
 from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.sources.table import Table
@@ -79,7 +80,7 @@ def _landed_since(progress: Table, store: Store) -> tuple[DataFrame, list[str],
 def _check_and_land(inputs: NightlyInputs, store: Store, in_range: Column) -> None:
     if incomplete := incomplete_partitions(record_arrivals(inputs.notices, store)).where(in_range).count():
         logger.warning("%d daily partitions are late or missing; see the table arrival_status", incomplete)
-    land_files(inputs.feed.where(in_range), inputs.notices, store)
+    land_files(filtered(inputs.feed, in_range), inputs.notices, store)
 
 
 def _merge_and_build(store: Store) -> Tables:

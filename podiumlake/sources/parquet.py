@@ -5,7 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 # How many files a task fills side by side. Spark sorts the rest of its rows if they need more.
 OPEN_FILES = 16
@@ -24,6 +24,11 @@ def is_scan(rows: DataFrame) -> bool:
     return rows in _SCANS
 
 
+def filtered(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a deterministic condition. Those of a scan are still a scan."""
+    return as_scan(rows.where(condition)) if is_scan(rows) else rows.where(condition)
+
+
 def dense_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with Zstandard, which also shrinks ids and digests; Spark's default codec hardly does."""
     return rows.write.option("compression", "zstd")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.changes.feed import each_change_once
 from podiumlake.operators.frames import union_all
+from podiumlake.operators.in_place import split_in_place
 from podiumlake.operators.joins import matching
 from podiumlake.sources.readers import read_feed, read_input
 from podiumlake.sources.store import Store, store_or_scratch
@@ -17,11 +18,15 @@ from podiumlake.sources.table import Table
 
 def landing_table(store: Store) -> Table:
     """The landed changes, partitioned by ``load_date``."""
-    return store.table("bronze", "feed_landing")
+    return store.table("bronze", "feed_landing", bulky=True)
 
 
-def _announced(feed: DataFrame, notices: DataFrame) -> DataFrame:
-    return matching(feed, notices, "file_id")
+def _announced_once(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    def choose(deliveries: DataFrame) -> DataFrame:
+        return each_change_once(matching(deliveries, notices, "file_id"))
+
+    announced, _ = split_in_place(feed, ["change_id", "file_id"], choose)
+    return announced
 
 
 def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
@@ -31,14 +36,14 @@ def land_files(feed: DataFrame, notices: DataFrame, store: Store) -> DataFrame:
     stop between writing the two cannot load a file twice.
     """
     table = landing_table(store)
-    table.append_missing(each_change_once(_announced(feed, notices)), ["file_id", "load_date"], "load_date")
+    table.append_missing(_announced_once(feed, notices), ["file_id", "load_date"], "load_date")
     return table.read()
 
 
 def reload_day(feed: DataFrame, notices: DataFrame, store: Store, day: date) -> DataFrame:
     """Land one day afresh, after its files were sent again; the files of all other days stay as they are."""
-    announced = _announced(feed.where(F.col("load_date") == day), notices)
-    landing_table(store).replace_partitions(each_change_once(announced), "load_date", [day])
+    announced = _announced_once(feed.where(F.col("load_date") == day), notices)
+    landing_table(store).replace_partitions(announced, "load_date", [day])
     return landing_table(store).read()
 
 

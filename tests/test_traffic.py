@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.changes.releases import fact_release_diff
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
+from podiumlake.plans.corrected import warehouse_build_corrected
 from podiumlake.plans.incremental import fact_incremental_refresh
 from podiumlake.quality.checks import Relationship, Unique
 from podiumlake.quality.evaluation import key_tallies
 from podiumlake.sources.scratch import materialize
+from podiumlake.staging.landing import landing_table
 from podiumlake.warehouse.tables import SOURCE, Tables
 from tests.support import assert_same_rows, change, frame, notice, settings, source_row, write_inputs
 
@@ -155,3 +157,9 @@ def test_releases_are_compared_without_shuffling_whole_rows(spark, data_dir, wri
     assert times_shuffled(UNUSED, plan, *written) == 0
     assert not any({"id_medalla", "id_atleta"} <= set(columns) for columns in shuffles(plan))
     assert_same_rows(differences.drop("id_medalla"), [("changed", 1, 1, 1, 1), ("removed", 1, 0, 1, 0)])
+
+
+def test_a_corrected_night_lands_each_change_once_without_shuffling_it(spark, data_dir, store, written):
+    assert warehouse_build_corrected(spark, data_dir, store).count() == 2
+    assert_only_keyless_changes_move(written)
+    assert_same_rows(landing_table(store).read().select("change_id"), [(1,), (2,)])
