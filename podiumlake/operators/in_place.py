@@ -24,6 +24,15 @@ _POSITION = (
     "int(_metadata.row_index % 64) as _bit",
 )
 _BLOCK = ("_file", "_block")
+_IS_MARKED = "bit_get(_bits, _bit) <=> 1"
+
+
+def _in_files(rows: DataFrame) -> DataFrame:
+    return rows if is_scan(rows) else materialize(rows, dense=True)
+
+
+def _bits_of(positions: DataFrame, *by: str) -> DataFrame:
+    return materialize(positions.groupBy(*_BLOCK, *by).agg(F.expr("bit_or(shiftleft(1L, _bit)) as _bits")), dense=True)
 
 
 def split_in_place(
@@ -34,10 +43,9 @@ def split_in_place(
     ``choose`` gets the ``deciding`` columns and a few more, which it must pass on unchanged. Rows that do not come
     straight from an input or a stored table are written to the scratch folder first.
     """
-    rows = rows if is_scan(rows) else materialize(rows, dense=True)
-    kept = choose(rows.select(*deciding, *map(F.expr, _POSITION)))
-    bits = materialize(kept.groupBy(*_BLOCK).agg(F.expr("bit_or(shiftleft(1L, _bit)) as _bits")), dense=True)
-    marked, is_kept = lookup(rows.selectExpr("*", *_POSITION), bits, _BLOCK), F.expr("bit_get(_bits, _bit) <=> 1")
+    rows = _in_files(rows)
+    bits = _bits_of(choose(rows.select(*deciding, *map(F.expr, _POSITION))))
+    marked, is_kept = lookup(rows.selectExpr("*", *_POSITION), bits, _BLOCK), F.expr(_IS_MARKED)
     added = (*_BLOCK, "_bit", "_bits")
     return marked.where(is_kept).drop(*added), marked.where(~is_kept).drop(*added)
 
@@ -49,6 +57,20 @@ def split_matching(
     return split_in_place(rows, key_names(on), lambda keys: matching(keys, members, on, nulls_match))
 
 
+def lookup_in_place(
+    rows: DataFrame, dimension: DataFrame, on: Keys, column: str, values: Sequence[str | int]
+) -> DataFrame:
+    """The rows with a ``column`` of a dimension with unique keys, if it holds one of a few ``values``; else null."""
+    rows, wanted = _in_files(rows), dimension.where(F.col(column).isin(*values))
+    bits = _bits_of(lookup(rows.select(*key_names(on), *map(F.expr, _POSITION)), wanted, on, "inner"), column)
+    marked = rows.selectExpr("*", *_POSITION).withColumn(column, F.lit(None).cast(dimension.schema[column].dataType))
+    for value in values:
+        # Stored apart, the bits of each value stay small enough for a broadcast.
+        marked = lookup(marked, materialize(bits.where(F.col(column) == value).drop(column), dense=True), _BLOCK)
+        marked = marked.withColumn(column, F.when(F.expr(_IS_MARKED), value).otherwise(F.col(column))).drop("_bits")
+    return marked.drop(*_BLOCK, "_bit")
+
+
 def distinct_in_place(rows: DataFrame) -> DataFrame:
     """Equal rows once. Only the rows that share their hash with another are shuffled and compared in full."""
 

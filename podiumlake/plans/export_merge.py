@@ -11,7 +11,8 @@ from podiumlake.changes.merge import MergedSource
 from podiumlake.operators.concurrency import together
 from podiumlake.operators.dedupe import latest_per_key
 from podiumlake.operators.frames import union_all
-from podiumlake.operators.joins import lookup, not_matching
+from podiumlake.operators.in_place import lookup_in_place, split_in_place, split_matching
+from podiumlake.operators.joins import lookup
 from podiumlake.plans.build import refresh_from_merged_source
 from podiumlake.sources.readers import read_input, read_source
 from podiumlake.sources.schemas import SOURCE_COLUMNS, SOURCE_KEY
@@ -20,6 +21,12 @@ from podiumlake.sources.store import Store, store_or_scratch
 from podiumlake.staging.exports import load_exports
 from podiumlake.warehouse.silver import has_medal_key
 
+_PRECEDENCE = ("priority", "file_name", "line_no")
+
+
+def _last_of_each_key(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.where(has_medal_key()), SOURCE_KEY, _PRECEDENCE)
+
 
 def merged_with_exports(source: DataFrame, exports: Sequence[DataFrame]) -> DataFrame:
     """The source after the last export row of each key has replaced all its rows, with every row's ``outcome``.
@@ -27,17 +34,18 @@ def merged_with_exports(source: DataFrame, exports: Sequence[DataFrame]) -> Data
     Later ``exports`` beat earlier ones, then the greater file name wins, then the greater line number.
     """
     rows = union_all(export.withColumn("priority", F.lit(number)) for number, export in enumerate(exports))
-    latest = latest_per_key(rows.where(has_medal_key()), SOURCE_KEY, ["priority", "file_name", "line_no"])
-    winners = materialize(latest)
-    # Only a digest of each source row is shuffled to find out whether a winner says anything new.
+    winners, _ = split_in_place(rows, [*SOURCE_KEY, *_PRECEDENCE], _last_of_each_key)
+    replaced, kept = split_matching(source, winners, SOURCE_KEY)
+    # Only a digest of each replaced row is shuffled to find out whether a winner says anything new.
     content = F.unhex(F.sha2(F.to_json(F.array(*SOURCE_COLUMNS)), 256))
-    old, new = source.select(*SOURCE_KEY, content.alias("old")), winners.select(*SOURCE_KEY, content.alias("new"))
-    replaced = lookup(old, new, SOURCE_KEY, "inner").groupBy(*SOURCE_KEY)
-    outcomes = replaced.agg(F.expr("if(bool_or(old = new), 'repeated', 'corrected') as outcome"))
+    old, new = replaced.select(*SOURCE_KEY, content.alias("old")), winners.select(*SOURCE_KEY, content.alias("new"))
+    compared = lookup(old, new, SOURCE_KEY, "inner").groupBy(*SOURCE_KEY)
+    outcomes = compared.agg(F.expr("if(bool_or(old = new), 'repeated', 'corrected') as outcome"))
+    judged = lookup_in_place(winners, outcomes, SOURCE_KEY, "outcome", ["repeated", "corrected"])
     parts = [
-        lookup(winners, outcomes, SOURCE_KEY).fillna("added", ["outcome"]),
+        judged.fillna("added", ["outcome"]),
         rows.where(~has_medal_key()).withColumn("outcome", F.lit("keyless")),
-        not_matching(source, winners, SOURCE_KEY).withColumn("outcome", F.lit("kept")),
+        kept.withColumn("outcome", F.lit("kept")),
     ]
     return union_all(parts, fill_missing=True).selectExpr(*SOURCE_COLUMNS, "file_name", "line_no", "outcome")
 
@@ -58,6 +66,14 @@ def merge_exports(source: DataFrame, lines: DataFrame, later_lines: DataFrame, s
     return merged.with_exports.replace(merged_with_exports(merged.first_load.read(), exports))
 
 
+def _with_fact_rows(rows: DataFrame, fact: DataFrame) -> DataFrame:
+    """A medal has one fact row, or two through a second spelling. Only rows with another number are shuffled."""
+    counts = materialize(fact.groupBy("id_atleta", "id_evento").count().toDF(*SOURCE_KEY, "fact_rows"), dense=True)
+    usual = lookup_in_place(rows, counts, SOURCE_KEY, "fact_rows", [1, 2])
+    others = lookup(usual.where("fact_rows is null").drop("fact_rows"), counts.where("fact_rows > 2"), SOURCE_KEY)
+    return usual.where("fact_rows is not null").union(others).fillna(0, ["fact_rows"])
+
+
 def stage_csv_merge(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge the staged exports and re-exports into the source, rebuild the warehouse, and return the merged rows.
 
@@ -68,5 +84,4 @@ def stage_csv_merge(spark: SparkSession, data_dir: str, store: Store | None = No
     store = store_or_scratch(spark, store)
     staged = (read_input(spark, data_dir, name) for name in ("stage_lines", "stage_reexports"))
     rows = merge_exports(read_source(spark, data_dir), *staged, store)
-    medals = refresh_from_merged_source(store)["fact_medalla"].groupBy("id_atleta", "id_evento").count()
-    return lookup(rows, medals.toDF(*SOURCE_KEY, "fact_rows"), SOURCE_KEY).fillna(0, ["fact_rows"])
+    return _with_fact_rows(rows, refresh_from_merged_source(store)["fact_medalla"])

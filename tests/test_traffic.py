@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.changes.releases import fact_release_diff
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
+from podiumlake.plans import export_merge
 from podiumlake.plans.corrected import warehouse_build_corrected
 from podiumlake.plans.incremental import fact_incremental_refresh
 from podiumlake.quality.checks import Relationship, Unique
@@ -163,3 +164,11 @@ def test_a_corrected_night_lands_each_change_once_without_shuffling_it(spark, da
     assert warehouse_build_corrected(spark, data_dir, store).count() == 2
     assert_only_keyless_changes_move(written)
     assert_same_rows(landing_table(store).read().select("change_id"), [(1,), (2,)])
+
+
+def test_only_rows_with_an_unusual_number_of_fact_rows_are_joined_to_it(spark, tmp_path, store):
+    rows = [*map(source_row, range(9)), *map(source_row, (0, 1, 1)), source_row(9, medal="tin")]
+    with patch.object(export_merge, "lookup", wraps=export_merge.lookup) as lookup:
+        merged = export_merge.stage_csv_merge(spark, write_inputs(tmp_path, medal_source=rows), store)
+    assert max(call.args[0].count() for call in lookup.call_args_list) == 4
+    assert_same_rows(merged.groupBy("fact_rows").count(), [(0, 1), (1, 7), (2, 2), (3, 3)])
