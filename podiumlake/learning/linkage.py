@@ -21,7 +21,6 @@ from podiumlake.functions.names import comparable_name
 from podiumlake.graphs.athletes import duplicate_groups
 from podiumlake.learning.splits import HOLDOUT, TRAIN, UNLABELLED, in_split, split_of
 from podiumlake.operators.dedupe import top_per_key
-from podiumlake.operators.frames import union_all
 from podiumlake.operators.joins import lookup, with_membership
 from podiumlake.quality.suite import WELL_FORMED_ID
 from podiumlake.sources.scratch import materialize
@@ -92,12 +91,20 @@ def _match_keys(records: DataFrame, *carried: str) -> DataFrame:
     return keyed.where("key is not null")
 
 
-def index_known(sightings: DataFrame) -> DataFrame:
-    """Per rule and key: how many ``athletes`` it has, and the ``first`` and ``last`` with their ``records``."""
-    per_athlete = sightings.groupBy("key", "rule_no", "known_id").agg(F.sum("count").alias("records"))
-    athlete = F.struct("known_id", "records")
+def index_known(known: DataFrame) -> DataFrame:
+    """Per rule and key: its ``known_athletes``, the ``athletes`` of its training records, and one ``athlete``.
+
+    That is one of the training records if there are any. ``repeated`` counts the athletes with several training
+    records there, and ``repeated_athlete`` is one of those.
+    """
+    sightings = _match_keys(known, "known_id", "split").groupBy("key", "rule_no", "known_id")
+    per_athlete = sightings.agg(F.count_if(in_split(TRAIN)).alias("records"))
     return per_athlete.groupBy("key", "rule_no").agg(
-        F.count("*").alias("athletes"), F.min(athlete).alias("first"), F.max(athlete).alias("last")
+        F.expr("count(*) as known_athletes"),
+        F.expr("count_if(records > 0) as athletes"),
+        F.expr("count_if(records > 1) as repeated"),
+        F.expr("min_by(known_id, records = 0) as athlete"),
+        F.expr("min(if(records > 1, known_id, null)) as repeated_athlete"),
     )
 
 
@@ -107,12 +114,12 @@ def fit_rules(training: DataFrame, index: DataFrame) -> DataFrame:
     A record left out is linked rightly if its key has other records and only its own athlete. It is
     linked wrongly if it was its athlete's only record there and exactly one other athlete remains.
     """
-    telling = index.where("athletes = 2 or athletes = 1 and first.records > 1")
-    answers = lookup(_match_keys(training, "record_id", "known_id"), telling, ["key", "rule_no"], "inner").where(
-        "athletes = 1 or if(known_id = first.known_id, first.records, last.records) = 1"
+    telling = index.where("athletes = 2 and repeated < 2 or athletes = 1 and repeated = 1")
+    answers = lookup(_match_keys(training, "record_no", "known_id"), telling, ["key", "rule_no"], "inner").where(
+        "athletes = 1 or not known_id <=> repeated_athlete"
     )
     # A known record always has the digits of its id, so the other rules are judged as if it had lost those too.
-    decided = answers.groupBy("record_id", F.col("rule_no") == 0).agg(
+    decided = answers.groupBy("record_no", F.col("rule_no") == 0).agg(
         F.min("rule_no").alias("rule_no"), F.min_by(F.col("athletes") == 1, "rule_no").alias("is_right")
     )
     right, wrong = F.count_if("is_right"), F.count_if(~F.col("is_right"))
@@ -124,12 +131,13 @@ def fit_rules(training: DataFrame, index: DataFrame) -> DataFrame:
 
 def link_records(records: DataFrame, index: DataFrame, rules: DataFrame, accept_from: float) -> DataFrame:
     """The records with ``linked_id``, ``match_rule``, ``confidence`` and ``decision``; null where no rule links."""
-    identifying = index.where("athletes = 1").selectExpr("key", "rule_no", "first.known_id as linked_id")
-    offers = lookup(_match_keys(records, "record_id"), identifying, ["key", "rule_no"], "inner")
-    deciding = top_per_key(offers, "record_id", [F.asc("rule_no")], 1, "_position")
+    identifying = index.where("athletes = 1 or known_athletes = 1").withColumnRenamed("athlete", "linked_id")
+    found = lookup(_match_keys(records, "record_no", "split"), identifying, ["key", "rule_no"], "inner")
+    offers = found.where(F.when(in_split(HOLDOUT), F.col("athletes")).otherwise(F.col("known_athletes")) == 1)
+    deciding = top_per_key(offers, "record_no", [F.asc("rule_no")], 1, "_position")
     decision = F.when(F.col("confidence") >= accept_from, "accept").otherwise("review")
     trusted = rules.where(F.col("confidence") > PROPOSE_ABOVE).withColumn("decision", decision)
-    return lookup(records, lookup(deciding, trusted, "rule_no", "inner").select("record_id", *_LINK), "record_id")
+    return lookup(records, lookup(deciding, trusted, "rule_no", "inner").select("record_no", *_LINK), "record_no")
 
 
 def holdout_quality(links: DataFrame, training: DataFrame) -> DataFrame:
@@ -148,14 +156,15 @@ def link_athletes(tables: Tables, store: Store, accept_from: float = ACCEPT_FROM
 
     Held-out records are looked up among the training records, and those without an id among all known ones.
     """
-    records = materialize(_with_canonical_ids(medal_records(tables["bronze_accepted"]), tables["silver_atleta"]))
-    known = _match_keys(records.where(~in_split(UNLABELLED)), "known_id", "split")
-    sightings, training = materialize(known.groupBy(*known.columns).count()), records.where(in_split(TRAIN))
-    indexes = {HOLDOUT: materialize(index_known(sightings.where(in_split(TRAIN)))), UNLABELLED: index_known(sightings)}
-    rules = store.table("models", "linkage_rules").replace(fit_rules(training, indexes[HOLDOUT]))
-    linked = (link_records(records.where(in_split(split)), indexes[split], rules, accept_from) for split in indexes)
+    records = _with_canonical_ids(medal_records(tables["bronze_accepted"]), tables["silver_atleta"])
+    # A record is shuffled once per rule, so it goes by a short number instead of its digest.
+    records = materialize(records.withColumn("record_no", F.monotonically_increasing_id()), dense=True)
+    training = records.where(in_split(TRAIN))
+    index = materialize(index_known(records.where(~in_split(UNLABELLED))), dense=True)
+    rules = store.table("models", "linkage_rules").replace(fit_rules(training, index))
+    linked = link_records(records.where(~in_split(TRAIN)), index, rules, accept_from)
     shown = "record_id", "split", *LINKED_BY, "known_id", "source_rows", *_LINK
-    links = athlete_links(store).replace(union_all(linked).select(*shown))
+    links = athlete_links(store).replace(linked.select(*shown))
     store.table("models", "linkage_quality").replace(holdout_quality(links, training))
     return links
 

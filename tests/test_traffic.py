@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from podiumlake.changes.merge import MergedSource, feed_merge_source
 from podiumlake.changes.releases import fact_release_diff
+from podiumlake.learning.linkage import link_athletes
 from podiumlake.operators.in_place import distinct_in_place, split_in_place
 from podiumlake.plans import export_merge
 from podiumlake.plans.corrected import warehouse_build_corrected
@@ -172,3 +173,12 @@ def test_only_rows_with_an_unusual_number_of_fact_rows_are_joined_to_it(spark, t
         merged = export_merge.stage_csv_merge(spark, write_inputs(tmp_path, medal_source=rows), store)
     assert max(call.args[0].count() for call in lookup.call_args_list) == 4
     assert_same_rows(merged.groupBy("fact_rows").count(), [(0, 1), (1, 7), (2, 2), (3, 3)])
+
+
+def test_known_records_are_indexed_once_and_matched_without_their_digests(spark, store, written):
+    rows = [source_row(1, event) for event in range(20)] + [source_row(1, 20, medalist_wikidata_id="NA")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = link_athletes(Tables.from_source(frame(spark, rows, "medal_source")), store)
+    assert not any({"record_id", "rule_no"} <= set(columns) for columns in shuffles(*written))
+    assert sum(bool(re.search(r"Keys \[2\]: \[key#\w+, rule_no#", plan)) for plan in written) == 1
+    assert_same_rows(links.select("split", "linked_id").distinct(), [("holdout", "Q11"), ("missing", "Q11")])
